@@ -1,0 +1,12 @@
+"""Counting rows while they are written, instead of in a pass of their own."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """Return the rows to write, and a function that tells their number once they are written."""
+    observation = Observation()
+    return rows.observe(observation, F.expr("count(*) AS n")), lambda: observation.get["n"]
