@@ -17,7 +17,7 @@ from hourloom.errors import JobError
 from hourloom.functions.times import UTC
 from hourloom.report import JobReport, log
 from hourloom.session import build_session
-from hourloom.sinks.counting import counted
+from hourloom.sinks.layout import counted
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str) -> JobReport:

@@ -3,12 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MAX_NAME_BYTES = 200
+
 
 def slug(text: Column) -> Column:
     """Lower-case `text` and join its runs of Unicode letters and numbers with '_'."""
     return F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", "_"), F.lit("_"))
 
 
+def fit_for_folder(name: Column) -> Column:
+    """Shorten a name if it is too long for a folder; a character takes up to four bytes."""
+    shortened = F.substring(name, 1, _MAX_NAME_BYTES // 4)
+    return F.when(F.octet_length(name) <= _MAX_NAME_BYTES, name).otherwise(shortened)
+
+
 def first_line(content: Column | str) -> Column:
     """The first line of a file, without byte-order mark and line end."""
     return F.regexp_replace(F.substring_index(content, "\n", 1), r"\A\uFEFF|\r\z", "")

@@ -19,6 +19,11 @@ _ISO_TIME = r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)?\z"
 _LENGTH_WITHOUT_OFFSET = len("yyyy-MM-dd HH:mm:ss")
 
 
+def offset_seconds(zone: timezone) -> int:
+    """How far a zone's clocks are ahead of UTC."""
+    return int(zone.utcoffset(None).total_seconds())
+
+
 def offset_text(zone: timezone) -> str:
     """Spell a zone's offset like '+07:00'."""
     return datetime(2000, 1, 1, tzinfo=zone).isoformat()[_LENGTH_WITHOUT_OFFSET:]
@@ -37,11 +42,6 @@ def parse_time(text: Column | str, naive_zone: timezone = UTC) -> Column:
     return F.when(F.regexp_like(text, F.lit(_ISO_TIME)), instant)
 
 
-def _wall_seconds(instant: Column | str, zone: timezone) -> Column:
-    shift = int(zone.utcoffset(None).total_seconds())
-    return F.unix_seconds(instant) + shift if shift else F.unix_seconds(instant)
-
-
 def wall_time_text(instant: Column | str, zone: timezone) -> Column:
     """Spell an instant like '2024-12-15 07:00:00', with a fraction only if it has one."""
     epoch = F.lit(f"{datetime.fromtimestamp(0, zone):%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz")
@@ -55,12 +55,12 @@ def time_text(instant: Column | str, zone: timezone) -> Column:
 
 def slot_number(instant: Column | str, seconds: int, zone: timezone = UTC) -> Column:
     """Number the slot of the given length that holds an instant, counting from 1970."""
-    return F.floor(_wall_seconds(instant, zone) / seconds)
+    return F.floor((F.unix_seconds(instant) + offset_seconds(zone)) / seconds)
 
 
-def hour_start(instant: Column | str) -> Column:
-    """Round an instant down to its UTC clock hour."""
-    return F.timestamp_seconds(slot_number(instant, HOUR) * HOUR)
+def slot_start(instant: Column | str, seconds: int, zone: timezone = UTC) -> Column:
+    """Round an instant down to the start of its slot, such as its clock hour or local midnight."""
+    return F.timestamp_seconds(slot_number(instant, seconds, zone) * seconds - offset_seconds(zone))
 
 
 def day_of(instant: Column | str, zone: timezone) -> Column:

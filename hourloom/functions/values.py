@@ -26,6 +26,12 @@ def parse_number(text: Column) -> Column:
     return F.when(~java_literal, nan_to_null(text.try_cast("double")))
 
 
+def parse_id(text: str) -> Column:
+    """Read a whole number, also if an export has spelled it like '2539.0'; else give null."""
+    without_zero_fraction = F.regexp_replace(text, r"\.0*\z", "")
+    return F.coalesce(F.col(text).try_cast("bigint"), without_zero_fraction.try_cast("bigint"))
+
+
 def fixed_decimals(value: Column, decimals: int) -> Column:
     """Spell a number with exactly `decimals` decimals; null stays null."""
     value = value.cast("double")

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourloom.analytics.sensors import SENSOR
-from hourloom.functions.times import DAY, LOCAL, UTC, day_of, hour_start, slot_number
+from hourloom.analytics.sensors import MAX_STEP_HOURS, SENSOR
+from hourloom.functions.times import DAY, HOUR, LOCAL, add_seconds, slot_start
 from hourloom.functions.values import is_valid
 from hourloom.models.expectation import expected_pm25
 from hourloom.operators.keys import top_per_key
@@ -16,8 +16,10 @@ from hourloom.schemas import HOUR_KEY
 from hourloom.session import materialize
 from hourloom.sources.tables import load
 
-# A day is judged only if the sensor reported in this many of its hours.
-MIN_HOURS = 8
+# A sensor has failed once its values are invalid, or do not move, for this many hours.
+MIN_FAILED_HOURS = 6
+# A day is judged for drift only if this many of its hours can be compared.
+MIN_COMPARED_HOURS = 8
 # A sensor's usual relation is learnt from its first days, of which it needs at least a few.
 LEARNING_DAYS = 7
 MIN_LEARNING_DAYS = 3
@@ -26,78 +28,88 @@ MIN_DRIFT_FACTOR = 1.3
 DRIFT_SPREADS = 4
 # One odd day may be the air itself, so drift has to last.
 MIN_DRIFT_DAYS = 2
+
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
+_NO_VALID_VALUE = -1
 
 
-def _sensor_days(readings: DataFrame, expected: DataFrame) -> DataFrame:
-    """Describe each sensor's local days. `shift` is the median log ratio to what was expected."""
+def _sensor_hours(readings: DataFrame) -> DataFrame:
     valid = F.when(is_valid(), F.col("value"))
-    sensor_hours = (
+    return (
         readings.where("parameter = 'pm25' AND sensors_id IS NOT NULL AND datetime IS NOT NULL")
-        .groupBy(*SENSOR, hour_start("datetime").alias("datetime"))
-        .agg(F.avg(valid).alias("mean"), F.min(valid).alias("low"), F.max(valid).alias("high"))
+        .groupBy(*SENSOR, slot_start("datetime", HOUR).alias("datetime"))
+        .agg(F.avg(valid).alias("value"), F.min(valid).alias("low"), F.max(valid).alias("high"))
     )
-    log_ratio = "log1p(mean) - log1p(expected)"
+
+
+def _failures(sensor_hours: DataFrame) -> DataFrame:
+    held_value = F.expr(f"CASE WHEN value IS NULL THEN {_NO_VALID_VALUE} WHEN low = high THEN low END")
+    lasts = F.col("n_points") >= MIN_FAILED_HOURS
+    return find_runs(sensor_hours, SENSOR, held_value, MAX_STEP_HOURS, lasts).select(
+        *SENSOR,
+        F.expr(f"IF(label = {_NO_VALID_VALUE}, 'invalid', 'stuck') AS finding"),
+        F.col("run_start").alias("period_start"),
+        add_seconds("run_end", HOUR).alias("period_end"),
+    )
+
+
+def _daily_shifts(sensor_hours: DataFrame, expected: DataFrame) -> DataFrame:
+    """Give the median log ratio to what was expected, `shift`, of each day a sensor worked."""
     return (
-        sensor_hours.join(expected.select(*HOUR_KEY, "expected"), HOUR_KEY, "left")
-        .groupBy(*SENSOR, slot_number("datetime", DAY, LOCAL).alias("day"))
+        sensor_hours.join(expected.select(*HOUR_KEY, "expected"), HOUR_KEY)
+        .dropna(subset=["value", "expected"])
+        .groupBy(*SENSOR, slot_start("datetime", DAY, LOCAL).alias("datetime"))
         .agg(
-            F.expr("count(*) AS n_hours"),
-            F.expr("count(mean) AS n_valid"),
-            F.expr("min(low) = max(high) AS is_flat"),
-            F.expr(f"IF(count({log_ratio}) >= {MIN_HOURS}, median({log_ratio}), NULL) AS shift"),
+            F.expr("median(log1p(value) - log1p(expected)) AS shift"),
+            F.expr(f"count(*) >= {MIN_COMPARED_HOURS} AND min(low) < max(high) AS worked"),
         )
-        .where(F.col("n_hours") >= MIN_HOURS)
+        .where("worked")
     )
 
 
 def _usual_relations(days: DataFrame) -> DataFrame:
-    """Give each sensor's `usual` shift and the `tolerance` around it, from its first sound days."""
-    learning = top_per_key(days.where("shift IS NOT NULL AND NOT is_flat"), SENSOR, ["day"], LEARNING_DAYS)
+    """Give each sensor's `usual` shift and the `tolerance` around it, from its first days."""
     spread = F.expr("percentile(shift, 0.75) - percentile(shift, 0.25)") / _QUARTILE_RANGE_IN_SIGMAS
+    tolerance = F.greatest(DRIFT_SPREADS * spread, F.lit(math.log(MIN_DRIFT_FACTOR)))
     return (
-        learning.groupBy(*SENSOR)
+        top_per_key(days, SENSOR, ["datetime"], LEARNING_DAYS)
+        .groupBy(*SENSOR)
         .agg(
             F.count("*").alias("n_learnt"),
             F.median("shift").alias("usual"),
-            F.greatest(DRIFT_SPREADS * spread, F.lit(math.log(MIN_DRIFT_FACTOR))).alias("tolerance"),
+            tolerance.alias("tolerance"),
         )
         .where(F.col("n_learnt") >= MIN_LEARNING_DAYS)
     )
 
 
-def faulty_periods(readings: DataFrame, stations: DataFrame, hours: DataFrame) -> DataFrame:
-    """Give one row per sensor and stretch of local days with the same `finding`.
-
-    A sensor fails as 'invalid' when most of a day's hours have no valid value, and as 'stuck' when
-    its value never moves. It drifts, 'reads_high' or 'reads_low', when its ratio to what
-    neighbours, model and weather lead one to expect leaves its own usual range. `drift_factor` is
-    that ratio over the usual one, where it is known.
-    """
-    days = materialize(_sensor_days(readings, expected_pm25(readings, stations, hours)))
-    points = join_lookup(days, _usual_relations(days), "left", SENSOR, ["day"]).withColumns(
-        {"datetime": F.timestamp_seconds(F.col("day") * DAY), "value": F.expr("shift - usual")}
-    )
-    finding = F.expr(f"""
-        CASE WHEN 2 * n_valid < n_hours THEN 'invalid'
-             WHEN is_flat AND n_valid >= {MIN_HOURS} THEN 'stuck'
-             WHEN value > tolerance THEN 'reads_high'
-             WHEN value < -tolerance THEN 'reads_low'
-        END
-    """)
-    is_failure = F.col("label").isin("invalid", "stuck")
-    lasts = is_failure | (F.isnotnull("label") & (F.col("n_points") >= MIN_DRIFT_DAYS))
-    return find_runs(points, SENSOR, finding, 24, lasts).select(
+def _drifts(days: DataFrame) -> DataFrame:
+    points = join_lookup(days, materialize(_usual_relations(days)), keys=SENSOR)
+    points = points.withColumn("value", F.expr("shift - usual"))
+    side = F.expr("IF(abs(value) > tolerance, IF(value > 0, 'reads_high', 'reads_low'), NULL)")
+    return find_runs(points, SENSOR, side, 24, F.col("n_points") >= MIN_DRIFT_DAYS).select(
         *SENSOR,
         F.col("label").alias("finding"),
-        day_of("run_start", UTC).alias("first_day"),
-        day_of("run_end", UTC).alias("last_day"),
-        F.col("n_points").alias("n_days"),
-        F.when(~is_failure, F.expr("exp(total / n_points)")).alias("drift_factor"),
+        F.col("run_start").alias("period_start"),
+        add_seconds("run_end", DAY).alias("period_end"),
+        F.expr("exp(total / n_points) AS drift_factor"),
     )
 
 
+def faulty_periods(readings: DataFrame, stations: DataFrame, hours: DataFrame) -> DataFrame:
+    """Give one row per sensor and period, end excluded, in which it has the same `finding`.
+
+    A sensor fails as 'invalid' while it sends no valid value, and as 'stuck' while its value does
+    not move. It drifts, 'reads_high' or 'reads_low', on the local days on which its ratio to what
+    neighbours, model and weather lead one to expect has left its own usual range. `drift_factor`
+    is that ratio over the usual one.
+    """
+    sensor_hours = materialize(_sensor_hours(readings))
+    days = materialize(_daily_shifts(sensor_hours, expected_pm25(readings, stations, hours)))
+    return _drifts(days).unionByName(_failures(sensor_hours), allowMissingColumns=True)
+
+
 def sensor_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a PM2.5 sensor reads high or low, is stuck, or reports invalid values."""
+    """The periods in which a PM2.5 sensor reads high or low, is stuck or sends invalid values."""
     names = "measurements", "stations", "station_hours"
     return faulty_periods(*[load(spark, data_dir, name) for name in names])

@@ -55,9 +55,9 @@ def floating_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind in ("float", "double")]
 
 
-def without_nan(rows: DataFrame) -> DataFrame:
-    """Turn NaN into null in every float and double column."""
-    floating = floating_columns(rows)
+def without_nan(rows: DataFrame, except_in: Iterable[str] = ()) -> DataFrame:
+    """Turn NaN into null in the float and double columns."""
+    floating = set(floating_columns(rows)) - set(except_in)
     return rows.selectExpr(
         *[
             f"nanvl({quoted(name)}, NULL) AS {quoted(name)}" if name in floating else quoted(name)

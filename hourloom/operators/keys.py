@@ -57,10 +57,15 @@ def top_per_key(
     return top.withColumnRenamed("_rank", rank_as) if rank_as else top.drop("_rank")
 
 
+def has_null(keys: Sequence[str]) -> Column:
+    """True if any of the key columns is null."""
+    return F.expr(" OR ".join(f"{quoted(key)} IS NULL" for key in keys))
+
+
 def broken_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """List the keys that a primary key would refuse, null or repeated, with their `n_rows`."""
-    has_null = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
-    return rows.groupBy(*keys).agg(F.count("*").alias("n_rows")).where(f"n_rows > 1 OR {has_null}")
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    return counts.where((F.col("n_rows") > 1) | has_null(keys))
 
 
 def split_on_broken_keys(rows: DataFrame, broken: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hourloom.operators.columns import floating_columns, quoted
 from hourloom.operators.feeds import key_census, merged_row_count
-from hourloom.schemas import AIR, WEATHER
+from hourloom.operators.keys import has_null
+from hourloom.schemas import AIR, HOUR_KEY, WEATHER
 
 _DATASETS = ("air", "weather", "merged")
 
@@ -45,9 +46,8 @@ def station_quality(air: DataFrame, weather: DataFrame, mode: str = "outer") ->
         "air": [name for name in AIR.measures if name in air.columns],
         "weather": [name for name in WEATHER.measures if name in weather.columns],
     }
-    has_key = F.expr("location_id IS NOT NULL AND datetime IS NOT NULL")
     census = key_census(air, weather, measures["air"] + measures["weather"]).withColumn(
-        "n_merged", F.when(has_key, merged_row_count(mode)).otherwise(0)
+        "n_merged", F.when(has_null(HOUR_KEY), 0).otherwise(merged_row_count(mode))
     )
 
     def summary(dataset: str) -> str:

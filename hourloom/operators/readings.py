@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourloom.functions.times import hour_start
+from hourloom.functions.times import HOUR, slot_start
 from hourloom.functions.values import is_valid
 from hourloom.schemas import HOUR_KEY, POLLUTANTS
 
@@ -33,8 +33,8 @@ def to_wide(readings: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> Data
 
 def hourly_means(readings: DataFrame, series: Sequence[str]) -> DataFrame:
     """Give `observed`, the mean valid value, per series and UTC clock hour (`datetime`)."""
-    by_hour = valid_readings(readings).groupBy(*series, hour_start("datetime").alias("datetime"))
-    return by_hour.agg(F.avg("value").alias("observed"))
+    hour = slot_start("datetime", HOUR).alias("datetime")
+    return valid_readings(readings).groupBy(*series, hour).agg(F.avg("value").alias("observed"))
 
 
 def hourly_pm25(readings: DataFrame) -> DataFrame:

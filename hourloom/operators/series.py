@@ -103,7 +103,7 @@ def find_runs(
             F.expr("-min(_top).depth AS peak"),
             F.expr("min(_top).datetime AS peak_time"),
         )
-        .where(keep)
+        .where(keep & F.isnotnull("label"))
         .drop("_slot", "_run")
     )
 

@@ -173,11 +173,10 @@ def proximity_edges(places: DataFrame, radius_km: float) -> DataFrame:
         )
     )
     # Where the anchors are too far apart, the members of one cube search the other.
-    searches = (
-        members.join(pairs.where("NOT anchors_linked"), "cube")
-        .withColumns({"search": F.struct("id", "a", "b"), "cube": F.col("other_cube")})
+    in_doubt = pairs.where("NOT anchors_linked")
+    searches = members.join(in_doubt, "cube").withColumns(
+        {"search": F.struct("id", "a", "b"), "cube": F.col("other_cube")}
     )
-    searched = pairs.where("NOT anchors_linked").selectExpr("other_cube AS cube")
-    found = _search(searches, members.join(searched, "cube", "left_semi"), 1, radius_km, size)
-    across = pairs.where("anchors_linked").select("a", "b").union(found.select("search.a", "search.b"))
-    return inside.union(across)
+    searched = members.join(in_doubt.selectExpr("other_cube AS cube"), "cube", "left_semi")
+    found = _search(searches, searched, 1, radius_km, size).select("search.a", "search.b")
+    return inside.union(pairs.where("anchors_linked").select("a", "b")).union(found.distinct())

@@ -9,7 +9,7 @@ from hourloom.report import JobReport
 from hourloom.schemas import BIGINT, DOUBLE, INT, TEXT, TIME, struct
 from hourloom.session import materialize, scratch_folder
 from hourloom.sinks.csv import write_csv_per_unit
-from hourloom.sources.csv import read_csv, written_units
+from hourloom.sources.csv import KEEP_EMPTY_TEXT, read_csv, written_units
 from hourloom.sources.pages import reading_entries
 from hourloom.sources.tables import read_table, table_path
 
@@ -55,4 +55,4 @@ def measurement_pages_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of all fetched pages, as read back from the per-station outputs."""
     output = scratch_folder(spark, "pages")
     collect_pages(spark, table_path(data_dir, "measurement_pages"), output)
-    return read_csv(spark, output, SCHEMA)
+    return read_csv(spark, output, SCHEMA, **KEEP_EMPTY_TEXT)

@@ -42,7 +42,8 @@ def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, repeated keys, stations and time range of both feeds and of their merge."""
-    return quality.dataset_sizes(quality.station_quality(*_feeds(spark, data_dir)))
+    keys = [feed.select(*HOUR_KEY) for feed in _feeds(spark, data_dir)]
+    return quality.dataset_sizes(quality.station_quality(*keys))
 
 
 def feed_null_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from hourloom.operators.columns import stack
 from hourloom.operators.payloads import accepted
 from hourloom.report import JobReport
 from hourloom.schemas import BIGINT, FEEDS, TIMELINE, struct
-from hourloom.sinks.counting import counted
+from hourloom.sinks.layout import counted
 from hourloom.sources.service import Service
 from hourloom.sources.stations import read_stations
 from hourloom.sources.tables import read_table

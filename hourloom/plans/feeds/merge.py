@@ -11,7 +11,7 @@ from hourloom.functions.times import LOCAL, parse_time
 from hourloom.operators import quality
 from hourloom.operators.columns import conform, require_columns, select_available, stack
 from hourloom.operators.feeds import MERGE_MODES, align, readable, with_instants
-from hourloom.operators.keys import last_per_key
+from hourloom.operators.keys import has_null, last_per_key
 from hourloom.operators.lookup import attach_coordinates
 from hourloom.report import JobReport
 from hourloom.schemas import (
@@ -41,7 +41,6 @@ MERGED_SCHEMA = struct(
     lat=DOUBLE,
     lon=DOUBLE,
 )
-_LACKS_KEY = "location_id IS NULL OR datetime IS NULL"
 
 
 def merged_hours(
@@ -57,7 +56,7 @@ def _read_feed(spark: SparkSession, path: str, feed: Feed, multiline: bool) -> D
     lines = read_by_header(spark, path, MERGED_SCHEMA, multiLine=multiline)
     lines = select_available(require_columns(lines, HOUR_KEY, feed.name), HOUR_KEY + feed.measures)
     parsed = lines.withColumns({"time_text": lines.datetime, "datetime": parse_time("datetime")})
-    return parsed.withColumn("time_text", F.when(F.expr(_LACKS_KEY), parsed.time_text))
+    return parsed.withColumn("time_text", F.when(has_null(HOUR_KEY), parsed.time_text))
 
 
 def merge_feeds(
@@ -81,7 +80,7 @@ def merge_feeds(
     listed = read_stations(spark, stations)
     air_rows, weather_rows = map(materialize, feeds)
 
-    keyless = stack({"air": air_rows, "weather": weather_rows}, "feed").where(_LACKS_KEY)
+    keyless = stack({"air": air_rows, "weather": weather_rows}, "feed").where(has_null(HOUR_KEY))
     if report.flag("unreadable_rows", keyless) and strict:
         raise JobError(f"rows lack a station or a readable time: {report.paths['unreadable_rows']}")
 
@@ -94,7 +93,7 @@ def merge_feeds(
     unplaced = by_station.where("dataset = 'merged' AND n_filled['lat'] = 0")
     report.flag("stations_without_coordinates", unplaced.select("location_id", "n_rows"))
 
-    keyed = [rows.where(f"NOT ({_LACKS_KEY})") for rows in (air_rows, weather_rows)]
+    keyed = [rows.where(~has_null(HOUR_KEY)) for rows in (air_rows, weather_rows)]
     report.note(rows_written=write_csv(merged_hours(*keyed, listed, mode), output, HOUR_KEY, LOCAL))
     return report
 

@@ -7,7 +7,7 @@ WITH described AS (
     FROM (DESCRIBE station_hours)
 ),
 numbers AS (
-    SELECT nullif(CAST(COLUMNS(*) AS DOUBLE), 'NaN')
+    SELECT CASE WHEN NOT isnan(CAST(COLUMNS(*) AS DOUBLE)) THEN CAST(COLUMNS(*) AS DOUBLE) END
     FROM (SELECT * REPLACE (epoch(datetime) AS datetime) FROM station_hours)
 ),
 cells AS (SELECT * FROM numbers UNPIVOT (value FOR column_name IN (COLUMNS(*))))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourloom import defaults
-from hourloom.functions.text import slug
+from hourloom.functions.text import fit_for_folder, slug
 from hourloom.functions.times import UTC
 from hourloom.operators.columns import conform
 from hourloom.operators.lookup import join_lookup
@@ -14,7 +14,7 @@ from hourloom.report import JobReport
 from hourloom.schemas import DOUBLE, TEXT, TIME, struct
 from hourloom.session import scratch_folder
 from hourloom.sinks.csv import write_csv_per_unit
-from hourloom.sources.csv import read_csv, written_units
+from hourloom.sources.csv import KEEP_EMPTY_TEXT, read_csv, written_units
 from hourloom.sources.tables import read_table, table_path
 
 # The exported measures. Their suffix sets them apart from the modelled ones.
@@ -62,10 +62,12 @@ def export_weather(
     report = JobReport("export-weather", output)
     reports = read_table(spark, observations, "weather_observations")
     reports = reports.where(reports.time.between(start, end or datetime.now(UTC)))
-    written = written_units(spark, output, SCHEMA, ["station_id"])
+    written = written_units(spark, output, struct(station=TEXT), ["station"]).toDF("station_id")
     pending = join_lookup(reports, written, "left_anti", ["station_id"], ["time"])
     rows = labelled_reports(pending, read_table(spark, catalogue, "weather_stations"))
-    report.note(rows_written=write_csv_per_unit(rows, output, ["station_id", "file_label"], "time"))
+    folders = {"station": F.col("station_id"), "label": fit_for_folder(F.col("file_label"))}
+    n_rows = write_csv_per_unit(rows.withColumns(folders), output, list(folders), "time")
+    report.note(rows_written=n_rows)
     return report
 
 
@@ -75,4 +77,4 @@ def reference_weather_export(
     """The hourly reference weather since 2022, as read back from the per-station outputs."""
     inputs = table_path(data_dir, "weather_observations"), table_path(data_dir, "weather_stations")
     report = export_weather(spark, *inputs, scratch_folder(spark, "weather"), end=as_of)
-    return read_csv(spark, report.output, SCHEMA)
+    return read_csv(spark, report.output, SCHEMA, **KEEP_EMPTY_TEXT)

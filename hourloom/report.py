@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from hourloom import storage
-from hourloom.sinks.counting import counted
+from hourloom.sinks.layout import counted
 
 log = logging.getLogger("hourloom")
 

@@ -10,7 +10,7 @@ from hourloom import storage
 from hourloom.functions.times import UTC, time_text
 from hourloom.functions.values import fixed_decimals
 from hourloom.operators.columns import floating_columns
-from hourloom.sinks.counting import counted
+from hourloom.sinks.layout import clustered, counted
 
 # RFC 4180 quoting with text kept verbatim. The row limit keeps files small enough to be read by
 # one task each, as files with quoted line breaks must be.
@@ -46,11 +46,6 @@ def write_csv(
     return n_rows()
 
 
-def clustered(rows: DataFrame, unit: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Bring each unit's rows together for writing; a very large unit is split over several tasks."""
-    return rows.hint("rebalance", *unit).sortWithinPartitions(*unit, *order_by)
-
-
 def write_csv_per_unit(
     rows: DataFrame, path: str, unit: Sequence[str], order_by: str, zone: timezone = UTC
 ) -> int:

@@ -1,32 +1,41 @@
 """A Parquet table with one row per key, loaded in all-or-nothing batches.
 
-Each load is a folder `load_no=N/batch_id=B/month=M` in the table's newest edition. A load only
-reads the keys of the months that it touches and never rewrites stored files, so its cost follows
-the batch and not the history. The table expects one writer at a time.
+Each load is a folder `load_no=N/batch_id=B/month=M` in the table's newest edition. It is written to
+a staging folder, checked there, and then published. A load only reads the stored keys of the months
+that it touches and never rewrites a file, so its cost follows the batch and not the history. The
+table expects one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hourloom import storage
 from hourloom.errors import JobError, KeyViolationError
-from hourloom.functions.times import UTC, month_of
+from hourloom.functions.times import UTC, day_of
 from hourloom.operators.columns import conform, no_rows
-from hourloom.operators.keys import broken_keys, first_per_key, last_per_key
+from hourloom.operators.keys import broken_keys, first_per_key, has_null, last_per_key
 from hourloom.schemas import DATE, INT, TEXT, struct
 from hourloom.session import cached
-from hourloom.sinks.counting import counted
-from hourloom.sinks.csv import clustered
+from hourloom.sinks.layout import clustered
+
+
+class _StagedLoad(NamedTuple):
+    staging: storage.Staging
+    n_rows: int
+    keys: DataFrame
+    days: Mapping[str, int | None]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table whose stored rows never change. `time` is the key column that gives a row's month."""
+    """A table whose stored rows never change. `time` is the key column that gives the month."""
 
     spark: SparkSession
     path: str
@@ -36,48 +45,49 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._log().select(*self.schema.names)
+        return self._log().selectExpr(*self.schema.names)
 
     def is_loaded(self) -> bool:
         """Tell whether any load has been stored."""
-        edition = self._edition()
-        return bool(edition and storage.last_number(self.spark, edition, "load_no"))
-
-    def has_batch(self, batch_id: str) -> bool:
-        """Tell whether a load has been stored under `batch_id`."""
-        edition = self._edition()
-        return bool(edition and storage.has_match(self.spark, edition, f"load_no=*/{_folder(batch_id)}"))
+        return self._has("load_no=*")
 
     def replace(self, rows: DataFrame, batch_id: str) -> int:
         """Start the table afresh with `rows`. Until that has succeeded, readers see the old one."""
-        with cached(conform(rows, self.schema)) as batch:
-            self._require_sound_keys(batch)
-            return self._start_edition(batch, batch_id)
+        with self._staged(rows, batch_id) as load:
+            self._require_unique(load)
+            with storage.new_edition(self.spark, self.path) as edition:
+                self._publish(load, edition)
+        return load.n_rows
 
     def compact(self) -> int:
         """Fold all loads into one, as a new edition, and return the number of rows."""
-        return self._start_edition(self.read(), "compacted")
+        return self.replace(self.read(), "compacted")
 
     def append(self, rows: DataFrame, batch_id: str) -> int:
         """Add `rows`. A null, repeated or already stored key fails the load and changes nothing."""
-        with cached(conform(rows, self.schema)) as batch:
-            self._require_sound_keys(batch)
-            n_stored = batch.join(self._keys_around(batch), list(self.keys), "left_semi").count()
-            if n_stored:
+        with self._staged(rows, batch_id) as load:
+            self._require_unique(load)
+            if n_stored := self._count_stored(load):
                 raise KeyViolationError(f"{n_stored} keys of {batch_id} are already in {self.path}")
-            return self._commit(batch, batch_id)
+            self._publish(load)
+        return load.n_rows
 
     def insert_absent(self, rows: DataFrame, batch_id: str, order: Column | str) -> int:
         """Insert the keys that are not stored yet, each from its first row in `order`.
 
-        Returns the number inserted. Repeating a batch therefore inserts and writes nothing.
+        Returns the number inserted. Repeating a batch inserts, and writes, nothing.
         """
-        with cached(conform(first_per_key(_lowered(rows), self.keys, order), self.schema)) as batch:
-            absent = batch.join(self._keys_around(batch), list(self.keys), "left_anti")
-            return self._commit(absent, batch_id)
+        with cached(first_per_key(conform(rows, self.schema), self.keys, order)) as batch:
+            stored = self._stored_keys(batch.agg(*self._day_range()).first().asDict())
+            with self._staged(batch.join(stored, list(self.keys), "left_anti"), batch_id) as load:
+                self._publish(load)
+        return load.n_rows
 
     def register(self, name: str, comment: str) -> None:
-        """Make the newest edition the catalog table `name`, in place of an earlier entry."""
+        """Make the newest edition the catalog table `name`, in place of an earlier entry.
+
+        As with any file table, a session that has read it sees later loads after REFRESH TABLE.
+        """
         catalog = self.spark.catalog
         if catalog.tableExists(name):
             if catalog.getTable(name).tableType != "EXTERNAL":
@@ -85,67 +95,74 @@ class KeyedTable:
             self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
         catalog.createTable(
             name,
-            path=storage.qualified(self.spark, self._edition_to_load()),
+            path=storage.qualified(self.spark, self._edition()),
             source="parquet",
             schema=self.schema,
             description=comment,
             recursiveFileLookup="true",
         )
 
-    def _edition(self) -> str | None:
-        return storage.newest_edition(self.spark, self.path)
+    def _edition(self) -> str:
+        newest = storage.newest_edition(self.spark, self.path)
+        return newest or storage.next_numbered(self.spark, self.path, "edition")
 
-    def _edition_to_load(self) -> str:
-        if not self._edition():
-            storage.make_folder(self.spark, storage.next_numbered(self.spark, self.path, "edition"))
-        return self._edition()
+    def _has(self, pattern: str) -> bool:
+        return storage.has_match(self.spark, self._edition(), pattern)
 
     def _log(self) -> DataFrame:
         schema = struct(self.schema, load_no=INT, batch_id=TEXT, month=DATE)
-        if edition := self._edition():
+        if edition := storage.newest_edition(self.spark, self.path):
             return self.spark.read.schema(schema).parquet(edition)
         return no_rows(self.spark, schema)
 
-    def _month(self, time: Column) -> Column:
+    def _day(self) -> Column:
+        """A row's UTC day. All rows of a table without a time column share one."""
+        if not self.time:
+            return F.date_from_unix_date(F.lit(0))
         is_date = self.schema[self.time].dataType == DATE
-        return F.trunc(time, "month") if is_date else month_of(time, UTC)
-
-    def _require_sound_keys(self, batch: DataFrame) -> None:
-        if n_broken := broken_keys(batch, self.keys).count():
-            raise KeyViolationError(f"{n_broken} keys for {self.path} are null or repeated")
-
-    def _keys_around(self, batch: DataFrame) -> DataFrame:
-        """Read the stored keys in the batch's range of time, and refuse a batch with a null key."""
-        has_null = " OR ".join(f"{key} IS NULL" for key in self.keys)
-        micros = F.unix_micros(F.col(self.time).cast("timestamp")) if self.time else F.lit(0)
-        n_null, first, last = batch.agg(
-            F.count_if(F.expr(has_null)), F.min(micros), F.max(micros)
-        ).first()
-        if n_null:
-            raise KeyViolationError(f"{n_null} keys for {self.path} are null")
-        stored = self._log()
-        if self.time:
-            kind = self.schema[self.time].dataType
-            ends = [F.timestamp_micros(F.lit(end).cast("bigint")).cast(kind) for end in (first, last)]
-            in_months = F.col("month").between(*map(self._month, ends))
-            stored = stored.where(in_months & F.col(self.time).between(*ends))
-        return stored.select(*self.keys)
-
-    def _start_edition(self, batch: DataFrame, batch_id: str) -> int:
-        with storage.new_edition(self.spark, self.path) as edition:
-            storage.make_folder(self.spark, edition)
-            return self._commit(batch, batch_id, edition)
-
-    def _commit(self, batch: DataFrame, batch_id: str, edition: str | None = None) -> int:
-        months = {"month": self._month(F.col(self.time))} if self.time else {}
-        batch = batch.select(*self.schema.names).withColumns(months)
-        batch, n_rows = counted(clustered(batch, list(months), self.keys))
+        return F.col(self.time) if is_date else day_of(self.time, UTC)
+
+    def _day_range(self) -> list[Column]:
+        number = F.unix_date(self._day())
+        return [F.min(number).alias("first_day"), F.max(number).alias("last_day")]
+
+    def _stored_keys(self, days: Mapping[str, int | None]) -> DataFrame:
+        ends = [F.date_from_unix_date(F.lit(days[end])) for end in ("first_day", "last_day")]
+        in_months = F.col("month").between(F.trunc(ends[0], "month"), ends[1])
+        return self._log().where(in_months & self._day().between(*ends)).select(*self.keys)
+
+    def _count_stored(self, load: _StagedLoad) -> int:
+        if not load.n_rows or not self.is_loaded():
+            return 0
+        return load.keys.join(self._stored_keys(load.days), list(self.keys), "left_semi").count()
+
+    def _require_unique(self, load: _StagedLoad) -> None:
+        if n_repeated := broken_keys(load.keys, self.keys).count():
+            raise KeyViolationError(f"{n_repeated} keys for {self.path} are repeated")
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, batch_id: str) -> Iterator[_StagedLoad]:
+        batch = conform(rows, self.schema).withColumn("month", F.trunc(self._day(), "month"))
+        seen = Observation()
+        batch = clustered(batch, ["month"], self.keys).observe(
+            seen,
+            F.count("*").alias("n_rows"),
+            F.count_if(has_null(self.keys)).alias("n_null"),
+            *self._day_range(),
+        )
         with storage.Staging(self.spark, self.path) as staging:
-            batch.write.parquet(f"{staging.folder}/{_folder(batch_id)}", partitionBy=list(months))
-            if n_rows():
-                edition = edition or self._edition_to_load()
-                staging.publish(storage.next_numbered(self.spark, edition, "load_no"))
-        return n_rows()
+            folder = f"{staging.folder}/{_batch_folder(batch_id)}"
+            batch.write.parquet(folder, partitionBy="month")
+            figures = seen.get
+            if figures["n_null"]:
+                raise KeyViolationError(f"{figures['n_null']} keys for {self.path} are null")
+            keys = self.spark.read.schema(self.schema).parquet(folder).select(*self.keys)
+            yield _StagedLoad(staging, figures["n_rows"], keys, figures)
+
+    def _publish(self, load: _StagedLoad, edition: str | None = None) -> None:
+        if load.n_rows:
+            edition = edition or self._edition()
+            load.staging.publish(storage.next_numbered(self.spark, edition, "load_no"))
 
 
 class RevisableTable(KeyedTable):
@@ -157,31 +174,28 @@ class RevisableTable(KeyedTable):
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
-        versions = self._log().select(*self.schema.names, "load_no")
+        versions = self._log().selectExpr(*self.schema.names, "load_no")
         return last_per_key(versions, self.keys, "load_no").drop("load_no")
 
     def upsert(self, rows: DataFrame, batch_id: str) -> int:
         """Store `rows`, which have one row per key, and return how many of the keys are new.
 
-        A batch id is applied once, so a replayed batch cannot undo a later one.
+        A batch id is stored once, so a replayed batch cannot undo a later one. Its rows are still
+        computed, because a stateful stream only saves its state while they are.
         """
-        with cached(conform(rows, self.schema)) as batch:
-            n_new = batch.join(self._keys_around(batch), list(self.keys), "left_anti").count()
-            if self.has_batch(batch_id):
+        with self._staged(rows, batch_id) as load:
+            if self._has(f"load_no=*/{_batch_folder(batch_id)}"):
                 return 0
-            self._commit(batch, batch_id)
-            return n_new
+            n_new = load.n_rows - self._count_stored(load)
+            self._publish(load)
+        return n_new
 
     def register(self, name: str, comment: str) -> None:
         """Refuse: a catalog table over these files would show the replaced rows as well."""
-        raise JobError(f"{self.path} keeps replaced rows; create a view of read() instead of {name}")
-
-
-def _lowered(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*[name.lower() for name in rows.columns])
+        raise JobError(f"{self.path} keeps replaced rows; make {name} a view of read() instead")
 
 
-def _folder(batch_id: str) -> str:
+def _batch_folder(batch_id: str) -> str:
     if not re.fullmatch(r"[\w.-]+", batch_id):
-        raise ValueError(f"a batch id may hold only letters, digits, '_', '.' and '-': {batch_id!r}")
+        raise ValueError(f"a batch id holds only letters, digits, '_', '.' and '-': {batch_id!r}")
     return f"batch_id={batch_id}"

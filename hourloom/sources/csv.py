@@ -10,8 +10,13 @@ from pyspark.sql.types import StructType
 
 from hourloom import storage
 from hourloom.functions.times import UTC, offset_text
+from hourloom.functions.values import parse_id
 from hourloom.operators.columns import no_rows, standard_names, without_nan
-from hourloom.schemas import BINARY_FILES, TEXT, TIME, struct
+from hourloom.schemas import BINARY_FILES, DOUBLE, TEXT, struct
+
+# Spark reads a quoted empty field as null, unless null is said to be spelled some other way: here
+# as a code point that is no character. An unquoted empty field is null either way.
+KEEP_EMPTY_TEXT = {"nullValue": "\uffff"}
 
 
 def reader(spark: SparkSession, schema: StructType, naive_zone: timezone = UTC) -> DataFrameReader:
@@ -28,12 +33,17 @@ def reader(spark: SparkSession, schema: StructType, naive_zone: timezone = UTC)
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Read a CSV file, a folder of units or the newest edition of a dataset."""
-    rows = reader(spark, schema).csv(storage.current(spark, path))
+    rows = reader(spark, schema).options(**options).csv(storage.current(spark, path))
     return without_nan(rows.selectExpr(*schema.names))
 
 
+def _header(spark: SparkSession, path: str) -> list[str]:
+    first_line = spark.read.text(path).first()
+    return next(csv.reader([first_line.value])) if first_line else []
+
+
 def read_by_header(
     spark: SparkSession,
     path: str,
@@ -43,27 +53,28 @@ def read_by_header(
 ) -> DataFrame:
     """Read CSV whose columns may come in any order and under aliases such as 'Time' or 'long'.
 
-    Numbers named in `known` get their type from it, and all other columns are text, times too. The
+    The doubles of `known` and the station id are typed; all other columns are text, times too. The
     files of a folder must have the same header. `with_position` adds `_position`, which orders
     rows by file name and line.
     """
     path = storage.current(spark, path)
-    first_line = spark.read.text(path).first()
-    spelled = next(csv.reader([first_line.value])) if first_line else []
-    names = standard_names(spelled)
-    numbers = {field.name: field.dataType for field in known if field.dataType != TIME}
+    spelled = _header(spark, path)
+    names = [name.lower() if name.lower() in known.names else name for name in standard_names(spelled)]
+    doubles = {field.name for field in known if field.dataType == DOUBLE}
     # Spark can compare each file's header with the schema only if the names are distinct.
     checkable = all(spelled) and len({name.lower() for name in spelled}) == len(spelled)
     schema = StructType()
     for in_file, name in zip(spelled if checkable else names, names):
-        schema.add(in_file, numbers.get(name.lower(), TEXT))
+        schema.add(in_file, DOUBLE if name in doubles else TEXT)
+
     options = {"multiLine": False, "enforceSchema": not checkable} | options
     rows = reader(spark, schema).options(**options).csv(path)
     if with_position:
         block = "_metadata.file_name", "_metadata.file_block_start"
         rows = rows.select("*", F.struct(*block, F.monotonically_increasing_id()))
-        names = [*names, "_position"]
-    return without_nan(rows.toDF(*[name.lower() if name.lower() in known.names else name for name in names]))
+        names.append("_position")
+    rows = without_nan(rows.toDF(*names))
+    return rows.withColumn("location_id", parse_id("location_id")) if "location_id" in names else rows
 
 
 def written_units(spark: SparkSession, path: str, schema: StructType, unit: Sequence[str]) -> DataFrame:

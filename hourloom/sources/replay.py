@@ -4,6 +4,7 @@ Rows are laid out unchanged: none is made, altered or left out.
 """
 
 import posixpath
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row
@@ -11,25 +12,31 @@ from pyspark.sql import functions as F
 
 from hourloom import storage
 from hourloom.functions.times import LOCAL
-from hourloom.schemas import READINGS
-from hourloom.sinks.csv import WRITE_OPTIONS, clustered, spelled
+from hourloom.schemas import FEEDS, READINGS
+from hourloom.sinks.csv import WRITE_OPTIONS, spelled
+from hourloom.sinks.layout import clustered
 from hourloom.sources.archive import FOLDERS, as_archive
 
+_UNSAFE_IN_PATH = r"[%+:=]|(?<![^/])[._/]|/\Z"
+
 
 def restore_feed_files(files: DataFrame, root: str) -> None:
-    """Write each row's `content` to its `file_path` below `root`, from the executors."""
+    """Write each row's `content` to its `file_path` below `root`, from the executors.
+
+    Characters that would hide a file from Spark, mean something to it or lead out of `root` are
+    percent-encoded; `url_decode` gives the original path back.
+    """
     file_system, base = storage.for_tasks(files.sparkSession, root)
 
     def write_files(rows: Iterator[Row]) -> None:
         for file_path, content in rows:
-            target = posixpath.normpath(f"{base}/{file_path}")
-            if not target.startswith(f"{base}/"):
-                raise ValueError(f"{file_path!r} leads out of the landing folder")
-            file_system.create_dir(posixpath.dirname(target))
-            with file_system.open_output_stream(target, compression=None) as stream:
+            name = re.sub(_UNSAFE_IN_PATH, lambda found: f"%{ord(found[0]):02X}", file_path)
+            file_system.create_dir(posixpath.dirname(f"{base}/{name}"))
+            with file_system.open_output_stream(f"{base}/{name}", compression=None) as stream:
                 stream.write(content.encode())
 
-    storage.make_folder(files.sparkSession, root)
+    for feed in FEEDS:
+        storage.make_folder(files.sparkSession, f"{root}/{feed.name}")
     files.select("file_path", "content").foreachPartition(write_files)
 
 

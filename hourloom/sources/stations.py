@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from hourloom import storage
 from hourloom.operators.columns import require_columns
 from hourloom.schemas import STATIONS
-from hourloom.sources.csv import read_by_header
+from hourloom.sources.csv import KEEP_EMPTY_TEXT, read_by_header
 from hourloom.sources.tables import read_table
 
 PLACE = ("location_id", "lat", "lon")
 LIFETIME = ("location_id", "start_date", "end_date")
 
-# A code point that is no character. As the null marker it lets a quoted empty name stay empty.
-_NO_TEXT = "￿"
-
 
 def read_stations(spark: SparkSession, path: str, required: Sequence[str] = PLACE) -> DataFrame:
     """Read the station list: as Parquet if `path` ends in '.parquet', else as CSV.
@@ -26,7 +23,7 @@ def read_stations(spark: SparkSession, path: str, required: Sequence[str] = PLAC
     if path.rstrip("/").endswith(".parquet"):
         return read_table(spark, path, "stations")
     storage.require_inputs(spark, stations=path)
-    rows = read_by_header(spark, path, STATIONS, multiLine=True, nullValue=_NO_TEXT)
+    rows = read_by_header(spark, path, STATIONS, multiLine=True, **KEEP_EMPTY_TEXT)
     require_columns(rows, required, "stations")
     instants = {
         name: F.from_csv(name, "instant TIMESTAMP", {"timeZone": "UTC"})["instant"]

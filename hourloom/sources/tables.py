@@ -6,6 +6,9 @@ from hourloom import storage
 from hourloom.operators.columns import without_nan
 from hourloom.schemas import TABLES
 
+# Rewriting a column keeps filters on it out of the scan. No range of latitudes matches NaN anyway.
+_FILTERED_IN_SCANS = ["latitude"]
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table `name` lies in a folder of input tables."""
@@ -16,7 +19,8 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read `path` with the schema of the table `name`; columns that the files lack are null."""
     storage.require_inputs(spark, **{name: path})
     schema = TABLES[name]
-    return without_nan(spark.read.schema(schema).parquet(path).selectExpr(*schema.names))
+    rows = spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+    return without_nan(rows, except_in=_FILTERED_IN_SCANS)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -131,4 +131,5 @@ def new_edition(spark: SparkSession, path: str) -> Iterator[str]:
     edition = next_numbered(spark, path, "edition")
     with Staging(spark, path) as staging:
         yield staging.folder
+        make_folder(spark, staging.folder)
         staging.publish(edition)

@@ -15,7 +15,7 @@ from hourloom.operators.feeds import align, with_instants
 from hourloom.report import JobReport
 from hourloom.schemas import AIR, BIGINT, DOUBLE, TIME, WEATHER, Feed, struct
 from hourloom.session import scratch_folder
-from hourloom.sinks.counting import counted
+from hourloom.sinks.layout import counted
 from hourloom.sources.replay import deliveries
 from hourloom.sources.tables import load
 from hourloom.streaming import runner

@@ -37,4 +37,5 @@ def stream_files_once(spark: SparkSession, data_dir: str, restart: datetime = RE
         restore_feed_files(files.where(arrived), landing)
         ingest_files(spark, landing, output)
     lines = spark.read.schema(LINE_LOG).parquet(output)
-    return lines.groupBy("file_path", "feed").agg(F.count("*").alias("n_lines"))
+    counts = lines.groupBy("file_path", "feed").agg(F.count("*").alias("n_lines"))
+    return counts.withColumn("file_path", F.url_decode("file_path"))

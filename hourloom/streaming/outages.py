@@ -16,7 +16,7 @@ from hourloom.functions.times import HOUR, MICROS, hours_between, slot_number
 from hourloom.report import JobReport
 from hourloom.schemas import BIGINT, BOOLEAN, INT, TIME, struct
 from hourloom.session import cached
-from hourloom.sinks.counting import counted
+from hourloom.sinks.layout import counted
 from hourloom.streaming.runner import HORIZON_S, arriving, is_on_time, replay, run, to_table
 
 MAX_SILENT_HOURS = 3

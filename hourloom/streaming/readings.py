@@ -7,7 +7,7 @@ the newest, still open hours and days.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourloom.functions.times import DAY, LOCAL, day_of
+from hourloom.functions.times import DAY, LOCAL, day_of, offset_seconds
 from hourloom.functions.values import is_valid
 from hourloom.operators.readings import pollutant_means
 from hourloom.report import JobReport
@@ -50,7 +50,7 @@ def count_daily(spark: SparkSession, inbox: str, table: str, every: str | None =
     report = JobReport("count-daily", table)
     readings = arriving(spark, inbox, "measurements").select("location_id", "datetime", "value", "landed_at")
     readings = readings.observe("arrivals", F.count_if(~is_on_time()).alias("ignored"))
-    local_midnight = f"{-int(LOCAL.utcoffset(None).total_seconds()) % DAY} seconds"
+    local_midnight = f"{-offset_seconds(LOCAL) % DAY} seconds"
     counts = (
         on_time(readings)
         .groupBy("location_id", F.window("datetime", "1 day", startTime=local_midnight))

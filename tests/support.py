@@ -1,7 +1,9 @@
 """Helpers for the tests: building small inputs, and comparing results with SQL statements."""
 
+import io
 import json
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -89,6 +91,13 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(rows: DataFrame) -> str:
+    """Give the physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def files_in(folder: Path | str) -> dict[str, bytes]:
     """Map every file below a folder to its content, to show that nothing there has changed."""
     return {str(path): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
