@@ -1,12 +1,12 @@
 """Each station's stored PM2.5 as a series: gaps, interpolation, trailing means and episodes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourloom import defaults
 from hourloom.functions.times import DAY, HOUR, MICROS, hours_between, slot_number
 from hourloom.functions.values import integers
-from hourloom.operators.series import TrailingWindow, consecutive_pairs, find_runs, with_trailing
+from hourloom.operators.series import consecutive_pairs, find_runs, with_trailing_means
 from hourloom.schemas import HOUR_KEY
 from hourloom.sources.tables import load
 
@@ -66,21 +66,13 @@ def trailing_means(hours: DataFrame) -> DataFrame:
 
     A mean needs values for three quarters of its hours.
     """
-
-    def totals(last: TrailingWindow) -> dict[str, Column]:
-        return {
-            "pm2_5_n": F.count("pm2_5_cams").over(last(24)),
-            "pm2_5_sum": F.sum("pm2_5_cams").over(last(24)),
-            "ozone_n": F.count("ozone_cams").over(last(8)),
-            "ozone_sum": F.sum("ozone_cams").over(last(8)),
-        }
-
-    return with_trailing(hours, _STATION, 24, totals).selectExpr(
+    means = with_trailing_means(hours, _STATION, {"pm2_5_cams": 24, "ozone_cams": 8})
+    return means.selectExpr(
         *HOUR_KEY,
-        "pm2_5_n",
-        "IF(pm2_5_n >= 18, pm2_5_sum / pm2_5_n, NULL) AS pm2_5_24h",
-        "ozone_n",
-        "IF(ozone_n >= 6, ozone_sum / ozone_n, NULL) AS ozone_8h",
+        "pm2_5_cams_n AS pm2_5_n",
+        "IF(pm2_5_cams_n >= 18, pm2_5_cams_mean, NULL) AS pm2_5_24h",
+        "ozone_cams_n AS ozone_n",
+        "IF(ozone_cams_n >= 6, ozone_cams_mean, NULL) AS ozone_8h",
     )
 
 

@@ -14,7 +14,7 @@ from hourloom.analytics.daily import station_days
 from hourloom.functions.times import DAY, LOCAL, add_seconds, hour_of_day
 from hourloom.models.linear import finite, fit_least_squares, fit_probability
 from hourloom.operators.lookup import join_lookup
-from hourloom.operators.series import with_trailing
+from hourloom.operators.series import with_trailing_means
 from hourloom.report import log
 from hourloom.schemas import HOUR_KEY
 from hourloom.session import materialize
@@ -56,9 +56,7 @@ def day_ahead(hours: DataFrame, cut: datetime) -> DataFrame:
         )
     )
     outcomes = known.selectExpr("location_id", "datetime AS target_time", "current AS actual")
-    recent = with_trailing(
-        known, ["location_id"], 24, lambda last: {"day_mean": F.avg("current").over(last(24))}
-    )
+    recent = with_trailing_means(known, ["location_id"], {"current": 24})
     cases = materialize(
         join_lookup(recent, materialize(usual), "left", ["location_id", "hour"])
         .withColumn("target_time", add_seconds("datetime", DAY))
@@ -67,7 +65,7 @@ def day_ahead(hours: DataFrame, cut: datetime) -> DataFrame:
 
     is_training, current = F.col("target_time") < cut, F.col("current")
     features = [
-        F.col("day_mean") - current,
+        F.col("current_mean") - current,
         _usual_without("actual", is_training) - current,
         *[F.expr(f"current * ({name} - usual_{name})") for name in _DISPERSING],
     ]

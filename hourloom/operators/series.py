@@ -5,16 +5,15 @@ They cut each series into slots of time, work inside the slots, and mend the sea
 two rows per slot. What meets per series therefore grows with the calendar, not with the data.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hourloom.functions.times import DAY, HOUR, MICROS, hours_between, slot_number
 
-TrailingWindow = Callable[[int], WindowSpec]
-
 _REACHES_PER_BLOCK = 4
+_WILD = 1_000_000
 
 
 def consecutive_pairs(
@@ -108,33 +107,37 @@ def find_runs(
     )
 
 
-def with_trailing(
-    rows: DataFrame,
-    series: Sequence[str],
-    reach_hours: int,
-    columns: Callable[[TrailingWindow], Mapping[str, Column]],
-) -> DataFrame:
-    """Add window columns that look back at most `reach_hours` from each row's `datetime`.
+def with_trailing_means(rows: DataFrame, series: Sequence[str], hours: Mapping[str, int]) -> DataFrame:
+    """Add `<column>_n` and `<column>_mean` over the last `hours[column]` hours of each row.
 
-    `columns` is given a function `last(hours)`, which makes the window of the times later than
-    `hours` before the row, up to its own. Series are cut into blocks, and the rows near the end of
-    a block are lent to the next one.
+    A window holds the times later than that many hours before the row's `datetime`, up to its own.
+    Series are cut into blocks, and the rows near the end of a block are lent to the next one. Each
+    window is the difference of two running totals, so its cost does not grow with the rows in it.
     """
-    reach = reach_hours * HOUR
+    reach = max(hours.values()) * HOUR
     block = reach * _REACHES_PER_BLOCK
     own_block = slot_number("datetime", block)
     last_block_served = F.floor((F.unix_seconds("datetime") + reach) / block)
     in_block = Window.partitionBy(*series, "_block").orderBy("_micros")
 
-    def last(hours: int) -> WindowSpec:
-        if hours > reach_hours:
-            raise ValueError(f"a window of {hours} hours exceeds the reach of {reach_hours}")
-        return in_block.rangeBetween(1 - hours * HOUR * MICROS, Window.currentRow)
-
+    def in_window(total: str, span: int) -> Column:
+        until_now, until_window = (
+            F.expr(total).over(in_block.rangeBetween(Window.unboundedPreceding, end))
+            for end in (Window.currentRow, -span * HOUR * MICROS)
+        )
+        return until_now - F.zeroifnull(until_window)
+
+    columns = {}
+    for name, span in hours.items():
+        # A wild value gets a total of its own, so that it cannot blur the windows after it.
+        ordinary = in_window(f"sum(IF(abs({name}) < {_WILD}, {name}, 0))", span)
+        wild = in_window(f"sum(IF(abs({name}) >= {_WILD}, {name}, 0))", span)
+        columns[f"{name}_n"] = n_values = in_window(f"count({name})", span)
+        columns[f"{name}_mean"] = F.try_divide(ordinary + F.nanvl(wild, F.lit(0)), n_values)
     return (
         rows.withColumn("_block", F.explode(F.sequence(own_block, last_block_served)))
         .withColumn("_micros", F.unix_micros("datetime"))
-        .withColumns(dict(columns(last)))
+        .withColumns(columns)
         .where(F.col("_block") == own_block)
         .drop("_block", "_micros")
     )

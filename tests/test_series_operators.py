@@ -58,20 +58,17 @@ def test_a_short_interruption_in_the_middle_of_a_slot_still_ends_a_run(spark):
     assert tuples(found, "run_start", "n_points") == [(hour(0), 2), (hour(0.75), 2)]
 
 
-def test_trailing_windows(spark, points):
-    expected = [
-        (key, time, sum(k == key and time - 5 * HOUR < t <= time for k, t, _ in points))
-        for key, time, _ in points
+def test_trailing_means_are_not_blurred_by_wild_values_before_them(spark, points):
+    wild = [3e38, 0.1, 0.2, float("inf"), 0.3, 0.4, 0.5]
+    rows = points + [(4, hour(3 * number), value) for number, value in enumerate(wild)]
+    windows = [
+        [v for k, t, v in rows if k == key and time - 5 * HOUR < t <= time and v is not None]
+        for key, time, _ in rows
     ]
-    counted = series.with_trailing(
-        frame(spark, SCHEMA, points), ["key"], 5, lambda last: {"n": F.count("*").over(last(5))}
-    )
-    assert tuples(counted, "key", "datetime", "n") == expected
-
-
-def test_a_trailing_window_may_not_exceed_the_reach(spark):
-    with pytest.raises(ValueError, match="reach"):
-        series.with_trailing(frame(spark, SCHEMA, []), ["key"], 5, lambda last: {"n": last(6)})
+    found = tuples(series.with_trailing_means(frame(spark, SCHEMA, rows), ["key"], {"value": 5}))
+    assert [row[3] for row in found] == [len(values) for values in windows]
+    means = [sum(values) / len(values) if values else None for values in windows]
+    assert [row[4] for row in found] == pytest.approx(means)
 
 
 def test_latest_report(spark, points):

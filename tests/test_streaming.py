@@ -31,7 +31,9 @@ class Inbox:
 def forget_last_batch(output: str) -> None:
     """Leave a job as if it had stopped after writing its last batch but before recording that."""
     for commits in Path(output).glob("_checkpoints/*/commits"):
-        max(commits.glob("[0-9]*"), key=lambda commit: int(commit.name)).unlink()
+        last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
 
 
 def state_rows(spark, output: str) -> int:
