@@ -1,11 +1,14 @@
 """The stored hours summarized by local day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourloom.functions.times import LOCAL, day_of
 from hourloom.functions.values import piecewise_linear
 from hourloom.operators.keys import rank_descending
+from hourloom.operators.series import with_trailing_means
 from hourloom.sources.tables import load
 
 # Three quarters of a day's hours must have a value for the day's mean to count.
@@ -14,6 +17,17 @@ MIN_HOURS_PER_DAY = 18
 # The air quality index for daily PM2.5: (level in µg/m³, index) at the limits of its health bands.
 INDEX_POINTS = ((0, 0), (9, 50), (35.4, 100), (55.4, 150), (125.4, 200), (225.4, 300), (325.4, 500))
 
+# The WHO's 2021 short-term guidelines in µg/m³. They limit a day's mean, and for ozone its highest
+# 8-hour mean.
+GUIDELINES = {
+    "pm2_5_cams": 15.0,
+    "pm10_cams": 45.0,
+    "nitrogen_dioxide_cams": 25.0,
+    "sulphur_dioxide_cams": 40.0,
+    "carbon_monoxide_cams": 4000.0,
+    "ozone_cams": 100.0,
+}
+
 
 def station_days(hours: DataFrame) -> DataFrame:
     """Give the mean PM2.5, `level`, of every station and `local_day` that has enough values."""
@@ -57,6 +71,32 @@ def air_index(hours: DataFrame) -> DataFrame:
     )
 
 
+def days_above_guidelines(hours: DataFrame) -> DataFrame:
+    """Count per station and pollutant the days with enough values, and those above its guideline."""
+
+    def level(name: str) -> Column:
+        statistic = "max" if name == "ozone_cams" else "avg"
+        return F.expr(f"IF(count({name}) >= {MIN_HOURS_PER_DAY}, {statistic}({name}), NULL)")
+
+    limits = F.create_map(*map(F.lit, chain.from_iterable(GUIDELINES.items())))
+    return (
+        with_trailing_means(hours, ["location_id"], {"ozone_cams": 8})
+        .withColumn("ozone_cams", F.expr("IF(ozone_cams_n >= 6, ozone_cams_mean, NULL)"))
+        .groupBy("location_id", day_of("datetime", LOCAL).alias("local_day"))
+        .agg(*[level(name).alias(name) for name in GUIDELINES])
+        .unpivot(["location_id", "local_day"], list(GUIDELINES), "pollutant", "level")
+        .where("level IS NOT NULL")
+        .withColumn("guideline", limits[F.col("pollutant")])
+        .groupBy("location_id", "pollutant", "guideline")
+        .agg(
+            F.expr("count(*) AS n_days"),
+            F.expr("count_if(level > guideline) AS n_days_above"),
+            F.expr("max(level) AS highest_level"),
+            F.expr("max(local_day) FILTER (WHERE level > guideline) AS last_day_above"),
+        )
+    )
+
+
 def daily_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """PM2.5, temperature, precipitation and wind per station and local day."""
     return day_summaries(load(spark, data_dir, "station_hours"))
@@ -65,3 +105,8 @@ def daily_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_air_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily PM2.5 as an air quality index and health band, with each day's stations ranked."""
     return air_index(load(spark, data_dir, "station_hours"))
+
+
+def guideline_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On how many days each station's air was above the health guideline of each pollutant."""
+    return days_above_guidelines(load(spark, data_dir, "station_hours"))

@@ -79,58 +79,49 @@ def _clip_in_tasks(histograms: DataFrame) -> DataFrame:
     return lists.mapInArrow(_clip_batches, _BASELINES)
 
 
-def _clip_across_tasks(histograms: DataFrame, sensors: DataFrame) -> DataFrame:
+def _clip_across_tasks(values: DataFrame) -> DataFrame:
     """Clip with one distributed aggregation per pass.
 
-    What a sensor keeps is always a range of values, so only its ends are carried along. Deviations
-    are summed around the current mean, which keeps the variance accurate.
+    What a sensor keeps is always a range of values, so a pass only hands on one row per sensor.
     """
+    described = (
+        "count(*) AS n_kept",
+        "avg(value) AS baseline",
+        "min(value) AS min_kept",
+        "max(value) AS max_kept",
+        f"{CLIP_SIGMAS} * stddev_samp(value) + {_CLIP_MARGIN} AS reach",
+    )
+    has_spikes = "greatest(max_kept - baseline, baseline - min_kept) > reach"
+    is_kept = "value BETWEEN min_kept AND max_kept AND abs(value - baseline) <= reach"
 
-    def aggregate_kept(state: DataFrame, *figures: str) -> DataFrame:
-        kept = join_lookup(histograms, state, keys=SENSOR, spread_by=["value"])
-        by_sensor = kept.where("value BETWEEN low AND high").groupBy(*state.columns)
-        return materialize(by_sensor.agg(*map(F.expr, figures)))
-
-    carried = [*SENSOR, "n_values"]
-    state = sensors.selectExpr(*carried, "0 AS n_rounds", "0D AS low", "double('inf') AS high")
-    while True:
-        level = aggregate_kept(
-            state,
-            "sum(n) AS n_kept",
-            "sum(n * value) / sum(n) AS baseline",
-            "min(value) AS min_kept",
-            "max(value) AS max_kept",
-        )
-        variance = "sum(n * pow(value - baseline, 2)) / greatest(n_kept - 1, 1)"
-        spread = aggregate_kept(level, f"{CLIP_SIGMAS} * sqrt({variance}) + {_CLIP_MARGIN} AS reach")
-        has_spikes = "greatest(max_kept - baseline, baseline - min_kept) > reach"
-        if spread.where(has_spikes).isEmpty():
-            return level.select(*carried, "n_kept", "n_rounds", "baseline", "min_kept", "max_kept")
-        state = spread.selectExpr(
-            *carried,
-            f"n_rounds + int({has_spikes}) AS n_rounds",
-            f"IF({has_spikes}, greatest(min_kept, baseline - reach), low) AS low",
-            f"IF({has_spikes}, least(max_kept, baseline + reach), high) AS high",
-        )
+    def describe(kept: DataFrame, *counters: str) -> DataFrame:
+        return materialize(kept.groupBy(*SENSOR).agg(*map(F.expr, counters + described)))
 
+    sensors = describe(values, "count(*) AS n_values", "0 AS n_rounds")
+    while not sensors.where(has_spikes).isEmpty():
+        kept = join_lookup(values, sensors, keys=SENSOR, spread_by=["value"]).where(is_kept)
+        counters = "max(n_values) AS n_values", f"max(n_rounds + int({has_spikes})) AS n_rounds"
+        sensors = describe(kept, *counters)
+    return sensors.drop("reach")
 
-def clipped_baselines(readings: DataFrame, max_values_in_task: int = MAX_VALUES_IN_TASK) -> DataFrame:
-    """Remove each sensor's values beyond three standard deviations, again and again until none is.
+
+def clipped_baselines(
+    readings: DataFrame, max_values_in_task: int = MAX_VALUES_IN_TASK
+) -> DataFrame:
+    """Remove each sensor's values beyond three standard deviations, until there are none.
 
     Readings are first reduced to a histogram per sensor. Small histograms finish in a single pass
-    over the data; larger ones get the same result from repeated distributed aggregation.
+    over the data; sensors with larger ones get the same result from repeated aggregation.
     """
-    usable = readings.where(is_valid() & F.isnotnull("sensors_id"))
-    histograms = materialize(usable.groupBy(*SENSOR, "value").agg(F.count("*").alias("n")))
-    sizes = histograms.groupBy(*SENSOR).agg(F.count("*").alias("size"), F.sum("n").alias("n_values"))
-    large = sizes.where(F.col("size") > max_values_in_task)
+    values = readings.where(is_valid() & F.isnotnull("sensors_id")).select(*SENSOR, "value")
+    histograms = materialize(values.groupBy(*SENSOR, "value").agg(F.count("*").alias("n")))
+    large = histograms.groupBy(*SENSOR).count().where(F.col("count") > max_values_in_task)
     if large.isEmpty():
         return _clip_in_tasks(histograms)
     large = materialize(large)
-    of_small, of_large = (
-        join_lookup(histograms, large, how, SENSOR, ["value"]) for how in ("left_anti", "left_semi")
-    )
-    return _clip_in_tasks(of_small).unionByName(_clip_across_tasks(materialize(of_large), large))
+    of_small = join_lookup(histograms, large, "left_anti", SENSOR, ["value"])
+    of_large = join_lookup(values, large, "left_semi", SENSOR, ["value"])
+    return _clip_in_tasks(of_small).unionByName(_clip_across_tasks(materialize(of_large)))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:

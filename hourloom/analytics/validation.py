@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourloom import defaults
+from hourloom.functions.times import HOUR, slot_start
+from hourloom.operators.keys import last_per_key
 from hourloom.operators.lookup import join_lookup
-from hourloom.operators.payloads import expand_pairs, pair_feeds
-from hourloom.operators.readings import hourly_means, hourly_pm25, valid_readings
+from hourloom.operators.payloads import accepted_of_feed, expand
+from hourloom.operators.readings import hourly_pm25, to_wide, valid_readings
 from hourloom.operators.series import join_latest
 from hourloom.operators.spatial import nearest_others
 from hourloom.plans.weather.stations import assigned_weather_stations
-from hourloom.schemas import FEEDS, HOUR_KEY, MASS_UNITS
+from hourloom.schemas import FEEDS, HOUR_KEY, MASS_UNITS, Feed
 from hourloom.session import materialize
 from hourloom.sources.tables import load
 
@@ -38,13 +40,16 @@ MAX_REPORT_AGE_HOURS = 3
 
 def air_model_errors(readings: DataFrame, hours: DataFrame) -> DataFrame:
     """Compare the sensors' hourly means with the modelled values, per station and pollutant."""
-    comparable = readings.where((readings.units == MASS_UNITS) & readings.parameter.isin(*MODELLED_AS))
-    cases = " ".join(f"WHEN '{name}' THEN {column}" for name, column in MODELLED_AS.items())
+    comparable = valid_readings(readings).where(readings.units == MASS_UNITS)
+    by_hour = comparable.withColumn("datetime", slot_start("datetime", HOUR))
+    pairs = ", ".join(f"'{name}', {name}, double({column})" for name, column in MODELLED_AS.items())
+    side_by_side = f"stack({len(MODELLED_AS)}, {pairs}) AS (parameter, observed, modelled)"
+    # In wide form the means are already partitioned by the key of the join.
     return (
-        hourly_means(comparable, ["location_id", "parameter"])
+        to_wide(by_hour, list(MODELLED_AS))
         .join(hours, HOUR_KEY)
-        .withColumn("modelled", F.expr(f"double(CASE parameter {cases} END)"))
-        .where("modelled IS NOT NULL")
+        .selectExpr("location_id", side_by_side)
+        .dropna()
         .groupBy("location_id", "parameter")
         .agg(
             F.expr("count(*) AS n_hours"),
@@ -120,21 +125,29 @@ def agreement_with_neighbours(readings: DataFrame, stations: DataFrame) -> DataF
     return neighbours.join(shared, pair, "left").fillna({"n_hours": 0})
 
 
-def revisions(payloads: DataFrame) -> DataFrame:
-    """Measure per station and variable how far past hours moved from their first to last run."""
-    variables = {name: name + feed.suffix for feed in FEEDS for name in feed.variables}
+def _changes(payloads: DataFrame, feed: Feed) -> DataFrame:
+    """Give per station, variable and past hour the `change` from its first value to its last."""
 
     def change(variable: str, column: str) -> str:
         run = f"IF({column} IS NULL, NULL, run_at)"
         moved = f"double(max_by({column}, {run})) - min_by({column}, {run})"
         return f"IF(count({column}) > 1, {moved}, NULL) AS {variable}"
 
+    run_key = ["run_at", "location_id"]
     return (
-        expand_pairs(pair_feeds(payloads))
+        expand(last_per_key(accepted_of_feed(payloads, feed), run_key, "payload_id"), feed, run_key)
         .where("datetime <= run_at")
         .groupBy(*HOUR_KEY)
-        .agg(*[F.expr(change(*names)) for names in variables.items()])
-        .unpivot("location_id", list(variables), "variable", "change")
+        .agg(*map(F.expr, map(change, feed.variables, feed.measures)))
+        .unpivot("location_id", list(feed.variables), "variable", "change")
+    )
+
+
+def revisions(payloads: DataFrame) -> DataFrame:
+    """Measure per station and variable how far past hours moved from their first to last run."""
+    air, weather = (_changes(payloads, feed) for feed in FEEDS)
+    return (
+        air.union(weather)
         .where("change IS NOT NULL")
         .groupBy("location_id", "variable")
         .agg(

@@ -36,6 +36,9 @@ CRAWL_START = datetime(2023, 1, 1, tzinfo=UTC)
 FETCHED_PAST_DAYS = 7
 REPLACED_PAST_DAYS = 5
 
+# How long after its time a row may arrive and still be taken by the streaming jobs.
+HORIZON_DAYS = 7
+
 # The clock of the queries on a folder of input tables. Jobs take theirs from the caller.
 AS_OF = datetime(2025, 1, 15, tzinfo=UTC)
 

@@ -16,7 +16,7 @@ from hourloom.operators.readings import hourly_pm25
 from hourloom.schemas import HOUR_KEY
 from hourloom.session import materialize
 
-_NEIGHBOURS = 5
+_NEIGHBOURS = 4
 # A witness's distance from a station is only trusted if it rests on this many shared hours.
 _MIN_SHARED_HOURS = 12
 # Hours that are off by more than this, a factor of 2.7, are spikes and teach the model nothing.
@@ -30,10 +30,10 @@ _ORDINARY_WEATHER = {
 }
 
 
-def _typical_shifts(shared: DataFrame, keys: list[str], witness: str) -> DataFrame:
-    """Give per key the median `shift` that turns a witness's log level into the station's."""
+def _typical_shifts(shared: DataFrame, keys: list[str]) -> DataFrame:
+    """Give per key the mean `shift` that turns a witness's log `level` into the station's."""
     shifts = shared.groupBy(*keys).agg(
-        F.expr(f"percentile_approx(log1p(observed) - {witness}, 0.5, 1000) AS shift"),
+        F.expr("avg(log1p(observed) - level) AS shift"),
         F.count("*").alias("n_shared"),
     )
     return materialize(shifts.where(F.col("n_shared") >= _MIN_SHARED_HOURS).drop("n_shared"))
@@ -42,7 +42,7 @@ def _typical_shifts(shared: DataFrame, keys: list[str], witness: str) -> DataFra
 def _by_model(series: DataFrame, hours: DataFrame) -> DataFrame:
     modelled = hours.select(*HOUR_KEY, *_ORDINARY_WEATHER, finite(F.log1p("pm2_5_cams")).alias("level"))
     shared = modelled.where("level IS NOT NULL").join(series, HOUR_KEY)
-    shifted = join_lookup(modelled, _typical_shifts(shared, ["location_id"], "level"), "left")
+    shifted = join_lookup(modelled, _typical_shifts(shared, ["location_id"]), "left")
     return shifted.selectExpr(*HOUR_KEY, *_ORDINARY_WEATHER, "level + coalesce(shift, 0) AS by_model")
 
 
@@ -51,10 +51,13 @@ def _by_neighbours(series: DataFrame, stations: DataFrame) -> DataFrame:
     neighbours = measuring_neighbours(series, stations, _NEIGHBOURS).select(*pair)
     theirs = series.selectExpr("location_id AS neighbour_id", "datetime", "log1p(observed) AS level")
     shared = join_lookup(series, neighbours).join(theirs, ["neighbour_id", "datetime"])
+    # For up to four values this is the median, without the cost of collecting them.
+    without_extremes = "(sum(guess) - min(guess) - max(guess)) / (count(*) - 2)"
     return (
-        join_lookup(theirs, _typical_shifts(shared, pair, "level"), keys=["neighbour_id"])
+        join_lookup(theirs, _typical_shifts(shared, pair), keys=["neighbour_id"])
+        .withColumn("guess", F.expr("level + shift"))
         .groupBy(*HOUR_KEY)
-        .agg(F.expr("median(level + shift) AS by_neighbours"))
+        .agg(F.expr(f"IF(count(*) > 2, {without_extremes}, avg(guess)) AS by_neighbours"))
     )
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timezone
+from itertools import compress
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,13 @@ from pyspark.sql import functions as F
 
 from hourloom.functions.times import UTC, parse_time
 from hourloom.operators.columns import stack
+from hourloom.operators.lookup import join_lookup
 from hourloom.schemas import HOUR_KEY
+from hourloom.session import materialize
+
+# A key that gives more merged rows than this is joined in _SHARES x _SHARES parts.
+MAX_ROWS_PER_KEY = 1_000_000
+_SHARES = 8
 
 
 class Unmatched(NamedTuple):
@@ -42,6 +49,11 @@ def unreadable(rows: DataFrame) -> DataFrame:
     return rows.where(parse_time("datetime").isNull())
 
 
+def _without_colliding(weather: DataFrame, air: DataFrame) -> DataFrame:
+    taken = {name.lower() for name in air.columns} - set(HOUR_KEY)
+    return weather.drop(*[name for name in weather.columns if name.lower() in taken])
+
+
 def align(air: DataFrame, weather: DataFrame, mode: str = "outer") -> DataFrame:
     """Join the feeds on station and instant, so a key that is repeated multiplies.
 
@@ -49,9 +61,7 @@ def align(air: DataFrame, weather: DataFrame, mode: str = "outer") -> DataFrame:
     """
     if mode not in MERGE_MODES:
         raise ValueError(f"the merge mode must be one of {list(MERGE_MODES)}, not {mode!r}")
-    taken = {name.lower() for name in air.columns} - set(HOUR_KEY)
-    colliding = [name for name in weather.columns if name.lower() in taken]
-    return air.join(weather.drop(*colliding), HOUR_KEY, mode)
+    return air.join(_without_colliding(weather, air), HOUR_KEY, mode)
 
 
 def key_census(air: DataFrame, weather: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
@@ -69,3 +79,43 @@ def merged_row_count(mode: str) -> Column:
     """The number of rows that a key of the census gives when the feeds are merged in `mode`."""
     keeps_air, keeps_weather = MERGE_MODES[mode]
     return F.expr(f"greatest(n_air, {keeps_weather:d}) * greatest(n_weather, {keeps_air:d})")
+
+
+def _split_off_crowded(
+    rows: DataFrame, crowded: DataFrame, own: str, other: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Split a feed into its ordinary rows, its crowded ones dealt for pairing, and the rest."""
+    # Equal rows differ only in position. Once that is stored, a retried task deals them alike.
+    numbered = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
+    counted = join_lookup(numbered, crowded, "left", HOUR_KEY, ["_copy"])
+    own_share = F.pmod(F.hash("_copy"), F.lit(_SHARES)).alias(f"_{own}_share")
+    every_share = F.explode(F.lit(list(range(_SHARES)))).alias(f"_{other}_share")
+    return (
+        counted.where(f"n_{other} IS NULL").select(*rows.columns),
+        counted.where(f"n_{other} > 0").select(*rows.columns, own_share, every_share),
+        counted.where(f"n_{other} = 0").select(*rows.columns),
+    )
+
+
+def align_evenly(
+    air: DataFrame, weather: DataFrame, mode: str = "outer", max_rows: int = MAX_ROWS_PER_KEY
+) -> DataFrame:
+    """Give the rows of `align` for batch feeds, without leaving a much-repeated key to one task.
+
+    Spark cannot split a skewed outer join, so such keys are taken out of it. Their rows without a
+    partner need no join at all. For their pairs, both feeds are dealt into shares, and each share
+    of one feed meets each share of the other separately.
+    """
+    crowded = key_census(air, weather).where(merged_row_count("outer") > max_rows)
+    if not crowded.count():
+        return align(air, weather, mode)
+    crowded, weather = materialize(crowded), _without_colliding(weather, air)
+    ordinary, dealt, alone = zip(
+        _split_off_crowded(air, crowded, "air", "weather"),
+        _split_off_crowded(weather, crowded, "weather", "air"),
+    )
+    merged = align(*ordinary, mode)
+    pairs = dealt[0].join(dealt[1].hint("merge"), [*HOUR_KEY, "_air_share", "_weather_share"])
+    for part in (pairs.select(*merged.columns), *compress(alone, MERGE_MODES[mode])):
+        merged = merged.unionByName(part, allowMissingColumns=True)
+    return merged

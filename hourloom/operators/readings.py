@@ -31,12 +31,11 @@ def to_wide(readings: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> Data
     return usable.groupBy(*HOUR_KEY).agg(*pollutant_means(pollutants))
 
 
-def hourly_means(readings: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Give `observed`, the mean valid value, per series and UTC clock hour (`datetime`)."""
-    hour = slot_start("datetime", HOUR).alias("datetime")
-    return valid_readings(readings).groupBy(*series, hour).agg(F.avg("value").alias("observed"))
-
-
 def hourly_pm25(readings: DataFrame) -> DataFrame:
-    """Give each station's measured PM2.5 per UTC clock hour, over all its sensors."""
-    return hourly_means(readings.where("parameter = 'pm25'"), ["location_id"])
+    """Give `observed`, the mean valid PM2.5 of all sensors, per station and UTC clock hour."""
+    return (
+        valid_readings(readings)
+        .where("parameter = 'pm25'")
+        .groupBy("location_id", slot_start("datetime", HOUR).alias("datetime"))
+        .agg(F.avg("value").alias("observed"))
+    )

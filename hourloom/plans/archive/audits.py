@@ -1,13 +1,22 @@
-"""Audits of the sensor archive: what its files hold, and what cleaning would remove."""
+"""Audits of the sensor archive: what its files hold, how they arrive and what is wrong in them."""
+
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourloom.functions.times import UTC, month_of
+from hourloom import defaults
+from hourloom.functions.times import UTC, hours_between, month_of
 from hourloom.functions.values import SENTINEL
 from hourloom.operators.lookup import attach_lifetime
+from hourloom.operators.readings import to_wide, valid_readings
 from hourloom.sources.tables import load
 
+# Each size class includes the one before it, and so cannot weigh less.
+PARTICLE_SIZES = ("pm1", "pm25", "pm10")
+# By how many µg/m³ two sound instruments may still disagree.
+SIZE_TOLERANCE = 2
+
 
 def invalid_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and parameter, the sentinel, negative and missing values that cleaning removes."""
@@ -45,3 +54,62 @@ def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"sum({outside}) FILTER (WHERE start_date IS NOT NULL) AS n_outside"),
         )
     )
+
+
+def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's readings by their delay, to show what the streaming jobs' horizon leaves out.
+
+    The four classes add up to `n_rows`. Readings dated ahead of their arrival point to a bad clock.
+    """
+    horizon = defaults.HORIZON_DAYS * 24
+    return (
+        load(spark, data_dir, "measurements")
+        .where("datetime IS NOT NULL")
+        .withColumn("delay", hours_between("datetime", "landed_at"))
+        .groupBy("location_id")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count_if(delay < 0) AS n_ahead_of_time"),
+            F.expr("count_if(delay >= 0 AND delay <= 24) AS n_within_day"),
+            F.expr(f"count_if(delay > 24 AND delay <= {horizon}) AS n_within_horizon"),
+            F.expr(f"count_if(delay > {horizon}) AS n_beyond_horizon"),
+            F.expr("max(delay) AS longest_delay_hours"),
+        )
+    )
+
+
+def corrected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that a later file sent again with another value.
+
+    The wide datasets average all copies of a reading, so these are the places where they blend a
+    correction with the value it was meant to replace. Of copies that landed together, the
+    greatest counts.
+    """
+    by_arrival = {"first_value": -F.unix_micros("landed_at"), "last_value": F.col("landed_at")}
+    return (
+        load(spark, data_dir, "measurements")
+        .where("sensors_id IS NOT NULL AND datetime IS NOT NULL")
+        .groupBy("location_id", "sensors_id", "datetime")
+        .agg(
+            *[F.max(F.struct(order, "value")).value.alias(name) for name, order in by_arrival.items()],
+            F.max("landed_at").alias("corrected_at"),
+        )
+        .where("first_value IS DISTINCT FROM last_value")
+    )
+
+
+def particle_size_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a station measures more fine than coarse particles, as swapped sensors would."""
+    pairs = [f"'{fine}', '{coarse}', {fine} - {coarse}" for fine, coarse in pairwise(PARTICLE_SIZES)]
+    return (
+        to_wide(valid_readings(load(spark, data_dir, "measurements")), PARTICLE_SIZES)
+        .selectExpr("location_id", f"stack({len(pairs)}, {', '.join(pairs)})")
+        .toDF("location_id", "finer", "coarser", "excess")
+        .where("excess IS NOT NULL")
+        .groupBy("location_id", "finer", "coarser")
+        .agg(
+            F.expr("count(*) AS n_times"),
+            F.expr(f"count_if(round(excess, 6) > {SIZE_TOLERANCE}) AS n_conflicts"),
+            F.expr("max(excess) AS greatest_excess"),
+        )
+    )

@@ -1,5 +1,6 @@
 """The merged dataset: air and weather side by side per station and hour, with coordinates."""
 
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from hourloom.errors import JobError
 from hourloom.functions.times import LOCAL, parse_time
 from hourloom.operators import quality
 from hourloom.operators.columns import conform, require_columns, select_available, stack
-from hourloom.operators.feeds import MERGE_MODES, align, readable, with_instants
+from hourloom.operators.feeds import MERGE_MODES, align_evenly, readable, with_instants
 from hourloom.operators.keys import has_null, last_per_key
 from hourloom.operators.lookup import attach_coordinates
 from hourloom.report import JobReport
@@ -26,7 +27,7 @@ from hourloom.schemas import (
     Feed,
     struct,
 )
-from hourloom.session import materialize, scratch_folder
+from hourloom.session import materialize, scratch_folder, side_by_side
 from hourloom.sinks.csv import write_csv
 from hourloom.sources.csv import read_by_header, read_csv
 from hourloom.sources.stations import read_stations
@@ -47,18 +48,31 @@ def merged_hours(
     air: DataFrame, weather: DataFrame, stations: DataFrame, mode: str = "outer"
 ) -> DataFrame:
     """Align two feeds that carry instants, add coordinates, and put the columns in order."""
-    located = attach_coordinates(align(air, weather, mode), stations)
+    located = attach_coordinates(align_evenly(air, weather, mode), stations)
     return select_available(located, MERGED_SCHEMA.names)
 
 
-def _read_feed(spark: SparkSession, path: str, feed: Feed, multiline: bool) -> DataFrame:
-    """Read a combined feed with instants. A row that lacks a key keeps its time in `time_text`."""
+def read_hourly_csv(spark: SparkSession, path: str, label: str, multiline: bool = False) -> DataFrame:
+    """Read the known columns of a feed or merged dataset, with `datetime` as an instant.
+
+    A row that lacks its station or a readable time keeps the time as written, in `time_text`.
+    """
     lines = read_by_header(spark, path, MERGED_SCHEMA, multiLine=multiline)
-    lines = select_available(require_columns(lines, HOUR_KEY, feed.name), HOUR_KEY + feed.measures)
+    lines = select_available(require_columns(lines, HOUR_KEY, label), MERGED_SCHEMA.names)
     parsed = lines.withColumns({"time_text": lines.datetime, "datetime": parse_time("datetime")})
     return parsed.withColumn("time_text", F.when(has_null(HOUR_KEY), parsed.time_text))
 
 
+def _report_quality(report: JobReport, by_station: DataFrame) -> None:
+    stored = report.attach("quality", by_station)
+    report.note(
+        datasets=[row.asDict() for row in quality.dataset_sizes(stored).collect()],
+        null_shares=[row.asDict() for row in quality.null_shares(stored).collect()],
+    )
+    unplaced = stored.where("dataset = 'merged' AND n_filled['lat'] = 0")
+    report.flag("stations_without_coordinates", unplaced.select("location_id", "n_rows"))
+
+
 def merge_feeds(
     spark: SparkSession,
     air: str,
@@ -76,25 +90,25 @@ def merge_feeds(
     """
     report = JobReport("merge-feeds", output)
     storage.require_inputs(spark, air=air, weather=weather, stations=stations)
-    feeds = _read_feed(spark, air, AIR, multiline), _read_feed(spark, weather, WEATHER, multiline)
     listed = read_stations(spark, stations)
-    air_rows, weather_rows = map(materialize, feeds)
 
-    keyless = stack({"air": air_rows, "weather": weather_rows}, "feed").where(has_null(HOUR_KEY))
+    def parse_once(path: str, feed: Feed) -> DataFrame:
+        rows = read_hourly_csv(spark, path, feed.name, multiline)
+        return materialize(select_available(rows, [*HOUR_KEY, "time_text", *feed.measures]))
+
+    feeds = side_by_side(spark, lambda: parse_once(air, AIR), lambda: parse_once(weather, WEATHER))
+    keyless = stack({"air": feeds[0], "weather": feeds[1]}, "feed").where(has_null(HOUR_KEY))
     if report.flag("unreadable_rows", keyless) and strict:
         raise JobError(f"rows lack a station or a readable time: {report.paths['unreadable_rows']}")
 
-    by_station = quality.station_quality(air_rows, weather_rows, mode)
-    by_station = report.attach("quality", quality.with_coordinate_counts(by_station, listed))
-    report.note(
-        datasets=[row.asDict() for row in quality.dataset_sizes(by_station).collect()],
-        null_shares=[row.asDict() for row in quality.null_shares(by_station).collect()],
+    by_station = quality.with_coordinate_counts(quality.station_quality(*feeds, mode), listed)
+    keyed = [rows.where(~has_null(HOUR_KEY)) for rows in feeds]
+    n_rows, _ = side_by_side(
+        spark,
+        lambda: write_csv(merged_hours(*keyed, listed, mode), output, HOUR_KEY, LOCAL),
+        lambda: _report_quality(report, by_station),
     )
-    unplaced = by_station.where("dataset = 'merged' AND n_filled['lat'] = 0")
-    report.flag("stations_without_coordinates", unplaced.select("location_id", "n_rows"))
-
-    keyed = [rows.where(~has_null(HOUR_KEY)) for rows in (air_rows, weather_rows)]
-    report.note(rows_written=write_csv(merged_hours(*keyed, listed, mode), output, HOUR_KEY, LOCAL))
+    report.note(rows_written=n_rows)
     return report
 
 
@@ -102,8 +116,8 @@ def air_weather_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final dataset, merged from CSV copies of both feeds and the station list and read back."""
     folder = scratch_folder(spark, "merge")
     inputs = {name: f"{folder}/{name}" for name in ("air_hourly", "weather_hourly", "stations")}
-    for name, path in inputs.items():
-        write_csv(load(spark, data_dir, name), path)
+    copies = [partial(write_csv, load(spark, data_dir, name), inputs[name]) for name in inputs]
+    side_by_side(spark, *copies)
     report = merge_feeds(spark, *inputs.values(), f"{folder}/merged", multiline=True)
     return read_csv(spark, report.output, MERGED_SCHEMA)
 
@@ -122,7 +136,7 @@ def feeds_merge_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.lit(list(modes)))
     )
     return (
-        align(air, weather)
+        align_evenly(air, weather)
         .withColumn("merge_mode", F.explode(modes_of_row))
         .selectExpr("merge_mode", *HOUR_KEY, "row_id", "landed_at", *AIR.measures, *WEATHER.measures)
     )

@@ -2,24 +2,21 @@
 
 import uuid
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hourloom import storage
-from hourloom.functions.times import LOCAL, parse_time
-from hourloom.operators.columns import require_columns, select_available
+from hourloom.functions.times import LOCAL
 from hourloom.operators.feeds import readable
 from hourloom.operators.keys import broken_keys, split_on_broken_keys
 from hourloom.plans.feeds.files import check_landing, combine_feed
 from hourloom.plans.feeds.landing import land_history
-from hourloom.plans.feeds.merge import MERGED_SCHEMA, merge_feeds, merged_hours
+from hourloom.plans.feeds.merge import merge_feeds, merged_hours, read_hourly_csv
 from hourloom.plans.hourly.table import COMMENT, HISTORY_BATCH, hourly_table, read_hours
 from hourloom.report import JobReport
 from hourloom.schemas import FEEDS, HOUR_KEY
-from hourloom.session import materialize, scratch_folder
+from hourloom.session import materialize, scratch_folder, side_by_side
 from hourloom.sinks.csv import write_csv
-from hourloom.sources.csv import read_by_header
 from hourloom.sources.tables import load, table_path
 
 
@@ -34,9 +31,7 @@ def backfill(
     """
     report = JobReport("backfill", table)
     storage.require_inputs(spark, history=history)
-    lines = require_columns(read_by_header(spark, history, MERGED_SCHEMA), HOUR_KEY, "history")
-    lines = select_available(lines, MERGED_SCHEMA.names)
-    rows = materialize(lines.withColumns({"time_text": lines.datetime, "datetime": parse_time("datetime")}))
+    rows = materialize(read_hourly_csv(spark, history, "history"))
     sound, refused = split_on_broken_keys(rows, materialize(broken_keys(rows, HOUR_KEY)))
     report.flag("null_or_repeated_keys", refused)
 
@@ -51,32 +46,32 @@ def backfill(
 def rebuild(
     spark: SparkSession, payloads: str, stations: str, work: str, table: str, name: str | None = None
 ) -> JobReport:
-    """Run the whole history chain: land, check, combine, merge, and replace the hourly table.
+    """Run the whole history chain: land, combine, check, merge, and replace the hourly table.
 
     The stages write to the folder `work`. Started again with the same one, the chain goes on after
     its last finished stage; a new one starts it from the beginning.
     """
     report = JobReport("rebuild", table)
     storage.require_inputs(spark, payloads=payloads, stations=stations)
-    landing, merged = f"{work}/landing", f"{work}/merged"
-    combined = {feed.name: f"{work}/combined/{feed.name}" for feed in FEEDS}
-
-    stages: dict[str, Callable[[], JobReport]] = {}
-    for feed in combined:
-        stages[f"land_{feed}"] = partial(land_history, spark, feed, payloads, stations, f"{landing}/{feed}")
-    stages["check_landing"] = partial(check_landing, spark, landing, stations)
-    for feed, path in combined.items():
-        stages[f"combine_{feed}"] = partial(combine_feed, spark, feed, landing, path, strict=True)
-    stages["merge"] = partial(merge_feeds, spark, *combined.values(), stations, merged, strict=True)
-    stages["load"] = partial(backfill, spark, merged, table, name)
-
-    for stage, run in stages.items():
-        marker = f"{work}/_finished/{stage}"
+    landing, combined, merged = f"{work}/landing", f"{work}/combined", f"{work}/merged"
+
+    def stage(label: str, job: Callable[..., JobReport], *paths: str | None, **options) -> None:
+        marker = f"{work}/_finished/{label}"
         if storage.exists(spark, marker):
-            report.note(**{stage: "finished earlier"})
-            continue
-        report.note(**{stage: run().figures})
-        storage.make_folder(spark, marker)
+            report.note(**{label: "finished earlier"})
+        else:
+            report.note(**{label: job(spark, *paths, **options).figures})
+            storage.make_folder(spark, marker)
+
+    def prepare(feed: str) -> str:
+        stage(f"land_{feed}", land_history, feed, payloads, stations, f"{landing}/{feed}")
+        stage(f"combine_{feed}", combine_feed, feed, landing, f"{combined}/{feed}", strict=True)
+        return f"{combined}/{feed}"
+
+    feeds = side_by_side(spark, lambda: prepare("air"), lambda: prepare("weather"))
+    stage("check_landing", check_landing, landing, stations)
+    stage("merge", merge_feeds, *feeds, stations, merged, strict=True)
+    stage("load", backfill, merged, table, name)
     return report
 
 

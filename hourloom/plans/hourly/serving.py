@@ -40,12 +40,14 @@ def latest_per_station(hours: DataFrame, n: int = LATEST_HOURS) -> DataFrame:
     return newest.withColumn("datetime", F.substring_index(wall_time_text("datetime", LOCAL), ".", 1))
 
 
-def latest_readings_sql(spark: SparkSession, data_dir: str, station: int | None = None) -> DataFrame:
+def latest_readings_sql(
+    spark: SparkSession, data_dir: str, station: int | None = None, statement: str = LATEST_READINGS
+) -> DataFrame:
     """One station's ten newest hours with PM2.5; by default of the first station that has any."""
     hours = load(spark, data_dir, "station_hours")
     if station is None:
         station = hours.where("pm2_5_cams IS NOT NULL").agg(F.min("location_id")).first()[0]
-    return run_sql(hours, LATEST_READINGS, station=station)
+    return run_sql(hours, statement, station=station)
 
 
 def latest_readings_local(spark: SparkSession, data_dir: str) -> DataFrame:

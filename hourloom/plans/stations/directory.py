@@ -13,9 +13,9 @@ from hourloom.report import JobReport
 from hourloom.schemas import STATIONS
 from hourloom.session import scratch_folder
 from hourloom.sinks.csv import write_csv
-from hourloom.sources.pages import LOCATION_ENTRY, location_entries, results
+from hourloom.sources.pages import LOCATION_ENTRY, location_entries, read_location_pages, results
 from hourloom.sources.stations import read_stations
-from hourloom.sources.tables import load, read_table, table_path
+from hourloom.sources.tables import load, table_path
 
 PREVIEW_ROWS = 5
 
@@ -80,7 +80,7 @@ def build_station_table(
 ) -> JobReport:
     """Write the station list as CSV from the directory's pages, skipping incomplete entries."""
     report = JobReport("build-station-table", output)
-    fetched = read_table(spark, pages, "location_pages")
+    fetched = read_location_pages(spark, pages)
     _flag_unusable(report, fetched, require_coordinates)
     stations = stations_from_pages(fetched, require_coordinates)
     report.note(stations=write_csv(stations, output, ["location_id"]))
@@ -96,7 +96,7 @@ def refresh_station_list(spark: SparkSession, pages: str, stations: str, output:
     """
     report = JobReport("refresh-station-list", output)
     listed = read_stations(spark, stations, STATIONS.names)
-    fetched = read_table(spark, pages, "location_pages")
+    fetched = read_location_pages(spark, pages)
     _flag_unusable(report, fetched)
     refreshed = refreshed_stations(listed, stations_from_pages(fetched))
     report.note(stations=write_csv(refreshed, output, ["location_id"]))

@@ -39,7 +39,9 @@ def write_csv(
     With `order_by`, the part files read in name order are sorted, with nulls last.
     """
     if order_by:
-        rows = rows.orderBy(*map(F.asc_nulls_last, order_by))
+        # The hash lets the border between two parts fall inside a long stretch of equal keys.
+        order = [F.asc_nulls_last(name) for name in order_by]
+        rows = rows.repartitionByRange(*order, F.hash(*rows.columns)).sortWithinPartitions(*order)
     rows, n_rows = counted(spelled(rows, zone))
     with storage.new_edition(rows.sparkSession, path) as folder:
         rows.write.options(**WRITE_OPTIONS).csv(folder)

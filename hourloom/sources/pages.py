@@ -1,11 +1,13 @@
 """Opening fetched JSON pages, whose `body` holds a list called `results`."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourloom import storage
 from hourloom.functions.text import is_json
 from hourloom.functions.times import parse_time
 from hourloom.functions.values import nan_to_null
+from hourloom.sources.tables import is_parquet, read_table
 
 LOCATION_ENTRY = """
     id BIGINT,
@@ -23,6 +25,21 @@ READING_ENTRY = """
 """
 
 
+def read_location_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Read directory answers: a Parquet table if `path` ends in '.parquet', else '.json' files.
+
+    A file counts as fetched when it was written, and a later one overrides an earlier one.
+    """
+    if is_parquet(path):
+        return read_table(spark, path, "location_pages")
+    storage.require_inputs(spark, location_pages=path)
+    return spark.read.load(path, "binaryFile", pathGlobFilter="*.json").selectExpr(
+        "unix_millis(modificationTime) * 1000000 + pmod(xxhash64(path), 1000000) AS page_id",
+        "modificationTime AS fetched_at",
+        "CAST(content AS STRING) AS body",
+    )
+
+
 def results() -> Column:
     """The elements of a page's `results`, each as JSON text; null if the body is not valid JSON.
 

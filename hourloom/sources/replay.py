@@ -56,7 +56,7 @@ def restore_station_folders(measurements: DataFrame, path: str) -> None:
     _write_readings(as_archive(measurements), path, ["locationid"])
 
 
-def deliveries(rows: DataFrame, order: str, count: int) -> Iterator[DataFrame]:
+def deliveries(rows: DataFrame, order: str, count: int = 3) -> Iterator[DataFrame]:
     """Cut `rows` into up to `count` parts of similar size that follow each other in `order`.
 
     Rows that are equal in `order`, a number or instant that is never null, stay together.

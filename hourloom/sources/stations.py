@@ -9,7 +9,7 @@ from hourloom import storage
 from hourloom.operators.columns import require_columns
 from hourloom.schemas import STATIONS
 from hourloom.sources.csv import KEEP_EMPTY_TEXT, read_by_header
-from hourloom.sources.tables import read_table
+from hourloom.sources.tables import is_parquet, read_table
 
 PLACE = ("location_id", "lat", "lon")
 LIFETIME = ("location_id", "start_date", "end_date")
@@ -20,7 +20,7 @@ def read_stations(spark: SparkSession, path: str, required: Sequence[str] = PLAC
 
     Stops if the list is missing or lacks one of the `required` columns.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if is_parquet(path):
         return read_table(spark, path, "stations")
     storage.require_inputs(spark, stations=path)
     rows = read_by_header(spark, path, STATIONS, multiLine=True, **KEEP_EMPTY_TEXT)

@@ -15,6 +15,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def is_parquet(path: str) -> bool:
+    """Tell by its name whether an input that may come in two formats is Parquet."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read `path` with the schema of the table `name`; columns that the files lack are null."""
     storage.require_inputs(spark, **{name: path})

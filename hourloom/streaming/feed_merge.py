@@ -8,17 +8,18 @@ waiting are published beside the log.
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourloom import storage
 from hourloom.operators.columns import conform
 from hourloom.operators.feeds import align, with_instants
 from hourloom.report import JobReport
-from hourloom.schemas import AIR, BIGINT, DOUBLE, TIME, WEATHER, Feed, struct
-from hourloom.session import scratch_folder
+from hourloom.schemas import AIR, BIGINT, DOUBLE, HOUR_KEY, TIME, WEATHER, Feed, struct
+from hourloom.session import cached, scratch_folder
 from hourloom.sinks.layout import counted
 from hourloom.sources.replay import deliveries
 from hourloom.sources.tables import load
-from hourloom.streaming import runner
+from hourloom.streaming.runner import arriving, checkpoint_folder, on_time, run, to_log
 
 SCHEMA = struct(
     location_id=BIGINT,
@@ -27,11 +28,11 @@ SCHEMA = struct(
     weather_row_id=BIGINT,
     **dict.fromkeys(AIR.measures + WEATHER.measures, DOUBLE),
 )
-_ROW_IDS = {"left": "air_row_id", "right": "weather_row_id"}
+_ROW_IDS = ("air_row_id", "weather_row_id")
 
 
 def _feed_stream(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
-    rows = runner.on_time(with_instants(runner.arriving(spark, inbox, f"{feed.name}_hourly")))
+    rows = on_time(with_instants(arriving(spark, inbox, f"{feed.name}_hourly")))
     return rows.drop("landed_at").withColumnRenamed("row_id", f"{feed.name}_row_id")
 
 
@@ -39,30 +40,34 @@ def _log(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(SCHEMA).parquet(f"{output}/log")
 
 
-def publish_waiting(spark: SparkSession, output: str) -> int:
-    """Store the rows that the join still holds without a partner, and return their number."""
-    checkpoint = runner.checkpoint_folder(f"{output}/log")
-    if not storage.has_match(spark, checkpoint, "commits/[0-9]*"):
-        return 0
-    state = spark.read.format("statestore")
-    air, weather = (
-        conform(state.load(checkpoint, joinSide=side).select("value.*"), SCHEMA) for side in _ROW_IDS
-    )
-    waiting, n_rows = counted(_not_logged(air.union(weather), _log(spark, output)))
-    with storage.new_edition(spark, f"{output}/waiting") as folder:
-        waiting.write.parquet(folder)
-    return n_rows()
-
-
 def _not_logged(singles: DataFrame, logged: DataFrame) -> DataFrame:
     oldest = singles.selectExpr("unix_micros(min(datetime))").first()[0]
-    recent = logged.where(f"datetime >= timestamp_micros({oldest or 0}L)")
-    for row_id in _ROW_IDS.values():
+    recent = logged.where(logged.datetime >= F.timestamp_micros(F.lit(oldest)))
+    for row_id in _ROW_IDS:
         # With the key in the join, the rows whose id is null on this side spread over all tasks.
-        singles = singles.join(recent, ["location_id", "datetime", row_id], "left_anti")
+        singles = singles.join(recent, [*HOUR_KEY, row_id], "left_anti")
     return singles.select(*SCHEMA.names)
 
 
+def publish_waiting(spark: SparkSession, output: str) -> JobReport:
+    """Store the rows that `align_streams` still holds without a partner.
+
+    That job does so itself whenever it stops. Beside one that keeps running, schedule this.
+    """
+    report, checkpoint = JobReport("publish-waiting", output), checkpoint_folder(f"{output}/log")
+    if storage.has_match(spark, checkpoint, "commits/[0-9]*"):
+        air, weather = (
+            conform(spark.read.load(checkpoint, "statestore", joinSide=side).select("value.*"), SCHEMA)
+            for side in ("left", "right")
+        )
+        with cached(air.union(weather)) as held:
+            waiting, n_rows = counted(_not_logged(held, _log(spark, output)))
+            with storage.new_edition(spark, f"{output}/waiting") as folder:
+                waiting.write.parquet(folder)
+        report.note(rows_waiting=n_rows())
+    return report
+
+
 def read_aligned(spark: SparkSession, output: str) -> DataFrame:
     """Read all aligned rows. A row that has found its partner since it was published shows once."""
     logged = _log(spark, output)
@@ -75,18 +80,16 @@ def align_streams(
     spark: SparkSession, air_inbox: str, weather_inbox: str, output: str, every: str | None = None
 ) -> JobReport:
     """Align arriving air and weather rows by station and hour, keeping hours of only one feed."""
-    report = JobReport("align-streams", output)
-    aligned = align(_feed_stream(spark, air_inbox, AIR), _feed_stream(spark, weather_inbox, WEATHER))
-    runner.run(runner.to_log(aligned.select(*SCHEMA.names), f"{output}/log"), every=every)
-    report.note(rows_waiting=publish_waiting(spark, output))
-    return report
+    feeds = _feed_stream(spark, air_inbox, AIR), _feed_stream(spark, weather_inbox, WEATHER)
+    run(to_log(align(*feeds).select(*SCHEMA.names), f"{output}/log"), every=every)
+    return JobReport("align-streams", output, publish_waiting(spark, output).figures)
 
 
 def stream_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The on-time air and weather rows side by side, once both feeds have arrived as streams."""
     output = scratch_folder(spark, "stream")
     inboxes = {name: scratch_folder(spark, "inbox") for name in ("air_hourly", "weather_hourly")}
-    parts = [deliveries(load(spark, data_dir, name), "landed_at", runner.REPLAY_DELIVERIES) for name in inboxes]
+    parts = [deliveries(load(spark, data_dir, name), "landed_at") for name in inboxes]
     for both in zip_longest(*parts):
         for delivery, inbox in zip(both, inboxes.values()):
             if delivery is not None:

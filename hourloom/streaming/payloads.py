@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourloom import storage
 from hourloom.operators.payloads import accepted_of_feed, expand, rejected
 from hourloom.plans.hourly.realtime import run_hours
 from hourloom.plans.hourly.table import HISTORY_BATCH, hourly_table
@@ -49,11 +50,12 @@ def follow_runs(
     """Keep the hourly table current from arriving runs of payloads, inserting only absent hours.
 
     A table that is still empty first gets the stored hours in `history`. The station list is read
-    anew for each batch, so a running job picks up a refreshed one.
+    anew for each batch, so a running job picks up a refreshed one. A station's payloads of one run
+    must arrive together, or the first feed would take the hours and leave the other's null.
     """
     report, target = JobReport("follow-runs", table), hourly_table(spark, table)
     payloads = arriving(spark, inbox, "recent_payloads")
-    read_stations(spark, stations)
+    storage.require_inputs(spark, stations=stations)
     if history and not target.is_loaded():
         stored = read_table(spark, history, "station_hours")
         report.note(history_rows=target.append(stored, HISTORY_BATCH))

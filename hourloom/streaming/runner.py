@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hourloom import storage
+from hourloom import defaults, storage
 from hourloom.functions.times import DAY, add_seconds
 from hourloom.operators.columns import without_nan
 from hourloom.report import JobReport, log
@@ -15,10 +15,9 @@ from hourloom.session import scratch_folder
 from hourloom.sources.replay import deliveries
 from hourloom.sources.tables import load
 
-HORIZON_S = 7 * DAY
+HORIZON_S = defaults.HORIZON_DAYS * DAY
 # Spark drops a row that is exactly on the watermark, whereas the horizon includes its end.
 WATERMARK_DELAY = f"{HORIZON_S + 1} seconds"
-REPLAY_DELIVERIES = 3
 
 
 def arriving(spark: SparkSession, inbox: str, table: str) -> DataFrame:
@@ -105,7 +104,7 @@ def replay(
 ) -> str:
     """Deliver an input table to `job` in parts, restarting it for each, and return its output."""
     inbox, output = scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
-    for delivery in deliveries(load(spark, data_dir, table), order, REPLAY_DELIVERIES):
+    for delivery in deliveries(load(spark, data_dir, table), order):
         delivery.write.mode("append").parquet(inbox)
         job(spark, inbox, output)
     return output

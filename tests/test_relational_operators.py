@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hourloom.errors import ColumnError
 from hourloom.operators import columns, keys, lookup, payloads, quality
-from hourloom.operators.feeds import MERGE_MODES, align
+from hourloom.operators.feeds import MERGE_MODES, align, align_evenly
 from hourloom.operators.readings import to_wide
 from hourloom.schemas import AIR, BIGINT, FLOAT, HOUR_KEY, struct
 from tests.support import frame, hour, payload, plan_of, tuples
@@ -112,6 +112,19 @@ def test_of_a_colliding_column_the_air_side_stays_even_where_it_is_null(spark):
     assert tuples(align(air, weather)) == [(1, 1, None), (1, 2, None)]
 
 
+@pytest.mark.parametrize("mode", MERGE_MODES)
+def test_much_repeated_keys_are_joined_in_shares_with_the_same_result(spark, mode):
+    def feed(measure, copies):
+        rows = [(1, time, measure, n % 2) for time, count in copies.items() for n in range(count)]
+        return frame(spark, f"location_id int, datetime int, source string, {measure} int", rows)
+
+    air = feed("ozone", {1: 30, 2: 30, 3: 1, 5: 2, 6: 1})
+    weather = feed("rain", {1: 20, 3: 30, 4: 30, 5: 2, 7: 1})
+    spread = align_evenly(air, weather, mode, max_rows=10)
+    assert "_air_share" in plan_of(spread)
+    assert tuples(spread) == tuples(align(air, weather, mode))
+
+
 @pytest.mark.parametrize("mode", MERGE_MODES)
 def test_quality_figures_equal_those_of_the_merge_they_describe(spark, mode):
     rng = random.Random(2)

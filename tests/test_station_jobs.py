@@ -1,6 +1,7 @@
 """The station list and the reference weather. Directory pages, damaged ones too, are made up."""
 
 import json
+import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from hourloom.plans.stations.windows import month_windows
 from hourloom.plans.weather.export import export_weather
 from hourloom.plans.weather.stations import map_weather_stations
 from hourloom.sources.stations import read_stations
-from tests.support import csv_lines, files_in, frame, hour, station, tuples, write_table, write_tables
+from tests.support import csv_lines, files_in, frame, hour, station, tuples, write_table, write_tables, write_text
 
 
 def entry(location_id: int, lon: float | None = 105.8, **others) -> dict:
@@ -46,6 +47,14 @@ def test_unusable_pages_and_entries_are_reported_with_their_reason(spark, tmp_pa
     assert preview == [(number, "Unknown") for number in range(1, 6)]
 
 
+def test_pages_may_be_plain_json_files_of_which_the_later_overrides(spark, tmp_path):
+    for file_name, name, written in (("a.json", "New", 2), ("b.json", "Old", 1)):
+        body = json.dumps({"results": [entry(1, name=name, datetimeLast=None)]}, indent=2)
+        os.utime(write_text(tmp_path / "pages" / file_name, body), (hour(written).timestamp(),) * 2)
+    report = directory.build_station_table(spark, str(tmp_path / "pages"), str(tmp_path / "out"))
+    assert tuples(read_stations(spark, report.output), "name", "end_date") == [("New", hour(2))]
+
+
 def test_coordinates_can_be_optional(spark):
     fetched = frame(spark, "location_pages", [page(1, entry(1, None, datetimeLast={"utc": ""}))])
     stations = directory.stations_from_pages(fetched, require_coordinates=False)

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from hourloom.plans.hourly.table import hourly_table
 from hourloom.report import JobReport
 from hourloom.streaming import feed_merge, feed_tables, files, outages, payloads, readings, runner
+from hourloom.streaming.upkeep import compact_table
 from tests.awkward import write_awkward_tables
 from tests.support import hour, payload, run_sql, station, tuples, write_table, write_text
 
@@ -168,6 +169,7 @@ def test_an_older_reading_never_displaces_the_current_one_but_a_correction_does(
     for row, current in ((reading(5, 5, 3.0), 3.0), (reading(4, 6, 9.0), 3.0), (reading(5, 999, 2.0), 2.0)):
         readings.track_conditions(spark, inbox.deliver(row), output)
         assert tuples(readings.condition_table(spark, output).read(), "value") == [(current,)]
+        assert compact_table(spark, "conditions", output).figures == {"rows": 1}
 
 
 def test_a_late_reading_splits_or_removes_an_outage(spark, inbox, output):
