@@ -72,7 +72,7 @@ def air_index(hours: DataFrame) -> DataFrame:
 
 
 def days_above_guidelines(hours: DataFrame) -> DataFrame:
-    """Count per station and pollutant the days with enough values, and those above its guideline."""
+    """Count per station and pollutant the complete enough days, and those above the guideline."""
 
     def level(name: str) -> Column:
         statistic = "max" if name == "ozone_cams" else "avg"

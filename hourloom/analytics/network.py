@@ -131,13 +131,16 @@ def percentiles(readings: DataFrame) -> DataFrame:
         .selectExpr(
             *group,
             "n_readings",
-            *[f"estimates[{index}] AS p{percentile}" for index, percentile in enumerate(_PERCENTILES)],
+            *[
+                f"estimates[{index}] AS p{percentile}"
+                for index, percentile in enumerate(_PERCENTILES)
+            ],
         )
     )
 
 
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each station's life has valid readings, to judge whether its history is usable."""
+    """How much of each station's life has valid readings, to judge if its history is usable."""
     return coverage(load(spark, data_dir, "measurements"), load(spark, data_dir, "stations"))
 
 
@@ -147,7 +150,7 @@ def monthly_pollutant_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_network_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many stations, sensors and station-hours the archive holds, per month and in all."""
+    """About how many stations, sensors and station-hours the archive holds, by month and in all."""
     return network_size(load(spark, data_dir, "measurements"))
 
 

@@ -38,9 +38,8 @@ def hour_of_day_profile(hours: DataFrame) -> DataFrame:
 def pollution_rose(hours: DataFrame) -> DataFrame:
     """Give each station's PM2.5 by the sector that the wind comes from, with calm hours apart."""
     width = 360 / len(SECTORS)
-    sector_number = F.expr(
-        f"int(floor((pmod(double(wind_direction_10m), 360) + {width / 2}D) / {width}D) % {len(SECTORS)})"
-    )
+    degrees = F.pmod(F.col("wind_direction_10m").cast("double"), F.lit(360))
+    sector_number = (F.floor((degrees + width / 2) / width) % len(SECTORS)).cast("int")
     sector = F.when(F.col("wind_speed_10m") < CALM_BELOW_KMH, "calm").otherwise(
         F.get(F.lit(SECTORS), sector_number)
     )
@@ -73,7 +72,7 @@ def correlations(hours: DataFrame) -> DataFrame:
         F.expr(f"min(x) {both} < max(x) {both} AND min(y) {both} < max(y) {both} AS both_vary"),
         F.expr("try_divide(regr_sxy(y, x), sqrt(regr_sxx(y, x) * regr_syy(y, x))) AS r"),
     )
-    is_defined = f"n_hours >= {MIN_CORRELATED_HOURS} AND both_vary AND r IS NOT NULL AND NOT isnan(r)"
+    is_defined = f"n_hours >= {MIN_CORRELATED_HOURS} AND both_vary AND nanvl(r, NULL) IS NOT NULL"
     return moments.select(
         "location_id",
         F.lit(AIR.measures)[F.expr(f"int(pair div {len(variables)})")].alias("pollutant"),

@@ -42,10 +42,16 @@ def sites(stations: DataFrame, radius_km: float = SAME_SITE_KM) -> DataFrame:
 
 def smog_events(days: DataFrame, stations: DataFrame, above: float, radius_km: float) -> DataFrame:
     """Group polluted station-days that touch in space on one day, or in time at one station."""
-    located = join_lookup(days.where(days.level > above), stations.select(*PLACE), spread_by=["local_day"])
+    located = join_lookup(
+        days.where(days.level > above), stations.select(*PLACE), spread_by=["local_day"]
+    )
     polluted = materialize(located).withColumn("node", F.struct("local_day", "location_id"))
-    in_space = proximity_edges(polluted.selectExpr("node AS id", "local_day AS layer", "lat", "lon"), radius_km)
-    in_time = polluted.selectExpr("node AS a", "struct(local_day + 1 AS local_day, location_id) AS b")
+    in_space = proximity_edges(
+        polluted.selectExpr("node AS id", "local_day AS layer", "lat", "lon"), radius_km
+    )
+    in_time = polluted.selectExpr(
+        "node AS a", "struct(local_day + 1 AS local_day, location_id) AS b"
+    )
     in_time = in_time.join(polluted.selectExpr("node AS b"), "b", "left_semi")
     # A component is named by its least node, which is its first day and that day's least station.
     return (
@@ -75,13 +81,17 @@ def grid_weights(stations: DataFrame, radius_km: float = GRID_RADIUS_KM) -> Data
     east = F.when(F.abs(sine_east) < 1, F.degrees(F.asin(sine_east))).otherwise(180)
     first_column = F.floor((lon - east) * NODES_PER_DEGREE)
     last_column = F.least(F.ceil((lon + east) * NODES_PER_DEGREE), first_column + 2 * half_turn - 1)
-    rows = integers(F.floor((lat - north) * NODES_PER_DEGREE), F.ceil((lat + north) * NODES_PER_DEGREE))
+    rows = integers(
+        F.floor((lat - north) * NODES_PER_DEGREE), F.ceil((lat + north) * NODES_PER_DEGREE)
+    )
     node = [F.col(name) / NODES_PER_DEGREE for name in ("lat_index", "lon_index")]
     return (
         stations.withColumn("lat_index", F.explode(rows))
         .where(F.abs("lat_index") <= half_turn / 2)
         .withColumn("lon_index", F.explode(integers(first_column, last_column)))
-        .withColumn("lon_index", F.expr(f"pmod(lon_index + {half_turn}, {2 * half_turn}) - {half_turn}"))
+        .withColumn(
+            "lon_index", F.expr(f"pmod(lon_index + {half_turn}, {2 * half_turn}) - {half_turn}")
+        )
         .withColumn("km", distance_km(lat, lon, *node))
         .where(F.col("km") <= radius_km)
         .selectExpr(

@@ -23,7 +23,9 @@ def gaps(hours: DataFrame) -> DataFrame:
     """
     found = (
         consecutive_pairs(hours.where("pm2_5_cams IS NOT NULL"), _STATION)
-        .selectExpr("location_id", "before.datetime AS last_before", "after.datetime AS first_after")
+        .selectExpr(
+            "location_id", "before.datetime AS last_before", "after.datetime AS first_after"
+        )
         .withColumn("missing_hours", F.ceil(hours_between("last_before", "first_after")) - 1)
         .where("missing_hours > 0")
     )
@@ -32,7 +34,8 @@ def gaps(hours: DataFrame) -> DataFrame:
         F.col("location_id").alias("station"), slot_number("datetime", DAY).alias("day"), "datetime"
     )
     inside = """
-        station = location_id AND day = gap_day AND datetime > last_before AND datetime < first_after
+        station = location_id AND day = gap_day
+        AND datetime > last_before AND datetime < first_after
     """
     return (
         found.withColumn("gap_day", F.explode(days))
@@ -44,7 +47,9 @@ def gaps(hours: DataFrame) -> DataFrame:
 
 def fill_short_gaps(hours: DataFrame, max_hours: int = MAX_FILLED_HOURS) -> DataFrame:
     """Give the known PM2.5 values, plus interpolated ones for gaps of up to `max_hours`."""
-    known = hours.where("pm2_5_cams IS NOT NULL").selectExpr(*HOUR_KEY, "double(pm2_5_cams) AS pm2_5")
+    known = hours.where("pm2_5_cams IS NOT NULL").selectExpr(
+        *HOUR_KEY, "double(pm2_5_cams) AS pm2_5"
+    )
     distance = hours_between("before.datetime", "after.datetime")
     hours_inside = integers(
         slot_number("before.datetime", HOUR) + 1,

@@ -61,7 +61,9 @@ def air_model_errors(readings: DataFrame, hours: DataFrame) -> DataFrame:
     )
 
 
-def weather_model_errors(hours: DataFrame, observations: DataFrame, assigned: DataFrame) -> DataFrame:
+def weather_model_errors(
+    hours: DataFrame, observations: DataFrame, assigned: DataFrame
+) -> DataFrame:
     """Compare modelled weather with the assigned weather station's reports of the same instant.
 
     The error in wind direction is taken the short way around the compass.
@@ -90,8 +92,12 @@ def weather_model_errors(hours: DataFrame, observations: DataFrame, assigned: Da
 def with_weather(readings: DataFrame, observations: DataFrame, assigned: DataFrame) -> DataFrame:
     """Add to each valid reading the assigned weather station's latest report, if that is recent."""
     measures = [f"{name} AS {name}_ref" for name in ("temp", "rhum", "wspd", "wdir")]
-    reports = observations.selectExpr("station_id AS weather_station_id", "time AS weather_time", *measures)
-    rows = valid_readings(readings).select("location_id", "sensors_id", "datetime", "parameter", "value")
+    reports = observations.selectExpr(
+        "station_id AS weather_station_id", "time AS weather_time", *measures
+    )
+    rows = valid_readings(readings).select(
+        "location_id", "sensors_id", "datetime", "parameter", "value"
+    )
     placed = join_lookup(rows, assigned, "left")
     return join_latest(placed, reports, "weather_station_id", "weather_time", MAX_REPORT_AGE_HOURS)
 
@@ -101,8 +107,8 @@ def measuring_neighbours(series: DataFrame, stations: DataFrame, k: int) -> Data
     measuring = stations.join(series.select("location_id").distinct(), "location_id", "left_semi")
     places = materialize(measuring.selectExpr("location_id AS id", "lat", "lon"))
     found = nearest_others(places, defaults.NEARBY_KM, k)
-    names = "id AS location_id", "neighbour AS neighbour_id", "rank AS neighbour_rank", "distance_km"
-    return materialize(found.selectExpr(*names))
+    names = "id AS location_id", "neighbour AS neighbour_id", "rank AS neighbour_rank"
+    return materialize(found.selectExpr(*names, "distance_km"))
 
 
 def agreement_with_neighbours(readings: DataFrame, stations: DataFrame) -> DataFrame:
@@ -167,7 +173,9 @@ def _reference_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 def observed_vs_modelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of modelled air quality against the sensors, per station and pollutant."""
-    return air_model_errors(load(spark, data_dir, "measurements"), load(spark, data_dir, "station_hours"))
+    return air_model_errors(
+        load(spark, data_dir, "measurements"), load(spark, data_dir, "station_hours")
+    )
 
 
 def weather_model_vs_reference(spark: SparkSession, data_dir: str) -> DataFrame:

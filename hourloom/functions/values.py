@@ -36,7 +36,9 @@ def fixed_decimals(value: Column, decimals: int) -> Column:
     """Spell a number with exactly `decimals` decimals; null stays null."""
     value = value.cast("double")
     beyond_decimal_range = F.when(value.isNotNull(), F.format_string(f"%.{decimals}f", value))
-    return F.coalesce(value.try_cast(f"decimal(38, {decimals})").cast("string"), beyond_decimal_range)
+    return F.coalesce(
+        value.try_cast(f"decimal(38, {decimals})").cast("string"), beyond_decimal_range
+    )
 
 
 def integers(first: Column, last: Column) -> Column:

@@ -16,7 +16,7 @@ def correction_lines(readings: DataFrame, hours: DataFrame) -> DataFrame:
     The line and its error follow from a few moments, so all stations are fitted in one aggregation.
     """
     modelled = hours.selectExpr(*HOUR_KEY, "double(pm2_5_cams) AS modelled").dropna()
-    unexplained = "var_pop(observed) - regr_slope(observed, modelled) * covar_pop(observed, modelled)"
+    explained = "regr_slope(observed, modelled) * covar_pop(observed, modelled)"
     return (
         hourly_pm25(readings)
         .join(modelled, HOUR_KEY)
@@ -26,7 +26,7 @@ def correction_lines(readings: DataFrame, hours: DataFrame) -> DataFrame:
             F.expr("regr_intercept(observed, modelled) AS intercept"),
             F.expr("regr_slope(observed, modelled) AS slope"),
             F.expr("sqrt(avg(pow(observed - modelled, 2))) AS rmse_before"),
-            F.expr(f"sqrt(greatest({unexplained}, 0)) AS rmse_after"),
+            F.expr(f"sqrt(greatest(var_pop(observed) - {explained}, 0)) AS rmse_after"),
             F.expr("min(modelled) < max(modelled) AS model_varies"),
         )
         .where(f"n_hours >= {MIN_FITTED_HOURS} AND model_varies")

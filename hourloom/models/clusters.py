@@ -15,7 +15,7 @@ _SEEDS = range(10)
 
 
 def daily_cycles(hours: DataFrame) -> DataFrame:
-    """Give each station's `profile`, its 24 hourly means over their average, and its `peak_hour`."""
+    """Give each station's `peak_hour` and `profile`: its 24 hourly means over their average."""
     means = ", ".join(f"avg(pm2_5_cams) FILTER (WHERE hour = {hour})" for hour in _HOURS)
     return (
         hours.withColumn("hour", hour_of_day("datetime", LOCAL))
@@ -37,8 +37,9 @@ def _with_cluster(cycles: DataFrame, k: int) -> DataFrame:
     if n_wanted < 2:
         return cycles.withColumn("cluster", F.lit(0))
     vectors = cycles.withColumn("features", array_to_vector("profile"))
+    k_means = KMeans(k=n_wanted, tol=1e-7, maxIter=200, predictionCol="cluster")
     for seed in _SEEDS:
-        model = KMeans(k=n_wanted, seed=seed, tol=1e-7, maxIter=200, predictionCol="cluster").fit(vectors)
+        model = k_means.setSeed(seed).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == n_wanted:
             break
     return model.transform(vectors).drop("features")

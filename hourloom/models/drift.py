@@ -43,7 +43,9 @@ def _sensor_hours(readings: DataFrame) -> DataFrame:
 
 
 def _failures(sensor_hours: DataFrame) -> DataFrame:
-    held_value = F.expr(f"CASE WHEN value IS NULL THEN {_NO_VALID_VALUE} WHEN low = high THEN low END")
+    held_value = F.expr(
+        f"CASE WHEN value IS NULL THEN {_NO_VALID_VALUE} WHEN low = high THEN low END"
+    )
     lasts = F.col("n_points") >= MIN_FAILED_HOURS
     return find_runs(sensor_hours, SENSOR, held_value, MAX_STEP_HOURS, lasts).select(
         *SENSOR,

@@ -40,16 +40,22 @@ def _typical_shifts(shared: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _by_model(series: DataFrame, hours: DataFrame) -> DataFrame:
-    modelled = hours.select(*HOUR_KEY, *_ORDINARY_WEATHER, finite(F.log1p("pm2_5_cams")).alias("level"))
+    modelled = hours.select(
+        *HOUR_KEY, *_ORDINARY_WEATHER, finite(F.log1p("pm2_5_cams")).alias("level")
+    )
     shared = modelled.where("level IS NOT NULL").join(series, HOUR_KEY)
     shifted = join_lookup(modelled, _typical_shifts(shared, ["location_id"]), "left")
-    return shifted.selectExpr(*HOUR_KEY, *_ORDINARY_WEATHER, "level + coalesce(shift, 0) AS by_model")
+    return shifted.selectExpr(
+        *HOUR_KEY, *_ORDINARY_WEATHER, "level + coalesce(shift, 0) AS by_model"
+    )
 
 
 def _by_neighbours(series: DataFrame, stations: DataFrame) -> DataFrame:
     pair = ["location_id", "neighbour_id"]
     neighbours = measuring_neighbours(series, stations, _NEIGHBOURS).select(*pair)
-    theirs = series.selectExpr("location_id AS neighbour_id", "datetime", "log1p(observed) AS level")
+    theirs = series.selectExpr(
+        "location_id AS neighbour_id", "datetime", "log1p(observed) AS level"
+    )
     shared = join_lookup(series, neighbours).join(theirs, ["neighbour_id", "datetime"])
     # For up to four values this is the median, without the cost of collecting them.
     without_extremes = "(sum(guess) - min(guess) - max(guess)) / (count(*) - 2)"
@@ -68,7 +74,9 @@ def expected_pm25(readings: DataFrame, stations: DataFrame, hours: DataFrame) ->
     """
     series = materialize(hourly_pm25(readings).where(finite("observed").isNotNull()))
     witnesses = _by_model(series, hours), _by_neighbours(series, stations)
-    evidence = materialize(series.join(witnesses[0], HOUR_KEY, "full").join(witnesses[1], HOUR_KEY, "full"))
+    evidence = materialize(
+        series.join(witnesses[0], HOUR_KEY, "full").join(witnesses[1], HOUR_KEY, "full")
+    )
 
     first_guess = F.coalesce("by_model", "by_neighbours")
     error = F.log1p("observed") - first_guess

@@ -117,11 +117,16 @@ def exceedance_chances(hours: DataFrame, cut: datetime, above: float) -> DataFra
     ]
     probability = fit_probability(cases.where(is_training), features, exceeded)
     return cases.where(F.col("local_day") >= first_day).select(
-        "location_id", "local_day", exceeded.alias("exceeded_next_day"), probability.alias("probability")
+        "location_id",
+        "local_day",
+        exceeded.alias("exceeded_next_day"),
+        probability.alias("probability"),
     )
 
 
-def pm25_day_ahead_forecast(spark: SparkSession, data_dir: str, cut: datetime = TRAINING_END) -> DataFrame:
+def pm25_day_ahead_forecast(
+    spark: SparkSession, data_dir: str, cut: datetime = TRAINING_END
+) -> DataFrame:
     """A PM2.5 forecast 24 hours ahead of every stored hour from `cut` on. Its error is logged."""
     forecasts = day_ahead(load(spark, data_dir, "station_hours"), cut)
     log.info("pm25_day_ahead_forecast: %s", forecast_errors(forecasts))

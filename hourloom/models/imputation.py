@@ -34,6 +34,6 @@ def completed_pm25(readings: DataFrame, stations: DataFrame, hours: DataFrame) -
 
 
 def sensor_gap_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's hourly measured PM2.5, with gaps of any length filled where evidence exists."""
+    """Each station's measured PM2.5, with gaps of any length filled where evidence exists."""
     names = "measurements", "stations", "station_hours"
     return completed_pm25(*[load(spark, data_dir, name) for name in names])

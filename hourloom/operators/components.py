@@ -44,4 +44,6 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while not _only_stars(stars):
         stars = materialize(_small_star(_large_star(stars)))
     roots = stars.selectExpr("high AS node", "low AS component")
-    return nodes.join(roots, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return nodes.join(roots, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )

@@ -32,7 +32,9 @@ def column_profile(rows: DataFrame) -> DataFrame:
         rows.agg(F.array(*profiles).alias("profiles"))
         .selectExpr("inline(profiles)")
         .selectExpr("column_name", "data_type", "figures.*")
-        .select("column_name", "column_no", "data_type", "n_rows", "n_filled", "min_value", "max_value")
+        .select(
+            "column_name", "column_no", "data_type", "n_rows", "n_filled", "min_value", "max_value"
+        )
     )
 
 
@@ -91,7 +93,9 @@ def dataset_sizes(quality: DataFrame) -> DataFrame:
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
     )
-    datasets = quality.sparkSession.range(1).select(F.explode(F.lit(list(_DATASETS))).alias("dataset"))
+    datasets = quality.sparkSession.range(1).select(
+        F.explode(F.lit(list(_DATASETS))).alias("dataset")
+    )
     return datasets.join(totals, "dataset", "left").fillna(0)
 
 

@@ -20,7 +20,9 @@ def pollutant_means(pollutants: Sequence[str] = POLLUTANTS) -> list[Column]:
 
     Unlike `pivot`, these need a single shuffle and also work on streams.
     """
-    return [F.expr(f"avg(value) FILTER (WHERE parameter = '{name}') AS {name}") for name in pollutants]
+    return [
+        F.expr(f"avg(value) FILTER (WHERE parameter = '{name}') AS {name}") for name in pollutants
+    ]
 
 
 def to_wide(readings: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> DataFrame:

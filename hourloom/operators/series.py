@@ -107,7 +107,9 @@ def find_runs(
     )
 
 
-def with_trailing_means(rows: DataFrame, series: Sequence[str], hours: Mapping[str, int]) -> DataFrame:
+def with_trailing_means(
+    rows: DataFrame, series: Sequence[str], hours: Mapping[str, int]
+) -> DataFrame:
     """Add `<column>_n` and `<column>_mean` over the last `hours[column]` hours of each row.
 
     A window holds the times later than that many hours before the row's `datetime`, up to its own.

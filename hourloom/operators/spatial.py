@@ -107,7 +107,9 @@ def _search(
         found.append(meet(searches, candidates.join(crowded, "cube", "left_anti")))
         size /= _DIVISION
         in_crowds = candidates.join(crowded, "cube", "left_semi")
-        candidates = materialize(in_crowds.withColumns({"parent": F.col("cube"), "cube": _cube(size)}))
+        candidates = materialize(
+            in_crowds.withColumns({"parent": F.col("cube"), "cube": _cube(size)})
+        )
         parts = _summarize(candidates, ["parent", "cube"])
         searches = materialize(_follow_parts(searches, parts, k))
     found.append(meet(searches, candidates))

@@ -19,7 +19,7 @@ SIZE_TOLERANCE = 2
 
 
 def invalid_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per station and parameter, the sentinel, negative and missing values that cleaning removes."""
+    """Per station and parameter, the sentinel, negative and missing values that cleaning drops."""
     readings = load(spark, data_dir, "measurements").fillna({"parameter": "(none)"})
     return readings.groupBy("location_id", "parameter").agg(
         F.expr("count(*) AS n_rows"),
@@ -91,7 +91,10 @@ def corrected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("sensors_id IS NOT NULL AND datetime IS NOT NULL")
         .groupBy("location_id", "sensors_id", "datetime")
         .agg(
-            *[F.max(F.struct(order, "value")).value.alias(name) for name, order in by_arrival.items()],
+            *[
+                F.max(F.struct(order, "value")).value.alias(name)
+                for name, order in by_arrival.items()
+            ],
             F.max("landed_at").alias("corrected_at"),
         )
         .where("first_value IS DISTINCT FROM last_value")
@@ -100,7 +103,9 @@ def corrected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def particle_size_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a station measures more fine than coarse particles, as swapped sensors would."""
-    pairs = [f"'{fine}', '{coarse}', {fine} - {coarse}" for fine, coarse in pairwise(PARTICLE_SIZES)]
+    pairs = [
+        f"'{fine}', '{coarse}', {fine} - {coarse}" for fine, coarse in pairwise(PARTICLE_SIZES)
+    ]
     return (
         to_wide(valid_readings(load(spark, data_dir, "measurements")), PARTICLE_SIZES)
         .selectExpr("location_id", f"stack({len(pairs)}, {', '.join(pairs)})")

@@ -22,7 +22,7 @@ def _readable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_payloads(spark: SparkSession, history: str, recent: str, output: str) -> JobReport:
-    """Copy the payloads that cannot be turned into hours, whole and with the reason, to `output`."""
+    """Copy the payloads that cannot be turned into hours to `output`, whole and with a reason."""
     report = JobReport("quarantine-payloads", output)
     sources = {
         "history": read_table(spark, history, "history_payloads"),
@@ -68,7 +68,9 @@ def merge_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key that would fail an append of the feeds: repeated in a feed, or already stored."""
-    stored = load(spark, data_dir, "station_hours").select(*HOUR_KEY, F.lit(True).alias("is_stored"))
+    stored = load(spark, data_dir, "station_hours").select(
+        *HOUR_KEY, F.lit(True).alias("is_stored")
+    )
     return (
         _readable_keys(spark, data_dir)
         .join(stored, HOUR_KEY, "left")
@@ -79,8 +81,14 @@ def backfill_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stations_missing_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station ids that carry data but are not listed, and so get no coordinates."""
-    tables = {"air_rows": "air_hourly", "weather_rows": "weather_hourly", "measurements": "measurements"}
-    ids = {label: load(spark, data_dir, name).select("location_id") for label, name in tables.items()}
+    tables = {
+        "air_rows": "air_hourly",
+        "weather_rows": "weather_hourly",
+        "measurements": "measurements",
+    }
+    ids = {
+        label: load(spark, data_dir, name).select("location_id") for label, name in tables.items()
+    }
     counts = [F.expr(f"count_if(source = '{label}') AS n_{label}") for label in tables]
     by_station = stack(ids, "source").groupBy("location_id").agg(*counts)
     return by_station.join(load(spark, data_dir, "stations"), "location_id", "left_anti")

@@ -45,7 +45,9 @@ def payload_requests(
         }
         base = urls[feed.name] + ("&" if "?" in urls[feed.name] else "?") + urlencode(query)
         place = F.format_string("&latitude=%.6f&longitude=%.6f", "lat", "lon")
-        requests[feed.name] = stations.select("location_id", F.concat(F.lit(base), place).alias("url"))
+        requests[feed.name] = stations.select(
+            "location_id", F.concat(F.lit(base), place).alias("url")
+        )
     return stack(requests, "feed")
 
 

@@ -21,7 +21,9 @@ from hourloom.sources.tables import load, table_path
 
 _FEEDS = {"air": AIR_WITH_DUST, "weather": WEATHER}
 COMBINED_SCHEMAS = {
-    "air": struct(datetime=TIME, **dict.fromkeys(AIR_WITH_DUST.measures, DOUBLE), location_id=BIGINT),
+    "air": struct(
+        datetime=TIME, **dict.fromkeys(AIR_WITH_DUST.measures, DOUBLE), location_id=BIGINT
+    ),
     "weather": struct(location_id=BIGINT, datetime=TIME, **dict.fromkeys(WEATHER.measures, DOUBLE)),
 }
 
@@ -58,7 +60,9 @@ def completeness(files: DataFrame, stations: DataFrame) -> DataFrame:
 
 def pending(files: DataFrame, stations: DataFrame) -> DataFrame:
     """List each station and feed whose download is not among `files` under its exact name."""
-    prefixes = F.create_map(*[F.lit(text) for feed in FEEDS for text in (feed.name, feed.file_prefix)])
+    prefixes = F.create_map(
+        *[F.lit(text) for feed in FEEDS for text in (feed.name, feed.file_prefix)]
+    )
     path = F.format_string("%s/%s%s.csv", "feed", prefixes[F.col("feed")], "location_id")
     expected = _per_feed(stations).select(
         "location_id", "feed", path.alias("expected_path"), "lat", "lon"
@@ -67,7 +71,7 @@ def pending(files: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def header_findings(files: DataFrame) -> DataFrame:
-    """Resolve the aliases in each feed file's header and list the required columns that it lacks."""
+    """Resolve the aliases in each feed file's header and list the required columns it lacks."""
     outputs = {"datetime": "datetime", "location_id": "id", "lat": "lat", "lon": "lon"}
     resolved = {
         f"{output}_column": F.get("header", feed_files.header_position(ALIASES[standard]))
@@ -95,7 +99,7 @@ def check_landing(spark: SparkSession, landing: str, stations: str) -> JobReport
     """Compare the files in a landing folder with the station list."""
     report = JobReport("check-landing", landing)
     listed = read_stations(spark, stations, ["location_id"])
-    if absent := [feed.name for feed in FEEDS if not storage.exists(spark, f"{landing}/{feed.name}")]:
+    if absent := [feed for feed in _FEEDS if not storage.exists(spark, f"{landing}/{feed}")]:
         report.warn(missing_folders=absent)
     counts = materialize(completeness(feed_files.list_files(spark, landing), listed))
     report.tables["completeness"] = counts
@@ -121,12 +125,18 @@ def combine_feed(
     storage.require_inputs(spark, landing=f"{landing}/{feed}")
     files = feed_files.whole_files(spark, spark.read, landing, feed)
     files = files.withColumn("location_id", feed_files.station_by_name(_FEEDS[feed]))
-    n_nameless = report.flag("files_without_id", files.where("location_id IS NULL").select("file_path"))
+    n_nameless = report.flag(
+        "files_without_id", files.where("location_id IS NULL").select("file_path")
+    )
     if n_nameless and strict:
-        raise JobError(f"{n_nameless} files have no station id: see {report.paths['files_without_id']}")
+        raise JobError(
+            f"{n_nameless} files have no station id: see {report.paths['files_without_id']}"
+        )
 
     files = files.where("location_id IS NOT NULL")
-    lines = feed_files.data_lines(files, _FEEDS[feed]).withColumn("datetime", parse_time("datetime"))
+    lines = feed_files.data_lines(files, _FEEDS[feed]).withColumn(
+        "datetime", parse_time("datetime")
+    )
     lines = materialize(lines.withColumn("line", F.when(F.isnull("datetime"), F.col("line"))))
     report.flag("unreadable_lines", lines.where("datetime IS NULL").select("file_path", "line"))
     rows = lines.where("datetime IS NOT NULL").select(*COMBINED_SCHEMAS[feed].names)

@@ -52,7 +52,9 @@ def merged_hours(
     return select_available(located, MERGED_SCHEMA.names)
 
 
-def read_hourly_csv(spark: SparkSession, path: str, label: str, multiline: bool = False) -> DataFrame:
+def read_hourly_csv(
+    spark: SparkSession, path: str, label: str, multiline: bool = False
+) -> DataFrame:
     """Read the known columns of a feed or merged dataset, with `datetime` as an instant.
 
     A row that lacks its station or a readable time keeps the time as written, in `time_text`.
@@ -113,7 +115,7 @@ def merge_feeds(
 
 
 def air_weather_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final dataset, merged from CSV copies of both feeds and the station list and read back."""
+    """The final dataset, merged from CSV copies of the feeds and the stations, as read back."""
     folder = scratch_folder(spark, "merge")
     inputs = {name: f"{folder}/{name}" for name in ("air_hourly", "weather_hourly", "stations")}
     copies = [partial(write_csv, load(spark, data_dir, name), inputs[name]) for name in inputs]
@@ -128,7 +130,9 @@ def feeds_merge_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     All three are cut from one outer join. `row_id` and `landed_at` are always the air row's.
     """
     air = readable(load(spark, data_dir, "air_hourly")).withColumn("has_air", F.lit(True))
-    weather = readable(load(spark, data_dir, "weather_hourly")).withColumn("has_weather", F.lit(True))
+    weather = readable(load(spark, data_dir, "weather_hourly")).withColumn(
+        "has_weather", F.lit(True)
+    )
     modes = {mode: kept for mode, kept in MERGE_MODES.items() if mode != "outer"}
     modes_of_row = (
         F.when(F.isnull("has_weather"), F.lit([mode for mode, kept in modes.items() if kept.air]))
@@ -138,7 +142,9 @@ def feeds_merge_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         align_evenly(air, weather)
         .withColumn("merge_mode", F.explode(modes_of_row))
-        .selectExpr("merge_mode", *HOUR_KEY, "row_id", "landed_at", *AIR.measures, *WEATHER.measures)
+        .selectExpr(
+            "merge_mode", *HOUR_KEY, "row_id", "landed_at", *AIR.measures, *WEATHER.measures
+        )
     )
 
 

@@ -44,7 +44,12 @@ def backfill(
 
 
 def rebuild(
-    spark: SparkSession, payloads: str, stations: str, work: str, table: str, name: str | None = None
+    spark: SparkSession,
+    payloads: str,
+    stations: str,
+    work: str,
+    table: str,
+    name: str | None = None,
 ) -> JobReport:
     """Run the whole history chain: land, combine, check, merge, and replace the hourly table.
 

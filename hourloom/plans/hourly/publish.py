@@ -18,7 +18,9 @@ from hourloom.sources.tables import load, table_path
 SETTINGS_PREFIX = "spark.hourloom.jdbc."
 
 
-def configured_table(spark: SparkSession, name: str, default_url: str | None = None) -> DatabaseTable:
+def configured_table(
+    spark: SparkSession, name: str, default_url: str | None = None
+) -> DatabaseTable:
     """The table `name` in the database set by spark.hourloom.jdbc.url, .user and .password."""
     url = spark.conf.get(f"{SETTINGS_PREFIX}url", default_url)
     if not url:

@@ -37,7 +37,9 @@ def latest_per_station(hours: DataFrame, n: int = LATEST_HOURS) -> DataFrame:
     """Give each station's `n` newest hours that have PM2.5, with the time as local text."""
     with_pm25 = hours.where("pm2_5_cams IS NOT NULL").select(*_COLUMNS)
     newest = top_per_key(with_pm25, ["location_id"], [F.desc("datetime")], n)
-    return newest.withColumn("datetime", F.substring_index(wall_time_text("datetime", LOCAL), ".", 1))
+    return newest.withColumn(
+        "datetime", F.substring_index(wall_time_text("datetime", LOCAL), ".", 1)
+    )
 
 
 def latest_readings_sql(

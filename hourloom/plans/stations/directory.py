@@ -69,7 +69,9 @@ def refreshed_stations(listed: DataFrame, crawled: DataFrame) -> DataFrame:
 
 def _flag_unusable(report: JobReport, pages: DataFrame, require_coordinates: bool = True) -> None:
     reason = F.when(F.isnull("body"), "no_body").when(~is_json("body"), "invalid_json")
-    unreadable = pages.where(results().isNull()).withColumn("reason", reason.otherwise("no_results"))
+    unreadable = pages.where(results().isNull()).withColumn(
+        "reason", reason.otherwise("no_results")
+    )
     report.flag("unreadable_pages", unreadable)
     entries = location_entries(pages).withColumn("reason", _outcome(require_coordinates))
     report.flag("skipped_entries", entries.where("reason <> 'valid'"))
@@ -144,8 +146,10 @@ def active_stations_in_box(
 ) -> DataFrame:
     """The directory's stations that, by their last entry, are in `box` and reported `since`."""
     entries = location_entries(load(spark, data_dir, "location_pages"))
-    east_of_west, west_of_east = F.col("lon") >= box.west, F.col("lon") <= box.east
-    in_longitude = east_of_west & west_of_east if box.west <= box.east else east_of_west | west_of_east
+    if box.west <= box.east:
+        in_longitude = F.col("lon").between(box.west, box.east)
+    else:
+        in_longitude = (F.col("lon") >= box.west) | (F.col("lon") <= box.east)
     return (
         _last_entries(entries.where("location_id IS NOT NULL"))
         .where(in_longitude & F.col("lat").between(box.south, box.north))

@@ -19,7 +19,9 @@ from hourloom.sources.tables import read_table, table_path
 
 # The exported measures. Their suffix sets them apart from the modelled ones.
 MEASURES = {name: f"{name}_ref" for name in ("temp", "rhum", "prcp", "wdir", "wspd", "pres")}
-SCHEMA = struct(station_id=TEXT, time=TIME, file_label=TEXT, **dict.fromkeys(MEASURES.values(), DOUBLE))
+SCHEMA = struct(
+    station_id=TEXT, time=TIME, file_label=TEXT, **dict.fromkeys(MEASURES.values(), DOUBLE)
+)
 
 
 def _file_label() -> Column:

@@ -51,7 +51,9 @@ def map_weather_stations(
     """Write as CSV which approved weather station is nearest to each air-quality station."""
     report = JobReport("map-weather-stations", output)
     listed = read_stations(spark, stations)
-    assigned = assigned_weather_stations(listed, read_table(spark, catalogue, "weather_stations"), radius_km)
+    assigned = assigned_weather_stations(
+        listed, read_table(spark, catalogue, "weather_stations"), radius_km
+    )
     named = assigned.toDF("aq_station_id", "assigned_weather_station_id", "distance_km")
     mapping = report.attach("stations_assigned", named)
     write_csv(mapping.drop("distance_km"), output, ["aq_station_id"])

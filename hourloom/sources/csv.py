@@ -59,7 +59,9 @@ def read_by_header(
     """
     path = storage.current(spark, path)
     spelled = _header(spark, path)
-    names = [name.lower() if name.lower() in known.names else name for name in standard_names(spelled)]
+    names = [
+        name.lower() if name.lower() in known.names else name for name in standard_names(spelled)
+    ]
     doubles = {field.name for field in known if field.dataType == DOUBLE}
     # Spark can compare each file's header with the schema only if the names are distinct.
     checkable = all(spelled) and len({name.lower() for name in spelled}) == len(spelled)
@@ -74,10 +76,12 @@ def read_by_header(
         rows = rows.select("*", F.struct(*block, F.monotonically_increasing_id()))
         names.append("_position")
     rows = without_nan(rows.toDF(*names))
-    return rows.withColumn("location_id", parse_id("location_id")) if "location_id" in names else rows
+    return rows.withColumns({name: parse_id(name) for name in names if name == "location_id"})
 
 
-def written_units(spark: SparkSession, path: str, schema: StructType, unit: Sequence[str]) -> DataFrame:
+def written_units(
+    spark: SparkSession, path: str, schema: StructType, unit: Sequence[str]
+) -> DataFrame:
     """List the units that have an output in `path`, from the folder names alone."""
     if not storage.has_match(spark, path, f"{unit[0]}=*"):
         return no_rows(spark, schema).select(*unit)

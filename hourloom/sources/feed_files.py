@@ -30,7 +30,7 @@ _LANDED_PART = r"location_id=(-?\d+)/part-[^/]*\.csv"
 def whole_files(
     spark: SparkSession, source: DataFrameReader | DataStreamReader, root: str, subfolder: str = ""
 ) -> DataFrame:
-    """Read the '.csv' files below a landing folder as `file_path`, relative to it, and `content`."""
+    """Read the '.csv' files below `root` as `file_path`, relative to it, and `content`."""
     files = (
         source.format("binaryFile")
         .schema(BINARY_FILES)
@@ -99,7 +99,9 @@ def with_header(files: DataFrame) -> DataFrame:
 
 def header_position(aliases: Sequence[str]) -> Column:
     """The index in `folded` of the first alias that it has, at its last occurrence; else null."""
-    from_end = ", ".join(f"nullif(array_position(reverse(folded), '{name}'), 0)" for name in aliases)
+    from_end = ", ".join(
+        f"nullif(array_position(reverse(folded), '{name}'), 0)" for name in aliases
+    )
     return F.expr(f"CAST(size(folded) - coalesce({from_end}) AS INT)")
 
 

@@ -55,7 +55,7 @@ def _entries(pages: DataFrame, schema: str) -> DataFrame:
 
 
 def location_entries(pages: DataFrame) -> DataFrame:
-    """Give one flat row per entry of the station directory; what is missing or unreadable is null."""
+    """Give one flat row per directory entry; what is missing or unreadable is null."""
     return _entries(pages, LOCATION_ENTRY).select(
         "page_id",
         "position",

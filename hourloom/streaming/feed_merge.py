@@ -57,7 +57,9 @@ def publish_waiting(spark: SparkSession, output: str) -> JobReport:
     report, checkpoint = JobReport("publish-waiting", output), checkpoint_folder(f"{output}/log")
     if storage.has_match(spark, checkpoint, "commits/[0-9]*"):
         air, weather = (
-            conform(spark.read.load(checkpoint, "statestore", joinSide=side).select("value.*"), SCHEMA)
+            conform(
+                spark.read.load(checkpoint, "statestore", joinSide=side).select("value.*"), SCHEMA
+            )
             for side in ("left", "right")
         )
         with cached(air.union(weather)) as held:

@@ -33,7 +33,9 @@ def last_weather_table(spark: SparkSession, path: str) -> RevisableTable:
     return RevisableTable(spark, path, _schema(WEATHER), HOUR_KEY, "datetime")
 
 
-def keep_first_air(spark: SparkSession, inbox: str, table: str, every: str | None = None) -> JobReport:
+def keep_first_air(
+    spark: SparkSession, inbox: str, table: str, every: str | None = None
+) -> JobReport:
     """Keep a table of arriving air rows in which the first row of a station and hour stays."""
     report = JobReport("keep-first-air", table)
     rows = arriving(spark, inbox, "air_hourly")
@@ -46,7 +48,9 @@ def keep_first_air(spark: SparkSession, inbox: str, table: str, every: str | Non
     return report
 
 
-def keep_last_weather(spark: SparkSession, inbox: str, table: str, every: str | None = None) -> JobReport:
+def keep_last_weather(
+    spark: SparkSession, inbox: str, table: str, every: str | None = None
+) -> JobReport:
     """Keep a table of arriving weather rows in which corrections replace earlier rows whole.
 
     Times without an offset are local.

@@ -19,10 +19,14 @@ LINE_LOG = struct(file_path=TEXT, feed=TEXT, line=TEXT)
 RESTART = datetime(2024, 12, 16, tzinfo=UTC)
 
 
-def ingest_files(spark: SparkSession, landing: str, output: str, every: str | None = None) -> JobReport:
+def ingest_files(
+    spark: SparkSession, landing: str, output: str, every: str | None = None
+) -> JobReport:
     """Append the data lines of each new CSV file of a landing folder, with the file's path."""
     files = whole_files(spark, spark.readStream, landing).withColumn("feed", feed_of_csv())
-    lines = files.where("feed IS NOT NULL").withColumn("line", F.explode(lines_after_first("content")))
+    lines = files.where("feed IS NOT NULL").withColumn(
+        "line", F.explode(lines_after_first("content"))
+    )
     (stream,) = run(to_log(lines.select(*LINE_LOG.names), output), every=every)
     report = JobReport("ingest-files", output)
     report.note(files_read=sum(batch.numInputRows for batch in stream.recentProgress))

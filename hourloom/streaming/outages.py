@@ -82,12 +82,17 @@ def read_outages(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def watch_outages(spark: SparkSession, inbox: str, output: str, every: str | None = None) -> JobReport:
+def watch_outages(
+    spark: SparkSession, inbox: str, output: str, every: str | None = None
+) -> JobReport:
     """Record when a station sent no on-time reading for more than three hours and then resumed."""
     report = JobReport("watch-outages", output)
     signs_of_life = arriving(spark, inbox, "measurements").where(is_on_time())
     signs_of_life = signs_of_life.select("location_id", "datetime", "landed_at")
-    run(to_table(signs_of_life, partial(_store_spells, output), report, "spells_stored"), every=every)
+    run(
+        to_table(signs_of_life, partial(_store_spells, output), report, "spells_stored"),
+        every=every,
+    )
     return report
 
 

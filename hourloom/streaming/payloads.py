@@ -23,7 +23,9 @@ AIR_LOG = struct(
 )
 
 
-def log_air_hours(spark: SparkSession, inbox: str, output: str, every: str | None = None) -> JobReport:
+def log_air_hours(
+    spark: SparkSession, inbox: str, output: str, every: str | None = None
+) -> JobReport:
     """Append the hours of arriving air payloads to a log, without their forecast hours.
 
     Overlapping runs all stay, told apart by `payload_id`.
@@ -80,6 +82,9 @@ def stream_payload_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_backfill_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly table, backfilled with the stored hours and then fed by a stream of runs."""
-    inputs = {"stations": table_path(data_dir, "stations"), "history": table_path(data_dir, "station_hours")}
+    inputs = {
+        "stations": table_path(data_dir, "stations"),
+        "history": table_path(data_dir, "station_hours"),
+    }
     table = replay(spark, data_dir, "recent_payloads", "run_at", partial(follow_runs, **inputs))
     return hourly_table(spark, table).read()

@@ -15,12 +15,16 @@ from hourloom.schemas import BIGINT, DATE, DOUBLE, POLLUTANTS, TEXT, TIME, struc
 from hourloom.sinks.keyed_table import RevisableTable
 from hourloom.streaming.runner import arriving, is_on_time, on_time, replay, run, to_log, to_table
 
-READING_LOG = struct(location_id=BIGINT, sensors_id=BIGINT, datetime=TIME, value=DOUBLE, landed_at=TIME)
+READING_LOG = struct(
+    location_id=BIGINT, sensors_id=BIGINT, datetime=TIME, value=DOUBLE, landed_at=TIME
+)
 
 
 def daily_count_table(spark: SparkSession, path: str) -> RevisableTable:
     """The table that `count_daily` maintains."""
-    schema = struct(location_id=BIGINT, local_day=DATE, n_rows=BIGINT, n_valid=BIGINT, n_negative=BIGINT)
+    schema = struct(
+        location_id=BIGINT, local_day=DATE, n_rows=BIGINT, n_valid=BIGINT, n_negative=BIGINT
+    )
     return RevisableTable(spark, path, schema, ["location_id", "local_day"], "local_day")
 
 
@@ -37,10 +41,14 @@ def condition_table(spark: SparkSession, path: str) -> RevisableTable:
     return RevisableTable(spark, path, schema, ["location_id", "parameter"])
 
 
-def deduplicate_readings(spark: SparkSession, inbox: str, output: str, every: str | None = None) -> JobReport:
+def deduplicate_readings(
+    spark: SparkSession, inbox: str, output: str, every: str | None = None
+) -> JobReport:
     """Append each on-time reading of a sensor to a log once, however often it is sent."""
     readings = on_time(arriving(spark, inbox, "measurements").where("sensors_id IS NOT NULL"))
-    once = readings.select(*READING_LOG.names).dropDuplicates(["location_id", "sensors_id", "datetime"])
+    once = readings.select(*READING_LOG.names).dropDuplicates(
+        ["location_id", "sensors_id", "datetime"]
+    )
     run(to_log(once, output), every=every)
     return JobReport("deduplicate-readings", output)
 
@@ -48,7 +56,9 @@ def deduplicate_readings(spark: SparkSession, inbox: str, output: str, every: st
 def count_daily(spark: SparkSession, inbox: str, table: str, every: str | None = None) -> JobReport:
     """Count the on-time readings per station and local day, and report how many were ignored."""
     report = JobReport("count-daily", table)
-    readings = arriving(spark, inbox, "measurements").select("location_id", "datetime", "value", "landed_at")
+    readings = arriving(spark, inbox, "measurements").select(
+        "location_id", "datetime", "value", "landed_at"
+    )
     readings = readings.observe("arrivals", F.count_if(~is_on_time()).alias("ignored"))
     local_midnight = f"{-offset_seconds(LOCAL) % DAY} seconds"
     counts = (
@@ -70,7 +80,7 @@ def count_daily(spark: SparkSession, inbox: str, table: str, every: str | None =
 
 
 def widen_hours(spark: SparkSession, inbox: str, table: str, every: str | None = None) -> JobReport:
-    """Maintain one row per station and UTC hour with the mean of each pollutant's valid readings."""
+    """Maintain one row per station and UTC hour with each pollutant's mean valid reading."""
     report = JobReport("widen-hours", table)
     readings = arriving(spark, inbox, "measurements")
     hours = (
@@ -84,7 +94,9 @@ def widen_hours(spark: SparkSession, inbox: str, table: str, every: str | None =
     return report
 
 
-def track_conditions(spark: SparkSession, inbox: str, table: str, every: str | None = None) -> JobReport:
+def track_conditions(
+    spark: SparkSession, inbox: str, table: str, every: str | None = None
+) -> JobReport:
     """Maintain the newest valid reading of every station and parameter; corrections win ties.
 
     The state is one row per station and parameter, so it needs no horizon.

@@ -55,7 +55,10 @@ def to_log(rows: DataFrame, output: str) -> DataStreamWriter:
 def to_quarantine(rows: DataFrame, report: JobReport, name: str) -> DataStreamWriter:
     """Append `rows` to the report's table of details `name`, exactly once."""
     report.paths[name] = f"{report.output}/_quarantine/{name}"
-    options = {"path": report.paths[name], "checkpointLocation": checkpoint_folder(report.output, name)}
+    options = {
+        "path": report.paths[name],
+        "checkpointLocation": checkpoint_folder(report.output, name),
+    }
     return rows.writeStream.format("parquet").options(**options)
 
 
@@ -64,7 +67,7 @@ def to_table(
 ) -> DataStreamWriter:
     """Hand each batch's new or changed rows to `store`, and report its answers as `figure`.
 
-    `store` gets a batch id that is the same when a batch is replayed, and that no other stream uses.
+    `store` gets a batch id that stays the same in a replay, and that no other stream uses.
     """
     answers = report.figures.setdefault(figure, {})
 

@@ -85,8 +85,19 @@ def _station_id(rng: random.Random) -> int:
 
 
 def _pages(rng: random.Random, entry) -> list[str | None]:
-    bodies = [json.dumps({"results": [entry() for _ in range(rng.randrange(8))]}) for _ in range(20)]
-    damaged = [None, "", "<html>", "{}", "[]", '{"results": null}', bodies[0][:-1], bodies[1] + " x"]
+    bodies = [
+        json.dumps({"results": [entry() for _ in range(rng.randrange(8))]}) for _ in range(20)
+    ]
+    damaged = [
+        None,
+        "",
+        "<html>",
+        "{}",
+        "[]",
+        '{"results": null}',
+        bodies[0][:-1],
+        bodies[1] + " x",
+    ]
     return rng.sample(bodies + damaged, len(bodies + damaged))
 
 
@@ -122,7 +133,15 @@ def _measurement_pages(rng: random.Random) -> list[tuple]:
         return _with_holes(rng, fields)
 
     return [
-        (number, number % 3, hour(0), hour(9), rng.randint(1, 4), rng.choice([200] * 5 + [429]), body)
+        (
+            number,
+            number % 3,
+            hour(0),
+            hour(9),
+            rng.randint(1, 4),
+            rng.choice([200] * 5 + [429]),
+            body,
+        )
         for number, body in enumerate(_pages(rng, entry))
     ]
 
@@ -150,7 +169,21 @@ def _measurements(rng: random.Random) -> list[tuple]:
         moment, value = hour(step * 2), float(step // 4 % 3)
         sent = moment.date(), moment + rng.choice([0, 30]) * HOUR
         rows.append((1, 13, "Mill", moment, 21.0, 105.8, "pm25", "µg/m³", value, *sent))
-    rows.append((7, 11, "Old", instant("1969-12-31 23:30"), 0.0, 0.0, "co", "ppm", 1.0, date(2019, 5, 9), hour(0)))
+    rows.append(
+        (
+            7,
+            11,
+            "Old",
+            instant("1969-12-31 23:30"),
+            0.0,
+            0.0,
+            "co",
+            "ppm",
+            1.0,
+            date(2019, 5, 9),
+            hour(0),
+        )
+    )
     return rows
 
 
@@ -158,7 +191,9 @@ def _payloads(rng: random.Random) -> list[dict]:
     rows = []
     for number in range(150):
         feed = rng.choice(["air"] * 6 + ["weather"] * 6 + ["Air"])
-        start = rng.choice([hour(-3), hour(-2.5), hour(-140), hour(120), instant("2022-08-01 12:00")])
+        start = rng.choice(
+            [hour(-3), hour(-2.5), hour(-140), hour(120), instant("2022-08-01 12:00")]
+        )
         step = rng.choice([3600] * 12 + [10800, 1800, 0, -3600, None])
         lists = {
             name: [_number(rng) for _ in range(rng.choice([24] * 60 + [30, 5, 0]))]
@@ -190,13 +225,19 @@ def _feed_files(rng: random.Random) -> list[tuple]:
         lines = [",".join(names)]
         for _ in range(rng.randrange(12)):
             fields = [
-                (_time_text(rng) or "") if name in times else rng.choice(["", "NaN", "n/a", "1e2", "-3.5"])
+                (_time_text(rng) or "") if name in times else rng.choice(
+                    ["", "NaN", "n/a", "1e2", "-3.5"]
+                )
                 for name in names
             ]
             lines.append(",".join([*fields, "7"][: rng.choice([0, 3, 99, len(names), len(names)])]))
-        return rng.choice(["", "\ufeff"]) + rng.choice(["\n", "\r\n"]).join(lines + rng.choice([[], [""]]))
+        return rng.choice(["", "\ufeff"]) + rng.choice(["\n", "\r\n"]).join(
+            lines + rng.choice([[], [""]])
+        )
 
-    air = [f"air_quality_cams_{name}.csv" for name in (0, 1, 2, "003", UNLISTED, "1 (1)", 2**62, "")]
+    air = [
+        f"air_quality_cams_{name}.csv" for name in (0, 1, 2, "003", UNLISTED, "1 (1)", 2**62, "")
+    ]
     air += ["air_quality_cams_4.CSV", "air_quality_cams_4.csv.tmp", "old/x_4.csv", "a+b%20[1]é.csv"]
     air += ["_partial_5.csv", ".hidden_6.csv", "12:30_7.csv", "location_id=8/part-0.csv"]
     weather = ["weather_1.csv", "weather_meteo_1.csv", "weather_meteo_2.csv", "weather_x_3.csv"]
@@ -250,7 +291,16 @@ def _weather_stations() -> list[tuple]:
     return [
         ("010", None, None, 21.0, 105.8, NAN, None, None),
         ("9", "", "XA", 21.05, 105.8, None, True, address("", "Ward", "City", None)),
-        ("10", "a\nb", "XA", 21.05, 105.8, 3.0, True, address(None, "Cầu e\u0301/Ж_(2)½", None, "XA")),
+        (
+            "10",
+            "a\nb",
+            "XA",
+            21.05,
+            105.8,
+            3.0,
+            True,
+            address(None, "Cầu e\u0301/Ж_(2)½", None, "XA"),
+        ),
         ("A/1=%", "Pier", "XB", 10.0, -179.9, 0.0, True, None),
         ("_pole", "Pole", None, 89.9, -60.0, 0.0, True, address(None, None, None, None)),
         ("long", "Far", None, -89.95, 10.0, 0.0, True, address("ầ" * 200, None, None, "")),
@@ -260,11 +310,14 @@ def _weather_stations() -> list[tuple]:
 
 def _weather_observations(rng: random.Random) -> list[tuple]:
     rows = []
-    edges = [instant(day) + step * TICK for day in ("2022-01-01", "2025-01-15") for step in (-1, 0, 1)]
+    edges = [
+        instant(day) + step * TICK for day in ("2022-01-01", "2025-01-15") for step in (-1, 0, 1)
+    ]
     for station_id in [*[row[0] for row in _weather_stations()], "007", ""]:
         moments = [hour(number / 2) for number in rng.sample(range(-400, 400), 150)]
         for moment in moments + edges:
-            rows += [(station_id, moment, *[_number(rng) for _ in range(9)])] * rng.choice([1, 1, 2])
+            report = station_id, moment, *[_number(rng) for _ in range(9)]
+            rows += [report] * rng.choice([1, 1, 2])
     return rows
 
 

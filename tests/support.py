@@ -67,7 +67,9 @@ def station(location_id: int, lat: float = 21.0, lon: float = 105.8, **others) -
     return {"location_id": location_id, "name": "Mill", "lat": lat, "lon": lon, **life, **others}
 
 
-def payload(payload_id: int, location_id: int, feed: str, start: datetime, values: list, **others) -> dict:
+def payload(
+    payload_id: int, location_id: int, feed: str, start: datetime, values: list, **others
+) -> dict:
     """An hourly payload in which every variable of the feed has the list `values`."""
     variables = (AIR if feed == "air" else WEATHER).variables
     return {
@@ -119,7 +121,11 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 
 def _in_canonical_order(table: pa.Table) -> pa.Table:
-    exact = {field.name: table[field.name] for field in table.schema if not pa.types.is_floating(field.type)}
+    exact = {
+        field.name: table[field.name]
+        for field in table.schema
+        if not pa.types.is_floating(field.type)
+    }
     rounded = {
         name: pc.cast(table[name], pa.float32(), safe=False)
         for name in table.column_names
@@ -142,7 +148,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
         if pa.types.is_floating(found.type):
             np.testing.assert_allclose(found, wanted, rtol=tolerance, atol=tolerance, err_msg=name)
         elif name.endswith("_json"):
-            assert list(map(json.loads, found.to_pylist())) == list(map(json.loads, wanted.to_pylist()))
+            assert list(map(json.loads, found.to_pylist())) == list(
+                map(json.loads, wanted.to_pylist())
+            )
         elif not found.equals(wanted):
             row = pc.index(pc.not_equal(found, wanted), True).as_py()
             raise AssertionError(f"{name} in row {row} is {found[row]}, not {wanted[row]}")

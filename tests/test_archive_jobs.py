@@ -46,7 +46,9 @@ def archive(tmp_path):
     return archive
 
 
-def test_the_export_opens_only_listed_years_and_labels_by_folder(spark, tmp_path, archive, stations):
+def test_the_export_opens_only_listed_years_and_labels_by_folder(
+    spark, tmp_path, archive, stations
+):
     report = semesters.export_semesters(spark, str(archive), stations, str(tmp_path / "out"))
     assert report.figures["files_read"] == 3
     assert tuples(report.tables["outputs"]) == [
@@ -58,7 +60,9 @@ def test_the_export_opens_only_listed_years_and_labels_by_folder(spark, tmp_path
     assert written == [HEADER, line(2, "2023-03-01 05:00:00+00:00")]
 
 
-def test_a_refresh_reads_and_writes_only_the_half_years_with_new_files(spark, tmp_path, archive, stations):
+def test_a_refresh_reads_and_writes_only_the_half_years_with_new_files(
+    spark, tmp_path, archive, stations
+):
     output = tmp_path / "out"
     semesters.export_semesters(spark, str(archive), stations, str(output))
     untouched = files_in(output / "year=2024/semester=H1")
@@ -67,7 +71,9 @@ def test_a_refresh_reads_and_writes_only_the_half_years_with_new_files(spark, tm
     spoilt.write_bytes(b"not gzip")
     os.utime(spoilt, (hour(0).timestamp(),) * 2)
     for _ in range(2):
-        report = semesters.refresh_semesters(spark, str(archive), stations, str(output), since=hour(5))
+        report = semesters.refresh_semesters(
+            spark, str(archive), stations, str(output), since=hour(5)
+        )
         assert report.figures == {"outputs_with_new_rows": 1, "rows_written": 2}
     assert semesters.read_semesters(spark, str(output)).count() == 4
     assert files_in(output / "year=2024/semester=H1") == untouched
@@ -93,7 +99,12 @@ def test_nested_files_are_combined_in_order_and_then_cleaned(spark, tmp_path):
     assert csv_lines(tmp_path / "long") == [HEADER, *lines]
 
     cleaned = reshape.clean_readings(spark, combined.output, str(tmp_path / "wide"))
-    assert cleaned.figures == {"rows_read": 4, "negative_values": 1, "rows_left": 2, "rows_written": 2}
+    assert cleaned.figures == {
+        "rows_read": 4,
+        "negative_values": 1,
+        "rows_left": 2,
+        "rows_written": 2,
+    }
     assert csv_lines(tmp_path / "wide")[1:] == [f"2,{late},,,,,,1.0,", f"10,{early},,,,,,0.0,"]
 
 
@@ -103,8 +114,12 @@ def test_cleaning_reports_its_counts_even_if_nothing_is_left(spark, tmp_path):
     assert figures == {"rows_read": 1, "negative_values": 1, "rows_left": 0, "rows_written": 0}
 
 
-@pytest.mark.parametrize(("folder", "problem"), [("absent", "does not exist"), (".", "no CSV files")])
-def test_a_missing_or_empty_folder_is_reported_and_nothing_is_written(spark, tmp_path, folder, problem):
+@pytest.mark.parametrize(
+    ("folder", "problem"), [("absent", "does not exist"), (".", "no CSV files")]
+)
+def test_a_missing_or_empty_folder_is_reported_and_nothing_is_written(
+    spark, tmp_path, folder, problem
+):
     report = reshape.combine_readings(spark, str(tmp_path / folder), str(tmp_path / "out"))
     assert problem in report.figures["problem"]
     assert not list(tmp_path.iterdir())
@@ -112,10 +127,21 @@ def test_a_missing_or_empty_folder_is_reported_and_nothing_is_written(spark, tmp
 
 def test_failed_pages_and_silent_stations_are_reported(spark, tmp_path):
     body = json.dumps({"results": [{"sensorsId": 11, "value": 2.5}]})
-    answers = [(1, 1, 200, body), (1, 1, 200, body[:-1]), (1, 2, 429, body), (2, 1, 200, '{"results": []}')]
-    rows = [(n, location_id, hour(0), hour(9), *answer) for n, (location_id, *answer) in enumerate(answers)]
+    answers = [
+        (1, 1, 200, body),
+        (1, 1, 200, body[:-1]),
+        (1, 2, 429, body),
+        (2, 1, 200, '{"results": []}'),
+    ]
+    rows = [
+        (n, location_id, hour(0), hour(9), *answer)
+        for n, (location_id, *answer) in enumerate(answers)
+    ]
     fetched = write_table(tmp_path / "pages.parquet", "measurement_pages", rows)
     report = pages.collect_pages(spark, fetched, str(tmp_path / "out"))
-    assert tuples(report.tables["failed_pages"], "page_id", "reason") == [(1, "invalid_json"), (2, "status_429")]
+    assert tuples(report.tables["failed_pages"], "page_id", "reason") == [
+        (1, "invalid_json"),
+        (2, "status_429"),
+    ]
     assert tuples(report.tables["stations_without_readings"]) == [(2,)]
     assert csv_lines(tmp_path / "out/location_id=1")[1:] == ["0,1,11,,,,2.5"]

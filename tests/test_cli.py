@@ -17,26 +17,36 @@ def test_every_job_and_query_explains_itself():
 
 def test_options_take_their_types_from_the_job():
     paths = "--stations s --output o --air-url a --weather-url w"
-    command = f"fetch-payloads {paths} --run-at 2025-01-01T07:00+07:00 --first-day 2024-12-01 --connections 2"
+    typed = "--run-at 2025-01-01T07:00+07:00 --first-day 2024-12-01 --connections 2"
+    command = f"fetch-payloads {paths} {typed}"
     options = cli.build_parser(catalogue.jobs()).parse_args(command.split())
     assert options.run_at == cli.instant("2025-01-01 00:00")
-    assert (options.first_day, options.last_day, options.connections) == (date(2024, 12, 1), None, 2)
+    assert (options.first_day, options.last_day, options.connections) == (
+        date(2024, 12, 1),
+        None,
+        2,
+    )
 
 
 def test_an_unknown_choice_is_refused():
     with pytest.raises(SystemExit):
-        cli.build_parser(catalogue.jobs()).parse_args("combine-feed --feed soil --landing a --output b".split())
+        cli.build_parser(catalogue.jobs()).parse_args(
+            "combine-feed --feed soil --landing a --output b".split()
+        )
 
 
 def test_a_command_prints_its_report(spark, tmp_path, capsys):
     tables, output = write_tables(tmp_path / "tables", stations=[station(1)]), str(tmp_path / "out")
-    assert cli.main(["run-query", "--name", "pending_downloads", "--data-dir", tables, "--output", output]) == 0
+    options = ["--name", "pending_downloads", "--data-dir", tables, "--output", output]
+    assert cli.main(["run-query", *options]) == 0
     assert json.loads(capsys.readouterr().out)["rows_written"] == 2
     assert tuples(spark.read.parquet(output), "feed") == [("air",), ("weather",)]
 
 
 def test_a_failed_job_ends_with_a_failure_status(spark, tmp_path, caplog):
     absent = str(tmp_path / "absent")
-    options = [part for name in ("air", "weather", "stations", "output") for part in (f"--{name}", absent)]
+    options = [
+        part for name in ("air", "weather", "stations", "output") for part in (f"--{name}", absent)
+    ]
     assert cli.main(["merge-feeds", *options]) == 1
     assert "missing input: air" in caplog.text

@@ -42,12 +42,16 @@ def history(tmp_path):
 
 
 class TestLanding:
-    def test_a_rerun_lands_only_the_stations_that_are_missing(self, spark, tmp_path, stations, history):
+    def test_a_rerun_lands_only_the_stations_that_are_missing(
+        self, spark, tmp_path, stations, history
+    ):
         output = tmp_path / "air"
         broken = payload(2, 2, "air", hour(0), [1.0], hourly=None)
         payloads = history(payload(1, 1, "air", hour(0), [1.5]), broken)
         first = landing.land_history(spark, "air", payloads, stations, str(output))
-        assert tuples(first.tables["rejected_payloads"], "payload_id", "reason") == [(2, "missing_list")]
+        assert tuples(first.tables["rejected_payloads"], "payload_id", "reason") == [
+            (2, "missing_list")
+        ]
         assert csv_lines(output / "location_id=1") == [
             ",".join(["datetime", *AIR.measures]),
             "2025-01-01 07:00:00+07:00" + ",1.5" * 6,
@@ -55,12 +59,16 @@ class TestLanding:
 
         landed = files_in(output / "location_id=1")
         write_text(output / ".spark-staging-1" / "location_id=2" / "part-0.csv", "half written")
-        payloads = history(payload(0, 1, "air", hour(0), [9.0]), payload(3, 2, "air", hour(0), [2.0, 2.0]))
+        payloads = history(
+            payload(0, 1, "air", hour(0), [9.0]), payload(3, 2, "air", hour(0), [2.0, 2.0])
+        )
         second = landing.land_history(spark, "air", payloads, stations, str(output))
         assert tuples(second.tables["stations_written"]) == [(2, 2)]
         assert files_in(output / "location_id=1") == landed
 
-    def test_a_rerun_of_the_lifetime_job_replaces_a_station(self, spark, tmp_path, stations, history):
+    def test_a_rerun_of_the_lifetime_job_replaces_a_station(
+        self, spark, tmp_path, stations, history
+    ):
         output = tmp_path / "air"
         for values in ([1.0, 1.0], [2.0]):
             payloads = history(payload(1, 1, "air", hour(0), values, lists={"dust": values}))
@@ -73,7 +81,9 @@ class TestLanding:
 
     def test_a_missing_station_list_stops_the_job_before_it_writes(self, spark, tmp_path, history):
         with pytest.raises(MissingInputError, match="stations"):
-            landing.land_weather_lifetimes(spark, history(), str(tmp_path / "no.csv"), str(tmp_path / "out"))
+            landing.land_weather_lifetimes(
+                spark, history(), str(tmp_path / "no.csv"), str(tmp_path / "out")
+            )
         assert not (tmp_path / "out").exists()
 
     def test_the_quarantine_holds_rejected_payloads_whole(self, spark, tmp_path, history):
@@ -81,15 +91,23 @@ class TestLanding:
         recent = write_table(tmp_path / "recent.parquet", "recent_payloads", [])
         report = quarantine_payloads(spark, history(short), recent, str(tmp_path / "out"))
         kept = spark.read.parquet(report.paths["rejected_payloads"])
-        assert tuples(kept, "hourly.pm10", "hourly.ozone", "reason") == [([1.0, 2.0], [3.0], "short_list")]
+        assert tuples(kept, "hourly.pm10", "hourly.ozone", "reason") == [
+            ([1.0, 2.0], [3.0], "short_list")
+        ]
 
 
 class TestCombining:
     @pytest.fixture
     def folder(self, tmp_path):
         folder = tmp_path / "landing zone"
-        write_text(folder / "weather/weather_10.csv", "\ufeffRAIN,Time\r\n1,2025-01-01 00:00:00\r\n2,soon\r\n")
-        write_text(folder / "weather/location_id=2/part-0.csv", "datetime,rain\n2025-01-01 09:00:00+07:00,x")
+        write_text(
+            folder / "weather/weather_10.csv",
+            "\ufeffRAIN,Time\r\n1,2025-01-01 00:00:00\r\n2,soon\r\n",
+        )
+        write_text(
+            folder / "weather/location_id=2/part-0.csv",
+            "datetime,rain\n2025-01-01 09:00:00+07:00,x",
+        )
         write_text(folder / "weather/weather_meteo_1.csv", "")
         write_text(folder / "weather/weather_2 (1).csv", "datetime,rain\n2025-01-01 00:00:00,3\n")
         return str(folder)
@@ -114,19 +132,35 @@ class TestCombining:
         figures = files.check_landing(spark, folder, stations).figures
         assert figures["missing_folders"] == ["air"]
         assert figures["air"] == dict(n_files=0, n_stations=3, n_landed=0, n_missing=3, n_stray=0)
-        assert figures["weather"] == dict(n_files=4, n_stations=3, n_landed=2, n_missing=1, n_stray=2)
+        assert figures["weather"] == dict(
+            n_files=4, n_stations=3, n_landed=2, n_missing=1, n_stray=2
+        )
 
 
 class TestMerging:
     @pytest.fixture
     def inputs(self, tmp_path):
-        air = ["\ufeffTime,Station_ID,PM10_cams", "2025-01-01 00:00:00,1,5", "NaT,1,6", "2025-01-01 01:00:00Z,7,NaN"]
-        weather = ["id,rain,datetime", "1,0.5,2025-01-01 07:00:00+07:00", "1,0,2025-01-01 06:00:00+07:00"]
+        air = [
+            "\ufeffTime,Station_ID,PM10_cams",
+            "2025-01-01 00:00:00,1,5",
+            "NaT,1,6",
+            "2025-01-01 01:00:00Z,7,NaN",
+        ]
+        weather = [
+            "id,rain,datetime",
+            "1,0.5,2025-01-01 07:00:00+07:00",
+            "1,0,2025-01-01 06:00:00+07:00",
+        ]
         listed = ["\ufeffID,name,lat,LAT,long", '1,"Mill,\nroof",0,21.5,105.5']
         texts = {"air": air, "weather": weather, "stations": listed}
-        return {name: write_text(tmp_path / f"{name}.csv", "\r\n".join(lines)) for name, lines in texts.items()}
-
-    def test_aliases_are_resolved_and_the_result_is_sorted_in_local_time(self, spark, tmp_path, inputs):
+        return {
+            name: write_text(tmp_path / f"{name}.csv", "\r\n".join(lines))
+            for name, lines in texts.items()
+        }
+
+    def test_aliases_are_resolved_and_the_result_is_sorted_in_local_time(
+        self, spark, tmp_path, inputs
+    ):
         report = merge_feeds(spark, **inputs, output=str(tmp_path / "out"))
         assert csv_lines(tmp_path / "out") == [
             "datetime,pm10_cams,location_id,rain,lat,lon",
@@ -136,13 +170,18 @@ class TestMerging:
         ]
         assert tuples(report.tables["unreadable_rows"], "feed", "time_text") == [("air", "NaT")]
         assert tuples(report.tables["stations_without_coordinates"]) == [(7, 1)]
-        sizes = {row["dataset"]: (row["n_rows"], row["n_bad_times"]) for row in report.figures["datasets"]}
+        sizes = {
+            row["dataset"]: (row["n_rows"], row["n_bad_times"])
+            for row in report.figures["datasets"]
+        }
         assert sizes == {"air": (3, 1), "weather": (2, 0), "merged": (3, 0)}
         lacking_rain = dict(dataset="merged", column_name="rain", n_missing=1, missing_pct=33.33)
         assert lacking_rain in report.figures["null_shares"]
 
     def test_the_mode_decides_which_rows_stay(self, spark, tmp_path, inputs):
-        assert merge_feeds(spark, **inputs, output=str(tmp_path / "out"), mode="inner").figures["rows_written"] == 1
+        assert merge_feeds(
+            spark, **inputs, output=str(tmp_path / "out"), mode="inner"
+        ).figures["rows_written"] == 1
 
     def test_a_strict_run_stops_at_an_unreadable_time(self, spark, tmp_path, inputs):
         with pytest.raises(JobError, match="readable time"):
@@ -158,11 +197,15 @@ class TestMerging:
         with pytest.raises(ColumnError, match=r"stations lacks the columns \['lat', 'lon'\]"):
             merge_feeds(spark, **inputs, output=str(tmp_path / "out"))
 
-    def test_parts_with_different_headers_are_refused_rather_than_mixed_up(self, spark, tmp_path, inputs):
+    def test_parts_with_different_headers_are_refused_rather_than_mixed_up(
+        self, spark, tmp_path, inputs
+    ):
         write_text(tmp_path / "parts/a.csv", "id,datetime,rain\n1,2025-01-01 00:00:00,2")
         write_text(tmp_path / "parts/b.csv", "rain,datetime,id\n2,2025-01-01 00:00:00,1")
         with pytest.raises((PySparkException, Py4JJavaError), match="header"):
-            merge_feeds(spark, **inputs | {"weather": str(tmp_path / "parts")}, output=str(tmp_path / "out"))
+            merge_feeds(
+                spark, **inputs | {"weather": str(tmp_path / "parts")}, output=str(tmp_path / "out")
+            )
 
 
 class TestFetching:
@@ -179,15 +222,29 @@ class TestFetching:
     def test_passing_failures_are_retried_and_refusals_are_not(self):
         busy, gone = (HTTPError("url", code, "no", None, None) for code in (429, 404))
         assert self.failing_first(busy, URLError("reset")).ask_once("url") == ("fine", None, 3)
-        assert self.failing_first(busy, busy, busy).ask_once("url") == (None, "HTTP Error 429: no", 3)
+        assert self.failing_first(busy, busy, busy).ask_once("url") == (
+            None,
+            "HTTP Error 429: no",
+            3,
+        )
         assert self.failing_first(gone).ask_once("url") == (None, "HTTP Error 404: no", 1)
 
     def test_each_connection_keeps_to_its_share_of_the_rate(self, tmp_path):
         url = "file://" + write_text(tmp_path / "answer.json", "{}")
-        service, started = Service(requests_per_second=40, connections=4, get=http_get), time.monotonic()
+        service = Service(requests_per_second=40, connections=4, get=http_get)
+        started = time.monotonic()
         assert [service.ask_once(url) for _ in range(3)] == [("{}", None, 1)] * 3
         assert time.monotonic() - started >= 0.3
 
+    def test_a_service_that_cannot_be_reached_leaves_its_errors(self, spark, tmp_path):
+        listed = write_table(tmp_path / "stations.parquet", "stations", [station(1)])
+        url, output = f"file://{tmp_path}/absent", str(tmp_path / "out")
+        report = fetch.fetch_payloads(spark, listed, output, url, url, hour(0), connections=1)
+        assert report.figures == {"requests": 2, "still_missing": 2}
+        answers = tuples(spark.read.parquet(output), "attempts", "body", "error")
+        assert [answer[:2] for answer in answers] == [(5, None)] * 2
+        assert all("No such file" in answer[2] for answer in answers)
+
     def test_a_resumed_fetch_asks_only_for_what_is_missing_and_can_be_loaded(self, spark, tmp_path):
         seconds = [int(hour(number).timestamp()) for number in range(2)]
         lists = dict.fromkeys(AIR.variables + WEATHER.variables, [1.5, None])
@@ -202,11 +259,15 @@ class TestFetching:
             return fetch.land_answers(requests, Service(1e6, get=get), str(tmp_path), hour(17))
 
         first = land(lambda asked: body[:-5] if asked == url else body)
-        assert (first.figures["requests"], tuples(first.tables["still_missing"])) == (4, [(2, "weather")])
+        assert (first.figures["requests"], tuples(first.tables["still_missing"])) == (
+            4,
+            [(2, "weather")],
+        )
         assert land(lambda asked: body).figures == {"requests": 1, "still_missing": 0}
         landed = read_table(spark, str(tmp_path), "recent_payloads")
         assert landed.select("payload_id").distinct().count() == 5
-        assert tuples(run_hours(landed, listed).where("location_id = 2"), "datetime", "rain", "ozone_cams") == [
+        hours = run_hours(landed, listed).where("location_id = 2")
+        assert tuples(hours, "datetime", "rain", "ozone_cams") == [
             (hour(0), 1.5, 1.5),
             (hour(1), None, None),
         ]

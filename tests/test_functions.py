@@ -36,7 +36,9 @@ def test_all_spellings_of_an_instant_are_equal(apply):
 
 
 def test_only_a_time_without_offset_takes_the_naive_zone(apply):
-    parsed = apply(times.parse_time("x", LOCAL), "string", ["2025-01-01 07:00:00", "2025-01-01 07:00:00Z"])
+    parsed = apply(
+        times.parse_time("x", LOCAL), "string", ["2025-01-01 07:00:00", "2025-01-01 07:00:00Z"]
+    )
     assert parsed == [instant("2025-01-01 00:00"), instant("2025-01-01 07:00")]
 
 
@@ -67,7 +69,10 @@ def test_time_text_shows_a_fraction_only_if_there_is_one(apply):
 
 def test_the_local_day_turns_at_five_in_the_afternoon_utc(apply):
     moments = [instant("2024-12-31 16:59:59.999999"), instant("2024-12-31 17:00")]
-    assert apply(times.day_of("x", LOCAL), "timestamp", moments) == [date(2024, 12, 31), date(2025, 1, 1)]
+    assert apply(times.day_of("x", LOCAL), "timestamp", moments) == [
+        date(2024, 12, 31),
+        date(2025, 1, 1),
+    ]
     assert apply(times.hour_of_day("x", LOCAL), "timestamp", moments) == [23, 0]
     midnights = apply(times.slot_start("x", times.DAY, LOCAL), "timestamp", moments)
     assert midnights == [instant("2024-12-30 17:00"), instant("2024-12-31 17:00")]
@@ -76,7 +81,9 @@ def test_the_local_day_turns_at_five_in_the_afternoon_utc(apply):
 def test_instants_before_1970_round_down(apply):
     moment = [instant("1969-12-31 23:59:59.5")]
     assert apply(times.day_of("x", UTC), "timestamp", moment) == [date(1969, 12, 31)]
-    assert apply(times.slot_start("x", times.HOUR), "timestamp", moment) == [instant("1969-12-31 23:00")]
+    assert apply(times.slot_start("x", times.HOUR), "timestamp", moment) == [
+        instant("1969-12-31 23:00")
+    ]
 
 
 def test_nan_is_not_a_valid_value(apply):
@@ -108,23 +115,38 @@ def test_a_piecewise_line_is_level_outside_its_points(apply):
 
 def test_slug_keeps_letters_of_any_script_but_not_combining_marks(apply):
     inputs = ["  Cầu Giấy_(2)_VN", "Жолвек-X", "e\u0301cole", "__"]
-    assert apply(text.slug(F.col("x")), "string", inputs) == ["cầu_giấy_2_vn", "жолвек_x", "e_cole", ""]
+    assert apply(text.slug(F.col("x")), "string", inputs) == [
+        "cầu_giấy_2_vn",
+        "жолвек_x",
+        "e_cole",
+        "",
+    ]
 
 
 def test_lines_end_in_lf_or_crlf_but_not_in_a_lone_cr(apply):
     contents = ["\ufeffa,b\r\n1\r\n\r\n2\r3\n4", "\nx", "a"]
     assert apply(text.first_line("x"), "string", contents) == ["a,b", "", "a"]
-    assert apply(text.lines_after_first("x"), "string", contents) == [["1", "2\r3", "4"], ["x"], None]
+    assert apply(text.lines_after_first("x"), "string", contents) == [
+        ["1", "2\r3", "4"],
+        ["x"],
+        None,
+    ]
 
 
 def test_json_with_anything_missing_or_extra_is_invalid(apply):
     invalid = [None, "", '{"a": [1]', '{"a": 1} x', '{"a": 1}]', "{}, {}", "<html>"]
-    assert apply(text.is_json("x"), "string", ['{"a": 1}\n', "[]", *invalid]) == [True] * 2 + [False] * 7
+    validity = apply(text.is_json("x"), "string", ['{"a": 1}\n', "[]", *invalid])
+    assert validity == [True] * 2 + [False] * 7
 
 
 @pytest.mark.parametrize(
     ("place", "other", "degrees"),
-    [((0, 179.5), (0, -179.5), 1), ((89, 10), (89, -170), 2), ((12, 34), (-12, -146), 180), ((5, 5), (5, 5), 0)],
+    [
+        ((0, 179.5), (0, -179.5), 1),
+        ((89, 10), (89, -170), 2),
+        ((12, 34), (-12, -146), 180),
+        ((5, 5), (5, 5), 0),
+    ],
 )
 def test_distances_hold_everywhere(spark, place, other, degrees):
     distance = spark.range(1).select(geo.distance_km(*map(F.lit, place + other))).first()[0]

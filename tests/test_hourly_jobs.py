@@ -49,7 +49,8 @@ def test_backfill_quarantines_broken_keys_and_an_append_refuses_stored_ones(spar
     spark.sql("DROP TABLE backfilled")
     with pytest.raises(KeyViolationError, match="already"):
         backfill.backfill(spark, history, table, append=True)
-    assert tuples(read_hours(spark, table), "location_id", "datetime", "rain") == [(1, hour(0), 0.5)]
+    stored = read_hours(spark, table)
+    assert tuples(stored, "location_id", "datetime", "rain") == [(1, hour(0), 0.5)]
 
 
 def test_backfill_stops_without_history(spark, tmp_path, table):
@@ -57,7 +58,9 @@ def test_backfill_stops_without_history(spark, tmp_path, table):
         backfill.backfill(spark, str(tmp_path / "absent.csv"), table)
 
 
-def test_a_restarted_rebuild_goes_on_after_its_last_finished_stage(spark, tmp_path, stations, table, monkeypatch):
+def test_a_restarted_rebuild_goes_on_after_its_last_finished_stage(
+    spark, tmp_path, stations, table, monkeypatch
+):
     rows = [payload(1, 1, "air", hour(0), [1.5, 2.5]), payload(2, 1, "weather", hour(1), [3.5])]
     payloads = write_table(tmp_path / "history.parquet", "history_payloads", rows)
     work = tmp_path / "work"
@@ -71,13 +74,19 @@ def test_a_restarted_rebuild_goes_on_after_its_last_finished_stage(spark, tmp_pa
     finished = files_in(work / "combined")
 
     figures = backfill.rebuild(spark, payloads, stations, str(work), table).figures
-    assert [stage for stage, result in figures.items() if result != "finished earlier"] == ["merge", "load"]
+    run_again = [stage for stage, result in figures.items() if result != "finished earlier"]
+    assert run_again == ["merge", "load"]
     assert figures["load"]["rows_loaded"] == 2
     assert files_in(work / "combined") == finished
-    assert tuples(read_hours(spark, table), "pm10_cams", "rain", "lat") == [(1.5, None, 21.0), (2.5, 3.5, 21.0)]
+    assert tuples(read_hours(spark, table), "pm10_cams", "rain", "lat") == [
+        (1.5, None, 21.0),
+        (2.5, 3.5, 21.0),
+    ]
 
 
-def test_scheduled_loads_keep_stored_hours_and_repeat_harmlessly(spark, tmp_path, runs, stations, table):
+def test_scheduled_loads_keep_stored_hours_and_repeat_harmlessly(
+    spark, tmp_path, runs, stations, table
+):
     first = realtime.load_recent(spark, runs, stations, table, run_at=hour(1))
     assert first.figures == {"rejected_payloads": 1, "rows_inserted": {"run-20250101T010000Z": 2}}
     caught_up = realtime.load_recent(spark, runs, stations, table)
@@ -107,7 +116,9 @@ def test_a_run_without_payloads_writes_nothing(spark, tmp_path, runs, stations,
     assert not (tmp_path / "table").exists()
 
 
-def test_publishing_sends_the_runs_asked_for_to_the_configured_database(spark, runs, stations, table, configure):
+def test_publishing_sends_the_runs_asked_for_to_the_configured_database(
+    spark, runs, stations, table, configure
+):
     realtime.load_recent(spark, runs, stations, table)
     with pytest.raises(JobError, match="jdbc.url"):
         publish.publish(spark, table, "hours")
@@ -122,5 +133,9 @@ def test_the_latest_hours_come_newest_first_for_the_bound_station(spark):
         for location_id in (1, 2)
         for number in range(14)
     ]
-    latest = serving.run_sql(frame(spark, "station_hours", rows), serving.LATEST_READINGS, station=2)
-    assert [(row.location_id, row.pm2_5_cams) for row in latest.collect()] == [(2, n) for n in range(12, 2, -1)]
+    latest = serving.run_sql(
+        frame(spark, "station_hours", rows), serving.LATEST_READINGS, station=2
+    )
+    assert [(row.location_id, row.pm2_5_cams) for row in latest.collect()] == [
+        (2, n) for n in range(12, 2, -1)
+    ]

@@ -27,7 +27,11 @@ def pm25(location_id: int, number: float, value: float | None, sensors_id: int =
 
 
 def modelled(location_id: int, number: float, value: float | None) -> dict:
-    return {"location_id": location_id, "datetime": hour(LOCAL_MIDNIGHT + number), "pm2_5_cams": value}
+    return {
+        "location_id": location_id,
+        "datetime": hour(LOCAL_MIDNIGHT + number),
+        "pm2_5_cams": value,
+    }
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +55,10 @@ class Town:
         cycle = [40 + 15 * math.sin(number * math.pi / 12) for number in range(DAYS * 24)]
         smoke = [math.exp(0.4 * math.sin(number / 17)) for number in range(DAYS * 24)]
         self.truth = {
-            (site, number): (0.7 + site / 5) * level * (smoke[number] if site < 5 else 1) * rng.lognormvariate(0, 0.04)
+            (site, number): (0.7 + site / 5)
+            * level
+            * (smoke[number] if site < 5 else 1)
+            * rng.lognormvariate(0, 0.04)
             for site in range(6)
             for number, level in enumerate(cycle)
         }
@@ -72,7 +79,11 @@ def town(spark):
 
 def test_held_out_hours_are_imputed_closely_from_whatever_evidence_exists(town):
     gaps = {0: range(100, 172), 4: range(200, 272), 5: range(50, 122), 1: range(5)}
-    kept = {(site, number): value for (site, number), value in town.truth.items() if number not in gaps.get(site, ())}
+    kept = {
+        (site, number): value
+        for (site, number), value in town.truth.items()
+        if number not in gaps.get(site, ())
+    }
     completed = imputation.completed_pm25(*town.inputs(kept | {(2, 120): 9000.0, (0, 130): -999.0}))
     assert completed.where("NOT is_imputed").count() == len(kept)
     errors = defaultdict(list)
@@ -92,13 +103,23 @@ def test_drift_and_failures_are_found_and_healthy_sensors_are_left_alone(town):
     values |= {(2, number): -999.0 for number in range(60, 70)}
     values |= {(3, 100): 9000.0, (3, 101): None}
     found = drift.faulty_periods(*town.inputs(values))
-    periods = [(0, "reads_high", 240, 384), (1, "stuck", 30, 40), (2, "invalid", 60, 70), (5, "reads_low", 216, 288)]
+    periods = [
+        (0, "reads_high", 240, 384),
+        (1, "stuck", 30, 40),
+        (2, "invalid", 60, 70),
+        (5, "reads_low", 216, 288),
+    ]
     rows = tuples(found, "location_id", "finding", "period_start", "period_end", "drift_factor")
     assert [row[:4] for row in rows] == [
         (site, finding, hour(LOCAL_MIDNIGHT + start), hour(LOCAL_MIDNIGHT + end))
         for site, finding, start, end in periods
     ]
-    assert [row[4] for row in rows] == [pytest.approx(1.8, rel=0.1), None, None, pytest.approx(0.5, rel=0.1)]
+    assert [row[4] for row in rows] == [
+        pytest.approx(1.8, rel=0.1),
+        None,
+        None,
+        pytest.approx(0.5, rel=0.1),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -139,7 +160,9 @@ class TestForecasts:
 
     def test_the_warning_beats_the_base_rate(self, spark, sample_dir):
         days = station_days(load(spark, sample_dir, "station_hours"))
-        base_rate = days.where("local_day < '2025-01-05'").selectExpr("avg(int(level > 55))").first()[0]
+        base_rate = days.where("local_day < '2025-01-05'").selectExpr(
+            "avg(int(level > 55))"
+        ).first()[0]
         warnings = forecast.pm25_exceedance_warning(spark, sample_dir)
         rows = tuples(warnings, "probability", "exceeded_next_day")
         assert len(rows) == days.where("local_day >= '2025-01-05'").count()
@@ -149,9 +172,12 @@ class TestForecasts:
         assert brier < 0.7 * statistics.mean((base_rate - outcome) ** 2 for _, outcome in judged)
 
     def test_forecasts_do_not_change_when_later_data_does(self, spark, sample_dir):
-        hours, cut, midnight = load(spark, sample_dir, "station_hours"), forecast.TRAINING_END, hour(137)
+        hours = load(spark, sample_dir, "station_hours")
+        cut, midnight = forecast.TRAINING_END, hour(137)
         factor = F.when(F.col("datetime") >= midnight, 3).otherwise(1)
-        altered = hours.withColumns({name: F.col(name) * factor for name in ("pm2_5_cams", "wind_speed_10m")})
+        altered = hours.withColumns(
+            {name: F.col(name) * factor for name in ("pm2_5_cams", "wind_speed_10m")}
+        )
 
         def early_forecasts(table):
             hourly = forecast.day_ahead(table, cut).where(F.col("issued_at") < midnight)
@@ -161,7 +187,9 @@ class TestForecasts:
         assert early_forecasts(altered) == pytest.approx(early_forecasts(hours))
 
     def test_without_training_rows_the_forecast_is_no_change_and_the_chance_is_even(self, spark):
-        hours = frame(spark, "station_hours", [modelled(1, number, number - 1.0) for number in range(24)])
+        hours = frame(
+            spark, "station_hours", [modelled(1, number, number - 1.0) for number in range(24)]
+        )
         predicted = tuples(forecast.day_ahead(hours, hour(-999)), "predicted_pm2_5")
         assert predicted == [(max(0, number - 1),) for number in range(24)]
         assert tuples(forecast.exceedance_chances(hours, hour(-999), 55), "probability") == [(0.5,)]
@@ -172,7 +200,8 @@ class TestClusters:
         statement = """
             SELECT location_id, list(mean ORDER BY hour) AS means
             FROM (
-                SELECT location_id, hour(datetime + INTERVAL 7 HOUR) AS hour, avg(pm2_5_cams) AS mean
+                SELECT
+                    location_id, hour(datetime + INTERVAL 7 HOUR) AS hour, avg(pm2_5_cams) AS mean
                 FROM station_hours WHERE NOT isnan(pm2_5_cams) GROUP BY ALL
             )
             GROUP BY location_id HAVING count(*) = 24 ORDER BY location_id
@@ -180,7 +209,9 @@ class TestClusters:
         cycles = run_sql(sample_dir, statement)
         means = np.array(cycles["means"].to_pylist())
         profiles = means / means.mean(axis=1, keepdims=True)
-        ids, peaks, labels, distances = zip(*tuples(clusters.station_profile_clusters(spark, sample_dir)))
+        ids, peaks, labels, distances = zip(
+            *tuples(clusters.station_profile_clusters(spark, sample_dir))
+        )
         centres = np.array([profiles[np.equal(labels, label)].mean(axis=0) for label in range(4)])
         to_centres = np.linalg.norm(profiles[:, None] - centres, axis=2)
         assert list(ids) == cycles["location_id"].to_pylist()
@@ -190,16 +221,29 @@ class TestClusters:
 
     def test_equal_shapes_share_a_cluster_and_incomplete_stations_are_left_out(self, spark):
         levels = {1: 1.0, 2: 8.0, 3: 0.0}
-        rows = [modelled(site, number, level) for site, level in levels.items() for number in range(24)]
+        rows = [
+            modelled(site, number, level) for site, level in levels.items() for number in range(24)
+        ]
         rows += [modelled(4, number, 5.0) for number in range(23)]
-        assert tuples(clusters.station_types(frame(spark, "station_hours", rows))) == [(1, 0, 0, 0), (2, 0, 0, 0)]
+        assert tuples(clusters.station_types(frame(spark, "station_hours", rows))) == [
+            (1, 0, 0, 0),
+            (2, 0, 0, 0),
+        ]
 
 
 def test_an_exact_line_is_recovered_and_a_constant_model_gets_none(spark):
     readings = [pm25(site, number, 3 + 2.0 * number) for site in (1, 2) for number in range(48)]
-    hours = [modelled(site, number, number if site == 1 else 0.1) for site in (1, 2) for number in range(48)]
-    lines = correction_lines(frame(spark, "measurements", readings), frame(spark, "station_hours", hours))
-    assert tuples(lines, "location_id", "intercept", "slope", "rmse_after") == [pytest.approx((1, 3, 2, 0), abs=1e-6)]
+    hours = [
+        modelled(site, number, number if site == 1 else 0.1)
+        for site in (1, 2)
+        for number in range(48)
+    ]
+    lines = correction_lines(
+        frame(spark, "measurements", readings), frame(spark, "station_hours", hours)
+    )
+    assert tuples(lines, "location_id", "intercept", "slope", "rmse_after") == [
+        pytest.approx((1, 3, 2, 0), abs=1e-6)
+    ]
 
 
 def test_clipping_across_tasks_equals_clipping_inside_one(spark):
@@ -210,19 +254,25 @@ def test_clipping_across_tasks_equals_clipping_inside_one(spark):
         13: [5.0] * 40 + [80.0],
         14: [7.0],
     }
-    rows = [pm25(1, 0, value, sensors_id) for sensors_id, series in values.items() for value in series]
+    rows = [
+        pm25(1, 0, value, sensors_id) for sensors_id, series in values.items() for value in series
+    ]
     readings = frame(spark, "measurements", rows)
     inside = tuples(sensors.clipped_baselines(readings))
     assert [row[2:5] for row in inside] == [(63, 60, 3), (30, 30, 0), (41, 40, 1), (1, 1, 0)]
-    assert tuples(sensors.clipped_baselines(readings, max_values_in_task=10)) == list(map(pytest.approx, inside))
+    assert tuples(sensors.clipped_baselines(readings, max_values_in_task=10)) == list(
+        map(pytest.approx, inside)
+    )
 
 
 def test_estimated_network_sizes_are_within_five_percent(spark, data_dir):
     statement = """
         SELECT
             coalesce(month, 'all') AS period, count(*) AS n_rows, count(DISTINCT location_id) AS a,
-            count(DISTINCT sensors_id) AS b, count(DISTINCT (location_id, date_trunc('hour', datetime))) AS c
-        FROM (SELECT *, strftime(datetime, '%Y-%m') AS month FROM measurements WHERE datetime IS NOT NULL)
+            count(DISTINCT sensors_id) AS b,
+            count(DISTINCT (location_id, date_trunc('hour', datetime))) AS c
+        FROM (SELECT *, strftime(datetime, '%Y-%m') AS month FROM measurements)
+        WHERE datetime IS NOT NULL
         GROUP BY ROLLUP (month) ORDER BY period
     """
     exact = [tuple(row.values()) for row in run_sql(data_dir, statement).to_pylist()]
@@ -242,7 +292,9 @@ def test_estimated_percentiles_are_within_half_a_percent_in_rank(spark, data_dir
         WHERE value >= 0 AND NOT isnan(value) AND parameter IS NOT NULL AND units IS NOT NULL
         GROUP BY ALL
     """
-    groups = {tuple(row.values())[:3]: row["sorted"] for row in run_sql(data_dir, statement).to_pylist()}
+    groups = {
+        tuple(row.values())[:3]: row["sorted"] for row in run_sql(data_dir, statement).to_pylist()
+    }
     estimates = tuples(network.approx_pollutant_percentiles(spark, data_dir))
     assert [row[:3] for row in estimates] == sorted(groups)
     for row in estimates:

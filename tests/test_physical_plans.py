@@ -33,11 +33,15 @@ def test_the_latest_hours_of_all_stations_are_limited_before_the_shuffle(plan):
 
 
 def test_the_radius_search_pushes_a_band_of_latitudes_into_the_scan(plan):
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(latitude", plan("weather_stations_in_radius"))
+    assert re.search(
+        r"PushedFilters: .*GreaterThanOrEqual\(latitude", plan("weather_stations_in_radius")
+    )
 
 
 def test_scans_read_only_the_columns_they_need(plan):
-    assert "struct<location_id:bigint,parameter:string,value:double>" in plan("invalid_value_report")
+    assert "struct<location_id:bigint,parameter:string,value:double>" in plan(
+        "invalid_value_report"
+    )
     assert "struct<location_id:bigint,datetime:string>" in plan("merge_row_audit")
     assert "struct<location_id:bigint,datetime:string>" in plan("feed_quality_report")
     assert "datetime:timestamp,pm2_5_cams:float,ozone_cams:float>" in plan("rolling_air_means")
@@ -49,14 +53,23 @@ def test_all_merge_modes_come_from_one_join_and_their_audit_from_none(plan):
 
 
 def test_reshaping_and_expanding_runs_take_one_shuffle_each(spark, sample_dir):
-    tables = {name: load(spark, sample_dir, name) for name in ("measurements", "recent_payloads", "stations")}
+    tables = {
+        name: load(spark, sample_dir, name)
+        for name in ("measurements", "recent_payloads", "stations")
+    }
     assert shuffles(plan_of(to_wide(tables["measurements"]))) == 1
     assert shuffles(plan_of(run_hours(tables["recent_payloads"], tables["stations"]))) == 1
 
 
 @pytest.mark.parametrize(
     "name",
-    ["archive_file_audit", "daily_pm25_grid", "hourly_gaps", "readings_with_weather", "station_coverage"],
+    [
+        "archive_file_audit",
+        "daily_pm25_grid",
+        "hourly_gaps",
+        "readings_with_weather",
+        "station_coverage",
+    ],
 )
 def test_joins_stay_equi_joins_when_nothing_is_small_enough_to_broadcast(plan, configure, name):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")

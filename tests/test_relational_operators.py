@@ -32,9 +32,14 @@ def test_conform_matches_names_in_any_case_and_refuses_unknown_ones(spark):
 
 
 def test_a_chosen_row_wins_whole_with_its_nulls(spark):
-    rows = frame(spark, "k int, n int, v double", [(1, 1, None), (1, 2, 5.0), (1, 3, None), (None, 4, 6.0)])
+    rows = frame(
+        spark, "k int, n int, v double", [(1, 1, None), (1, 2, 5.0), (1, 3, None), (None, 4, 6.0)]
+    )
     assert tuples(keys.first_per_key(rows, ["k"], "n")) == [(None, 4, 6.0), (1, 1, None)]
-    assert tuples(keys.last_per_key(rows, ["k"], "n", "count")) == [(None, 4, 6.0, 1), (1, 3, None, 3)]
+    assert tuples(keys.last_per_key(rows, ["k"], "n", "count")) == [
+        (None, 4, 6.0, 1),
+        (1, 3, None, 3),
+    ]
 
 
 def test_null_and_repeated_keys_are_split_off_with_all_their_rows(spark):
@@ -50,12 +55,17 @@ def test_binned_rank_equals_a_plain_rank(spark):
     values = [rng.choice([*choices, rng.uniform(49.9, 50.1)]) for _ in range(300)]
     rows = frame(spark, "id int, g int, v double", [(n, n % 2, v) for n, v in enumerate(values)])
     plain = rows.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.desc("v"))))
-    assert tuples(keys.rank_descending(rows, ["g"], "v", "r"), "id", "r") == tuples(plain, "id", "r")
+    binned = keys.rank_descending(rows, ["g"], "v", "r")
+    assert tuples(binned, "id", "r") == tuples(plain, "id", "r")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_is_salted_once_it_is_too_large_to_broadcast(spark, configure, how):
-    rows = frame(spark, "location_id int, datetime int", [(n % 3 or n, n) for n in range(60)] + [(None, None)])
+    rows = frame(
+        spark,
+        "location_id int, datetime int",
+        [(n % 3 or n, n) for n in range(60)] + [(None, None)],
+    )
     names = frame(spark, "location_id int, name string", [(1, "x" * 500), (3, None)])
     small = lookup.join_lookup(rows, names, how)
     configure("spark.sql.autoBroadcastJoinThreshold", "500b")
@@ -91,7 +101,10 @@ def test_a_timeline_excludes_its_end_and_cuts_surplus_values(spark):
     end = int(hour(4).timestamp())
     rows = [payload(1, 1, "air", hour(0), [1.0, NAN, 3.0], interval_s=10800, time_end=end)]
     usable = payloads.accepted_of_feed(frame(spark, "recent_payloads", rows), AIR)
-    assert tuples(payloads.expand(usable, AIR, []), "datetime", "ozone_cams") == [(hour(0), 1.0), (hour(3), None)]
+    assert tuples(payloads.expand(usable, AIR, []), "datetime", "ozone_cams") == [
+        (hour(0), 1.0),
+        (hour(3), None),
+    ]
 
 
 def test_paired_feeds_meet_by_time_and_a_rejected_retry_does_not_displace_a_good_payload(spark):
@@ -108,7 +121,9 @@ def test_paired_feeds_meet_by_time_and_a_rejected_retry_does_not_displace_a_good
 
 def test_of_a_colliding_column_the_air_side_stays_even_where_it_is_null(spark):
     schema = "location_id int, datetime int, source string"
-    air, weather = frame(spark, schema, [(1, 1, None)]), frame(spark, schema, [(1, 1, "w"), (1, 2, "w")])
+    air, weather = frame(spark, schema, [(1, 1, None)]), frame(
+        spark, schema, [(1, 1, "w"), (1, 2, "w")]
+    )
     assert tuples(align(air, weather)) == [(1, 1, None), (1, 2, None)]
 
 
@@ -130,12 +145,16 @@ def test_quality_figures_equal_those_of_the_merge_they_describe(spark, mode):
     rng = random.Random(2)
 
     def feed(measure):
-        rows = [(rng.randrange(2), hour(rng.randrange(9)), rng.choice([None, 1.0])) for _ in range(20)]
+        rows = [
+            (rng.randrange(2), hour(rng.randrange(9)), rng.choice([None, 1.0])) for _ in range(20)
+        ]
         return frame(spark, f"location_id long, datetime timestamp, {measure} double", rows)
 
     air, weather = feed("ozone_cams"), feed("rain")
     merged = align(air, weather, mode).groupBy("location_id")
-    counted = merged.agg(F.count("*"), F.count_distinct("datetime"), F.count("ozone_cams"), F.count("rain"))
+    counted = merged.agg(
+        F.count("*"), F.count_distinct("datetime"), F.count("ozone_cams"), F.count("rain")
+    )
     derived = quality.station_quality(air, weather, mode).where("dataset = 'merged'")
     figures = "location_id", "n_rows", "n_keys", "n_filled.ozone_cams", "n_filled.rain"
     assert tuples(derived, *figures) == tuples(counted)
@@ -150,5 +169,7 @@ def test_wide_rows_need_a_key_and_a_value(spark):
         (1, hour(2), "CO", 1.0),
         (1, None, "co", 1.0),
     ]
-    readings = frame(spark, "location_id long, datetime timestamp, parameter string, value double", rows)
+    readings = frame(
+        spark, "location_id long, datetime timestamp, parameter string, value double", rows
+    )
     assert tuples(to_wide(readings), *HOUR_KEY, "co", "pm25") == [(1, hour(0), 1.5, None)]

@@ -54,7 +54,9 @@ def test_runs(spark, points, min_points):
 
 def test_a_short_interruption_in_the_middle_of_a_slot_still_ends_a_run(spark):
     rows = [(1, hour(number / 4), value) for number, value in enumerate([1.0, 1.0, 2.0, 1.0, 1.0])]
-    found = series.find_runs(frame(spark, SCHEMA, rows), ["key"], F.col("value"), 2, F.col("n_points") > 1)
+    found = series.find_runs(
+        frame(spark, SCHEMA, rows), ["key"], F.col("value"), 2, F.col("n_points") > 1
+    )
     assert tuples(found, "run_start", "n_points") == [(hour(0), 2), (hour(0.75), 2)]
 
 
@@ -73,7 +75,9 @@ def test_trailing_means_are_not_blurred_by_wild_values_before_them(spark, points
 
 def test_latest_report(spark, points):
     times = {key: [row[1] for row in rows] for key, rows in groupby(points, lambda row: row[0])}
-    asked = sorted({(key, time + step * HOUR) for key, time, _ in points for step in (-0.1, 0, 3, 3.1)})
+    asked = sorted(
+        {(key, time + step * HOUR) for key, time, _ in points for step in (-0.1, 0, 3, 3.1)}
+    )
     expected = [
         (key, time, max((t for t in times[key] if time - 3 * HOUR <= t <= time), default=None))
         for key, time in asked

@@ -27,7 +27,9 @@ TASK_FAILURE = (PySparkException, Py4JJavaError)
 @pytest.fixture
 def rain(spark):
     """Build rows from (station, hour of 2025, rain)."""
-    return lambda *rows: frame(spark, SCHEMA, [(key, hour(number), value) for key, number, value in rows])
+    return lambda *rows: frame(
+        spark, SCHEMA, [(key, hour(number), value) for key, number, value in rows]
+    )
 
 
 def failing(rows):
@@ -38,7 +40,9 @@ def failing(rows):
 def test_intermediate_results_go_to_the_shared_folder(spark, rain):
     kept = materialize(rain((1, 0, 1.0)))
     shared = Path(shared_folder(spark).removeprefix("file:"))
-    assert all(Path(path.removeprefix("file:")).is_relative_to(shared) for path in kept.inputFiles())
+    assert all(
+        Path(path.removeprefix("file:")).is_relative_to(shared) for path in kept.inputFiles()
+    )
     assert tuples(kept) == [(1, hour(0), 1.0)]
 
 
@@ -54,7 +58,8 @@ class TestCsv:
     def test_text_survives_verbatim(self, spark, tmp_path):
         schema = struct(number=BIGINT, text=TEXT)
         write_csv(frame(spark, schema, enumerate(TEXTS)), str(tmp_path))
-        assert tuples(read_csv(spark, str(tmp_path), schema, **KEEP_EMPTY_TEXT)) == list(enumerate(TEXTS))
+        read_back = read_csv(spark, str(tmp_path), schema, **KEEP_EMPTY_TEXT)
+        assert tuples(read_back) == list(enumerate(TEXTS))
 
     def test_parts_are_sorted_as_a_whole_with_nulls_last(self, spark, tmp_path, configure):
         configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -69,7 +74,9 @@ class TestCsv:
             "10,2025-01-01 07:00:00+07:00,",
         ]
 
-    def test_a_new_edition_leaves_all_else_and_a_failed_one_leaves_nothing(self, spark, tmp_path, rain):
+    def test_a_new_edition_leaves_all_else_and_a_failed_one_leaves_nothing(
+        self, spark, tmp_path, rain
+    ):
         write_text(tmp_path / "notes.txt", "not ours")
         write_csv(rain((1, 0, 1.0)), str(tmp_path))
         before = files_in(tmp_path)
@@ -88,7 +95,10 @@ class TestCsv:
         write(rain((2, 5, 2.0)))
         with pytest.raises(TASK_FAILURE):
             write(failing(rain((1, 0, 3.0), (3, 0, 13.0)).repartition(2)))
-        assert tuples(read_csv(spark, str(tmp_path), SCHEMA)) == [(1, hour(0), 1.0), (2, hour(5), 2.0)]
+        assert tuples(read_csv(spark, str(tmp_path), SCHEMA)) == [
+            (1, hour(0), 1.0),
+            (2, hour(5), 2.0),
+        ]
 
 
 class TestKeyedTable:
@@ -110,7 +120,9 @@ class TestKeyedTable:
         assert sorted(Path(table.path).rglob("*")) == before
 
     @pytest.mark.parametrize("bad_row", [(1, 0, 2.0), (1, 9, 2.0), (None, 9, 2.0)])
-    def test_a_stored_repeated_or_null_key_fails_an_append_without_a_trace(self, table, rain, bad_row):
+    def test_a_stored_repeated_or_null_key_fails_an_append_without_a_trace(
+        self, table, rain, bad_row
+    ):
         before = sorted(Path(table.path).rglob("*"))
         with pytest.raises(KeyViolationError):
             table.append(rain((1, 9, 2.0), bad_row), "more")
@@ -130,7 +142,9 @@ class TestKeyedTable:
         old_file.write_bytes(b"not parquet")
         assert table.insert_absent(rain((1, 0, 5.0), (1, 1, 5.0)), "run", "rain") == 1
 
-    def test_the_catalog_entry_is_typed_commented_and_follows_a_replacement(self, spark, table, rain):
+    def test_the_catalog_entry_is_typed_commented_and_follows_a_replacement(
+        self, spark, table, rain
+    ):
         table.register("rain_hours", "old")
         table.replace(rain((2, 0, 2.0)), "new")
         table.register("rain_hours", "Rain per hour")
@@ -147,7 +161,9 @@ class TestKeyedTable:
             table.register("someone_elses", "")
         assert spark.catalog.dropTempView("someone_elses")
 
-    def test_the_newest_load_wins_in_a_revisable_table_also_after_compaction(self, spark, tmp_path, rain):
+    def test_the_newest_load_wins_in_a_revisable_table_also_after_compaction(
+        self, spark, tmp_path, rain
+    ):
         table = RevisableTable(spark, str(tmp_path), SCHEMA, HOUR_KEY, "datetime")
         first = rain((1, 0, 1.0), (1, 1, 1.0))
         assert table.upsert(first, "a") == 2
@@ -161,7 +177,9 @@ class TestKeyedTable:
 
 
 class TestHourlyCsvDataset:
-    def test_the_newest_row_wins_whole_and_untouched_months_are_not_rewritten(self, spark, tmp_path, rain):
+    def test_the_newest_row_wins_whole_and_untouched_months_are_not_rewritten(
+        self, spark, tmp_path, rain
+    ):
         dataset = HourlyCsvDataset(spark, str(tmp_path / "absent"))
         assert dataset.load(rain((2, -100, 1.0), (2, 0, 1.0))) == 2
         december = dataset.month_folders()["2024-12"]

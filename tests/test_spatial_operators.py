@@ -23,7 +23,10 @@ def km(a: tuple, b: tuple) -> float:
 def scatter(rng: random.Random, *crowds: tuple[float, float, float, int]) -> list[tuple]:
     """Spread each crowd (lat, lon, spread in degrees, size) around its centre, with mixed ids."""
     places = [
-        (min(90.0, lat + rng.uniform(-spread, spread)), (lon + rng.uniform(-spread, spread) + 180) % 360 - 180)
+        (
+            min(90.0, lat + rng.uniform(-spread, spread)),
+            (lon + rng.uniform(-spread, spread) + 180) % 360 - 180,
+        )
         for lat, lon, spread, size in crowds
         for _ in range(size)
     ]
@@ -44,7 +47,9 @@ def nearest_by_trying_all(places, candidates, radius_km, k, skip_self=False) ->
     for place in places:
         others = [other for other in candidates if not (skip_self and other[0] == place[0])]
         ranked = sorted((km(place, other), other[0]) for other in others)[:k]
-        found += [(place[0], n + 1, other) for n, (far, other) in enumerate(ranked) if far <= radius_km]
+        found += [
+            (place[0], n + 1, other) for n, (far, other) in enumerate(ranked) if far <= radius_km
+        ]
     return found
 
 
@@ -63,14 +68,20 @@ def test_nearest_is_exact_in_crowds_at_the_poles_and_across_the_180th_meridian(s
     rng = random.Random(4)
     places, candidates = scatter(rng, *WORLD), scatter(rng, *WORLD[:-1])
     unplaced = [(-1, None, 0.0), (-2, float("nan"), 0.0)]
-    found = spatial.nearest(frame(spark, PLACES, places + unplaced), frame(spark, PLACES, candidates), 30)
-    assert tuples(found, "id", "rank", "neighbour") == nearest_by_trying_all(places, candidates, 30, 1)
+    found = spatial.nearest(
+        frame(spark, PLACES, places + unplaced), frame(spark, PLACES, candidates), 30
+    )
+    assert tuples(found, "id", "rank", "neighbour") == nearest_by_trying_all(
+        places, candidates, 30, 1
+    )
 
 
 def test_nearest_others_skips_the_place_itself_but_not_its_copies(spark):
     places = scatter(random.Random(5), *WORLD)
     found = spatial.nearest_others(frame(spark, PLACES, places), 30, 3)
-    assert tuples(found, "id", "rank", "neighbour") == nearest_by_trying_all(places, places, 30, 3, True)
+    assert tuples(found, "id", "rank", "neighbour") == nearest_by_trying_all(
+        places, places, 30, 3, True
+    )
 
 
 @pytest.mark.parametrize("radius_km", [0.03, 12])
@@ -84,12 +95,20 @@ def test_proximity_edges_are_few_but_connect_what_all_links_connect(spark, radiu
 
 
 def test_places_of_different_layers_are_never_linked(spark):
-    places = frame(spark, f"{PLACES}, layer int", [(1, 5.0, 5.0, 1), (2, 5.0, 5.0, 2), (3, 5.0, 5.2, 1)])
-    assert components([1, 2, 3], tuples(spatial.proximity_edges(places, 30))) == [(1, 1), (2, 2), (3, 1)]
+    places = frame(
+        spark, f"{PLACES}, layer int", [(1, 5.0, 5.0, 1), (2, 5.0, 5.0, 2), (3, 5.0, 5.2, 1)]
+    )
+    assert components([1, 2, 3], tuples(spatial.proximity_edges(places, 30))) == [
+        (1, 1),
+        (2, 2),
+        (3, 1),
+    ]
 
 
 def test_components_of_a_long_chain_a_star_and_lone_nodes(spark):
     nodes = random.Random(7).sample(range(-100, 100), 200)
     edges = [*zip(nodes[:99], nodes[1:100]), *[(nodes[100], leaf) for leaf in nodes[100:190]] * 2]
-    labelled = with_components(frame(spark, "node int", zip(nodes)), frame(spark, "a int, b int", edges))
+    labelled = with_components(
+        frame(spark, "node int", zip(nodes)), frame(spark, "a int, b int", edges)
+    )
     assert tuples(labelled) == components(nodes, edges)

@@ -29,7 +29,9 @@ def results(request, spark, data_dirs) -> Iterator[dict[tuple[str, str], Future]
     def run(name: str, tables: str):
         return QUERIES[name](spark, data_dirs[tables]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(5)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

@@ -14,7 +14,17 @@ from hourloom.plans.stations.windows import month_windows
 from hourloom.plans.weather.export import export_weather
 from hourloom.plans.weather.stations import map_weather_stations
 from hourloom.sources.stations import read_stations
-from tests.support import csv_lines, files_in, frame, hour, station, tuples, write_table, write_tables, write_text
+from tests.support import (
+    csv_lines,
+    files_in,
+    frame,
+    hour,
+    station,
+    tuples,
+    write_table,
+    write_tables,
+    write_text,
+)
 
 
 def entry(location_id: int, lon: float | None = 105.8, **others) -> dict:
@@ -34,7 +44,9 @@ def pages(tmp_path):
 def test_unusable_pages_and_entries_are_reported_with_their_reason(spark, tmp_path, pages):
     complete = page(1, *[entry(number) for number in range(7, 0, -1)])
     incomplete = page(2, entry(1, None, name="Later"), entry(None), entry(8, datetimeFirst=None))
-    fetched = pages(complete, incomplete, (3, hour(3), None), (4, hour(4), "<html>"), (5, hour(5), "{}"))
+    fetched = pages(
+        complete, incomplete, (3, hour(3), None), (4, hour(4), "<html>"), (5, hour(5), "{}")
+    )
     report = directory.build_station_table(spark, fetched, str(tmp_path / "out"))
     assert tuples(report.tables["unreadable_pages"], "page_id", "reason") == [
         (3, "no_body"),
@@ -63,18 +75,24 @@ def test_coordinates_can_be_optional(spark):
 
 def test_a_list_is_refreshed_in_place_and_its_old_edition_stays(spark, tmp_path, pages):
     listed, name = str(tmp_path / "stations"), ' Mill,\n"roof" '
-    directory.build_station_table(spark, pages(page(1, entry(1, name=name), entry(2), entry(3))), listed)
+    directory.build_station_table(
+        spark, pages(page(1, entry(1, name=name), entry(2), entry(3))), listed
+    )
     before = files_in(listed)
     crawl = pages(page(2, entry(1, name=name), entry(2, 105.9), entry(4)))
     report = directory.refresh_station_list(spark, crawl, listed, listed)
     statuses = ["unchanged", "changed", "not_seen", "added"]
-    assert tuples(read_stations(spark, listed), "location_id", "status") == list(enumerate(statuses, 1))
+    assert tuples(read_stations(spark, listed), "location_id", "status") == list(
+        enumerate(statuses, 1)
+    )
     assert report.figures["by_status"] == dict.fromkeys(statuses, 1)
     assert before.items() <= files_in(listed).items()
 
 
 def test_a_box_may_cross_the_180th_meridian(spark, tmp_path):
-    tables = write_tables(tmp_path, location_pages=[page(1, entry(1, 179.5), entry(2, -179.5), entry(3, 0))])
+    tables = write_tables(
+        tmp_path, location_pages=[page(1, entry(1, 179.5), entry(2, -179.5), entry(3, 0))]
+    )
     inside = directory.active_stations_in_box(spark, tables, Box(179, 20, -179, 22))
     assert tuples(inside, "location_id") == [(1,), (2,)]
 
@@ -89,21 +107,30 @@ def test_a_start_late_in_january_gives_a_first_window_up_to_march(spark):
 @pytest.fixture
 def catalogue(tmp_path):
     address = {"suburb": "Cầu Ward", "country_code": "XA"}
-    rows = [("007", "Pier", "XA", 21.1, 105.8, 5.0, True, address), ("8", "Roof", "XA", 21.0, 105.8, 5.0, None, None)]
+    rows = [
+        ("007", "Pier", "XA", 21.1, 105.8, 5.0, True, address),
+        ("8", "Roof", "XA", 21.0, 105.8, 5.0, None, None),
+    ]
     return write_table(tmp_path / "catalogue.parquet", "weather_stations", rows)
 
 
 def test_the_mapping_file_has_the_two_ids_with_leading_zeros(spark, tmp_path, catalogue):
-    stations = write_table(tmp_path / "stations.parquet", "stations", [station(1), station(2, lat=22.0)])
+    stations = write_table(
+        tmp_path / "stations.parquet", "stations", [station(1), station(2, lat=22.0)]
+    )
     map_weather_stations(spark, stations, catalogue, str(tmp_path / "out"))
     assert csv_lines(tmp_path / "out") == ["aq_station_id,assigned_weather_station_id", "1,007"]
 
 
-def test_the_weather_export_tolerates_absent_measures_and_skips_written_stations(spark, tmp_path, catalogue):
+def test_the_weather_export_tolerates_absent_measures_and_skips_written_stations(
+    spark, tmp_path, catalogue
+):
     observations, output = str(tmp_path / "observations.parquet"), tmp_path / "out"
 
     def export(*station_ids):
-        rows = [{"station_id": station_id, "time": hour(0), "temp": 20.5} for station_id in station_ids]
+        rows = [
+            {"station_id": station_id, "time": hour(0), "temp": 20.5} for station_id in station_ids
+        ]
         pq.write_table(pa.Table.from_pylist(rows), observations)
         return export_weather(spark, observations, catalogue, str(output)).figures["rows_written"]
 

@@ -47,7 +47,13 @@ def reading(taken: float, landed: float, value: float = 1.0) -> dict:
 
 
 def feed_row(row_id: int, time: str, landed: float = 9, **measures) -> dict:
-    return {"row_id": row_id, "location_id": 1, "datetime": time, "landed_at": hour(landed), **measures}
+    return {
+        "row_id": row_id,
+        "location_id": 1,
+        "datetime": time,
+        "landed_at": hour(landed),
+        **measures,
+    }
 
 
 @pytest.fixture
@@ -62,10 +68,16 @@ def inbox(tmp_path):
 
 def test_the_first_air_row_stays_and_a_replayed_batch_changes_nothing(spark, tmp_path, output):
     inbox = Inbox(tmp_path, "air_hourly")
-    inbox.deliver(feed_row(2, "2025-01-01 00:00:00"), feed_row(1, "2025-01-01T00:00:00Z"), feed_row(3, "NaT"))
-    assert feed_tables.keep_first_air(spark, inbox.path, output).figures == {"rows_inserted": {0: 1}}
+    inbox.deliver(
+        feed_row(2, "2025-01-01 00:00:00"), feed_row(1, "2025-01-01T00:00:00Z"), feed_row(3, "NaT")
+    )
+    assert feed_tables.keep_first_air(spark, inbox.path, output).figures == {
+        "rows_inserted": {0: 1}
+    }
     forget_last_batch(output)
-    inbox.deliver(feed_row(4, "2025-01-01 07:00:00+07:00", ozone_cams=5.0), feed_row(5, "2020-01-01 00:00:00"))
+    inbox.deliver(
+        feed_row(4, "2025-01-01 07:00:00+07:00", ozone_cams=5.0), feed_row(5, "2020-01-01 00:00:00")
+    )
     report = feed_tables.keep_first_air(spark, inbox.path, output)
     assert report.figures == {"rows_inserted": {0: 0, 1: 1}}
     stored = feed_tables.first_air_table(spark, output).read()
@@ -75,11 +87,16 @@ def test_the_first_air_row_stays_and_a_replayed_batch_changes_nothing(spark, tmp
 
 def test_a_weather_correction_replaces_the_row_whole(spark, tmp_path, output):
     inbox = Inbox(tmp_path, "weather_hourly")
-    feed_tables.keep_last_weather(spark, inbox.deliver(feed_row(1, "2025-01-01 07:00:00", rain=1.0)), output)
+    feed_tables.keep_last_weather(
+        spark, inbox.deliver(feed_row(1, "2025-01-01 07:00:00", rain=1.0)), output
+    )
     forget_last_batch(output)
-    report = feed_tables.keep_last_weather(spark, inbox.deliver(feed_row(2, "2025-01-01T00:00:00Z")), output)
+    report = feed_tables.keep_last_weather(
+        spark, inbox.deliver(feed_row(2, "2025-01-01T00:00:00Z")), output
+    )
     assert report.figures == {"rows_added": {0: 0, 1: 0}}
-    assert tuples(feed_tables.last_weather_table(spark, output).read(), "row_id", "rain") == [(2, None)]
+    stored = feed_tables.last_weather_table(spark, output).read()
+    assert tuples(stored, "row_id", "rain") == [(2, None)]
 
 
 def test_history_is_appended_once_and_runs_follow_it(spark, tmp_path, output):
@@ -124,7 +141,9 @@ def test_a_waiting_row_is_shown_alone_only_until_its_partner_arrives(spark, tmp_
     air.deliver(feed_row(3, "2025-01-08 00:00:00", WEEK))
     weather.deliver(feed_row(3, "2025-01-08 00:00:00", WEEK))
     assert aligned() == ([(1, None), (2, None), (3, 3)], 1)
-    weather.deliver(feed_row(2, "2025-01-01 00:00:00", WEEK), feed_row(1, "2024-12-31 00:00:00", WEEK))
+    weather.deliver(
+        feed_row(2, "2025-01-01 00:00:00", WEEK), feed_row(1, "2024-12-31 00:00:00", WEEK)
+    )
     assert aligned() == ([(1, None), (2, 2), (3, 3)], 0)
 
 
@@ -147,7 +166,9 @@ def test_a_reading_at_the_very_end_of_the_horizon_is_passed_on_once(spark, inbox
     inbox.deliver(reading(-500, -500), reading(1, 1), reading(WEEK, WEEK))
     readings.deduplicate_readings(spark, inbox.path, output)
     readings.deduplicate_readings(spark, inbox.deliver(reading(0, WEEK), reading(1, WEEK)), output)
-    assert tuples(spark.read.parquet(output), "datetime") == [(hour(n),) for n in (-500, 0, 1, WEEK)]
+    assert tuples(spark.read.parquet(output), "datetime") == [
+        (hour(n),) for n in (-500, 0, 1, WEEK)
+    ]
     assert state_rows(spark, output) == 3
 
 
@@ -165,8 +186,14 @@ def test_deduplication_keeps_one_real_row_of_every_key(spark, tmp_path, sample_d
     assert [row[:3] for row in kept] == sorted({row[:3] for row in offered})
 
 
-def test_an_older_reading_never_displaces_the_current_one_but_a_correction_does(spark, inbox, output):
-    for row, current in ((reading(5, 5, 3.0), 3.0), (reading(4, 6, 9.0), 3.0), (reading(5, 999, 2.0), 2.0)):
+def test_an_older_reading_never_displaces_the_current_one_but_a_correction_does(
+    spark, inbox, output
+):
+    for row, current in (
+        (reading(5, 5, 3.0), 3.0),
+        (reading(4, 6, 9.0), 3.0),
+        (reading(5, 999, 2.0), 2.0),
+    ):
         readings.track_conditions(spark, inbox.deliver(row), output)
         assert tuples(readings.condition_table(spark, output).read(), "value") == [(current,)]
         assert compact_table(spark, "conditions", output).figures == {"rows": 1}
@@ -194,7 +221,9 @@ def test_a_continuous_run_ends_with_the_error_of_any_of_its_streams(spark, inbox
     def refuse(_batch, _batch_id):
         raise RuntimeError("the table is full")
 
-    report, rows = JobReport("test", output), runner.arriving(spark, inbox.deliver(reading(0, 0)), inbox.table)
+    report, rows = JobReport("test", output), runner.arriving(
+        spark, inbox.deliver(reading(0, 0)), inbox.table
+    )
     writers = runner.to_quarantine(rows, report, "all"), runner.to_table(rows, refuse, report, "n")
     with pytest.raises(StreamingQueryException, match="the table is full"):
         runner.run(*writers, every="1 second")
