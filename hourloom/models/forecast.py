@@ -9,16 +9,16 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourloom import defaults
+from hourloom import defaults, storage
 from hourloom.analytics.daily import station_days
 from hourloom.functions.times import DAY, LOCAL, add_seconds, hour_of_day
 from hourloom.models.linear import finite, fit_least_squares, fit_probability
 from hourloom.operators.lookup import join_lookup
 from hourloom.operators.series import with_trailing_means
-from hourloom.report import log
+from hourloom.report import JobReport
 from hourloom.schemas import HOUR_KEY
-from hourloom.session import materialize
-from hourloom.sources.tables import load
+from hourloom.session import materialize, scratch_folder
+from hourloom.sources.tables import load, read_table, table_path
 
 # Models learn from what came before this local midnight, and forecast from there on.
 TRAINING_END = datetime(2025, 1, 5, tzinfo=LOCAL)
@@ -124,13 +124,27 @@ def exceedance_chances(hours: DataFrame, cut: datetime, above: float) -> DataFra
     )
 
 
+def forecast_pm25(spark: SparkSession, hours: str, output: str, cut: datetime) -> JobReport:
+    """Learn from the hourly table before `cut`, and write day-ahead forecasts from there on.
+
+    The report has their error beside that of forecasting no change.
+    """
+    report = JobReport("forecast-pm25", output)
+    forecasts = day_ahead(read_table(spark, hours, "station_hours"), cut)
+    with storage.new_edition(spark, output) as folder:
+        forecasts.write.parquet(folder)
+    written = spark.read.schema(forecasts.schema).parquet(storage.current(spark, output))
+    report.tables["forecasts"] = written
+    report.note(**forecast_errors(written))
+    return report
+
+
 def pm25_day_ahead_forecast(
     spark: SparkSession, data_dir: str, cut: datetime = TRAINING_END
 ) -> DataFrame:
-    """A PM2.5 forecast 24 hours ahead of every stored hour from `cut` on. Its error is logged."""
-    forecasts = day_ahead(load(spark, data_dir, "station_hours"), cut)
-    log.info("pm25_day_ahead_forecast: %s", forecast_errors(forecasts))
-    return forecasts
+    """A PM2.5 forecast 24 hours ahead of every stored hour from `cut` on."""
+    hours, output = table_path(data_dir, "station_hours"), scratch_folder(spark, "forecast")
+    return forecast_pm25(spark, hours, output, cut).tables["forecasts"]
 
 
 def pm25_exceedance_warning(

@@ -30,8 +30,11 @@ def _examples(rows: DataFrame, features: Sequence[Column], label: Column) -> Dat
 
 
 def _weighted_sum(model, features: Sequence[Column]) -> Column:
-    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
-    return sum(terms, F.lit(float(model.intercept)))
+    # Rounding hides the order in which tasks finished, so equal data gives equal predictions.
+    intercept, *weights = (
+        float(f"{weight:.6g}") for weight in (model.intercept, *model.coefficients)
+    )
+    return sum((weight * feature for weight, feature in zip(weights, features)), F.lit(intercept))
 
 
 def fit_least_squares(rows: DataFrame, features: Sequence[Column], label: Column) -> Column:

@@ -36,7 +36,9 @@ MERGE_MODES = {
 
 def with_instants(rows: DataFrame, naive_zone: timezone = UTC) -> DataFrame:
     """Turn the text in `datetime` into an instant, which is null where the text is unreadable."""
-    return rows.withColumn("datetime", parse_time("datetime", naive_zone))
+    # Behind a generator the text is parsed once. As a plain column, Spark would copy the parsing
+    # into every filter on `datetime` that it pushes down.
+    return rows.withColumn("datetime", F.explode(F.array(parse_time("datetime", naive_zone))))
 
 
 def readable(rows: DataFrame, naive_zone: timezone = UTC) -> DataFrame:

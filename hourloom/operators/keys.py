@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourloom.operators.columns import quoted
+from hourloom.session import materialize
 
 _BINS_PER_E_FOLD = 4096
 
@@ -83,6 +84,8 @@ def rank_descending(rows: DataFrame, group: Sequence[str], value: str, rank_as:
     into narrow bins. Ranks are worked out inside each bin, and only the bins' totals, whose number
     does not grow with the rows, meet per group.
     """
+    # Ranks are joined back by value, so the values must not be computed, and rounded, twice.
+    rows = materialize(rows)
     order_keeping_bin = F.floor(F.asinh(value) * _BINS_PER_E_FOLD)
     values = rows.groupBy(*group, value).count().withColumn("_bin", order_keeping_bin)
 

@@ -3,6 +3,7 @@
 import json
 import logging
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,10 @@ from hourloom.sinks.layout import counted
 log = logging.getLogger("hourloom")
 
 
+def _utc_text(collected: datetime) -> str:
+    return collected.astimezone(UTC).isoformat()
+
+
 @dataclass
 class JobReport:
     """The figures of one run, and tables of details stored in `<output>/_reports`.
@@ -51,7 +56,7 @@ class JobReport:
     def to_json(self) -> str:
         """Spell the figures, and where the tables of details are."""
         summary = {"job": self.job, "output": self.output, **self.figures, "details": self.paths}
-        return json.dumps(summary, default=str, ensure_ascii=False)
+        return json.dumps(summary, default=_utc_text, ensure_ascii=False)
 
     def _store(self, name: str, rows: DataFrame) -> int:
         spark = rows.sparkSession

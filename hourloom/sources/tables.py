@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read `path` with the schema of the table `name`; columns that the files lack are null."""
     storage.require_inputs(spark, **{name: path})
     schema = TABLES[name]
-    rows = spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+    rows = spark.read.schema(schema).parquet(storage.current(spark, path)).selectExpr(*schema.names)
     return without_nan(rows, except_in=_FILTERED_IN_SCANS)
 
 

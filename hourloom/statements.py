@@ -10,7 +10,10 @@ from collections.abc import Callable
 from pathlib import Path
 
 
-def statement_of(query: Callable) -> str | None:
-    """Read a query's statement. Estimates and models have none."""
-    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+def statement_of(query: Callable, name: str | None = None) -> str | None:
+    """Read a query's own statement, or the one beside it called `name`.
+
+    Estimates and models have none of their own. Theirs give the facts that they are judged by.
+    """
+    path = Path(inspect.getfile(query)).with_name(f"{name or query.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

@@ -8,7 +8,7 @@ editions stay where they are, for the storage's retention rules to expire.
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
@@ -126,10 +126,15 @@ def current(spark: SparkSession, path: str) -> str:
 
 
 @contextmanager
-def new_edition(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield a folder to write to, which becomes the newest edition of `path` on success."""
-    edition = next_numbered(spark, path, "edition")
+def new_numbered(spark: SparkSession, path: str, label: str) -> Iterator[str]:
+    """Yield a folder to write to, which on success becomes the next subfolder `label=N`."""
+    target = next_numbered(spark, path, label)
     with Staging(spark, path) as staging:
         yield staging.folder
         make_folder(spark, staging.folder)
-        staging.publish(edition)
+        staging.publish(target)
+
+
+def new_edition(spark: SparkSession, path: str) -> AbstractContextManager[str]:
+    """Yield a folder to write to, which on success becomes the newest edition of `path`."""
+    return new_numbered(spark, path, "edition")

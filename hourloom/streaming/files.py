@@ -23,7 +23,9 @@ def ingest_files(
     spark: SparkSession, landing: str, output: str, every: str | None = None
 ) -> JobReport:
     """Append the data lines of each new CSV file of a landing folder, with the file's path."""
-    files = whole_files(spark, spark.readStream, landing).withColumn("feed", feed_of_csv())
+    # By default Spark would ignore a file that arrives with a modification time over a week old.
+    source = spark.readStream.option("maxFileAge", "36500d")
+    files = whole_files(spark, source, landing).withColumn("feed", feed_of_csv())
     lines = files.where("feed IS NOT NULL").withColumn(
         "line", F.explode(lines_after_first("content"))
     )

@@ -2,7 +2,7 @@
 
 A station's readings form spells of life, and an outage is the silence between two spells. A late
 reading can still split or remove an outage until the horizon has passed. Each batch therefore joins
-its readings with the spells that are still open, and stores the result as a new edition: settled
+its readings with the spells that are still open, and stores the result as a new load: settled
 spells are never read again, and open ones are carried to the next batch.
 """
 
@@ -25,14 +25,14 @@ _SPELLS = struct(
     first_seen=TIME,
     last_seen=TIME,
     resumed_at=TIME,
-    edition=INT,
+    load_no=INT,
     is_settled=BOOLEAN,
 )
 _SPAN = ["location_id", "first_seen", "last_seen"]
 
 
 def _spells(spark: SparkSession, output: str) -> DataFrame:
-    is_newest = F.col("edition") == storage.last_number(spark, output, "edition")
+    is_newest = F.col("load_no") == storage.last_number(spark, output, "load_no")
     return spark.read.schema(_SPELLS).parquet(output).where(F.col("is_settled") | is_newest)
 
 
@@ -51,7 +51,7 @@ def _join_spans(spans: DataFrame) -> DataFrame:
 
 def _store_spells(output: str, readings: DataFrame, batch_id: str) -> int:
     spark = readings.sparkSession
-    if storage.has_match(spark, output, f"edition=*/batch_id={batch_id}"):
+    if storage.has_match(spark, output, f"load_no=*/batch_id={batch_id}"):
         return 0
     # No outage fits inside a slot, so even the busiest station is reduced to eight spans a day.
     slots = readings.groupBy("location_id", slot_number("datetime", MAX_SILENT_HOURS * HOUR)).agg(
@@ -67,7 +67,7 @@ def _store_spells(output: str, readings: DataFrame, batch_id: str) -> int:
         spells = _join_spans(slots.select(*_SPAN).union(still_open.select(*_SPAN)))
         is_settled = (F.unix_micros("resumed_at") < clock - HORIZON_S * MICROS).eqNullSafe(True)
         spells, n_spells = counted(spells.withColumn("is_settled", is_settled))
-        with storage.new_edition(spark, output) as folder:
+        with storage.new_numbered(spark, output, "load_no") as folder:
             spells.write.partitionBy("is_settled").parquet(f"{folder}/batch_id={batch_id}")
     return n_spells()
 

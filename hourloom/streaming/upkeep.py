@@ -21,7 +21,16 @@ _TABLES = {
 Kind = Literal["hourly", "first-air", "last-weather", "daily-counts", "wide-hours", "conditions"]
 
 
-def compact_table(spark: SparkSession, kind: Kind, table: str) -> JobReport:
-    """Fold a table's many small loads into one. Run it while the table's own job is stopped."""
+def compact_table(
+    spark: SparkSession, kind: Kind, table: str, name: str | None = None
+) -> JobReport:
+    """Fold a table's many small loads into one. Run it while the table's own job is stopped.
+
+    If the table is in Spark's catalog, give its `name`, so that the entry follows.
+    """
     storage.require_inputs(spark, table=table)
-    return JobReport("compact-table", table, {"rows": _TABLES[kind](spark, table).compact()})
+    report, target = JobReport("compact-table", table), _TABLES[kind](spark, table)
+    report.note(rows=target.compact())
+    if name:
+        target.register(name, spark.catalog.getTable(name).description)
+    return report

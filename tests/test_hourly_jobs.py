@@ -4,7 +4,7 @@ import pytest
 
 from hourloom.errors import JobError, KeyViolationError, MissingInputError
 from hourloom.plans.hourly import backfill, publish, realtime, serving
-from hourloom.plans.hourly.table import COMMENT, read_hours
+from hourloom.plans.hourly.table import COMMENT, hourly_table, read_hours
 from hourloom.sinks.hourly_csv import HourlyCsvDataset
 from tests.support import files_in, frame, hour, payload, station, tuples, write_table, write_text
 
@@ -100,6 +100,14 @@ def test_scheduled_loads_keep_stored_hours_and_repeat_harmlessly(
     assert batches == ["batch_id=run-20250101T010000Z", "batch_id=run-20250101T020000Z"]
 
 
+def test_queries_can_read_the_hourly_table_as_an_input_table(spark, tmp_path, runs, stations):
+    table = str(tmp_path / "station_hours.parquet")
+    realtime.load_recent(spark, runs, stations, table, run_at=hour(1))
+    hourly_table(spark, table).compact()
+    latest = serving.latest_readings_local(spark, str(tmp_path))
+    assert tuples(latest, "datetime") == [("2025-01-01 07:00:00",), ("2025-01-01 08:00:00",)]
+
+
 def test_scheduled_csv_loads_replace_stored_hours(spark, runs, stations, table):
     report = realtime.load_recent_csv(spark, runs, stations, table)
     assert list(report.figures["rows_added"].values()) == [2, 1]

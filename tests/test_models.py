@@ -13,7 +13,8 @@ from hourloom.analytics import network, sensors
 from hourloom.analytics.daily import station_days
 from hourloom.models import clusters, drift, forecast, imputation
 from hourloom.models.bias import correction_lines
-from hourloom.sources.tables import load
+from hourloom.sources.tables import load, table_path
+from hourloom.statements import statement_of
 from tests.awkward import write_awkward_tables
 from tests.support import frame, hour, run_sql, station, tuples, write_tables
 
@@ -138,20 +139,14 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
 
 
 class TestForecasts:
-    def test_the_hourly_forecast_beats_no_change(self, spark, sample_dir):
-        errors = forecast.forecast_errors(forecast.pm25_day_ahead_forecast(spark, sample_dir))
+    def test_the_hourly_forecast_beats_no_change(self, spark, sample_dir, tmp_path):
+        hours = table_path(sample_dir, "station_hours")
+        errors = forecast.forecast_pm25(spark, hours, str(tmp_path), forecast.TRAINING_END).figures
         assert errors["forecasts_checked"] > 1000
         assert errors["rmse"] < 0.85 * errors["rmse_of_no_change"]
 
     def test_every_stored_value_after_the_cut_gets_a_finite_forecast(self, spark, awkward_dir):
-        statement = """
-            SELECT now.location_id, now.datetime, CAST(later.pm2_5_cams AS DOUBLE) AS actual
-            FROM station_hours now
-            LEFT JOIN station_hours later ON later.location_id = now.location_id
-                AND later.datetime = now.datetime + INTERVAL 24 HOUR AND NOT isnan(later.pm2_5_cams)
-            WHERE NOT isnan(now.pm2_5_cams) AND now.datetime >= '2025-01-05 00:00:00+07'
-            ORDER BY ALL
-        """
+        statement = statement_of(forecast.day_ahead, "forecast_cases")
         expected = [tuple(row.values()) for row in run_sql(awkward_dir, statement).to_pylist()]
         forecasts = forecast.pm25_day_ahead_forecast(spark, awkward_dir)
         rows = tuples(forecasts, "location_id", "issued_at", "actual_pm2_5", "predicted_pm2_5")
@@ -197,15 +192,7 @@ class TestForecasts:
 
 class TestClusters:
     def test_every_station_is_nearest_to_the_mean_of_its_own_cluster(self, spark, sample_dir):
-        statement = """
-            SELECT location_id, list(mean ORDER BY hour) AS means
-            FROM (
-                SELECT
-                    location_id, hour(datetime + INTERVAL 7 HOUR) AS hour, avg(pm2_5_cams) AS mean
-                FROM station_hours WHERE NOT isnan(pm2_5_cams) GROUP BY ALL
-            )
-            GROUP BY location_id HAVING count(*) = 24 ORDER BY location_id
-        """
+        statement = statement_of(clusters.station_types, "daily_cycle_means")
         cycles = run_sql(sample_dir, statement)
         means = np.array(cycles["means"].to_pylist())
         profiles = means / means.mean(axis=1, keepdims=True)
@@ -266,15 +253,7 @@ def test_clipping_across_tasks_equals_clipping_inside_one(spark):
 
 
 def test_estimated_network_sizes_are_within_five_percent(spark, data_dir):
-    statement = """
-        SELECT
-            coalesce(month, 'all') AS period, count(*) AS n_rows, count(DISTINCT location_id) AS a,
-            count(DISTINCT sensors_id) AS b,
-            count(DISTINCT (location_id, date_trunc('hour', datetime))) AS c
-        FROM (SELECT *, strftime(datetime, '%Y-%m') AS month FROM measurements)
-        WHERE datetime IS NOT NULL
-        GROUP BY ROLLUP (month) ORDER BY period
-    """
+    statement = statement_of(network.network_size, "exact_network_size")
     exact = [tuple(row.values()) for row in run_sql(data_dir, statement).to_pylist()]
     estimated = tuples(network.approx_network_size(spark, data_dir))
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
@@ -286,12 +265,7 @@ def test_an_empty_archive_has_an_overall_size_of_zero(spark):
 
 
 def test_estimated_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
-    statement = """
-        SELECT location_id, parameter, units, list(value ORDER BY value) AS sorted
-        FROM measurements
-        WHERE value >= 0 AND NOT isnan(value) AND parameter IS NOT NULL AND units IS NOT NULL
-        GROUP BY ALL
-    """
+    statement = statement_of(network.percentiles, "sorted_pollutant_values")
     groups = {
         tuple(row.values())[:3]: row["sorted"] for row in run_sql(data_dir, statement).to_pylist()
     }

@@ -185,7 +185,7 @@ class TestHourlyCsvDataset:
         december = dataset.month_folders()["2024-12"]
         assert dataset.load(rain((2, 0, None), (1, 0, 0.12345678))) == 1
         assert dataset.month_folders()["2024-12"] == december
-        assert csv_lines(tmp_path / "absent" / "edition=00000002")[1:] == [
+        assert csv_lines(tmp_path / "absent" / "load_no=00000002")[1:] == [
             "1,2025-01-01 07:00:00+07:00,,,,0.123457" + "," * 12,
             "2,2025-01-01 07:00:00+07:00" + "," * 16,
         ]

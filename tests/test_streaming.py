@@ -1,5 +1,6 @@
 """The streaming jobs across restarts, replayed batches and late rows."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from hourloom.plans.hourly.table import hourly_table
 from hourloom.report import JobReport
+from hourloom.statements import statement_of
 from hourloom.streaming import feed_merge, feed_tables, files, outages, payloads, readings, runner
 from hourloom.streaming.upkeep import compact_table
 from tests.awkward import write_awkward_tables
@@ -120,7 +122,8 @@ def test_files_are_ingested_once_across_restarts(spark, tmp_path, output):
     write_text(landing / "air/a_1.csv", "time\nfirst\n")
     files.ingest_files(spark, str(landing), output)
     forget_last_batch(output)
-    write_text(landing / "weather/w_1.csv", "time\nsecond\n")
+    long_ago = (hour(-999).timestamp(),) * 2
+    os.utime(write_text(landing / "weather/w_1.csv", "time\nsecond\n"), long_ago)
     files.ingest_files(spark, str(landing), output)
     assert files.ingest_files(spark, str(landing), output).figures == {"files_read": 0}
     assert tuples(spark.read.parquet(output)) == [
@@ -175,11 +178,7 @@ def test_a_reading_at_the_very_end_of_the_horizon_is_passed_on_once(spark, inbox
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_deduplication_keeps_one_real_row_of_every_key(spark, tmp_path, sample_dir, tables):
     data_dir = sample_dir if tables == "sample" else write_awkward_tables(tmp_path)
-    statement = """
-        SELECT location_id, sensors_id, datetime, if(isnan(value), NULL, value) AS value, landed_at
-        FROM measurements
-        WHERE sensors_id IS NOT NULL AND datetime BETWEEN landed_at - INTERVAL 7 DAY AND landed_at
-    """
+    statement = statement_of(readings.deduplicate_readings, "on_time_readings")
     offered = {tuple(row.values()) for row in run_sql(data_dir, statement).to_pylist()}
     kept = tuples(readings.stream_dedup_readings(spark, data_dir))
     assert set(kept) <= offered
