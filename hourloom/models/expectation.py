@@ -9,12 +9,15 @@ them, and what the weather adds.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourloom import defaults
 from hourloom.analytics.validation import measuring_neighbours
 from hourloom.models.linear import finite, fit_least_squares
+from hourloom.operators.columns import stack
 from hourloom.operators.lookup import join_lookup
 from hourloom.operators.readings import hourly_pm25
+from hourloom.operators.spatial import nearest
 from hourloom.schemas import HOUR_KEY
-from hourloom.session import materialize
+from hourloom.session import materialize, side_by_side
 
 _NEIGHBOURS = 4
 # A witness's distance from a station is only trusted if it rests on this many shared hours.
@@ -39,9 +42,25 @@ def _typical_shifts(shared: DataFrame, keys: list[str]) -> DataFrame:
     return materialize(shifts.where(F.col("n_shared") >= _MIN_SHARED_HOURS).drop("n_shared"))
 
 
-def _by_model(series: DataFrame, hours: DataFrame) -> DataFrame:
-    modelled = hours.select(
-        *HOUR_KEY, *_ORDINARY_WEATHER, finite(F.log1p("pm2_5_cams")).alias("level")
+def _with_borrowed_hours(modelled: DataFrame, series: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add, for measuring stations that are not modelled, the hours of the nearest one that is."""
+    with_model = modelled.where("level IS NOT NULL").select("location_id").distinct()
+    measuring = stations.join(series.select("location_id").distinct(), "location_id", "left_semi")
+    borrowers, lenders = (
+        listed.join(with_model, "location_id", how).selectExpr("location_id AS id", "lat", "lon")
+        for listed, how in ((measuring, "left_anti"), (stations, "left_semi"))
+    )
+    loans = nearest(borrowers, materialize(lenders), defaults.NEARBY_KM)
+    loans = materialize(loans.selectExpr("neighbour AS location_id", "id AS borrower"))
+    borrowed = join_lookup(modelled, loans).withColumn("location_id", F.col("borrower"))
+    own = join_lookup(modelled, loans.selectExpr("borrower AS location_id"), "left_anti")
+    return own.unionByName(borrowed.drop("borrower"))
+
+
+def _by_model(series: DataFrame, stations: DataFrame, hours: DataFrame) -> DataFrame:
+    level = finite(F.log1p("pm2_5_cams")).alias("level")
+    modelled = _with_borrowed_hours(
+        hours.select(*HOUR_KEY, *_ORDINARY_WEATHER, level), series, stations
     )
     shared = modelled.where("level IS NOT NULL").join(series, HOUR_KEY)
     shifted = join_lookup(modelled, _typical_shifts(shared, ["location_id"]), "left")
@@ -73,10 +92,15 @@ def expected_pm25(readings: DataFrame, stations: DataFrame, hours: DataFrame) ->
     `basis` tells what the expectation rests on: 'model', 'neighbours' or 'model+neighbours'.
     """
     series = materialize(hourly_pm25(readings).where(finite("observed").isNotNull()))
-    witnesses = _by_model(series, hours), _by_neighbours(series, stations)
-    evidence = materialize(
-        series.join(witnesses[0], HOUR_KEY, "full").join(witnesses[1], HOUR_KEY, "full")
+    by_model, by_neighbours = side_by_side(
+        series.sparkSession,
+        lambda: _by_model(series, stations, hours),
+        lambda: _by_neighbours(series, stations),
     )
+    evidence = stack({"own": series, "model": by_model, "neighbours": by_neighbours}, "witness")
+    # Each witness has one row per hour at most, so this is their outer join in a single shuffle.
+    columns = [F.max(name).alias(name) for name in evidence.drop("witness", *HOUR_KEY).columns]
+    evidence = materialize(evidence.groupBy(*HOUR_KEY).agg(*columns))
 
     first_guess = F.coalesce("by_model", "by_neighbours")
     error = F.log1p("observed") - first_guess

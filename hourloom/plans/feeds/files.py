@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from hourloom import storage
 from hourloom.errors import JobError
-from hourloom.functions.times import LOCAL, parse_time
+from hourloom.functions.times import LOCAL
 from hourloom.operators.columns import ALIASES
+from hourloom.operators.feeds import with_instants
 from hourloom.report import JobReport
 from hourloom.schemas import AIR_WITH_DUST, BIGINT, DOUBLE, FEEDS, HOUR_KEY, TIME, WEATHER, struct
 from hourloom.session import materialize, scratch_folder
@@ -123,20 +124,15 @@ def combine_feed(
     """
     report = JobReport("combine-feed", output)
     storage.require_inputs(spark, landing=f"{landing}/{feed}")
-    files = feed_files.whole_files(spark, spark.read, landing, feed)
-    files = files.withColumn("location_id", feed_files.station_by_name(_FEEDS[feed]))
-    n_nameless = report.flag(
-        "files_without_id", files.where("location_id IS NULL").select("file_path")
-    )
-    if n_nameless and strict:
-        raise JobError(
-            f"{n_nameless} files have no station id: see {report.paths['files_without_id']}"
-        )
-
-    files = files.where("location_id IS NOT NULL")
-    lines = feed_files.data_lines(files, _FEEDS[feed]).withColumn(
-        "datetime", parse_time("datetime")
-    )
+    files = feed_files.landed_files(spark, spark.read, landing, feed)
+    station = feed_files.station_by_name(_FEEDS[feed])
+    nameless = files.where(station.isNull()).select("file_path")
+    if report.flag("files_without_id", nameless) and strict:
+        raise JobError(f"files have no station id: {report.paths['files_without_id']}")
+
+    files = files.where(station.isNotNull())
+    pieces = feed_files.in_pieces(files).withColumn("location_id", station)
+    lines = with_instants(feed_files.data_lines(pieces, _FEEDS[feed]))
     lines = materialize(lines.withColumn("line", F.when(F.isnull("datetime"), F.col("line"))))
     report.flag("unreadable_lines", lines.where("datetime IS NULL").select("file_path", "line"))
     rows = lines.where("datetime IS NOT NULL").select(*COMBINED_SCHEMAS[feed].names)

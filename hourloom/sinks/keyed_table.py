@@ -6,7 +6,6 @@ that it touches and never rewrites a file, so its cost follows the batch and not
 table expects one writer at a time.
 """
 
-import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,6 +23,7 @@ from hourloom.operators.keys import broken_keys, first_per_key, has_null, last_p
 from hourloom.schemas import DATE, INT, TEXT, struct
 from hourloom.session import cached
 from hourloom.sinks.layout import clustered
+from hourloom.sinks.loads import batch_folder, has_batch
 
 
 class _StagedLoad(NamedTuple):
@@ -49,7 +49,7 @@ class KeyedTable:
 
     def is_loaded(self) -> bool:
         """Tell whether any load has been stored."""
-        return self._has("load_no=*")
+        return storage.has_match(self.spark, self._edition(), "load_no=*")
 
     def replace(self, rows: DataFrame, batch_id: str) -> int:
         """Start the table afresh with `rows`. Until that has succeeded, readers see the old one."""
@@ -106,9 +106,6 @@ class KeyedTable:
         newest = storage.newest_edition(self.spark, self.path)
         return newest or storage.next_numbered(self.spark, self.path, "edition")
 
-    def _has(self, pattern: str) -> bool:
-        return storage.has_match(self.spark, self._edition(), pattern)
-
     def _log(self) -> DataFrame:
         schema = struct(self.schema, load_no=INT, batch_id=TEXT, month=DATE)
         if edition := storage.newest_edition(self.spark, self.path):
@@ -151,7 +148,7 @@ class KeyedTable:
             *self._day_range(),
         )
         with storage.Staging(self.spark, self.path) as staging:
-            folder = f"{staging.folder}/{_batch_folder(batch_id)}"
+            folder = f"{staging.folder}/{batch_folder(batch_id)}"
             batch.write.parquet(folder, partitionBy="month")
             figures = seen.get
             if figures["n_null"]:
@@ -184,7 +181,7 @@ class RevisableTable(KeyedTable):
         computed, because a stateful stream only saves its state while they are.
         """
         with self._staged(rows, batch_id) as load:
-            if self._has(f"load_no=*/{_batch_folder(batch_id)}"):
+            if has_batch(self.spark, self._edition(), batch_id):
                 return 0
             n_new = load.n_rows - self._count_stored(load)
             self._publish(load)
@@ -193,9 +190,3 @@ class RevisableTable(KeyedTable):
     def register(self, name: str, comment: str) -> None:
         """Refuse: a catalog table over these files would show the replaced rows as well."""
         raise JobError(f"{self.path} keeps replaced rows; make {name} a view of read() instead")
-
-
-def _batch_folder(batch_id: str) -> str:
-    if not re.fullmatch(r"[\w.-]+", batch_id):
-        raise ValueError(f"a batch id holds only letters, digits, '_', '.' and '-': {batch_id!r}")
-    return f"batch_id={batch_id}"

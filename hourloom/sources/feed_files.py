@@ -4,8 +4,8 @@ A landing folder has the subfolders `air` and `weather`. In them a station is ei
 named like `air_quality_cams_<id>.csv`, as downloads leave it, or a folder `location_id=<id>`, as
 the landing jobs write it.
 
-A file is read as one value, so that its own header can be applied to its lines without a join. It
-holds one station's hours, well under a megabyte for each year.
+A file is read as one value, so that its own header can be applied to its lines without a join. The
+rare file that is too large for that is read by many tasks and cut into pieces with the same header.
 """
 
 import re
@@ -22,24 +22,64 @@ from hourloom import storage
 from hourloom.functions.text import first_line, lines_after_first
 from hourloom.functions.values import parse_number
 from hourloom.operators.columns import ALIASES
+from hourloom.operators.keys import first_per_key
+from hourloom.operators.lookup import join_lookup
 from hourloom.schemas import BINARY_FILES, FEEDS, Feed
+from hourloom.session import materialize
 
+MAX_WHOLE_FILE_BYTES = 32 * 1024**2
+LINES_PER_PIECE = 10_000
 _LANDED_PART = r"location_id=(-?\d+)/part-[^/]*\.csv"
 
 
-def whole_files(
+def landed_files(
     spark: SparkSession, source: DataFrameReader | DataStreamReader, root: str, subfolder: str = ""
 ) -> DataFrame:
-    """Read the '.csv' files below `root` as `file_path`, relative to it, and `content`."""
+    """Give the '.csv' files below `root` as `path`, `file_path` relative to `root`, and `content`.
+
+    A file that `is_large` is not opened and has no content yet; see `in_pieces`.
+    """
+    after_root = len(storage.qualified(spark, root)) + len("/") + 1
     files = (
         source.format("binaryFile")
         .schema(BINARY_FILES)
         .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
         .load(f"{root}/{subfolder}")
     )
-    after_root = len(storage.qualified(spark, root)) + len("/") + 1
-    return files.selectExpr(
-        f"substring(path, {after_root}) AS file_path", "CAST(content AS STRING) AS content"
+    names = "path", f"substring(path, {after_root}) AS file_path"
+    small = files.where(files.length <= MAX_WHOLE_FILE_BYTES)
+    large = files.where(files.length > MAX_WHOLE_FILE_BYTES)
+    opened = small.selectExpr(*names, "false AS is_large", "CAST(content AS STRING) AS content")
+    return opened.union(large.selectExpr(*names, "true", "NULL"))
+
+
+def in_pieces(files: DataFrame) -> DataFrame:
+    """Give `file_path` and `content` for `landed_files`, with a large file as several rows.
+
+    Each piece is the file's first line followed by a bounded number of its other lines.
+    """
+    small = files.where("NOT is_large").select("file_path", "content")
+    large = files.where("is_large").select("path", "file_path")
+    paths = [storage.literal(row.path) for row in large.collect()]
+    if not paths:
+        return small
+    lines = materialize(
+        files.sparkSession.read.text(paths, lineSep="\n").selectExpr(
+            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS number",
+            "value",
+        )
+    )
+    first_lines = first_per_key(lines.where("block = 0"), ["path"], "number")
+    headers = first_lines.selectExpr("path", "number AS header_number", "value AS header")
+    piece = F.expr(f"number div {LINES_PER_PIECE}")
+    return (
+        join_lookup(lines, materialize(headers.join(large, "path")), "inner", ["path"], ["number"])
+        .groupBy("file_path", "header", piece)
+        .agg(F.expr("collect_list(value) FILTER (WHERE number <> header_number) AS lines"))
+        .select("file_path", F.concat_ws("\n", "header", "lines", F.lit("")).alias("content"))
+        .union(small)
     )
 
 

@@ -49,9 +49,13 @@ def for_tasks(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
 
 
+def literal(path: str) -> str:
+    """Escape the characters of `path` that would be taken for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str):
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, located = _locate(spark, f"{literal_folder}/{pattern}")
+    file_system, located = _locate(spark, f"{literal(folder)}/{pattern}")
     return file_system.globStatus(located) or []
 
 

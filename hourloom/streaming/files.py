@@ -5,33 +5,49 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourloom import storage
 from hourloom.functions.text import lines_after_first
 from hourloom.functions.times import UTC
 from hourloom.report import JobReport
 from hourloom.schemas import TEXT, struct
-from hourloom.session import scratch_folder
-from hourloom.sources.feed_files import feed_of_csv, whole_files
+from hourloom.session import cached, scratch_folder
+from hourloom.sinks.layout import counted
+from hourloom.sinks.loads import has_batch, new_load
+from hourloom.sources.feed_files import feed_of_csv, in_pieces, landed_files
 from hourloom.sources.replay import restore_feed_files
 from hourloom.sources.tables import load
-from hourloom.streaming.runner import run, to_log
+from hourloom.streaming.runner import run, to_table
 
 LINE_LOG = struct(file_path=TEXT, feed=TEXT, line=TEXT)
 RESTART = datetime(2024, 12, 16, tzinfo=UTC)
 
 
+def read_lines(spark: SparkSession, output: str) -> DataFrame:
+    """Read the log that `ingest_files` appends to."""
+    return spark.read.schema(LINE_LOG).parquet(output).select(*LINE_LOG.names)
+
+
 def ingest_files(
     spark: SparkSession, landing: str, output: str, every: str | None = None
 ) -> JobReport:
     """Append the data lines of each new CSV file of a landing folder, with the file's path."""
+    report = JobReport("ingest-files", output)
+    storage.require_inputs(spark, landing=landing)
+
+    def append(files: DataFrame, batch_id: str) -> int:
+        if has_batch(spark, output, batch_id):
+            return 0
+        line = F.explode(lines_after_first("content")).alias("line")
+        with cached(files), new_load(spark, output, batch_id) as folder:
+            lines = in_pieces(files).select("file_path", feed_of_csv().alias("feed"), line)
+            lines, n_lines = counted(lines)
+            lines.write.parquet(folder)
+        return n_lines()
+
     # By default Spark would ignore a file that arrives with a modification time over a week old.
     source = spark.readStream.option("maxFileAge", "36500d")
-    files = whole_files(spark, source, landing).withColumn("feed", feed_of_csv())
-    lines = files.where("feed IS NOT NULL").withColumn(
-        "line", F.explode(lines_after_first("content"))
-    )
-    (stream,) = run(to_log(lines.select(*LINE_LOG.names), output), every=every)
-    report = JobReport("ingest-files", output)
-    report.note(files_read=sum(batch.numInputRows for batch in stream.recentProgress))
+    arriving = landed_files(spark, source, landing).where(feed_of_csv().isNotNull())
+    run(to_table(arriving, append, report, "lines_appended"), every=every)
     return report
 
 
@@ -42,6 +58,6 @@ def stream_files_once(spark: SparkSession, data_dir: str, restart: datetime = RE
     for arrived in (files.landed_at < restart, files.landed_at >= restart):
         restore_feed_files(files.where(arrived), landing)
         ingest_files(spark, landing, output)
-    lines = spark.read.schema(LINE_LOG).parquet(output)
-    counts = lines.groupBy("file_path", "feed").agg(F.count("*").alias("n_lines"))
+    by_file = read_lines(spark, output).groupBy("file_path", "feed")
+    counts = by_file.agg(F.count("*").alias("n_lines"))
     return counts.withColumn("file_path", F.url_decode("file_path"))

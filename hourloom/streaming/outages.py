@@ -17,6 +17,7 @@ from hourloom.report import JobReport
 from hourloom.schemas import BIGINT, BOOLEAN, INT, TIME, struct
 from hourloom.session import cached
 from hourloom.sinks.layout import counted
+from hourloom.sinks.loads import has_batch, new_load
 from hourloom.streaming.runner import HORIZON_S, arriving, is_on_time, replay, run, to_table
 
 MAX_SILENT_HOURS = 3
@@ -51,7 +52,7 @@ def _join_spans(spans: DataFrame) -> DataFrame:
 
 def _store_spells(output: str, readings: DataFrame, batch_id: str) -> int:
     spark = readings.sparkSession
-    if storage.has_match(spark, output, f"load_no=*/batch_id={batch_id}"):
+    if has_batch(spark, output, batch_id):
         return 0
     # No outage fits inside a slot, so even the busiest station is reduced to eight spans a day.
     slots = readings.groupBy("location_id", slot_number("datetime", MAX_SILENT_HOURS * HOUR)).agg(
@@ -67,8 +68,8 @@ def _store_spells(output: str, readings: DataFrame, batch_id: str) -> int:
         spells = _join_spans(slots.select(*_SPAN).union(still_open.select(*_SPAN)))
         is_settled = (F.unix_micros("resumed_at") < clock - HORIZON_S * MICROS).eqNullSafe(True)
         spells, n_spells = counted(spells.withColumn("is_settled", is_settled))
-        with storage.new_numbered(spark, output, "load_no") as folder:
-            spells.write.partitionBy("is_settled").parquet(f"{folder}/batch_id={batch_id}")
+        with new_load(spark, output, batch_id) as folder:
+            spells.write.partitionBy("is_settled").parquet(folder)
     return n_spells()
 
 

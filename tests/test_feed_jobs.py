@@ -15,14 +15,20 @@ from hourloom.plans.feeds.audits import quarantine_payloads
 from hourloom.plans.feeds.merge import merge_feeds
 from hourloom.plans.hourly.realtime import run_hours
 from hourloom.schemas import AIR, AIR_WITH_DUST, WEATHER
+from hourloom.sources import feed_files
 from hourloom.sources.service import Service, http_get
 from hourloom.sources.tables import read_table
+from hourloom.statements import statement_of
+from hourloom.streaming.files import stream_files_once
+from tests.awkward import write_awkward_tables
 from tests.support import (
+    assert_same_rows,
     csv_lines,
     files_in,
     frame,
     hour,
     payload,
+    run_sql,
     station,
     tuples,
     write_table,
@@ -123,6 +129,16 @@ class TestCombining:
         assert tuples(report.tables["unreadable_lines"]) == [("weather/weather_10.csv", "2,soon")]
         assert (report.figures["files_read"], report.figures["rows_written"]) == (2, 2)
 
+    @pytest.mark.parametrize("query", [files.air_files_combine, stream_files_once])
+    def test_large_files_give_the_same_when_read_in_pieces(
+        self, spark, tmp_path, configure, monkeypatch, query
+    ):
+        monkeypatch.setattr(feed_files, "MAX_WHOLE_FILE_BYTES", 10)
+        monkeypatch.setattr(feed_files, "LINES_PER_PIECE", 2)
+        configure("spark.sql.files.maxPartitionBytes", "300")
+        tables = write_awkward_tables(tmp_path)
+        assert_same_rows(query(spark, tables).toArrow(), run_sql(tables, statement_of(query)))
+
     def test_a_strict_run_stops_at_a_file_without_id(self, spark, tmp_path, folder):
         with pytest.raises(JobError, match="no station id"):
             files.combine_feed(spark, "weather", folder, str(tmp_path / "out"), strict=True)

@@ -48,7 +48,8 @@ def data_dir(request):
 class Town:
     """Made-up stations that breathe the same air, which the model only roughly knows.
 
-    Each sensor has its own scale. Station 4 has no modelled hours, and station 5 stands alone.
+    Each sensor has its own scale. Station 4 has to borrow modelled hours, station 5 stands alone,
+    and stations 6 to 9 form a village that the model does not cover.
     """
 
     def __init__(self, spark):
@@ -58,14 +59,15 @@ class Town:
         self.truth = {
             (site, number): (0.7 + site / 5)
             * level
-            * (smoke[number] if site < 5 else 1)
+            * (smoke[number] if site != 5 else 1)
             * rng.lognormvariate(0, 0.04)
-            for site in range(6)
+            for site in range(10)
             for number, level in enumerate(cycle)
         }
-        places = [station(site, lat=21 + site / 100) for site in range(5)] + [station(5, lat=50.0)]
+        latitudes = [21] * 5 + [50] + [-30] * 4
+        places = [station(site, lat=lat + site / 100) for site, lat in enumerate(latitudes)]
         self.stations = frame(spark, "stations", places)
-        hours = [modelled(site, number, cycle[number]) for site, number in self.truth if site != 4]
+        hours = [modelled(site, *point) for site in (0, 1, 2, 3, 5) for point in enumerate(cycle)]
         self.hours = frame(spark, "station_hours", hours)
 
     def inputs(self, values: dict) -> tuple:
@@ -79,7 +81,7 @@ def town(spark):
 
 
 def test_held_out_hours_are_imputed_closely_from_whatever_evidence_exists(town):
-    gaps = {0: range(100, 172), 4: range(200, 272), 5: range(50, 122), 1: range(5)}
+    gaps = {0: range(100, 172), 4: range(200, 272), 5: range(50, 122), 6: range(9, 81), 1: range(5)}
     kept = {
         (site, number): value
         for (site, number), value in town.truth.items()
@@ -91,7 +93,8 @@ def test_held_out_hours_are_imputed_closely_from_whatever_evidence_exists(town):
     for site, time, value, _, source in tuples(completed.where("is_imputed")):
         number = (time - hour(LOCAL_MIDNIGHT)).total_seconds() // 3600
         errors[site, source].append(abs(value / town.truth[site, number] - 1))
-    assert list(errors) == [(0, "model+neighbours"), (4, "neighbours"), (5, "model")]
+    both = "model+neighbours"
+    assert list(errors) == [(0, both), (4, both), (5, "model"), (6, "neighbours")]
     for found in errors.values():
         assert len(found) == 72 and statistics.mean(found) < 0.05 and max(found) < 0.2
 

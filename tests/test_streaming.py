@@ -125,8 +125,8 @@ def test_files_are_ingested_once_across_restarts(spark, tmp_path, output):
     long_ago = (hour(-999).timestamp(),) * 2
     os.utime(write_text(landing / "weather/w_1.csv", "time\nsecond\n"), long_ago)
     files.ingest_files(spark, str(landing), output)
-    assert files.ingest_files(spark, str(landing), output).figures == {"files_read": 0}
-    assert tuples(spark.read.parquet(output)) == [
+    assert files.ingest_files(spark, str(landing), output).figures == {"lines_appended": {}}
+    assert tuples(files.read_lines(spark, output)) == [
         ("air/a_1.csv", "air", "first"),
         ("weather/w_1.csv", "weather", "second"),
     ]
