@@ -140,7 +140,7 @@ def percentiles(readings: DataFrame) -> DataFrame:
 
 
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each station's life has valid readings, to judge if its history is usable."""
+    """How much of each station's life has valid readings, to tell if its history is usable."""
     return coverage(load(spark, data_dir, "measurements"), load(spark, data_dir, "stations"))
 
 

@@ -1,10 +1,11 @@
 """Fetching the air and weather payloads of all stations from the model services."""
 
+import math
 from collections.abc import Mapping
 from datetime import date, datetime, timedelta
 from urllib.parse import urlencode
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -14,7 +15,7 @@ from hourloom.operators.columns import stack
 from hourloom.operators.payloads import accepted
 from hourloom.report import JobReport
 from hourloom.schemas import BIGINT, FEEDS, TIMELINE, struct
-from hourloom.sinks.layout import counted
+from hourloom.session import materialize
 from hourloom.sources.service import Service
 from hourloom.sources.stations import read_stations
 from hourloom.sources.tables import read_table
@@ -82,21 +83,24 @@ def land_answers(requests: DataFrame, service: Service, output: str, run_at: dat
         usable = accepted(landed().where(F.col("run_at") == run_at))
         return requests.join(usable, _REQUEST_KEY, "left_anti")
 
-    wanted, n_fetched = unanswered(), 0
-    n_portions = -(-wanted.count() // _REQUESTS_PER_PORTION)
+    wanted = materialize(unanswered().select(*_REQUEST_KEY))
+    n_portions = math.ceil(wanted.count() / _REQUESTS_PER_PORTION)
+    # Both feeds of a station share a portion, so a job that follows the folder gets them together.
+    portion_of_station = F.pmod(F.xxhash64("location_id"), F.lit(n_portions))
+    last_id, n_fetched = landed().agg(F.max("payload_id")).first()[0] or 0, 0
     for portion in range(n_portions):
-        in_portion = F.pmod(F.xxhash64(*_REQUEST_KEY), F.lit(n_portions)) == portion
-        first_id = (landed().agg(F.max("payload_id")).first()[0] or 0) + 1
+        asked = requests.join(wanted.where(portion_of_station == portion), _REQUEST_KEY)
         stamps = {
-            "payload_id": F.monotonically_increasing_id() + first_id,
+            "payload_id": F.monotonically_increasing_id() + last_id + 1,
             "run_at": F.lit(run_at),
             "fetched_at": F.lit(datetime.now(UTC)),
         }
         # The URL may hold an access key, so it is not stored.
-        answers = as_payloads(service.ask(wanted.where(in_portion)).drop("url"))
-        answers, n_answers = counted(answers.withColumns(stamps))
+        answers = as_payloads(service.ask(asked).drop("url")).withColumns(stamps)
+        seen = Observation()
+        answers = answers.observe(seen, F.count("*").alias("n"), F.max("payload_id").alias("id"))
         answers.write.mode("append").parquet(output)
-        n_fetched += n_answers()
+        last_id, n_fetched = seen.get["id"] or last_id, n_fetched + seen.get["n"]
     report.note(requests=n_fetched)
     report.flag("still_missing", unanswered().select(*_REQUEST_KEY))
     return report

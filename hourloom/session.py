@@ -24,6 +24,7 @@ _SETTINGS = {
 }
 _LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.ui.showConsoleProgress": "false",

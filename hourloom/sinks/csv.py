@@ -32,7 +32,11 @@ def spelled(rows: DataFrame, zone: timezone, decimals: int | None = None) -> Dat
 
 
 def write_csv(
-    rows: DataFrame, path: str, order_by: Sequence[str] = (), zone: timezone = UTC
+    rows: DataFrame,
+    path: str,
+    order_by: Sequence[str] = (),
+    zone: timezone = UTC,
+    decimals: int | None = None,
 ) -> int:
     """Publish `rows` as the newest edition of the dataset `path`, and return their number.
 
@@ -42,7 +46,7 @@ def write_csv(
         # The hash lets the border between two parts fall inside a long stretch of equal keys.
         order = [F.asc_nulls_last(name) for name in order_by]
         rows = rows.repartitionByRange(*order, F.hash(*rows.columns)).sortWithinPartitions(*order)
-    rows, n_rows = counted(spelled(rows, zone))
+    rows, n_rows = counted(spelled(rows, zone, decimals))
     with storage.new_edition(rows.sparkSession, path) as folder:
         rows.write.options(**WRITE_OPTIONS).csv(folder)
     return n_rows()

@@ -261,7 +261,8 @@ class TestFetching:
         assert [answer[:2] for answer in answers] == [(5, None)] * 2
         assert all("No such file" in answer[2] for answer in answers)
 
-    def test_a_resumed_fetch_asks_only_for_what_is_missing_and_can_be_loaded(self, spark, tmp_path):
+    def test_a_resumed_fetch_asks_only_for_what_is_missing(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(fetch, "_REQUESTS_PER_PORTION", 1)
         seconds = [int(hour(number).timestamp()) for number in range(2)]
         lists = dict.fromkeys(AIR.variables + WEATHER.variables, [1.5, None])
         body = json.dumps({"hourly": {"time": seconds, **lists}})

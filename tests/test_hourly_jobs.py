@@ -6,7 +6,17 @@ from hourloom.errors import JobError, KeyViolationError, MissingInputError
 from hourloom.plans.hourly import backfill, publish, realtime, serving
 from hourloom.plans.hourly.table import COMMENT, hourly_table, read_hours
 from hourloom.sinks.hourly_csv import HourlyCsvDataset
-from tests.support import files_in, frame, hour, payload, station, tuples, write_table, write_text
+from tests.support import (
+    csv_lines,
+    files_in,
+    frame,
+    hour,
+    payload,
+    station,
+    tuples,
+    write_table,
+    write_text,
+)
 
 
 @pytest.fixture
@@ -118,6 +128,17 @@ def test_scheduled_csv_loads_replace_stored_hours(spark, runs, stations, table):
     ]
 
 
+def test_the_csv_dataset_is_exported_in_one_order_across_months(spark, tmp_path, table):
+    rows = [(location_id, hour(number), 1.5) for number in (0, -100) for location_id in (2, 1)]
+    HourlyCsvDataset(spark, table).load(frame(spark, "station_hours", rows))
+    realtime.export_csv_dataset(spark, table, str(tmp_path / "out"))
+    assert [line.rstrip(",") for line in csv_lines(tmp_path / "out")[1:]] == [
+        f"{location_id},{time}+07:00,1.500000"
+        for location_id in (1, 2)
+        for time in ("2024-12-28 03:00:00", "2025-01-01 07:00:00")
+    ]
+
+
 @pytest.mark.parametrize("load", [realtime.load_recent, realtime.load_recent_csv])
 def test_a_run_without_payloads_writes_nothing(spark, tmp_path, runs, stations, table, load):
     load(spark, runs, stations, table, run_at=hour(99))
