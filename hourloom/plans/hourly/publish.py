@@ -46,16 +46,23 @@ def publish(spark: SparkSession, table: str, name: str, since: datetime | None =
     return report
 
 
+def _in_process_url(spark: SparkSession, folder: str) -> str | None:
+    """Give a database in `folder` that needs no server, if all tasks run in this process."""
+    scheme, _, path = storage.qualified(spark, folder).partition(":")
+    if not is_single_machine(spark.sparkContext.master):
+        return None
+    return f"jdbc:derby:{'directory' if scheme == 'file' else 'memory'}:{path}/database;create=true"
+
+
 def database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """A database table after the stored hours and every scheduled run were published to it.
 
     The table is a trial one, dropped once it has been read. Where no database is configured, a
     single-machine session uses the in-process database that ships with Spark.
     """
-    in_process = "jdbc:derby:memory:hourloom;create=true"
-    default_url = in_process if is_single_machine(spark.sparkContext.master) else None
-    target = configured_table(spark, f"hours_{uuid.uuid4().hex[:12]}", default_url)
     report = JobReport("publish", scratch_folder(spark, "publish"))
+    name = f"hours_{uuid.uuid4().hex[:12]}"
+    target = configured_table(spark, name, _in_process_url(spark, report.output))
     inputs = table_path(data_dir, "recent_payloads"), table_path(data_dir, "stations")
     with target.on_trial():
         report.note(history=target.insert_absent(load(spark, data_dir, "station_hours")))

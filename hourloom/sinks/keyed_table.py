@@ -174,18 +174,19 @@ class RevisableTable(KeyedTable):
         versions = self._log().selectExpr(*self.schema.names, "load_no")
         return last_per_key(versions, self.keys, "load_no").drop("load_no")
 
-    def upsert(self, rows: DataFrame, batch_id: str) -> int:
-        """Store `rows`, which have one row per key, and return how many of the keys are new.
+    def upsert(self, rows: DataFrame, batch_id: str, count_only_new: bool = False) -> int:
+        """Store `rows`, which have one row per key, and return their number.
 
+        Only with `count_only_new`, which leaves out the keys that were known, is anything read.
         A batch id is stored once, so a replayed batch cannot undo a later one. Its rows are still
         computed, because a stateful stream only saves its state while they are.
         """
         with self._staged(rows, batch_id) as load:
             if has_batch(self.spark, self._edition(), batch_id):
                 return 0
-            n_new = load.n_rows - self._count_stored(load)
+            n_known = self._count_stored(load) if count_only_new else 0
             self._publish(load)
-        return n_new
+        return load.n_rows - n_known
 
     def register(self, name: str, comment: str) -> None:
         """Refuse: a catalog table over these files would show the replaced rows as well."""

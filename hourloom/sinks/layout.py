@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def clustered(rows: DataFrame, unit: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Bring each unit's rows together. Adaptive execution splits a unit that is very large."""
-    return rows.hint("rebalance", *unit).sortWithinPartitions(*unit, *order_by)
+    in_order = map(F.asc_nulls_last, order_by)
+    return rows.hint("rebalance", *unit).sortWithinPartitions(*unit, *in_order)
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:

@@ -62,10 +62,10 @@ def deliveries(rows: DataFrame, order: str, count: int = 3) -> Iterator[DataFram
     Rows that are equal in `order`, a number or instant that is never null, stay together.
     """
     position = F.col(order).cast("double")
-    shares = [part / count for part in range(1, count)]
+    shares = [part / count for part in range(count)]
     cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
     not_delivered = F.lit(True)
-    for cut in sorted(set(cuts)):
+    for cut in sorted(set(cuts[1:])):
         yield rows.where(not_delivered & (position <= cut))
         not_delivered = position > cut
     yield rows.where(not_delivered)

@@ -83,7 +83,7 @@ def align_streams(
 ) -> JobReport:
     """Align arriving air and weather rows by station and hour, keeping hours of only one feed."""
     feeds = _feed_stream(spark, air_inbox, AIR), _feed_stream(spark, weather_inbox, WEATHER)
-    run(to_log(align(*feeds).select(*SCHEMA.names), f"{output}/log"), every=every)
+    run(spark, to_log(align(*feeds).select(*SCHEMA.names), f"{output}/log"), every=every)
     return JobReport("align-streams", output, publish_waiting(spark, output).figures)
 
 

@@ -41,6 +41,7 @@ def keep_first_air(
     rows = arriving(spark, inbox, "air_hourly")
     insert = partial(first_air_table(spark, table).insert_absent, order="row_id")
     run(
+        spark,
         to_table(readable(rows).drop("landed_at"), insert, report, "rows_inserted"),
         to_quarantine(unreadable(rows), report, "unreadable_rows"),
         every=every,
@@ -59,9 +60,10 @@ def keep_last_weather(
     rows = arriving(spark, inbox, "weather_hourly")
 
     def upsert(batch: DataFrame, batch_id: str) -> int:
-        return target.upsert(last_per_key(batch, HOUR_KEY, "row_id"), batch_id)
+        return target.upsert(last_per_key(batch, HOUR_KEY, "row_id"), batch_id, count_only_new=True)
 
     run(
+        spark,
         to_table(readable(rows, LOCAL).drop("landed_at"), upsert, report, "rows_added"),
         to_quarantine(unreadable(rows), report, "unreadable_rows"),
         every=every,

@@ -47,7 +47,7 @@ def ingest_files(
     # By default Spark would ignore a file that arrives with a modification time over a week old.
     source = spark.readStream.option("maxFileAge", "36500d")
     arriving = landed_files(spark, source, landing).where(feed_of_csv().isNotNull())
-    run(to_table(arriving, append, report, "lines_appended"), every=every)
+    run(spark, to_table(arriving, append, report, "lines_appended"), every=every)
     return report
 
 

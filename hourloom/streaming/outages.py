@@ -91,6 +91,7 @@ def watch_outages(
     signs_of_life = arriving(spark, inbox, "measurements").where(is_on_time())
     signs_of_life = signs_of_life.select("location_id", "datetime", "landed_at")
     run(
+        spark,
         to_table(signs_of_life, partial(_store_spells, output), report, "spells_stored"),
         every=every,
     )

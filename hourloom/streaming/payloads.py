@@ -34,6 +34,7 @@ def log_air_hours(
     payloads = arriving(spark, inbox, "recent_payloads").where(f"feed = '{AIR.name}'")
     hours = expand(accepted_of_feed(payloads, AIR), AIR, ["payload_id", "location_id", "run_at"])
     run(
+        spark,
         to_log(hours.where("datetime <= run_at").select(*AIR_LOG.names), output),
         to_quarantine(rejected(payloads, [AIR]), report, "rejected_payloads"),
         every=every,
@@ -67,6 +68,7 @@ def follow_runs(
         return target.insert_absent(hours, batch_id, "loaded_run")
 
     run(
+        spark,
         to_table(payloads, insert, report, "rows_inserted"),
         to_quarantine(rejected(payloads), report, "rejected_payloads"),
         every=every,

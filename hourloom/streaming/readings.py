@@ -49,7 +49,7 @@ def deduplicate_readings(
     once = readings.select(*READING_LOG.names).dropDuplicates(
         ["location_id", "sensors_id", "datetime"]
     )
-    run(to_log(once, output), every=every)
+    run(spark, to_log(once, output), every=every)
     return JobReport("deduplicate-readings", output)
 
 
@@ -73,7 +73,7 @@ def count_daily(spark: SparkSession, inbox: str, table: str, every: str | None =
         .drop("window")
     )
     upsert = daily_count_table(spark, table).upsert
-    (stream,) = run(to_table(counts, upsert, report, "days_added"), every=every)
+    (stream,) = run(spark, to_table(counts, upsert, report, "days_stored"), every=every)
     observed = [batch.observedMetrics.get("arrivals") for batch in stream.recentProgress]
     report.note(rows_ignored=sum(arrivals.ignored for arrivals in observed if arrivals))
     return report
@@ -90,7 +90,11 @@ def widen_hours(spark: SparkSession, inbox: str, table: str, every: str | None =
         .withColumn("hour_start", F.col("window.start"))
         .drop("window")
     )
-    run(to_table(hours, wide_hour_table(spark, table).upsert, report, "hours_added"), every=every)
+    run(
+        spark,
+        to_table(hours, wide_hour_table(spark, table).upsert, report, "hours_stored"),
+        every=every,
+    )
     return report
 
 
@@ -109,7 +113,10 @@ def track_conditions(
         .agg(F.max(F.struct("datetime", "landed_at", "value")).alias("reading"))
         .select("location_id", "parameter", "reading.*")
     )
-    run(to_table(newest, condition_table(spark, table).upsert, report, "series_added"), every=every)
+    run(
+        spark,
+        to_table(newest, condition_table(spark, table).upsert, report, "series_stored"), every=every
+    )
     return report
 
 

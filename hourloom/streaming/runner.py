@@ -1,6 +1,7 @@
 """What all streaming jobs share: the file source, the sinks, the lateness rule and running them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,14 @@ from hourloom.functions.times import DAY, add_seconds
 from hourloom.operators.columns import without_nan
 from hourloom.report import JobReport, log
 from hourloom.schemas import TABLES
-from hourloom.session import scratch_folder
+from hourloom.session import is_single_machine, scratch_folder
 from hourloom.sources.replay import deliveries
 from hourloom.sources.tables import load
 
 HORIZON_S = defaults.HORIZON_DAYS * DAY
 # Spark drops a row that is exactly on the watermark, whereas the horizon includes its end.
 WATERMARK_DELAY = f"{HORIZON_S + 1} seconds"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def arriving(spark: SparkSession, inbox: str, table: str) -> DataFrame:
@@ -80,7 +82,25 @@ def to_table(
     return writer.option("checkpointLocation", checkpoint_folder(report.output))
 
 
-def run(*writers: DataStreamWriter, every: str | None = None) -> list[StreamingQuery]:
+@contextmanager
+def _fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, give new streams one state partition per core, unless told otherwise.
+
+    Spark's default of 200 is meant for clusters, and adaptive execution cannot merge state.
+    """
+    if spark.conf.get(_PARTITIONS, None) or not is_single_machine(spark.sparkContext.master):
+        yield
+        return
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)
+
+
+def run(
+    spark: SparkSession, *writers: DataStreamWriter, every: str | None = None
+) -> list[StreamingQuery]:
     """Run streams side by side until their input is worked off, or for good at intervals `every`.
 
     If one fails, the others are stopped and its error is raised.
@@ -88,8 +108,9 @@ def run(*writers: DataStreamWriter, every: str | None = None) -> list[StreamingQ
     trigger = {"processingTime": every} if every else {"availableNow": True}
     streams = []
     try:
-        for writer in writers:
-            streams.append(writer.trigger(**trigger).start())
+        with _fitting_state_partitions(spark):
+            for writer in writers:
+                streams.append(writer.trigger(**trigger).start())
         while not all([stream.awaitTermination(1) for stream in streams]):
             continue
     finally:

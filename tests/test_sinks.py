@@ -167,7 +167,7 @@ class TestKeyedTable:
         table = RevisableTable(spark, str(tmp_path), SCHEMA, HOUR_KEY, "datetime")
         first = rain((1, 0, 1.0), (1, 1, 1.0))
         assert table.upsert(first, "a") == 2
-        assert table.upsert(rain((1, 1, None), (1, 2, 2.0)), "b") == 1
+        assert table.upsert(rain((1, 1, None), (1, 2, 2.0)), "b", count_only_new=True) == 1
         assert table.upsert(first, "a") == 0
         expected = [(1, hour(0), 1.0), (1, hour(1), None), (1, hour(2), 2.0)]
         assert tuples(table.read()) == expected

@@ -225,5 +225,5 @@ def test_a_continuous_run_ends_with_the_error_of_any_of_its_streams(spark, inbox
     )
     writers = runner.to_quarantine(rows, report, "all"), runner.to_table(rows, refuse, report, "n")
     with pytest.raises(StreamingQueryException, match="the table is full"):
-        runner.run(*writers, every="1 second")
+        runner.run(spark, *writers, every="1 second")
     assert not spark.streams.active
