@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourloom.functions.times import LOCAL, day_of
 from hourloom.functions.values import piecewise_linear
-from hourloom.operators.keys import rank_descending
+from hourloom.operators.ranks import rank_descending
 from hourloom.operators.series import with_trailing_means
 from hourloom.sources.tables import load
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourloom.functions.times import LOCAL, day_of, hour_of_day
+from hourloom.operators.ranks import mean_and_median
 from hourloom.schemas import AIR, WEATHER
 from hourloom.sources.tables import load
 
@@ -16,23 +17,14 @@ _SATURDAY = 5
 
 
 def hour_of_day_profile(hours: DataFrame) -> DataFrame:
-    """Give the mean and exact median PM2.5 per station, kind of day and local hour.
-
-    A group gets one value per day, so the median's state is bounded by the calendar.
-    """
-    return (
-        hours.where("pm2_5_cams IS NOT NULL")
-        .groupBy(
-            "location_id",
-            (F.weekday(day_of("datetime", LOCAL)) >= _SATURDAY).alias("is_weekend"),
-            hour_of_day("datetime", LOCAL).alias("local_hour"),
-        )
-        .agg(
-            F.count("*").alias("n_hours"),
-            F.avg("pm2_5_cams").alias("pm2_5_mean"),
-            F.median("pm2_5_cams").alias("pm2_5_median"),
-        )
-    )
+    """Give the mean and exact median PM2.5 per station, kind of day and local hour."""
+    times = {
+        "is_weekend": F.weekday(day_of("datetime", LOCAL)) >= _SATURDAY,
+        "local_hour": hour_of_day("datetime", LOCAL),
+    }
+    profile = mean_and_median(hours.withColumns(times), ["location_id", *times], "pm2_5_cams")
+    names = {"n": "n_hours", "mean": "pm2_5_mean", "median": "pm2_5_median"}
+    return profile.withColumnsRenamed(names)
 
 
 def pollution_rose(hours: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Choosing and ranking rows within their key.
+"""Choosing rows within their key, and finding keys that are not sound.
 
-The choosing operators reduce each input partition before the shuffle, so a key with very many
+These operators reduce each input partition before the shuffle, so a key with very many
 rows arrives at its final task as a few rows per partition.
 """
 
@@ -10,9 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourloom.operators.columns import quoted
-from hourloom.session import materialize
-
-_BINS_PER_E_FOLD = 4096
 
 
 def _one_per_key(
@@ -75,26 +72,3 @@ def split_on_broken_keys(rows: DataFrame, broken: DataFrame) -> tuple[DataFrame,
     listed = broken.select(F.struct(*keys).alias("_broken"))
     is_listed = F.struct(*keys) == F.col("_broken")
     return rows.join(listed, is_listed, "left_anti"), rows.join(listed, is_listed, "left_semi")
-
-
-def rank_descending(rows: DataFrame, group: Sequence[str], value: str, rank_as: str) -> DataFrame:
-    """Add 1 plus the number of rows in the group with a greater `value`, which must not be null.
-
-    A plain window would sort each group in one task. Here equal values are counted once and cut
-    into narrow bins. Ranks are worked out inside each bin, and only the bins' totals, whose number
-    does not grow with the rows, meet per group.
-    """
-    # Ranks are joined back by value, so the values must not be computed, and rounded, twice.
-    rows = materialize(rows)
-    order_keeping_bin = F.floor(F.asinh(value) * _BINS_PER_E_FOLD)
-    values = rows.groupBy(*group, value).count().withColumn("_bin", order_keeping_bin)
-
-    def rows_above(partition: Sequence[str], order: str) -> Column:
-        running = Window.partitionBy(*partition).orderBy(F.desc(order))
-        return F.sum("count").over(running) - F.col("count")
-
-    bins = values.groupBy(*group, "_bin").agg(F.sum("count").alias("count"))
-    offsets = bins.select(*group, "_bin", rows_above(group, "_bin").alias("_offset"))
-    rank = 1 + F.col("_offset") + rows_above([*group, "_bin"], value)
-    ranks = values.join(offsets, [*group, "_bin"]).select(*group, value, rank.alias(rank_as))
-    return rows.join(ranks, [*group, value])

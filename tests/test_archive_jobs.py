@@ -10,7 +10,8 @@ import pytest
 from hourloom.cli import instant
 from hourloom.plans.archive import pages, reshape, semesters
 from hourloom.schemas import READINGS
-from tests.support import csv_lines, files_in, hour, station, tuples, write_table, write_text
+from hourloom.sources.archive import read_archive
+from tests.support import csv_lines, files_in, frame, hour, station, tuples, write_table, write_text
 
 HEADER = ",".join(READINGS.names)
 
@@ -46,9 +47,11 @@ def archive(tmp_path):
     return archive
 
 
+@pytest.mark.parametrize("named_stations", [0, 10])
 def test_the_export_opens_only_listed_years_and_labels_by_folder(
-    spark, tmp_path, archive, stations
+    spark, tmp_path, archive, stations, monkeypatch, named_stations
 ):
+    monkeypatch.setattr("hourloom.sources.archive.MAX_NAMED_STATIONS", named_stations)
     report = semesters.export_semesters(spark, str(archive), stations, str(tmp_path / "out"))
     assert report.figures["files_read"] == 3
     assert tuples(report.tables["outputs"]) == [
@@ -60,6 +63,20 @@ def test_the_export_opens_only_listed_years_and_labels_by_folder(
     assert written == [HEADER, line(2, "2023-03-01 05:00:00+00:00")]
 
 
+def test_the_folders_of_other_stations_are_not_even_listed(spark, archive):
+    readings = read_archive(spark, str(archive), frame(spark, "stations", [station(2), station(3)]))
+    assert [path.split("/")[-4] for path in readings.inputFiles()] == ["locationid=2"]
+
+
+@pytest.mark.parametrize("folder", ["locationid=9", "locationid=1/year=2024"])
+def test_an_archive_without_files_of_the_stations_is_no_error(spark, tmp_path, stations, folder):
+    (tmp_path / "empty" / folder).mkdir(parents=True)
+    report = semesters.export_semesters(
+        spark, str(tmp_path / "empty"), stations, str(tmp_path / "out")
+    )
+    assert report.figures == {"rows_written": 0, "outputs": 0, "files_read": 0}
+
+
 def test_a_refresh_reads_and_writes_only_the_half_years_with_new_files(
     spark, tmp_path, archive, stations
 ):

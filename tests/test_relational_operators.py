@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hourloom.errors import ColumnError
-from hourloom.operators import columns, keys, lookup, payloads, quality
+from hourloom.operators import columns, keys, lookup, payloads, quality, ranks
 from hourloom.operators.feeds import MERGE_MODES, align, align_evenly
 from hourloom.operators.readings import to_wide
 from hourloom.schemas import AIR, BIGINT, FLOAT, HOUR_KEY, struct
@@ -55,10 +55,24 @@ def test_binned_rank_equals_a_plain_rank(spark):
     values = [rng.choice([*choices, rng.uniform(49.9, 50.1)]) for _ in range(300)]
     rows = frame(spark, "id int, g int, v double", [(n, n % 2, v) for n, v in enumerate(values)])
     plain = rows.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.desc("v"))))
-    binned = keys.rank_descending(rows, ["g"], "v", "r")
+    binned = ranks.rank_descending(rows, ["g"], "v", "r")
     assert tuples(binned, "id", "r") == tuples(plain, "id", "r")
 
 
+def test_the_binned_median_of_large_groups_equals_the_built_in_one(spark):
+    rng = random.Random(1)
+    sizes = enumerate([1, 2, 3, 4, 4, 50, 51])
+    values = [
+        (g, rng.choice([None, -2.5, 7.0, 7.0, rng.random()])) for g, n in sizes for _ in range(n)
+    ]
+    rows = frame(spark, "g int, v float", values + [(9, 1.0), (9, 2.0)])
+    binned = ranks.mean_and_median(rows, ["g"], "v", max_rows_in_task=10)
+    assert "percentile" not in plan_of(binned)
+    assert tuples(binned) == list(
+        map(pytest.approx, tuples(ranks.mean_and_median(rows, ["g"], "v")))
+    )
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_is_salted_once_it_is_too_large_to_broadcast(spark, configure, how):
     rows = frame(
