@@ -75,7 +75,7 @@ def month_of(instant: Column | str, zone: timezone) -> Column:
 
 def month_text(day: Column | str) -> Column:
     """Spell a date's month like '2024-12'."""
-    return F.date_format(day, "yyyy-MM")
+    return F.substring_index(day, "-", 2)
 
 
 def hour_of_day(instant: Column | str, zone: timezone) -> Column:

@@ -1,9 +1,9 @@
 """Data-quality summaries, each computed in a single pass over its inputs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourloom.operators.columns import floating_columns, quoted
+from hourloom.operators.columns import floating_columns, quoted, without_nan
 from hourloom.operators.feeds import key_census, merged_row_count
 from hourloom.operators.keys import has_null
 from hourloom.schemas import AIR, HOUR_KEY, WEATHER
@@ -14,28 +14,22 @@ _DATASETS = ("air", "weather", "merged")
 def column_profile(rows: DataFrame) -> DataFrame:
     """Give one row per column: its position, type, filled count and, for floats, its range."""
     floating = floating_columns(rows)
-    profiles = []
-    for number, (name, kind) in enumerate(rows.dtypes, start=1):
-        value = f"nanvl({quoted(name)}, NULL)" if name in floating else quoted(name)
-        ranged = value if name in floating else "CAST(NULL AS DOUBLE)"
-        figures = f"""
-            named_struct(
-                'column_no', {number},
-                'n_rows', count(*),
-                'n_filled', count({value}),
-                'min_value', CAST(min({ranged}) AS DOUBLE),
-                'max_value', CAST(max({ranged}) AS DOUBLE))
-        """
-        described = F.lit(name).alias("column_name"), F.lit(kind).alias("data_type")
-        profiles.append(F.struct(*described, F.expr(figures).alias("figures")))
-    return (
-        rows.agg(F.array(*profiles).alias("profiles"))
-        .selectExpr("inline(profiles)")
-        .selectExpr("column_name", "data_type", "figures.*")
-        .select(
-            "column_name", "column_no", "data_type", "n_rows", "n_filled", "min_value", "max_value"
+
+    def profile(number: int, name: str, kind: str) -> Column:
+        value = F.col(quoted(name))
+        ranged = (value if name in floating else F.lit(None)).cast("double")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(number).alias("column_no"),
+            F.lit(kind).alias("data_type"),
+            F.count("*").alias("n_rows"),
+            F.count(value).alias("n_filled"),
+            F.min(ranged).alias("min_value"),
+            F.max(ranged).alias("max_value"),
         )
-    )
+
+    profiles = [profile(number, *column) for number, column in enumerate(rows.dtypes, start=1)]
+    return without_nan(rows).agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def station_quality(air: DataFrame, weather: DataFrame, mode: str = "outer") -> DataFrame:

@@ -66,7 +66,7 @@ def read_hourly_csv(
 
 
 def _report_quality(report: JobReport, by_station: DataFrame) -> None:
-    stored = report.attach("quality", by_station)
+    stored = report.attach("quality_by_station", by_station)
     report.note(
         datasets=[row.asDict() for row in quality.dataset_sizes(stored).collect()],
         null_shares=[row.asDict() for row in quality.null_shares(stored).collect()],

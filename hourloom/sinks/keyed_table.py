@@ -9,7 +9,7 @@ table expects one writer at a time.
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from hourloom import storage
 from hourloom.errors import JobError, KeyViolationError
-from hourloom.functions.times import UTC, day_of
+from hourloom.functions.times import UTC, day_of, month_text
 from hourloom.operators.columns import conform, no_rows
 from hourloom.operators.keys import broken_keys, first_per_key, has_null, last_per_key
 from hourloom.schemas import DATE, INT, TEXT, struct
@@ -30,7 +30,7 @@ class _StagedLoad(NamedTuple):
     staging: storage.Staging
     n_rows: int
     keys: DataFrame
-    days: Mapping[str, int | None]
+    extent: Mapping[str, Any]
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ class KeyedTable:
         Returns the number inserted. Repeating a batch inserts, and writes, nothing.
         """
         with cached(first_per_key(conform(rows, self.schema), self.keys, order)) as batch:
-            stored = self._stored_keys(batch.agg(*self._day_range()).first().asDict())
+            stored = self._stored_keys(batch.agg(*self._extent()).first().asDict())
             with self._staged(batch.join(stored, list(self.keys), "left_anti"), batch_id) as load:
                 self._publish(load)
         return load.n_rows
@@ -106,11 +106,14 @@ class KeyedTable:
         newest = storage.newest_edition(self.spark, self.path)
         return newest or storage.next_numbered(self.spark, self.path, "edition")
 
-    def _log(self) -> DataFrame:
-        schema = struct(self.schema, load_no=INT, batch_id=TEXT, month=DATE)
-        if edition := storage.newest_edition(self.spark, self.path):
-            return self.spark.read.schema(schema).parquet(edition)
-        return no_rows(self.spark, schema)
+    def _log(self, months: str = "*") -> DataFrame:
+        """Read all loads' rows of the months that match a pattern; no others are even listed."""
+        schema = struct(self.schema, load_no=INT, batch_id=TEXT, month=TEXT)
+        edition, pattern = self._edition(), f"load_no=*/batch_id=*/month={months}"
+        if not storage.has_match(self.spark, edition, pattern):
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", edition)
+        return reader.parquet(f"{storage.literal(edition)}/{pattern}")
 
     def _day(self) -> Column:
         """A row's UTC day. All rows of a table without a time column share one."""
@@ -119,19 +122,21 @@ class KeyedTable:
         is_date = self.schema[self.time].dataType == DATE
         return F.col(self.time) if is_date else day_of(self.time, UTC)
 
-    def _day_range(self) -> list[Column]:
+    def _extent(self) -> list[Column]:
+        """Aggregates that tell which stored rows a batch can meet."""
         number = F.unix_date(self._day())
-        return [F.min(number).alias("first_day"), F.max(number).alias("last_day")]
+        months = F.transform(F.collect_set(F.trunc(self._day(), "month")), month_text)
+        return [F.min(number).alias("first"), F.max(number).alias("last"), months.alias("months")]
 
-    def _stored_keys(self, days: Mapping[str, int | None]) -> DataFrame:
-        ends = [F.date_from_unix_date(F.lit(days[end])) for end in ("first_day", "last_day")]
-        in_months = F.col("month").between(F.trunc(ends[0], "month"), ends[1])
-        return self._log().where(in_months & self._day().between(*ends)).select(*self.keys)
+    def _stored_keys(self, extent: Mapping[str, Any]) -> DataFrame:
+        in_months = self._log("{" + ",".join(extent["months"]) + "}")
+        in_days = F.unix_date(self._day()).between(extent["first"], extent["last"])
+        return in_months.where(in_days).select(*self.keys)
 
     def _count_stored(self, load: _StagedLoad) -> int:
         if not load.n_rows or not self.is_loaded():
             return 0
-        return load.keys.join(self._stored_keys(load.days), list(self.keys), "left_semi").count()
+        return load.keys.join(self._stored_keys(load.extent), list(self.keys), "left_semi").count()
 
     def _require_unique(self, load: _StagedLoad) -> None:
         if n_repeated := broken_keys(load.keys, self.keys).count():
@@ -139,13 +144,13 @@ class KeyedTable:
 
     @contextmanager
     def _staged(self, rows: DataFrame, batch_id: str) -> Iterator[_StagedLoad]:
-        batch = conform(rows, self.schema).withColumn("month", F.trunc(self._day(), "month"))
+        batch = conform(rows, self.schema).withColumn("month", month_text(self._day()))
         seen = Observation()
         batch = clustered(batch, ["month"], self.keys).observe(
             seen,
             F.count("*").alias("n_rows"),
             F.count_if(has_null(self.keys)).alias("n_null"),
-            *self._day_range(),
+            *self._extent(),
         )
         with storage.Staging(self.spark, self.path) as staging:
             folder = f"{staging.folder}/{batch_folder(batch_id)}"

@@ -107,7 +107,7 @@ class Staging:
             raise JobError(f"cannot publish {path}: is another job writing there?")
 
 
-def last_number(spark: SparkSession, folder: str, label: str) -> int:
+def _last_number(spark: SparkSession, folder: str, label: str) -> int:
     """Find the greatest N among the subfolders `label=N` of `folder`; 0 if there are none."""
     found = _matches(spark, folder, f"{label}={'[0-9]' * _DIGITS}")
     return int(found[len(found) - 1].getPath().getName()[-_DIGITS:]) if found else 0
@@ -115,13 +115,18 @@ def last_number(spark: SparkSession, folder: str, label: str) -> int:
 
 def next_numbered(spark: SparkSession, folder: str, label: str) -> str:
     """Give the path of the next of the subfolders `label=1`, `label=2`, ... of `folder`."""
-    return f"{folder}/{label}={last_number(spark, folder, label) + 1:0{_DIGITS}d}"
+    return f"{folder}/{label}={_last_number(spark, folder, label) + 1:0{_DIGITS}d}"
+
+
+def newest_numbered(spark: SparkSession, folder: str, label: str) -> str | None:
+    """Give the path of the last of the subfolders `label=N` of `folder`, if it has any."""
+    number = _last_number(spark, folder, label)
+    return f"{folder}/{label}={number:0{_DIGITS}d}" if number else None
 
 
 def newest_edition(spark: SparkSession, path: str) -> str | None:
     """Find the folder of a dataset's newest edition, if it has editions."""
-    number = last_number(spark, path, "edition")
-    return f"{path}/edition={number:0{_DIGITS}d}" if number else None
+    return newest_numbered(spark, path, "edition")
 
 
 def current(spark: SparkSession, path: str) -> str:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from hourloom import storage
 from hourloom.functions.times import HOUR, MICROS, hours_between, slot_number
+from hourloom.operators.columns import no_rows
 from hourloom.report import JobReport
-from hourloom.schemas import BIGINT, BOOLEAN, INT, TIME, struct
+from hourloom.schemas import BIGINT, BOOLEAN, TIME, struct
 from hourloom.session import cached
 from hourloom.sinks.layout import counted
 from hourloom.sinks.loads import has_batch, new_load
@@ -26,15 +27,15 @@ _SPELLS = struct(
     first_seen=TIME,
     last_seen=TIME,
     resumed_at=TIME,
-    load_no=INT,
     is_settled=BOOLEAN,
 )
 _SPAN = ["location_id", "first_seen", "last_seen"]
 
 
-def _spells(spark: SparkSession, output: str) -> DataFrame:
-    is_newest = F.col("load_no") == storage.last_number(spark, output, "load_no")
-    return spark.read.schema(_SPELLS).parquet(output).where(F.col("is_settled") | is_newest)
+def _open_spells(spark: SparkSession, output: str) -> DataFrame:
+    newest = storage.newest_numbered(spark, output, "load_no")
+    spells = spark.read.schema(_SPELLS).parquet(newest) if newest else no_rows(spark, _SPELLS)
+    return spells.where("NOT is_settled").select(*_SPELLS.names)
 
 
 def _join_spans(spans: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def _store_spells(output: str, readings: DataFrame, batch_id: str) -> int:
         clock = slots.selectExpr("unix_micros(max(landed_at))").first()[0]
         if clock is None:
             return 0
-        still_open = _spells(spark, output).where("NOT is_settled")
+        still_open = _open_spells(spark, output)
         spells = _join_spans(slots.select(*_SPAN).union(still_open.select(*_SPAN)))
         is_settled = (F.unix_micros("resumed_at") < clock - HORIZON_S * MICROS).eqNullSafe(True)
         spells, n_spells = counted(spells.withColumn("is_settled", is_settled))
@@ -75,8 +76,10 @@ def _store_spells(output: str, readings: DataFrame, batch_id: str) -> int:
 
 def read_outages(spark: SparkSession, output: str) -> DataFrame:
     """Read the outages as they are known now. Silence that still lasts is not among them."""
+    settled = spark.read.schema(_SPELLS).parquet(output).where("is_settled")
     return (
-        _spells(spark, output)
+        settled.select(*_SPELLS.names)
+        .union(_open_spells(spark, output))
         .where("resumed_at IS NOT NULL")
         .selectExpr("location_id", "last_seen AS silent_from", "resumed_at")
         .withColumn("silent_hours", hours_between("silent_from", "resumed_at"))

@@ -137,7 +137,7 @@ class TestKeyedTable:
         assert tuples(table.read()) == [(2, hour(0), 2.0)]
 
     def test_a_load_does_not_open_the_files_of_other_months(self, table, rain):
-        (old_file,) = Path(table.path).rglob("month=2024-11-01/*.parquet")
+        (old_file,) = Path(table.path).rglob("month=2024-11/*.parquet")
         # Made-up damage: reading this file would fail the load.
         old_file.write_bytes(b"not parquet")
         assert table.insert_absent(rain((1, 0, 5.0), (1, 1, 5.0)), "run", "rain") == 1
