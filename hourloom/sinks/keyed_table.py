@@ -106,14 +106,18 @@ class KeyedTable:
         newest = storage.newest_edition(self.spark, self.path)
         return newest or storage.next_numbered(self.spark, self.path, "edition")
 
-    def _log(self, months: str = "*") -> DataFrame:
-        """Read all loads' rows of the months that match a pattern; no others are even listed."""
+    def _log(self, months: Sequence[str] | None = None) -> DataFrame:
+        """Read the rows of all loads. With `months`, the other months are not even listed."""
         schema = struct(self.schema, load_no=INT, batch_id=TEXT, month=TEXT)
-        edition, pattern = self._edition(), f"load_no=*/batch_id=*/month={months}"
-        if not storage.has_match(self.spark, edition, pattern):
+        edition = self._edition()
+        if months is None:
+            folders = [edition] if storage.exists(self.spark, edition) else []
+        else:
+            pattern = "load_no=*/batch_id=*/month={" + ",".join(months) + "}"
+            folders = storage.glob(self.spark, edition, pattern)
+        if not folders:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", edition)
-        return reader.parquet(f"{storage.literal(edition)}/{pattern}")
+        return self.spark.read.load(folders, "parquet", schema, basePath=edition)
 
     def _day(self) -> Column:
         """A row's UTC day. All rows of a table without a time column share one."""
@@ -129,9 +133,8 @@ class KeyedTable:
         return [F.min(number).alias("first"), F.max(number).alias("last"), months.alias("months")]
 
     def _stored_keys(self, extent: Mapping[str, Any]) -> DataFrame:
-        in_months = self._log("{" + ",".join(extent["months"]) + "}")
         in_days = F.unix_date(self._day()).between(extent["first"], extent["last"])
-        return in_months.where(in_days).select(*self.keys)
+        return self._log(extent["months"]).where(in_days).select(*self.keys)
 
     def _count_stored(self, load: _StagedLoad) -> int:
         if not load.n_rows or not self.is_loaded():

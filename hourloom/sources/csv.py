@@ -39,8 +39,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str)
     return without_nan(rows.selectExpr(*schema.names))
 
 
-def _header(spark: SparkSession, path: str) -> list[str]:
-    first_line = spark.read.text(path).first()
+def _header(spark: SparkSession, path: str, **options: str | bool) -> list[str]:
+    first_line = spark.read.options(**options).text(path).first()
     return next(csv.reader([first_line.value])) if first_line else []
 
 
@@ -58,7 +58,7 @@ def read_by_header(
     rows by file name and line.
     """
     path = storage.current(spark, path)
-    spelled = _header(spark, path)
+    spelled = _header(spark, path, **options)
     names = [
         name.lower() if name.lower() in known.names else name for name in standard_names(spelled)
     ]
