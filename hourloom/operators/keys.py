@@ -4,8 +4,10 @@ These operators reduce each input partition before the shuffle, so a key with ve
 rows arrives at its final task as a few rows per partition.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,6 +57,21 @@ def top_per_key(
     return top.withColumnRenamed("_rank", rank_as) if rank_as else top.drop("_rank")
 
 
+def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key within each batch of a partition, without a shuffle.
+
+    Deduplicating a stream has no partial step of its own, so this goes before it.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 def has_null(keys: Sequence[str]) -> Column:
     """True if any of the key columns is null."""
     return F.expr(" OR ".join(f"{quoted(key)} IS NULL" for key in keys))

@@ -69,8 +69,11 @@ def _follow_parts(searches: DataFrame, parts: DataFrame, k: int) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     to_box = _length("greatest(min_{0} - {0}, {0} - max_{0}, 0)")
+    # Searches are small in bytes but fan out, so their size must not decide the number of tasks.
+    n_tasks = int(searches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        searches.withColumnRenamed("cube", "parent")
+        searches.repartition(n_tasks, "search")
+        .withColumnRenamed("cube", "parent")
         .join(parts, "parent")
         .withColumn("to_anchor", _length("{0} - anchor.{0}"))
         .withColumn("to_box", to_box)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hourloom.functions.times import DAY, LOCAL, day_of, offset_seconds
 from hourloom.functions.values import is_valid
+from hourloom.operators.keys import thin_copies
 from hourloom.operators.readings import pollutant_means
 from hourloom.report import JobReport
 from hourloom.schemas import BIGINT, DATE, DOUBLE, POLLUTANTS, TEXT, TIME, struct
@@ -45,10 +46,10 @@ def deduplicate_readings(
     spark: SparkSession, inbox: str, output: str, every: str | None = None
 ) -> JobReport:
     """Append each on-time reading of a sensor to a log once, however often it is sent."""
-    readings = on_time(arriving(spark, inbox, "measurements").where("sensors_id IS NOT NULL"))
-    once = readings.select(*READING_LOG.names).dropDuplicates(
-        ["location_id", "sensors_id", "datetime"]
-    )
+    key = ["location_id", "sensors_id", "datetime"]
+    readings = arriving(spark, inbox, "measurements").select(*READING_LOG.names)
+    counted = readings.where(is_on_time() & F.isnotnull("sensors_id"))
+    once = on_time(thin_copies(counted, key)).dropDuplicates(key)
     run(spark, to_log(once, output), every=every)
     return JobReport("deduplicate-readings", output)
 

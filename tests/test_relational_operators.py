@@ -42,6 +42,13 @@ def test_a_chosen_row_wins_whole_with_its_nulls(spark):
     ]
 
 
+def test_copies_are_thinned_without_a_shuffle_and_without_losing_a_key(spark):
+    rows = frame(spark, "k int, v double", [(1, None), (1, 5.0), (None, 6.0), (2, 7.0)] * 50)
+    thinned = keys.thin_copies(rows.coalesce(1), ["k"])
+    assert "Exchange" not in plan_of(thinned)
+    assert tuples(thinned) == [(None, 6.0), (1, None), (2, 7.0)]
+
+
 def test_null_and_repeated_keys_are_split_off_with_all_their_rows(spark):
     rows = frame(spark, "a int, b int, v int", [(1, 1, 1), (1, 1, 1), (1, 2, 2), (None, 2, 3)])
     sound, broken = keys.split_on_broken_keys(rows, keys.broken_keys(rows, ["a", "b"]))
