@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from hourloom.functions.times import HOUR, slot_start
 from hourloom.functions.values import is_valid
-from hourloom.schemas import HOUR_KEY, POLLUTANTS
+from hourloom.schemas import HOUR_KEY, MASS_UNITS, POLLUTANTS
+
+# The molar masses of the measured gases in g/mol, and the litres of a mole at 25 °C and 1 atm.
+MOLAR_MASSES = {"co": 28.01, "no2": 46.01, "o3": 48.00, "so2": 64.07}
+MOLAR_VOLUME = 24.45
 
 
 def valid_readings(readings: DataFrame) -> DataFrame:
@@ -15,6 +19,15 @@ def valid_readings(readings: DataFrame) -> DataFrame:
     return readings.where(is_valid() & F.col("datetime").isNotNull())
 
 
+def in_mass_units(readings: DataFrame) -> DataFrame:
+    """Convert gases given in ppm to µg/m³. A value in any other or no unit becomes null."""
+    factor = F.when(F.col("units") == MASS_UNITS, 1.0)
+    for gas, molar_mass in MOLAR_MASSES.items():
+        in_ppm = (F.col("units") == "ppm") & (F.col("parameter") == gas)
+        factor = factor.when(in_ppm, 1000 * molar_mass / MOLAR_VOLUME)
+    return readings.withColumns({"value": F.col("value") * factor, "units": F.lit(MASS_UNITS)})
+
+
 def pollutant_means(pollutants: Sequence[str] = POLLUTANTS) -> list[Column]:
     """One aggregate per pollutant: the mean of its values.
 
