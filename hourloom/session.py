@@ -69,14 +69,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return storage.make_session_folder(spark, shared_folder(spark), f"hourloom-{label}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Cut the lineage of `rows` by writing them to the shared folder and reading them back.
 
     The result survives the loss of any executor, and Spark knows its true size when it plans joins.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -53,7 +53,7 @@ class Service:
     def _ask_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, url in enumerate(batch["url"].to_pylist()):
-                body, error, attempts = self.ask_once(url)
+                body, error, attempts = self.fetch(url)
                 yield (
                     batch.slice(index, 1)
                     .append_column("body", pa.array([body], pa.string()))
@@ -61,7 +61,7 @@ class Service:
                     .append_column("attempts", pa.array([attempts], pa.int32()))
                 )
 
-    def ask_once(self, url: str) -> tuple[str | None, str | None, int]:
+    def fetch(self, url: str) -> tuple[str | None, str | None, int]:
         """Fetch one URL at this connection's pace, and return its body, error and attempts."""
         for attempt in range(1, self.attempts + 1):
             next_turn = time.monotonic() + self.connections / self.requests_per_second

@@ -237,19 +237,19 @@ class TestFetching:
 
     def test_passing_failures_are_retried_and_refusals_are_not(self):
         busy, gone = (HTTPError("url", code, "no", None, None) for code in (429, 404))
-        assert self.failing_first(busy, URLError("reset")).ask_once("url") == ("fine", None, 3)
-        assert self.failing_first(busy, busy, busy).ask_once("url") == (
+        assert self.failing_first(busy, URLError("reset")).fetch("url") == ("fine", None, 3)
+        assert self.failing_first(busy, busy, busy).fetch("url") == (
             None,
             "HTTP Error 429: no",
             3,
         )
-        assert self.failing_first(gone).ask_once("url") == (None, "HTTP Error 404: no", 1)
+        assert self.failing_first(gone).fetch("url") == (None, "HTTP Error 404: no", 1)
 
     def test_each_connection_keeps_to_its_share_of_the_rate(self, tmp_path):
         url = "file://" + write_text(tmp_path / "answer.json", "{}")
         service = Service(requests_per_second=40, connections=4, get=http_get)
         started = time.monotonic()
-        assert [service.ask_once(url) for _ in range(3)] == [("{}", None, 1)] * 3
+        assert [service.fetch(url) for _ in range(3)] == [("{}", None, 1)] * 3
         assert time.monotonic() - started >= 0.3
 
     def test_a_service_that_cannot_be_reached_leaves_its_errors(self, spark, tmp_path):
