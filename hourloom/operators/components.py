@@ -8,7 +8,8 @@ with the logarithm of a component's size rather than with the length of its long
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourloom.session import materialize
+from hourloom.operators.lookup import join_summary
+from hourloom.session import materialize, workspace
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -19,11 +20,12 @@ def _large_star(edges: DataFrame) -> DataFrame:
     # The root of a large component has many edges. It is only ever a join key on the streamed
     # side, where adaptive execution splits it, and never a group that one task has to hold.
     least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    moved = join_summary(edges, least, ["low"], "left")
+    return moved.selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    moved = edges.join(_least_neighbours(edges), "high")
+    moved = join_summary(edges, _least_neighbours(edges), ["high"])
     return moved.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
 
 
@@ -38,12 +40,12 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     `edges` has the columns `a` and `b`. Nodes may be of any type that Spark can order.
     """
-    stars = materialize(
-        edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
-    )
-    while not _only_stars(stars):
-        stars = materialize(_small_star(_large_star(stars)))
-    roots = stars.selectExpr("high AS node", "low AS component")
+    ordered = edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    with workspace(edges.sparkSession) as store:
+        stars = store(ordered.distinct())
+        while not _only_stars(stars):
+            stars = store(_small_star(_large_star(stars)))
+        roots = materialize(stars.selectExpr("high AS node", "low AS component"))
     return nodes.join(roots, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )

@@ -56,6 +56,17 @@ def join_lookup(
     return salted_join(rows, lookup, keys, how, spread_by)
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join an aggregate by `keys` back to its rows, where it is too large to copy for salting.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. An
+    aggregate is partitioned by its keys already and would not be shuffled, so it is dealt anew.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
 def attach_coordinates(rows: DataFrame, stations: DataFrame) -> DataFrame:
     """Add each row's station `lat` and `lon`; they are null for unlisted stations."""
     return join_lookup(rows, stations.select("location_id", "lat", "lon"), "left")

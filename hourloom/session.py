@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import itertools
 import re
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
@@ -30,6 +31,9 @@ _LOCAL_SETTINGS = {
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.ui.showConsoleProgress": "false",
 }
+_TIDY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def is_single_machine(master: str) -> bool:
@@ -55,9 +59,9 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session without that setting falls back to a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if named:
+        return named
     if not is_single_machine(context.master):
         raise JobError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hourloom-"))
@@ -69,15 +73,45 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return storage.make_session_folder(spark, shared_folder(spark), f"hourloom-{label}")
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the queries that start in the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _stored(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.mode("append").parquet(folder, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Cut the lineage of `rows` by writing them to the shared folder and reading them back.
 
     The result survives the loss of any executor, and Spark knows its true size when it plans joins.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, scratch_folder(rows.sparkSession, "rows"), partition_by)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Yield a form of `materialize` for the steps of a long job, which keeps its disk use low.
+
+    A step's shuffle files go as soon as it has ended, and the tables go on leaving the block. The
+    job's result must therefore be materialized or written inside the block.
+    """
+    numbers = itertools.count()
+    with storage.Staging(spark, shared_folder(spark)) as staging, configured(spark, _TIDY):
+        yield lambda rows: _stored(rows, f"{staging.folder}/step-{next(numbers)}")
 
 
 @contextmanager
