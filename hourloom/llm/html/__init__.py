@@ -1,0 +1 @@
+"""Extracting the main text of web pages."""

@@ -1,0 +1,191 @@
+"""Reading HTML, however broken, into a tree of block elements whose leaves are runs of text."""
+
+import re
+from collections import defaultdict
+from html import unescape
+from typing import NamedTuple
+
+# Words in tag names and in class, id, role and itemprop attributes, by what they hint at.
+CUES = {
+    "article": "article main story entry post prose",
+    "content": "content text body copy",
+    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager"
+    " toolbar skip links",
+    "header": "header head hdr masthead topbar top logo brand",
+    "footer": "footer foot ftr bottom copyright legal imprint colophon contentinfo",
+    "aside": "aside sidebar side rail widget related recommended popular trending teaser"
+    " complementary",
+    "advert": "ad ads adv advert adverts advertisement advertising adslot adbox adsbygoogle sponsor"
+    " sponsored promo promotion banner",
+    "notice": "notice cookie cookies consent gdpr popup modal dialog alert overlay paywall"
+    " disclaimer",
+    "form": "form fieldset label newsletter subscribe subscription signup login search",
+    "comments": "comment comments cmt reply replies respond responses discussion disqus thread"
+    " feedback",
+    "share": "share sharing social follow tags",
+}
+CONTENT_CUES = 0b11
+
+# HTML elements that flow within a line, that have no end tag, and that show no running text.
+_INLINE = set(
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q"
+    " ruby s samp small span strike strong sub sup time tt u var wbr input link meta picture"
+    " source".split()
+)
+_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_UNSEEN = set("audio button canvas datalist object option select svg template video".split())
+# The open elements that a start tag ends. Any block also ends a paragraph.
+_ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
+
+_TOKEN = re.compile(
+    r"""
+      ([^<]++|<(?![a-z/!?]))
+    | <!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(script|style|title|textarea|noscript|iframe|noframes)(?=[\s/>]).*?(?:</\2\b[^>]*+>?|\Z)
+    | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
+    | <[^>]*+>?
+    """,
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_CUE_BITS = {word: 1 << bit for bit, words in enumerate(CUES.values()) for word in words.split()}
+
+
+class Node(NamedTuple):
+    """A block element, or a run of text if `tag` is empty. `cues` has a bit per entry of CUES."""
+
+    parent: int
+    tag: str
+    cues: int
+    text: str = ""
+    link_share: float = 0.0
+    n_controls: int = 0
+
+
+class _Open(NamedTuple):
+    """An open element: the block that its text belongs to, and what that text inherits."""
+
+    tag: str
+    block: int
+    inline_cues: int
+    in_link: bool
+    is_hidden: bool
+
+
+def _decoded(text: str) -> str:
+    """Decode character references. Python refuses to read numbers of thousands of digits."""
+    if "&#" in text:
+        text = re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text)
+    return unescape(text)
+
+
+def _read_attributes(attributes: str) -> tuple[int, bool]:
+    cues, is_hidden = 0, False
+    for name, value in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name in ("class", "id", "role", "itemprop"):
+            for word in _WORD.findall(value):
+                cues |= _CUE_BITS.get(word.lower(), 0)
+        elif name == "hidden" or name == "style" and _HIDING.search(value):
+            is_hidden = True
+    return cues, is_hidden
+
+
+class _Builder:
+    """Appends the nodes of one page to a list, parents before children."""
+
+    def __init__(self, nodes: list[Node]):
+        self._nodes = nodes
+        self._stack = [_Open("", len(nodes), 0, False, False)]
+        # Where on the stack each tag is open, and where elements that are not inline are.
+        self._places, self._scopes = defaultdict(list), [0]
+        self._run = []
+        nodes.append(Node(-1, "html", 0))
+
+    def text(self, text: str) -> None:
+        if not self._stack[-1].is_hidden and (self._run or not text.isspace()):
+            self._run.append((_decoded(text), self._stack[-1]))
+
+    def end_run(self) -> None:
+        if not self._run:
+            return
+        whole, cues, n_linked = "".join([text for text, _ in self._run]), -1, 0
+        for text, within in self._run:
+            cues &= within.inline_cues if text.strip() else -1
+            n_linked += len(text) * within.in_link
+        if shown := " ".join(whole.split()):
+            self._nodes.append(Node(within.block, "", cues, shown, n_linked / len(whole)))
+        self._run.clear()
+
+    def start(self, tag: str, attributes: str) -> None:
+        cues, is_hidden = _read_attributes(attributes) if attributes else (0, False)
+        cues |= _CUE_BITS.get(tag, 0)
+        is_inline = tag in _INLINE or tag in _UNSEEN
+        while not is_inline:
+            inner = self._stack[self._scopes[-1]].tag
+            if not (inner == "p" and tag != "br" or inner in _ENDS.get(tag, ())):
+                break
+            self.end(inner)
+        _, block, inline_cues, in_link, was_hidden = self._stack[-1]
+        is_hidden = is_hidden or was_hidden or tag in _UNSEEN
+        if tag in ("input", "button", "select"):
+            holder = self._nodes[block]
+            self._nodes[block] = holder._replace(n_controls=holder.n_controls + 1)
+        if not is_inline and not is_hidden:
+            self.end_run()
+        if tag in _VOID or attributes.endswith("/") and (tag == "svg" or self._places["svg"]):
+            return
+        if is_inline or is_hidden:
+            inline_cues |= cues
+        else:
+            self._nodes.append(Node(block, tag, cues | inline_cues))
+            block, inline_cues = len(self._nodes) - 1, 0
+        if not is_inline or tag in _UNSEEN:
+            self._scopes.append(len(self._stack))
+        self._places[tag].append(len(self._stack))
+        self._stack.append(_Open(tag, block, inline_cues, in_link or tag == "a", is_hidden))
+
+    def end(self, tag: str) -> None:
+        if not self._places[tag]:
+            return
+        place = self._places[tag][-1]
+        if self._stack[place - 1].block != self._stack[-1].block:
+            if tag in _INLINE and tag != "a":
+                return
+            self.end_run()
+        while self._scopes[-1] >= place:
+            self._scopes.pop()
+        while len(self._stack) > place:
+            self._places[self._stack.pop().tag].pop()
+
+
+def parse(pages: list[str]) -> list[Node]:
+    """Give the nodes of all pages in document order. Each page begins with a root, of parent -1.
+
+    What a browser does not show as running text is left out: markup, comments, scripts, styles,
+    controls and hidden elements. A line break ends a run, and white space in a run is one space.
+    """
+    nodes = []
+    for page in pages:
+        builder = _Builder(nodes)
+        for token in _TOKEN.finditer(page.removeprefix("\ufeff")):
+            text, _, is_end, tag, attributes = token.groups()
+            if text:
+                builder.text(text)
+            elif not tag or (tag := tag.lower()) in ("html", "head", "body"):
+                continue
+            elif is_end:
+                builder.end(tag)
+            else:
+                builder.start(tag, attributes)
+        builder.end_run()
+    return nodes

@@ -1,0 +1,111 @@
+"""Choosing the main text of pages with boosted trees and hierarchical decoding.
+
+The trees give every node the log-odds that it holds main text. Taken node by node, those answers
+could keep a paragraph inside a sidebar that is dropped, or keep a container but nothing in it.
+Decoding finds the likeliest choice in which a node is kept exactly if one of its children is.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+
+from hourloom.llm.boosting import Forest, fit_forest
+from hourloom.llm.html.dom import Node, parse
+from hourloom.llm.html.features import Trees, describe
+from hourloom.llm.texts import batch_function, draw_of, lowest_draws, text_or_empty
+from hourloom.llm.tiles import matrix_of
+from hourloom.session import workspace
+
+
+def decode(nodes: list[Node], log_odds: np.ndarray) -> list[bool]:
+    """Tell which nodes are in the consistent choice with the greatest sum of log-odds."""
+    # The slot after the last node stands for the parent of the roots.
+    worth, gains = log_odds.tolist(), [0.0] * (len(nodes) + 1)
+    best_worth, best_child = [-math.inf] * (len(nodes) + 1), [None] * (len(nodes) + 1)
+    for index in reversed(range(len(nodes))):
+        parent = nodes[index].parent
+        if nodes[index].tag:
+            worth[index] += gains[index] or best_worth[index]
+        if worth[index] > 0:
+            gains[parent] += worth[index]
+        if parent >= 0 and worth[index] >= best_worth[parent]:
+            best_worth[parent], best_child[parent] = worth[index], index
+    kept = [False] * len(nodes) + [True]
+    for index, node in enumerate(nodes):
+        kept[index] = kept[node.parent] and (worth[index] > 0 or best_child[node.parent] == index)
+    return kept[:-1]
+
+
+@dataclass(frozen=True)
+class Extractor:
+    """A forest that scores the nodes of pages."""
+
+    forest: Forest
+
+    def _extract(self, pages: list[str]) -> list[str]:
+        nodes, lines = parse(pages), []
+        log_odds = self.forest.log_odds(describe(nodes, Trees(nodes)))
+        for node, is_kept in zip(nodes, decode(nodes, log_odds)):
+            if node.parent < 0:
+                lines.append([])
+            elif is_kept and node.text:
+                lines[-1].append(node.text)
+        return ["\n".join(page) for page in lines]
+
+    def main_text(self, html: Column | str) -> Column:
+        """Give the article of a whole page, one block to a line, with references decoded.
+
+        A page that is null, empty or without main text gives the empty text; so does one where
+        keeping and dropping tie. Broken markup and any depth of nesting are accepted. The result
+        depends on the page alone, so equal pages give equal texts.
+        """
+        return batch_function(lambda: self._extract, "string")(text_or_empty(html))
+
+
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes = parse(batch["html"].to_pylist())
+        trees = Trees(nodes)
+        pages = np.cumsum(trees.is_root) - 1
+        wanted = [set(text.split("\n")) - {""} for text in batch["text"].to_pylist()]
+        is_main = np.array([node.text in wanted[page] for node, page in zip(nodes, pages)])
+        features = describe(nodes, trees)
+        offsets = np.arange(0, features.size + 1, features.shape[1])
+        yield pa.record_batch(
+            {
+                "page": batch["page"].take(pages),
+                "node": trees.own - trees.roots,
+                "features": pa.ListArray.from_arrays(offsets, features.ravel()),
+                "label": trees.below(is_main) > 0,
+            }
+        )
+
+
+def fit_extractor(
+    labelled: DataFrame,
+    html_column: str = "html",
+    text_column: str = "text",
+    max_nodes: int = 150_000,
+) -> Extractor:
+    """Learn from pages and their main texts, on at most `max_nodes` of their nodes.
+
+    A block is main text if it is one of the text's lines. Nulls count as empty, repeated rows count
+    once, and other columns are ignored. An empty table gives an extractor that keeps nothing.
+    """
+    pages = labelled.select(
+        text_or_empty(html_column).alias("html"), text_or_empty(text_column).alias("text")
+    )
+    pages = pages.distinct().selectExpr("*", "xxhash64(html, text) AS page")
+    with workspace(labelled.sparkSession) as store:
+        nodes = store(
+            pages.mapInArrow(_examples, "page long, node long, features array<float>, label boolean")
+        )
+        sample = lowest_draws(nodes, draw_of("page", "node"), nodes.count(), max_nodes).toArrow()
+    if not len(sample):
+        return Extractor(Forest(0.0, []))
+    rows, labels = matrix_of(sample["features"], np.float32), sample["label"].to_numpy()
+    return Extractor(fit_forest(rows, labels, n_trees=80, depth=6, rate=0.25))

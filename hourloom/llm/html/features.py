@@ -1,0 +1,117 @@
+"""Describing each node of a batch of pages by numbers that do not depend on the language."""
+
+import numpy as np
+
+from hourloom.llm.html.dom import CONTENT_CUES, CUES, Node
+
+# Tags that play the same part. Runs of text are kind 1, and other containers kind 0.
+_KINDS = ("", "p", "h1", "h2 h3 h4 h5 h6", "li dt dd", "ul ol dl", "td th", "pre blockquote figure")
+_KIND_OF = {tag: kind for kind, tags in enumerate(_KINDS, 1) for tag in tags.split(" ")}
+_SENTENCE_ENDS = (".", "!", "?", '"', "”", "。")
+
+
+class Trees:
+    """The shape of parsed pages. Nodes are in document order, so a subtree is a range of them."""
+
+    def __init__(self, nodes: list[Node]):
+        parents = [node.parent for node in nodes]
+        ends = list(range(1, len(nodes) + 1))
+        for child in reversed(range(len(nodes))):
+            if (parent := parents[child]) >= 0 and ends[child] > ends[parent]:
+                ends[parent] = ends[child]
+        self.own, self.ends = np.arange(len(nodes)), np.array(ends)
+        self.is_root = np.array(parents) < 0
+        self.parents = np.where(self.is_root, self.own, parents)
+        self.roots = self.nearest(self.is_root)
+
+    def below(self, values: np.ndarray) -> np.ndarray:
+        """Sum values over each node's subtree."""
+        totals = np.append(0, np.cumsum(values))
+        return totals[self.ends] - totals[:-1]
+
+    def above(self, values: np.ndarray) -> np.ndarray:
+        """Sum values over each node and its ancestors."""
+        return np.cumsum(values - np.bincount(self.ends, values, len(values) + 1)[:-1])
+
+    def before(self, values: np.ndarray) -> np.ndarray:
+        """Sum values over the nodes that come earlier on the same page."""
+        totals = np.cumsum(values) - values
+        return totals - totals[self.roots]
+
+    def children(self, values: np.ndarray) -> np.ndarray:
+        """Sum values over each node's children."""
+        return np.bincount(self.parents, values * ~self.is_root, len(values))
+
+    def nearest(self, is_marked: np.ndarray) -> np.ndarray:
+        """Find the closest marked node among each node and its ancestors, or else the root."""
+        found = np.where(is_marked, self.own, self.parents)
+        while not np.array_equal(found, further := found[found]):
+            found = further
+        return found
+
+    def page_maximum(self, values: np.ndarray) -> np.ndarray:
+        """Give the greatest value on each node's page."""
+        maxima = np.maximum.reduceat(values, np.flatnonzero(self.is_root))
+        return maxima[np.cumsum(self.is_root) - 1]
+
+
+def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return part / np.maximum(whole, 1)
+
+
+def describe(nodes: list[Node], trees: Trees) -> np.ndarray:
+    """Give a row of features per node: its subtree, ancestors, siblings and attribute words."""
+    _, tags, cues, texts, link_shares, n_controls = zip(*nodes)
+    kinds, cues = np.array([_KIND_OF.get(tag, 0) for tag in tags]), np.array(cues)
+    lengths = np.array([len(text) for text in texts])
+    linked = np.rint(lengths * np.array(link_shares)).astype(int)
+    finished = np.array([text.endswith(_SENTENCE_ENDS) for text in texts])
+    up, root, ones = trees.parents, trees.roots, np.ones(len(nodes), int)
+    is_run, is_title = kinds == _KIND_OF[""], kinds == _KIND_OF["h1"]
+    is_clutter = cues > CONTENT_CUES
+    is_article, is_content = (cues & 1 > 0) & ~is_clutter, (cues > 0) & ~is_clutter
+
+    size, prose, n_runs = trees.below(lengths), trees.below(lengths - linked), trees.below(is_run)
+    link_density, page_share = 1 - _ratio(prose, size), _ratio(prose, prose[root])
+    text_density, run_length = _ratio(size, trees.ends - trees.own), _ratio(size, n_runs)
+    n_titles, n_children = trees.below(is_title), trees.children(ones)
+    controls, depth = trees.below(np.array(n_controls)), trees.above(ones)
+    finished_share = _ratio(trees.below(finished), n_runs)
+    # The text in a node's own paragraphs, as against that in deeper containers.
+    own_prose = trees.children(np.where(is_run | (n_runs == 1), prose, 0)) * (n_runs > 1)
+    dominance = _ratio(own_prose, trees.page_maximum(own_prose))
+    is_core = dominance == 1
+    holds_core = trees.below(is_core) > 0
+
+    block, group = np.where(is_run, up, trees.own), trees.nearest(n_runs > 1)
+    outer = trees.nearest(n_runs < n_runs[up])[group]
+    clutter, content = trees.nearest(is_clutter), trees.nearest(is_content)
+    with_title, with_core = trees.nearest(n_titles > 0), trees.nearest(holds_core)
+    branch = trees.nearest(holds_core | holds_core[up])
+    following = np.minimum(trees.ends, len(nodes) - 1)
+    following = np.where(trees.ends < trees.ends[up], following, trees.own)
+    preceding = trees.own.copy()
+    preceding[following[following != trees.own]] = trees.own[following != trees.own]
+
+    subtree = [size, n_runs, link_density, page_share, text_density, finished_share, controls]
+    subtree += [is_run, kinds[block], kinds[up[block]], n_children, n_titles, holds_core]
+    subtree += [trees.below(is_article), _ratio(trees.below(lengths * (clutter != root)), size)]
+    position = [depth, _ratio(trees.before(lengths), size[root]), trees.before(is_title)]
+    position += [trees.before(is_core), trees.before(is_article), n_titles[root]]
+    position += [trees.before(is_run), n_runs[root] - trees.before(is_run) - n_runs]
+    position += [depth[block] - depth[with_title], depth[block] - depth[with_core]]
+    position += [trees.page_maximum(depth * is_core) - depth[with_core], page_share[with_title]]
+    siblings = [n_children[up], _ratio(size, size[up]), dominance[group], n_titles[group]]
+    siblings += [run_length[group], run_length[up[outer]], _ratio(size[outer], size[up[outer]])]
+    for other in (preceding[block], following[block]):
+        siblings += [size[other], link_density[other], kinds[other]]
+    for other in (group, branch):
+        siblings += [value[other] for value in (link_density, page_share, finished_share, n_runs)]
+    siblings += [controls[branch], kinds[branch], n_titles[branch], link_density[with_core]]
+    words = [cues[clutter] >> bit & 1 for bit in range(len(CUES))]
+    words += [trees.above(is_clutter), trees.above(is_clutter & (n_titles == 0) & ~holds_core)]
+    words += [trees.above(is_clutter & (trees.below(is_content) + n_titles == 0))]
+    words += [trees.above(is_article), trees.above(is_content), trees.below(is_article)[root]]
+    words += [depth[content] - depth[clutter], page_share[clutter], page_share[content]]
+    words += [n_titles[clutter], n_titles[content], depth[block] - depth[content]]
+    return np.array(subtree + position + siblings + words, np.float32).T

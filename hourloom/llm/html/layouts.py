@@ -1,0 +1,220 @@
+"""Labelled pages to learn from where nobody has labelled any: placeholder text in common layouts.
+
+The features of a node know the length and the last sign of its text but none of its words, so
+placeholders teach as much as real text would. Pages vary in how much their markup gives away: some
+use semantic tags, some telling class names, and some neither.
+"""
+
+from collections.abc import Iterator
+from random import Random
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from hourloom.llm.html.dom import CUES
+
+# The semantic elements for each part of a page, and the letters of main and of other text.
+_TAGS = {
+    "article": ["article", "article", "main"],
+    "menu": ["nav"],
+    "header": ["header"],
+    "footer": ["footer"],
+    "aside": ["aside"],
+    "form": ["form"],
+}
+_MAIN, _OTHER = "m", "x"
+
+
+def _tag(name: str, inner: str) -> str:
+    return f"<{name}>{inner}</{name.split()[0]}>"
+
+
+class _Page(Random):
+    """Composes one page, and notes the lines of its main text in `lines`."""
+
+    def __init__(self, number: int):
+        super().__init__(number)
+        self.lines = []
+        self._semantic = self.choice([0, 0, 0.5, 1, 1])
+        self._telling = self.choice([0, 0.7, 1, 1, 1])
+        self._paragraph = self.choice(["p"] * 6 + ["div", "div", "br"])
+        self._length = self.choice([20, 80, 200, 300, 500])
+        self._finished = self.choice([0.2, 0.9, 0.9, 1, 1])
+
+    def _maybe(self, chance: float, *parts) -> str:
+        return "".join(part() for part in self.sample(parts, len(parts)) if self.random() < chance)
+
+    def _several(self, least: int, most: int, part) -> str:
+        return "".join(part() for _ in range(self.randint(least, most)))
+
+    def _words(self, length: int, finished: float = 0.2, letter: str = _OTHER) -> str:
+        spread = 1.0 if letter == _MAIN else 0.6
+        text = letter * max(1, round(length * self.lognormvariate(0, spread)))
+        return text + "." * (self.random() < finished)
+
+    def _box(self, cue: str, inner: str, is_marked: bool = False) -> str:
+        if not is_marked and self.random() >= self._telling:
+            return _tag("div", inner)
+        if cue in _TAGS and self.random() < self._semantic:
+            return _tag(self.choice(_TAGS[cue]), inner)
+        also = self.choice(["post", "content", "main", *[""] * 15])
+        return _tag(f'div class="{also} {self.choice(CUES[cue].split())}"', inner)
+
+    def _link(self, length: int = 7) -> str:
+        return _tag("a", self._words(length))
+
+    def _links(self, length: int = 7) -> str:
+        item, around = self.choice(
+            [("<li>{}</li>", "<ul>{}</ul>")] * 3
+            + [("{} ", "{}"), ("{} | ", "{}"), ("{}<br>", "{}"), ("<div>{}</div>", "{}")]
+        )
+        return around.format(self._several(2, 7, lambda: item.format(self._link(length))))
+
+    def _blurb(self, length: int = 70) -> str:
+        text = self._words(length, 0.85) + self._maybe(0.25, self._link)
+        return self.choice([text, _tag("p", text), _tag("p", text), _tag("div", text)])
+
+    def _caption(self) -> str:
+        return _tag(self.choice(["h2", "h3", "h4", "div"]), self._words(12))
+
+    def _menu(self) -> str:
+        return self._box("menu", self._links())
+
+    def _masthead(self) -> str:
+        name = _tag(self.choice(["h1", "div", "div"]), self.choice([self._link, self._words])(14))
+        return self._box("header", name + self._maybe(0.5, self._menu, lambda: self._blurb(40)))
+
+    def _footer(self) -> str:
+        return self._box("footer", self._blurb() + self._maybe(0.4, self._links, self._blurb))
+
+    def _advert(self, is_marked: bool = False) -> str:
+        blurb = self._blurb(self.choice([40, 70, 200]))
+        return self._box("advert", self.choice([blurb, blurb, self._link(40)]), is_marked)
+
+    def _notice(self, is_marked: bool = False) -> str:
+        inner = self._blurb(140) + self._maybe(0.5, lambda: "<button></button>", self._link)
+        return self._box("notice", inner, is_marked)
+
+    def _form(self) -> str:
+        words = self._maybe(0.6, self._caption, self._blurb, lambda: _tag("label", self._words(9)))
+        return self._box("form", words + "<input><button></button>", self.random() < 0.8)
+
+    def _share(self) -> str:
+        return self._box("share", self._maybe(0.3, self._caption) + self._links())
+
+    def _related(self) -> str:
+        return self._box("aside", self._maybe(0.7, self._caption) + self._links(35))
+
+    def _sidebar(self, is_marked: bool = False) -> str:
+        holder = "article" if self.random() < self._semantic * self._telling / 2 else "div"
+
+        def teasers() -> str:
+            return self._several(1, 4, lambda: _tag(holder, _tag("h3", self._link(30)) + about()))
+
+        def about() -> str:
+            return self._blurb(self.choice([70, 200]))
+
+        inner = self._maybe(0.5, teasers, about, self._links) or about()
+        return self._box("aside", self._maybe(0.7, self._caption) + inner, is_marked)
+
+    def _comments(self, is_marked: bool = False) -> str:
+        holder = self.choice(["div", "div", "li", "article" if self._semantic else "div"])
+        holder += ' class="comment"' * (self.random() < 0.7 * self._telling)
+        body = self.choice(["p", "p", "div", 'div class="text"' if self._telling else "p"])
+        author = self.choice(["<div>{}</div>", "<div><a>{}</a></div>", "<b>{}</b>", "<h4>{}</h4>", ""])
+        length, reply = self.choice([50, 150, 400]), self._maybe(0.4, self._link)
+
+        def comment() -> str:
+            said = self._several(1, 2, lambda: _tag(body, self._words(length, 0.85)))
+            return _tag(holder, author.format(self._words(12)) + said + reply)
+
+        thread = self._several(1, 7, comment)
+        thread = _tag("ol", thread) if holder.startswith("li") else thread
+        inner = self._maybe(0.7, self._caption) + thread + self._maybe(0.3, self._form)
+        return self._box("comments", inner, is_marked)
+
+    def _line(self, tag: str, length: int, finished: float = 0.3) -> str:
+        self.lines.append(text := self._words(length, finished, _MAIN))
+        if self.random() < 0.2:
+            cut = self.choice([self.randint(3, 40)] * 4 + [self.randint(0, len(text))])
+            text = _tag("a", text[:cut]) + text[cut:]
+        return f"{text}<br>" if tag == "br" else _tag(tag, text)
+
+    def _insert(self) -> str:
+        def row() -> str:
+            return _tag("tr", self._several(2, 3, lambda: self._line("td", 12)))
+
+        length = self.choice([15, 60, self._length])
+        inserts = [
+            lambda: self._line(self.choice(["h2", "h3"]), 30),
+            lambda: self._line(self.choice(["h2", "h3"]), 30),
+            lambda: _tag("ul", self._several(1, 5, lambda: self._line("li", length, 0.6))),
+            lambda: _tag("blockquote", self._line("p", length, 0.9)),
+            lambda: self._line(self.choice(["pre", "blockquote"]), length, 0.6),
+            lambda: _tag("table", self._several(1, 3, row)),
+            lambda: _tag("figure", self._line("figcaption", 40)),
+            lambda: self._advert(is_marked=True),
+            lambda: self._box("advert", self._link(50)),
+            self.choice([self._share, self._related, self._form]),
+            lambda: self.choice([self._notice, self._sidebar])(is_marked=True),
+        ]
+        return self.choice(inserts)()
+
+    def _passage(self) -> str:
+        busy = self.choice([0, 0.2, 0.4])
+        return self._several(
+            1,
+            self.choice([1, 3, 6, 12, 24]),
+            lambda: self._line(self._paragraph, self._length, self._finished)
+            + self._maybe(busy, self._insert),
+        )
+
+    def _article(self) -> str:
+        title = self._maybe(0.9, lambda: self._line(self.choice(["h1"] * 5 + ["h2"]), 40))
+        title = self._box("header", title) if self.random() < 0.2 else title
+        body = self.choice(
+            [self._passage] * 3
+            + [lambda: self._box("content", self._passage())] * 2
+            + [lambda: self._several(2, 3, lambda: _tag("section", self._passage()))]
+        )()
+        after = self._maybe(0.1, self._share, self._related, lambda: self._comments(is_marked=True))
+        after += self._maybe(0.1, lambda: self._box("footer", self._blurb(), is_marked=True))
+        if self.random() < 0.1:
+            return _tag("div", title + self._box("article", body + after))
+        return self._box("article", title + body + after)
+
+    def html(self) -> str:
+        """Lay out an article, or rarely none, among the other parts of a page."""
+        busy = self.choice([0, 0.3, 0.5, 0.5, 0.8, 0.8])
+        middle = self._maybe(busy / 2, self._menu, self._advert)
+        if busy:
+            middle += self._maybe(0.95, self._article)
+        else:
+            middle += self.choice([self._article, self._passage])()
+        middle += self._maybe(busy * 0.7, self._comments, self._related, self._advert)
+        columns = [self._maybe(busy / 2, self._sidebar), middle, self._maybe(busy, self._sidebar)]
+        layout = self.choice(["flat", "flat", "columns", "columns", "columns", "table"])
+        if layout == "table":
+            middle = _tag("table", _tag("tr", "".join(_tag("td", cell) for cell in columns)))
+        elif layout == "columns":
+            columns[1] = self._box(self.choice(["article", "content"]), middle)
+            middle = self.choice(["{}", "<div>{}</div>"]).format("".join(columns))
+        else:
+            middle = "".join(columns)
+        page = self._maybe(busy, self._masthead, self._menu, self._advert, self._notice) + middle
+        page += self._maybe(busy / 3, self._form, self._notice) + self._maybe(busy * 2, self._footer)
+        # Some sites wrap a whole page in a form, or name its wrapper after the sidebar in it.
+        wrapper = self.choice([""] * 12 + ["div"] * 6 + ["form", 'div class="has-sidebar"'])
+        return _tag(wrapper, page) if wrapper and busy else page
+
+
+def practice_pages(spark: SparkSession, n_pages: int = 1500) -> DataFrame:
+    """Compose pages as `html` with their main `text`. The same number gives the same pages."""
+
+    def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages = [_Page(number) for number in batch["id"].to_pylist()]
+            html = [page.html() for page in pages]
+            yield pa.record_batch({"html": html, "text": ["\n".join(page.lines) for page in pages]})
+
+    return spark.range(n_pages).mapInArrow(compose, "html string, text string")
