@@ -7,6 +7,7 @@ become one Spark column expression. `str(model)` lists them for a human reader.
 
 import string
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -121,14 +122,33 @@ class RuleEnsemble:
         return "\n".join(lines)
 
 
+def _holds(rule: Sequence[Condition], rows: np.ndarray) -> np.ndarray:
+    checks = ((rows[:, feature] > threshold) == above for feature, above, threshold in rule)
+    return reduce(and_, checks, np.ones(len(rows), bool))
+
+
+def _centred(path: Sequence[Condition], rows: np.ndarray) -> tuple[Condition, ...]:
+    """Make a path a rule for the same rows, with each threshold halfway between those it decides.
+
+    A condition that decides no row is left out.
+    """
+    rule = []
+    for position, (feature, above, threshold) in enumerate(path):
+        values = rows[_holds([*rule, *path[position + 1 :]], rows), feature]
+        lower, higher = values[values <= threshold], values[values > threshold]
+        if len(lower) and len(higher):
+            rule.append((feature, above, float(lower.max() + higher.min()) / 2))
+    return tuple(rule)
+
+
 def _candidate_rules(rows: np.ndarray, labels: np.ndarray) -> dict[tuple, np.ndarray]:
-    """Map tree paths to the rows they hold for. Of paths that split alike, the shortest stays."""
+    """Map rules to the rows they hold for. Of rules that split alike, the shortest stays."""
     forest = fit_forest(rows, labels, n_trees=50, depth=3, rate=0.15)
-    paths = [path for tree in forest.trees for path in tree.paths()]
+    rules = [_centred(path, rows) for tree in forest.trees for path in tree.paths()]
     by_split = {}
-    for path in sorted(paths, key=len):
-        holds = np.all([(rows[:, feature] > cut) == above for feature, above, cut in path], axis=0)
-        by_split.setdefault(np.packbits(holds ^ holds[0]).tobytes(), (path, holds))
+    for rule in sorted(rules, key=len):
+        holds = _holds(rule, rows)
+        by_split.setdefault(np.packbits(holds ^ holds[0]).tobytes(), (rule, holds))
     return dict(by_split.values())
 
 
