@@ -24,6 +24,9 @@ from hourloom.llm.texts import batch_function, text_or_empty
 from hourloom.llm.vocabularies import TOKEN, WordCache
 from hourloom.session import materialize
 
+# How many placements a shard may spend on packing bins again.
+_REPACKING_EFFORT = 30_000
+
 
 def _encoder(definition: str) -> Callable[[list[bytes]], list[bytes]]:
     """Load a tokenizer. If it ignores white space, each distinct word is encoded only once."""
@@ -109,20 +112,25 @@ def _closed_up(lengths: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def _packed(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """Pack items, and then again those of ever fewer of the emptiest bins, if that saves a bin.
+    """Pack items, and then again those of a few bins at a time, wherever that gathers their room.
 
-    The rule keeps bins open for items yet to come, which at the end of the input is waste.
+    The rule keeps bins open for items yet to come, which at the end of the input is waste. Bins
+    with much room are drawn most often, but full ones too, for the small items that they hold.
     """
-    bins = _closed_up(lengths, capacity)
-    n_loose = np.count_nonzero(np.bincount(bins, lengths) < capacity)
-    while n_loose > 1:
-        emptiest = np.argsort(np.bincount(bins, lengths), kind="stable")[:n_loose]
-        is_loose = np.isin(bins, emptiest)
-        again = _closed_up(lengths[is_loose], capacity)
-        if again.max() + 1 < len(emptiest):
-            bins[is_loose] = emptiest[again]
-            bins = np.unique(bins, return_inverse=True)[1]
-        n_loose = n_loose * 2 // 3
+    bins, random = _closed_up(lengths, capacity), np.random.default_rng(0)
+    fills, effort = np.bincount(bins, lengths), 0
+    while effort < _REPACKING_EFFORT:
+        used = np.flatnonzero(fills)
+        room = capacity - fills[used]
+        if room.sum() < capacity:
+            break
+        n_drawn, odds = min(len(used), random.choice([8, 16, 48])), room + room.mean()
+        drawn = random.choice(used, n_drawn, replace=False, p=odds / odds.sum())
+        items = np.flatnonzero(np.isin(bins, drawn))
+        again, effort = _closed_up(lengths[items], capacity), effort + len(items)
+        refills = np.bincount(again, lengths[items], n_drawn)
+        if len(refills) == n_drawn and refills @ refills > fills[drawn] @ fills[drawn]:
+            bins[items], fills[drawn] = drawn[again], refills
     return bins
 
 
