@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from hourloom.functions.times import DAY, HOUR, MICROS, hours_between, slot_number
 
 _REACHES_PER_BLOCK = 4
-_WILD = 1_000_000
 
 
 def consecutive_pairs(
@@ -114,28 +113,18 @@ def with_trailing_means(
 
     A window holds the times later than that many hours before the row's `datetime`, up to its own.
     Series are cut into blocks, and the rows near the end of a block are lent to the next one. Each
-    window is the difference of two running totals, so its cost does not grow with the rows in it.
+    window is summed by itself, so no value outside it can affect it, however large.
     """
     reach = max(hours.values()) * HOUR
     block = reach * _REACHES_PER_BLOCK
     own_block = slot_number("datetime", block)
     last_block_served = F.floor((F.unix_seconds("datetime") + reach) / block)
     in_block = Window.partitionBy(*series, "_block").orderBy("_micros")
-
-    def in_window(total: str, span: int) -> Column:
-        until_now, until_window = (
-            F.expr(total).over(in_block.rangeBetween(Window.unboundedPreceding, end))
-            for end in (Window.currentRow, -span * HOUR * MICROS)
-        )
-        return until_now - F.zeroifnull(until_window)
-
     columns = {}
     for name, span in hours.items():
-        # A wild value gets a total of its own, so that it cannot blur the windows after it.
-        ordinary = in_window(f"sum(IF(abs({name}) < {_WILD}, {name}, 0))", span)
-        wild = in_window(f"sum(IF(abs({name}) >= {_WILD}, {name}, 0))", span)
-        columns[f"{name}_n"] = n_values = in_window(f"count({name})", span)
-        columns[f"{name}_mean"] = F.try_divide(ordinary + F.nanvl(wild, F.lit(0)), n_values)
+        window = in_block.rangeBetween(1 - span * HOUR * MICROS, Window.currentRow)
+        columns[f"{name}_n"] = F.count(name).over(window)
+        columns[f"{name}_mean"] = F.avg(name).over(window)
     return (
         rows.withColumn("_block", F.explode(F.sequence(own_block, last_block_served)))
         .withColumn("_micros", F.unix_micros("datetime"))

@@ -61,7 +61,7 @@ def test_a_short_interruption_in_the_middle_of_a_slot_still_ends_a_run(spark):
 
 
 def test_trailing_means_are_not_blurred_by_wild_values_before_them(spark, points):
-    wild = [3e38, 0.1, 0.2, float("inf"), 0.3, 0.4, 0.5]
+    wild = [1e36, 0.1, 0.2, 2e6, 3e38, float("inf"), 0.3, 0.4, 2e6, 0.5]
     rows = points + [(4, hour(3 * number), value) for number, value in enumerate(wild)]
     windows = [
         [v for k, t, v in rows if k == key and time - 5 * HOUR < t <= time and v is not None]
