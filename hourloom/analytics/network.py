@@ -7,7 +7,7 @@ from hourloom.functions.times import HOUR, LOCAL, UTC, month_of, month_text, slo
 from hourloom.functions.values import is_valid
 from hourloom.operators.lookup import within_lifetime
 from hourloom.operators.readings import valid_readings
-from hourloom.sources.tables import load
+from hourloom.sources.tables import load, load_valid
 
 # Sketches with 2^14 buckets have a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -141,12 +141,12 @@ def percentiles(readings: DataFrame) -> DataFrame:
 
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each station's life has valid readings, to tell if its history is usable."""
-    return coverage(load(spark, data_dir, "measurements"), load(spark, data_dir, "stations"))
+    return coverage(load_valid(spark, data_dir), load(spark, data_dir, "stations"))
 
 
 def monthly_pollutant_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid readings by station and month, with totals per station, per month and overall."""
-    return monthly_rollup(load(spark, data_dir, "measurements"))
+    return monthly_rollup(load_valid(spark, data_dir))
 
 
 def approx_network_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,4 +156,4 @@ def approx_network_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_pollutant_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated 50th, 90th and 98th percentile of every pollutant at every station."""
-    return percentiles(load(spark, data_dir, "measurements"))
+    return percentiles(load_valid(spark, data_dir))

@@ -36,7 +36,7 @@ def sites(stations: DataFrame, radius_km: float = SAME_SITE_KM) -> DataFrame:
         F.min("start_date").alias("site_start"),
         F.max("end_date").alias("site_end"),
     )
-    described = join_lookup(members, totals, keys=["site_id"], spread_by=["location_id"])
+    described = join_lookup(members, materialize(totals), "inner", ["site_id"], ["location_id"])
     return described.select("location_id", *totals.columns)
 
 
@@ -106,7 +106,7 @@ def grid_weights(stations: DataFrame, radius_km: float = GRID_RADIUS_KM) -> Data
 def gridded(days: DataFrame, stations: DataFrame) -> DataFrame:
     """Give the weighted mean level of the station-days around each grid node."""
     return (
-        join_lookup(days, grid_weights(stations), spread_by=["local_day"])
+        join_lookup(days, materialize(grid_weights(stations)), spread_by=["local_day"])
         .groupBy("local_day", "lat_index", "lon_index")
         .agg(F.expr("count(*) AS n_stations"), F.expr("sum(weight * level) / sum(weight) AS pm2_5"))
     )

@@ -13,7 +13,7 @@ from hourloom.operators.lookup import join_lookup
 from hourloom.operators.readings import valid_readings
 from hourloom.operators.series import find_runs
 from hourloom.session import materialize
-from hourloom.sources.tables import load
+from hourloom.sources.tables import load_valid
 
 SENSOR = ["location_id", "sensors_id"]
 STUCK_HOURS = 6
@@ -126,9 +126,9 @@ def clipped_baselines(
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a sensor reported one unchanged value for six hours or more."""
-    return stuck_runs(load(spark, data_dir, "measurements"))
+    return stuck_runs(load_valid(spark, data_dir))
 
 
 def sensor_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's normal level and range, once spikes have been removed until none is left."""
-    return clipped_baselines(load(spark, data_dir, "measurements"))
+    return clipped_baselines(load_valid(spark, data_dir))

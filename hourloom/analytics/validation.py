@@ -14,7 +14,7 @@ from hourloom.operators.spatial import nearest_others
 from hourloom.plans.weather.stations import assigned_weather_stations
 from hourloom.schemas import FEEDS, HOUR_KEY, MASS_UNITS, Feed
 from hourloom.session import materialize
-from hourloom.sources.tables import load
+from hourloom.sources.tables import load, load_valid
 
 # The stored column that models each sensor parameter, and the report column that measures each
 # stored weather column.
@@ -173,9 +173,7 @@ def _reference_weather(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 def observed_vs_modelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of modelled air quality against the sensors, per station and pollutant."""
-    return air_model_errors(
-        load(spark, data_dir, "measurements"), load(spark, data_dir, "station_hours")
-    )
+    return air_model_errors(load_valid(spark, data_dir), load(spark, data_dir, "station_hours"))
 
 
 def weather_model_vs_reference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,12 +184,12 @@ def weather_model_vs_reference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid reading with the latest report, up to three hours old, of its weather station."""
-    return with_weather(load(spark, data_dir, "measurements"), *_reference_weather(spark, data_dir))
+    return with_weather(load_valid(spark, data_dir), *_reference_weather(spark, data_dir))
 
 
 def neighbour_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's measured PM2.5 against its three nearest neighbours, to spot odd sites."""
-    readings = load(spark, data_dir, "measurements")
+    readings = load_valid(spark, data_dir)
     return agreement_with_neighbours(readings, load(spark, data_dir, "stations"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hourloom.operators.readings import hourly_pm25
 from hourloom.schemas import HOUR_KEY
-from hourloom.sources.tables import load
+from hourloom.sources.tables import load, load_valid
 
 MIN_FITTED_HOURS = 48
 
@@ -37,5 +37,5 @@ def correction_lines(readings: DataFrame, hours: DataFrame) -> DataFrame:
 
 def model_bias_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, the line that turns modelled into measured PM2.5, and the error it removes."""
-    readings = load(spark, data_dir, "measurements")
+    readings = load_valid(spark, data_dir)
     return correction_lines(readings, load(spark, data_dir, "station_hours"))

@@ -103,7 +103,7 @@ def exceedance_chances(hours: DataFrame, cut: datetime, above: float) -> DataFra
         .agg(F.sum(finite("level")).alias("usual_sum"), F.count(finite("level")).alias("usual_n"))
     )
     next_days = days.selectExpr("location_id", "local_day - 1 AS local_day", "level AS next_level")
-    cases = join_lookup(days, usual, "left", spread_by=["local_day"])
+    cases = join_lookup(days, materialize(usual), "left", spread_by=["local_day"])
     cases = cases.join(next_days, ["location_id", "local_day"], "left")
 
     def log_margin(level: Column) -> Column:

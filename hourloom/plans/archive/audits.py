@@ -1,6 +1,6 @@
 """Audits of the sensor archive: what its files hold, how they arrive and what is wrong in them."""
 
-from itertools import pairwise
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from hourloom.functions.times import UTC, hours_between, month_of
 from hourloom.functions.values import SENTINEL
 from hourloom.operators.lookup import attach_lifetime
 from hourloom.operators.readings import to_wide, valid_readings
-from hourloom.sources.tables import load
+from hourloom.sources.tables import load, load_valid
 
 # Each size class includes the one before it, and so cannot weigh less.
 PARTICLE_SIZES = ("pm1", "pm25", "pm10")
@@ -104,10 +104,11 @@ def corrected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def particle_size_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a station measures more fine than coarse particles, as swapped sensors would."""
     pairs = [
-        f"'{fine}', '{coarse}', {fine} - {coarse}" for fine, coarse in pairwise(PARTICLE_SIZES)
+        f"'{fine}', '{coarse}', {fine} - {coarse}"
+        for fine, coarse in combinations(PARTICLE_SIZES, 2)
     ]
     return (
-        to_wide(valid_readings(load(spark, data_dir, "measurements")), PARTICLE_SIZES)
+        to_wide(valid_readings(load_valid(spark, data_dir)), PARTICLE_SIZES)
         .selectExpr("location_id", f"stack({len(pairs)}, {', '.join(pairs)})")
         .toDF("location_id", "finer", "coarser", "excess")
         .where("excess IS NOT NULL")

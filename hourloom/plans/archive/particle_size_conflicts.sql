@@ -13,5 +13,5 @@ SELECT
     count(*) FILTER (round(fine.value - coarse.value, 6) > 2) AS n_conflicts,
     max(fine.value - coarse.value) AS greatest_excess
 FROM means fine JOIN means coarse USING (location_id, datetime)
-WHERE (fine.parameter, coarse.parameter) IN (('pm1', 'pm25'), ('pm25', 'pm10'))
+WHERE (fine.parameter, coarse.parameter) IN (('pm1', 'pm25'), ('pm1', 'pm10'), ('pm25', 'pm10'))
 GROUP BY ALL

@@ -54,7 +54,7 @@ def latest_readings_sql(
 
 def latest_readings_local(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's ten newest hours with PM2.5, with times shown as local text."""
-    return latest_per_station(load(spark, data_dir, "station_hours"))
+    return latest_per_station(load(spark, data_dir, "station_hours", "pm2_5_cams IS NOT NULL"))
 
 
 def hourly_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

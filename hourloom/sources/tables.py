@@ -20,14 +20,22 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read `path` with the schema of the table `name`; columns that the files lack are null."""
+def read_table(spark: SparkSession, path: str, name: str, where: str | None = None) -> DataFrame:
+    """Read `path` with the schema of the table `name`; columns that the files lack are null.
+
+    The condition `where` sees the stored values, NaN included, and so reaches the Parquet scan.
+    """
     storage.require_inputs(spark, **{name: path})
     schema = TABLES[name]
     rows = spark.read.schema(schema).parquet(storage.current(spark, path)).selectExpr(*schema.names)
-    return without_nan(rows, except_in=_FILTERED_IN_SCANS)
+    return without_nan(rows.where(where) if where else rows, except_in=_FILTERED_IN_SCANS)
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def load(spark: SparkSession, data_dir: str, name: str, where: str | None = None) -> DataFrame:
     """Read the table `name` from a folder of input tables."""
-    return read_table(spark, table_path(data_dir, name), name)
+    return read_table(spark, table_path(data_dir, name), name, where)
+
+
+def load_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the `measurements` that have a value of at least zero."""
+    return load(spark, data_dir, "measurements", "value >= 0 AND NOT isnan(value)")

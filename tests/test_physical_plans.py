@@ -38,6 +38,12 @@ def test_the_radius_search_pushes_a_band_of_latitudes_into_the_scan(plan):
     )
 
 
+def test_conditions_on_values_reach_the_scan(plan, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(value,0.0\)", plan("station_coverage"))
+    assert re.search(r"PushedFilters: .*IsNotNull\(pm2_5_cams\)", plan("latest_readings_local"))
+
+
 def test_scans_read_only_the_columns_they_need(plan):
     assert "struct<location_id:bigint,parameter:string,value:double>" in plan(
         "invalid_value_report"
