@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from types import NoneType, UnionType
+from types import UnionType
 from typing import Any, Literal, get_args, get_origin
 
 from py4j.protocol import Py4JError
@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from hourloom import catalogue, storage
+from hourloom.defaults import Box
 from hourloom.errors import JobError
 from hourloom.functions.times import UTC
 from hourloom.report import JobReport, log
@@ -37,10 +38,15 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def box(text: str) -> Box:
+    """Read an area given as 'west,south,east,north' in degrees."""
+    return Box(*map(float, text.split(",")))
+
+
 def _option_settings(parameter: inspect.Parameter) -> dict[str, Any]:
     kind = parameter.annotation
     if isinstance(kind, UnionType):
-        (kind,) = set(get_args(kind)) - {NoneType}
+        kind = get_args(kind)[0]
     if parameter.default is parameter.empty:
         settings = {"required": True}
     else:
@@ -49,7 +55,10 @@ def _option_settings(parameter: inspect.Parameter) -> dict[str, Any]:
         return settings | {"action": argparse.BooleanOptionalAction}
     if get_origin(kind) is Literal:
         return settings | {"choices": get_args(kind)}
-    return settings | {"type": {datetime: instant, date: date.fromisoformat}.get(kind, kind)}
+    if get_origin(kind) is list:
+        return settings | {"nargs": "*"}
+    readers = {datetime: instant, date: date.fromisoformat, Box: box}
+    return settings | {"type": readers.get(kind, kind)}
 
 
 def build_parser(commands: dict[str, Callable[..., JobReport]]) -> argparse.ArgumentParser:

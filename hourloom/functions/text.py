@@ -3,7 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MAX_NAME_BYTES = 200
+# The longest name that file systems accept, and the characters that Spark spells like '%2F' in it.
+_MAX_NAME_BYTES = 255
+_ESCAPED_IN_FOLDERS = r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
+
+# Left to itself, Spark's parser also accepts these two things that are not JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def slug(text: Column) -> Column:
@@ -11,10 +16,13 @@ def slug(text: Column) -> Column:
     return F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", "_"), F.lit("_"))
 
 
-def fit_for_folder(name: Column) -> Column:
-    """Shorten a name if it is too long for a folder; a character takes up to four bytes."""
-    shortened = F.substring(name, 1, _MAX_NAME_BYTES // 4)
-    return F.when(F.octet_length(name) <= _MAX_NAME_BYTES, name).otherwise(shortened)
+def fit_for_folder(value: Column, column: str) -> Column:
+    """Keep a value whole if the folder name `<column>=<value>` can hold it, else cut it to fit."""
+    escapes = F.regexp_count(value, F.lit(_ESCAPED_IN_FOLDERS))
+    room = _MAX_NAME_BYTES - len(f"{column}=".encode()) - 2 * escapes
+    start = F.substring(value.cast("binary"), 1, F.greatest(room, F.lit(1))).cast("string")
+    shortened = F.rtrim(F.make_valid_utf8(start), F.lit("\ufffd"))
+    return F.when(F.octet_length(value) <= room, value).otherwise(shortened)
 
 
 def first_line(content: Column | str) -> Column:
@@ -29,7 +37,7 @@ def lines_after_first(content: Column | str) -> Column:
 
 
 def is_json(body: Column | str) -> Column:
-    """True if `body` is exactly one JSON value; false if it is null, cut off or has a tail."""
+    """True if `body` is exactly one strict JSON value; false if null, cut off or with a tail."""
     # Spark's JSON functions stop after the first value. In brackets they must read to the end.
-    n_values = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]")))
-    return n_values.eqNullSafe(2)
+    values = F.from_json(F.concat(F.lit("["), body, F.lit(',"end"]')), "ARRAY<STRING>", STRICT_JSON)
+    return F.slice(values, 2, 2).eqNullSafe(F.array(F.lit("end")))

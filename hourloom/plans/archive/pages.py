@@ -27,7 +27,8 @@ _REQUEST = ["location_id", "window_start", "page_no"]
 _UNIT = ["location_id"]
 
 
-def _failure() -> Column:
+def page_failure() -> Column:
+    """Why a fetched page cannot be used; null if it can."""
     refused = F.when(F.col("http_status") != 200, F.format_string("status_%d", "http_status"))
     return refused.when(~is_json("body"), "invalid_json")
 
@@ -40,7 +41,7 @@ def collect_pages(spark: SparkSession, pages: str, output: str) -> JobReport:
     """
     report = JobReport("collect-pages", output)
     fetched = read_table(spark, pages, "measurement_pages")
-    attempts = materialize(fetched.withColumn("reason", _failure()).drop("body"))
+    attempts = materialize(fetched.withColumn("reason", page_failure()).drop("body"))
     report.flag("failed_pages", attempts.where("reason IS NOT NULL"))
     chosen = last_per_key(attempts.where("reason IS NULL"), _REQUEST, "page_id")
     readings = reading_entries(fetched.join(chosen, "page_id", "left_semi"))

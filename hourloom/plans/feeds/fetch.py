@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from urllib.parse import urlencode
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -112,7 +112,7 @@ def fetch_payloads(
     output: str,
     air_url: str,
     weather_url: str,
-    run_at: datetime,
+    run_at: datetime | None = None,
     first_day: date | None = None,
     last_day: date | None = None,
     requests_per_second: float = Service.requests_per_second,
@@ -120,10 +120,15 @@ def fetch_payloads(
 ) -> JobReport:
     """Fetch and land both feeds for all stations. Repeat with the same `run_at` to resume.
 
-    Without days given, it asks for the run's local day and the seven before.
+    Without `run_at` the run's clock is now, and is reported. Without days given, it asks for the
+    run's local day and the seven before.
     """
-    recent_first, recent_last = recent_days(run_at)
+    clock = run_at or datetime.now(UTC).replace(microsecond=0)
+    recent_first, recent_last = recent_days(clock)
     days = first_day or recent_first, last_day or recent_last
     urls = {"air": air_url, "weather": weather_url}
     requests = payload_requests(read_stations(spark, stations), urls, *days)
-    return land_answers(requests, Service(requests_per_second, connections), output, run_at)
+    report = land_answers(requests, Service(requests_per_second, connections), output, clock)
+    if not run_at:
+        report.note(run_at=clock)
+    return report

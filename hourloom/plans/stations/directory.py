@@ -34,17 +34,27 @@ def _last_entries(entries: DataFrame) -> DataFrame:
     return last_per_key(entries, ["location_id"], F.struct("page_id", "position"))
 
 
-def stations_from_pages(pages: DataFrame, require_coordinates: bool = True) -> DataFrame:
+def in_box(box: defaults.Box) -> Column:
+    """Tell whether `lat` and `lon` lie in a box."""
+    east_enough, west_enough = F.col("lon") >= box.west, F.col("lon") <= box.east
+    in_longitude = east_enough & west_enough if box.west <= box.east else east_enough | west_enough
+    return in_longitude & F.col("lat").between(box.south, box.north)
+
+
+def stations_from_pages(
+    pages: DataFrame, require_coordinates: bool = True, as_of: datetime | None = None
+) -> DataFrame:
     """Give one station per id, from its last complete entry.
 
-    A station without a name is 'Unknown'; one without a last reading ends when it was fetched.
+    A station without a name is 'Unknown'; one without a last reading ends `as_of` a time, or else
+    when it was fetched.
     """
     complete = location_entries(pages).where(_outcome(require_coordinates) == "valid")
-    return _last_entries(complete).selectExpr(
+    return _last_entries(complete).select(
         "location_id",
-        "coalesce(name, 'Unknown') AS name",
-        "first_time AS start_date",
-        "coalesce(last_time, fetched_at) AS end_date",
+        F.expr("coalesce(name, 'Unknown') AS name"),
+        F.col("first_time").alias("start_date"),
+        F.coalesce("last_time", F.lit(as_of), "fetched_at").alias("end_date"),
         "lat",
         "lon",
     )
@@ -67,7 +77,8 @@ def refreshed_stations(listed: DataFrame, crawled: DataFrame) -> DataFrame:
     return chosen.select("location_id", "station.*", "status")
 
 
-def _flag_unusable(report: JobReport, pages: DataFrame, require_coordinates: bool = True) -> None:
+def flag_unusable(report: JobReport, pages: DataFrame, require_coordinates: bool = True) -> None:
+    """Report the pages that cannot be read and the entries that are skipped, with the reasons."""
     reason = F.when(F.isnull("body"), "no_body").when(~is_json("body"), "invalid_json")
     unreadable = pages.where(results().isNull()).withColumn(
         "reason", reason.otherwise("no_results")
@@ -78,14 +89,24 @@ def _flag_unusable(report: JobReport, pages: DataFrame, require_coordinates: boo
 
 
 def build_station_table(
-    spark: SparkSession, pages: str, output: str, require_coordinates: bool = True
+    spark: SparkSession,
+    pages: str,
+    output: str,
+    require_coordinates: bool = True,
+    box: defaults.Box | None = None,
+    byte_order_mark: bool = False,
 ) -> JobReport:
-    """Write the station list as CSV from the directory's pages, skipping incomplete entries."""
+    """Write the station list as CSV from the directory's pages, skipping incomplete entries.
+
+    With `box`, only the stations whose last complete entry lies in it are listed.
+    """
     report = JobReport("build-station-table", output)
     fetched = read_location_pages(spark, pages)
-    _flag_unusable(report, fetched, require_coordinates)
+    flag_unusable(report, fetched, require_coordinates)
     stations = stations_from_pages(fetched, require_coordinates)
-    report.note(stations=write_csv(stations, output, ["location_id"]))
+    stations = stations.where(in_box(box)) if box else stations
+    n_stations = write_csv(stations, output, ["location_id"], byte_order_mark=byte_order_mark)
+    report.note(stations=n_stations)
     preview = read_stations(spark, output).orderBy("location_id").take(PREVIEW_ROWS)
     report.note(preview=[station.asDict() for station in preview])
     return report
@@ -99,7 +120,7 @@ def refresh_station_list(spark: SparkSession, pages: str, stations: str, output:
     report = JobReport("refresh-station-list", output)
     listed = read_stations(spark, stations, STATIONS.names)
     fetched = read_location_pages(spark, pages)
-    _flag_unusable(report, fetched)
+    flag_unusable(report, fetched)
     refreshed = refreshed_stations(listed, stations_from_pages(fetched))
     report.note(stations=write_csv(refreshed, output, ["location_id"]))
     by_status = read_stations(spark, output).groupBy("status").count()
@@ -146,13 +167,9 @@ def active_stations_in_box(
 ) -> DataFrame:
     """The directory's stations that, by their last entry, are in `box` and reported `since`."""
     entries = location_entries(load(spark, data_dir, "location_pages"))
-    if box.west <= box.east:
-        in_longitude = F.col("lon").between(box.west, box.east)
-    else:
-        in_longitude = (F.col("lon") >= box.west) | (F.col("lon") <= box.east)
     return (
         _last_entries(entries.where("location_id IS NOT NULL"))
-        .where(in_longitude & F.col("lat").between(box.south, box.north))
+        .where(in_box(box))
         .where(F.col("last_time") >= since)
         .select("location_id", "name", "lat", "lon", "first_time", "last_time")
     )

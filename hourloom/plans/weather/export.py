@@ -10,6 +10,7 @@ from hourloom.functions.text import fit_for_folder, slug
 from hourloom.functions.times import UTC
 from hourloom.operators.columns import conform
 from hourloom.operators.lookup import join_lookup
+from hourloom.plans.weather.stations import Approved, read_catalogue
 from hourloom.report import JobReport
 from hourloom.schemas import DOUBLE, TEXT, TIME, struct
 from hourloom.session import scratch_folder
@@ -56,20 +57,25 @@ def export_weather(
     output: str,
     start: datetime = defaults.WEATHER_REPORTS_START,
     end: datetime | None = None,
+    approved: Approved | None = None,
 ) -> JobReport:
     """Write each weather station's reports, up to `end` or now, as a CSV output named by its label.
 
-    Stations that already have an output are skipped.
+    Stations that already have an output are skipped. A label that no folder name can hold is cut
+    there, and reported; the rows always have it whole.
     """
     report = JobReport("export-weather", output)
     reports = read_table(spark, observations, "weather_observations")
     reports = reports.where(reports.time.between(start, end or datetime.now(UTC)))
     written = written_units(spark, output, struct(station=TEXT), ["station"]).toDF("station_id")
     pending = join_lookup(reports, written, "left_anti", ["station_id"], ["time"])
-    rows = labelled_reports(pending, read_table(spark, catalogue, "weather_stations"))
-    folders = {"station": F.col("station_id"), "label": fit_for_folder(F.col("file_label"))}
+    rows = labelled_reports(pending, read_catalogue(spark, catalogue, approved))
+    label = fit_for_folder(F.col("file_label"), "label")
+    folders = {"station": F.col("station_id"), "label": label}
     n_rows = write_csv_per_unit(rows.withColumns(folders), output, list(folders), "time")
     report.note(rows_written=n_rows)
+    too_long = rows.where(label != rows.file_label).select("station_id", "file_label")
+    report.flag("labels_too_long_for_a_folder", too_long.distinct())
     return report
 
 

@@ -14,6 +14,20 @@ from hourloom.sources.tables import load, read_table, table_path
 
 _ROUNDING_MARGIN_DEGREES = 1e-6
 
+# Weather station ids, as a list or as the column `station_id`.
+Approved = list[str] | DataFrame
+
+
+def read_catalogue(spark: SparkSession, path: str, approved: Approved | None = None) -> DataFrame:
+    """Read the weather stations. If `approved` is given, it decides their `has_hourly`."""
+    catalogue = read_table(spark, path, "weather_stations")
+    if isinstance(approved, DataFrame):
+        flags = approved.selectExpr("station_id", "true AS has_hourly").distinct()
+        return catalogue.drop("has_hourly").join(flags, "station_id", "left")
+    if approved is not None:
+        return catalogue.withColumn("has_hourly", catalogue.station_id.isin(list(approved)))
+    return catalogue
+
 
 def within_radius(catalogue: DataFrame, centre: tuple[float, float], radius_km: float) -> DataFrame:
     """Keep the weather stations at most `radius_km` from `centre`, and add `distance_km`."""
@@ -47,12 +61,16 @@ def map_weather_stations(
     catalogue: str,
     output: str,
     radius_km: float = defaults.NEARBY_KM,
+    approved: Approved | None = None,
 ) -> JobReport:
-    """Write as CSV which approved weather station is nearest to each air-quality station."""
+    """Write as CSV which approved weather station is nearest to each air-quality station.
+
+    Without a list of `approved` ids, the catalogue says which are.
+    """
     report = JobReport("map-weather-stations", output)
     listed = read_stations(spark, stations)
     assigned = assigned_weather_stations(
-        listed, read_table(spark, catalogue, "weather_stations"), radius_km
+        listed, read_catalogue(spark, catalogue, approved), radius_km
     )
     named = assigned.toDF("aq_station_id", "assigned_weather_station_id", "distance_km")
     mapping = report.attach("stations_assigned", named)

@@ -37,16 +37,20 @@ def write_csv(
     order_by: Sequence[str] = (),
     zone: timezone = UTC,
     decimals: int | None = None,
+    byte_order_mark: bool = False,
 ) -> int:
     """Publish `rows` as the newest edition of the dataset `path`, and return their number.
 
-    With `order_by`, the part files read in name order are sorted, with nulls last.
+    With `order_by`, the part files read in name order are sorted, with nulls last. With
+    `byte_order_mark` every file starts with one, by which spreadsheets recognise UTF-8.
     """
     if order_by:
         # The hash lets the border between two parts fall inside a long stretch of equal keys.
         order = [F.asc_nulls_last(name) for name in order_by]
         rows = rows.repartitionByRange(*order, F.hash(*rows.columns)).sortWithinPartitions(*order)
     rows, n_rows = counted(spelled(rows, zone, decimals))
+    if byte_order_mark:
+        rows = rows.toDF(f"\ufeff{rows.columns[0]}", *rows.columns[1:])
     with storage.new_edition(rows.sparkSession, path) as folder:
         rows.write.options(**WRITE_OPTIONS).csv(folder)
     return n_rows()

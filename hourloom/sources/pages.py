@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourloom import storage
-from hourloom.functions.text import is_json
+from hourloom.functions.text import STRICT_JSON, is_json
 from hourloom.functions.times import parse_time
 from hourloom.functions.values import nan_to_null
 from hourloom.sources.tables import is_parquet, read_table
@@ -45,7 +45,7 @@ def results() -> Column:
 
     Elements are parsed one by one afterwards, so that a misshapen one cannot spoil its page.
     """
-    page = F.from_json("body", "results ARRAY<STRING>", {"allowSingleQuotes": "false"})
+    page = F.from_json("body", "results ARRAY<STRING>", STRICT_JSON)
     return F.when(is_json("body"), page["results"])
 
 

@@ -134,9 +134,10 @@ def test_lines_end_in_lf_or_crlf_but_not_in_a_lone_cr(apply):
 
 
 def test_json_with_anything_missing_or_extra_is_invalid(apply):
-    invalid = [None, "", '{"a": [1]', '{"a": 1} x', '{"a": 1}]', "{}, {}", "<html>"]
+    invalid = [None, "", '{"a": [1]', '{"a": 1} x', '{"a": 1}]', "{}, {}", "<html>", "1,2]"]
+    invalid += ["{'a': 1}", '{"a": "\n"}', '{"a": NaN}']
     validity = apply(text.is_json("x"), "string", ['{"a": 1}\n', "[]", *invalid])
-    assert validity == [True] * 2 + [False] * 7
+    assert validity == [True] * 2 + [False] * len(invalid)
 
 
 @pytest.mark.parametrize(

@@ -141,3 +141,26 @@ def test_the_weather_export_tolerates_absent_measures_and_skips_written_stations
     labels = sorted(path.name for path in output.glob("*/label=*"))
     assert labels == ["label=weather_007_cầu_ward_xa", "label=weather_7_7"]
     assert csv_lines(output / "station=7")[1] == "7,2025-01-01 00:00:00+00:00,weather_7_7,20.5,,,,,"
+
+
+def test_a_label_stays_whole_if_a_folder_can_hold_it_and_is_reported_if_not(spark, tmp_path):
+    places = {"1": "ầ" * 78 + "ab", "2": "ầ" * 80}
+    rows = [(name, "", "", 0.0, 0.0, 0.0, True, {"city": city}) for name, city in places.items()]
+    tables = write_tables(
+        tmp_path, weather_stations=rows, weather_observations=[(name, hour(0)) for name in places]
+    )
+    inputs = f"{tables}/weather_observations.parquet", f"{tables}/weather_stations.parquet"
+    report = export_weather(spark, *inputs, str(tmp_path / "out"))
+    labels = sorted(path.name for path in tmp_path.glob("out/*/label=*"))
+    assert labels == [f"label=weather_1_{places['1']}_un", f"label=weather_2_{'ầ' * 79}"]
+    assert len(labels[0].encode()) == 255
+    assert tuples(report.tables["labels_too_long_for_a_folder"], "station_id") == [("2",)]
+
+
+def test_the_station_table_can_be_limited_to_a_box_and_marked_as_utf8(spark, tmp_path):
+    rows = [page(1, entry(1, 179.5), entry(2, 0))]
+    pages = write_table(tmp_path / "pages.parquet", "location_pages", rows)
+    output = str(tmp_path / "out")
+    directory.build_station_table(spark, pages, output, box=Box(-1, 0, 1, 90), byte_order_mark=True)
+    assert csv_lines(output)[0].startswith("\ufefflocation_id")
+    assert tuples(read_stations(spark, output), "location_id") == [(2,)]
