@@ -19,12 +19,14 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Measure a table of flat columns against spark.sql.autoBroadcastJoinThreshold."""
+    """Measure a table of plain values and arrays against spark.sql.autoBroadcastJoinThreshold."""
     limit = _broadcast_limit(lookup.sparkSession)
     if limit <= 0:
         return False
     texts = [quoted(name) for name, kind in lookup.dtypes if kind == "string"]
     widths = [f"coalesce(octet_length({name}), 0)" for name in texts]
+    arrays = [quoted(name) for name, kind in lookup.dtypes if kind.startswith("array")]
+    widths += [f"{_BYTES_PER_FIELD} * coalesce(array_size({name}) + 2, 0)" for name in arrays]
     row_bytes = " + ".join([f"{_BYTES_PER_FIELD * (len(lookup.columns) + 1)}L", *widths])
     return (lookup.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
 

@@ -8,10 +8,10 @@ editions stay where they are, for the storage's retention rules to expire.
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hourloom.errors import JobError, MissingInputError
 
@@ -69,6 +69,35 @@ def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_matches(spark, folder, pattern)) > 0
 
 
+def entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, bool]]:
+    """Yield each name in `folder`, and whether it is a folder, as the listing arrives."""
+    file_system, located = _locate(spark, folder)
+    if file_system.exists(located):
+        listing = file_system.listStatusIterator(located)
+        while listing.hasNext():
+            status = listing.next()
+            yield status.getPath().getName(), status.isDirectory()
+
+
+def count_files(rows: DataFrame) -> int:
+    """Count the files that `rows` is read from, without fetching their names."""
+    return len(rows._jdf.inputFiles())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file, which must not exist yet."""
+    file_system, located = _locate(spark, path)
+    with closing(file_system.create(located, False)) as stream:
+        stream.write(text.encode())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder, with its parents, unless it exists."""
     file_system, located = _locate(spark, path)
@@ -88,15 +117,23 @@ class Staging:
     """A hidden folder to write to. Unless it is published, it is removed on leaving the block."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        self._spark = spark
+        self._spark, self._is_needed = spark, False
         self.folder = f"{parent}/_staging-{uuid.uuid4().hex}"
 
     def __enter__(self) -> "Staging":
         return self
 
     def __exit__(self, *_failure) -> None:
-        file_system, located = _locate(self._spark, self.folder)
-        file_system.delete(located, True)
+        if not self._is_needed:
+            file_system, located = _locate(self._spark, self.folder)
+            file_system.delete(located, True)
+
+    @contextmanager
+    def kept_on_failure(self) -> Iterator[None]:
+        """Leave the folder in place if this block fails, for a later run to recover from."""
+        self._is_needed = True
+        yield
+        self._is_needed = False
 
     def publish(self, path: str) -> None:
         """Make the folder visible as `path`; fail if another writer took that name first."""
@@ -106,6 +143,13 @@ class Staging:
         if file_system.exists(target) or not file_system.rename(source, target):
             raise JobError(f"cannot publish {path}: is another job writing there?")
 
+    def publish_file(self, name: str, folder: str, written_ms: int) -> None:
+        """Make one staged file visible in `folder`, as written at an instant since 1970."""
+        file_system, source = _locate(self._spark, f"{self.folder}/{name}")
+        file_system.setTimes(source, written_ms, -1)
+        if not file_system.rename(source, _locate(self._spark, f"{folder}/{name}")[1]):
+            raise JobError(f"cannot publish {name} in {folder}")
+
 
 def _last_number(spark: SparkSession, folder: str, label: str) -> int:
     """Find the greatest N among the subfolders `label=N` of `folder`; 0 if there are none."""
@@ -113,15 +157,20 @@ def _last_number(spark: SparkSession, folder: str, label: str) -> int:
     return int(found[len(found) - 1].getPath().getName()[-_DIGITS:]) if found else 0
 
 
+def numbered(label: str, number: int) -> str:
+    """Name a folder `label=N` so that names sort like their numbers."""
+    return f"{label}={number:0{_DIGITS}d}"
+
+
 def next_numbered(spark: SparkSession, folder: str, label: str) -> str:
     """Give the path of the next of the subfolders `label=1`, `label=2`, ... of `folder`."""
-    return f"{folder}/{label}={_last_number(spark, folder, label) + 1:0{_DIGITS}d}"
+    return f"{folder}/{numbered(label, _last_number(spark, folder, label) + 1)}"
 
 
 def newest_numbered(spark: SparkSession, folder: str, label: str) -> str | None:
     """Give the path of the last of the subfolders `label=N` of `folder`, if it has any."""
     number = _last_number(spark, folder, label)
-    return f"{folder}/{label}={number:0{_DIGITS}d}" if number else None
+    return f"{folder}/{numbered(label, number)}" if number else None
 
 
 def newest_edition(spark: SparkSession, path: str) -> str | None:

@@ -9,8 +9,9 @@ import pytest
 
 from hourloom.cli import instant
 from hourloom.plans.archive import pages, reshape, semesters
+from hourloom.plans.archive.scan import station_years
 from hourloom.schemas import READINGS
-from hourloom.sources.archive import read_archive
+from hourloom.sources.archive import ArchiveFiles
 from tests.support import csv_lines, files_in, frame, hour, station, tuples, write_table, write_text
 
 HEADER = ",".join(READINGS.names)
@@ -29,9 +30,19 @@ def add_file(archive: Path, location_id: int, day: str, *times: str, landed: flo
     return path
 
 
+@pytest.fixture(params=["few", "many"])
+def others(request, configure, monkeypatch) -> list[dict]:
+    """No other stations, or too many for one scan and with no broadcast to help."""
+    if request.param == "few":
+        return []
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("hourloom.sources.archive.YEARS_PER_SCAN", 602)
+    return [station(-number, end_date=instant("2020-02-01")) for number in range(600)]
+
+
 @pytest.fixture
-def stations(tmp_path):
-    rows = [station(1, start_date=instant("2024-06-10 08:00")), station(2)]
+def stations(tmp_path, others):
+    rows = [station(1, start_date=instant("2024-06-10 08:00")), station(2), *others]
     return write_table(tmp_path / "stations.parquet", "stations", rows)
 
 
@@ -47,11 +58,9 @@ def archive(tmp_path):
     return archive
 
 
-@pytest.mark.parametrize("named_stations", [0, 10])
 def test_the_export_opens_only_listed_years_and_labels_by_folder(
-    spark, tmp_path, archive, stations, monkeypatch, named_stations
+    spark, tmp_path, archive, stations
 ):
-    monkeypatch.setattr("hourloom.sources.archive.MAX_NAMED_STATIONS", named_stations)
     report = semesters.export_semesters(spark, str(archive), stations, str(tmp_path / "out"))
     assert report.figures["files_read"] == 3
     assert tuples(report.tables["outputs"]) == [
@@ -64,8 +73,10 @@ def test_the_export_opens_only_listed_years_and_labels_by_folder(
 
 
 def test_the_folders_of_other_stations_are_not_even_listed(spark, archive):
-    readings = read_archive(spark, str(archive), frame(spark, "stations", [station(2), station(3)]))
-    assert [path.split("/")[-4] for path in readings.inputFiles()] == ["locationid=2"]
+    years = station_years(frame(spark, "stations", [station(2), station(3)]))
+    (readings,) = ArchiveFiles(spark, str(archive)).scan(years)
+    listed = [path for path in readings.inputFiles() if str(archive) in path]
+    assert [path.split("/")[-4] for path in listed] == ["locationid=2"]
 
 
 @pytest.mark.parametrize("folder", ["locationid=9", "locationid=1/year=2024"])
@@ -96,13 +107,14 @@ def test_a_refresh_reads_and_writes_only_the_half_years_with_new_files(
     assert files_in(output / "year=2024/semester=H1") == untouched
 
 
-def test_the_raw_job_misses_a_first_partial_month(spark, tmp_path, archive):
-    rows = [station(1, start_date=instant("2024-06-10 08:00")), station(3)]
+def test_the_raw_job_misses_a_first_partial_month(spark, tmp_path, archive, others):
+    rows = [station(1, start_date=instant("2024-06-10 08:00")), station(3), *others]
     stations = write_table(tmp_path / "stations.parquet", "stations", rows)
     report = reshape.reshape_raw_archive(spark, str(archive), stations, str(tmp_path / "out"))
     assert csv_lines(tmp_path / "out/long") == [HEADER, line(1, "2024-06-30 18:00:00+00:00")]
     assert csv_lines(tmp_path / "out/wide")[1:] == ["1,2024-06-30 18:00:00+00:00,,,,,,1.0,"]
-    assert tuples(report.tables["stations_without_data"], "location_id") == [(3,)]
+    silent = sorted((row["location_id"],) for row in rows[1:])
+    assert tuples(report.tables["stations_without_data"], "location_id") == silent
 
 
 def test_nested_files_are_combined_in_order_and_then_cleaned(spark, tmp_path):
@@ -149,6 +161,8 @@ def test_failed_pages_and_silent_stations_are_reported(spark, tmp_path):
         (1, 1, 200, body[:-1]),
         (1, 2, 429, body),
         (2, 1, 200, '{"results": []}'),
+        (1, 1, 200, body.replace('"', "'")),
+        (1, 1, 200, body.replace("value", "line\nbreak")),
     ]
     rows = [
         (n, location_id, hour(0), hour(9), *answer)
@@ -159,6 +173,8 @@ def test_failed_pages_and_silent_stations_are_reported(spark, tmp_path):
     assert tuples(report.tables["failed_pages"], "page_id", "reason") == [
         (1, "invalid_json"),
         (2, "status_429"),
+        (4, "invalid_json"),
+        (5, "invalid_json"),
     ]
     assert tuples(report.tables["stations_without_readings"]) == [(2,)]
     assert csv_lines(tmp_path / "out/location_id=1")[1:] == ["0,1,11,,,,2.5"]
