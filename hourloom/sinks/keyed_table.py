@@ -1,12 +1,14 @@
 """A Parquet table with one row per key, loaded in all-or-nothing batches.
 
-Each load is a folder `load_no=N/batch_id=B/month=M` in the table's newest edition. It is written to
-a staging folder, checked there, and then published. A load only reads the stored keys of the months
-that it touches and never rewrites a file, so its cost follows the batch and not the history. The
-table expects one writer at a time.
+Each load is a folder `load_no=N/batch_id=B/week=W` in the table's newest edition. It is written to
+a staging folder, checked there, and published together with a manifest of every week's current
+folders. A load reads only the stored keys within its own span of time, and every so often folds the
+weeks that have several folders into one each. Its cost therefore follows the batch and not the
+history. No file is ever changed, and the table expects one writer at a time.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import json
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, NamedTuple
@@ -17,17 +19,26 @@ from pyspark.sql.types import StructType
 
 from hourloom import storage
 from hourloom.errors import JobError, KeyViolationError
-from hourloom.functions.times import UTC, day_of, month_text
+from hourloom.functions.times import UTC, day_of
 from hourloom.operators.columns import conform, no_rows
 from hourloom.operators.keys import broken_keys, first_per_key, has_null, last_per_key
-from hourloom.schemas import DATE, INT, TEXT, struct
+from hourloom.operators.lookup import join_summary
+from hourloom.schemas import DATE, INT, struct
 from hourloom.session import cached
 from hourloom.sinks.layout import clustered
-from hourloom.sinks.loads import batch_folder, has_batch
+from hourloom.sinks.loads import batch_folder, has_batch, last_load, load_folder
+
+LOADS_PER_FOLD = 16
+# These are hidden, so a reader that knows nothing of manifests sees each load's rows just once.
+_MANIFEST, _FOLDED = "_manifest.json", "_folded"
+
+# For each week, by its Monday, the folders in the edition that hold its rows.
+Manifest = dict[str, list[str]]
 
 
 class _StagedLoad(NamedTuple):
     staging: storage.Staging
+    batch_id: str
     n_rows: int
     keys: DataFrame
     extent: Mapping[str, Any]
@@ -35,7 +46,7 @@ class _StagedLoad(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table whose stored rows never change. `time` is the key column that gives the month."""
+    """A table whose stored rows never change. `time` is the key column that gives the week."""
 
     spark: SparkSession
     path: str
@@ -45,11 +56,15 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._log().selectExpr(*self.schema.names)
+        return self._log(self._manifest().values()).drop("load_no")
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """Read at least the stored rows whose time is that of one of `rows`."""
+        return self._current(self._stored(rows.agg(*self._extent()).first().asDict()))
 
     def is_loaded(self) -> bool:
         """Tell whether any load has been stored."""
-        return storage.has_match(self.spark, self._edition(), "load_no=*")
+        return last_load(self.spark, self._edition()) > 0
 
     def replace(self, rows: DataFrame, batch_id: str) -> int:
         """Start the table afresh with `rows`. Until that has succeeded, readers see the old one."""
@@ -78,7 +93,7 @@ class KeyedTable:
         Returns the number inserted. Repeating a batch inserts, and writes, nothing.
         """
         with cached(first_per_key(conform(rows, self.schema), self.keys, order)) as batch:
-            stored = self._stored_keys(batch.agg(*self._extent()).first().asDict())
+            stored = self.read_around(batch)
             with self._staged(batch.join(stored, list(self.keys), "left_anti"), batch_id) as load:
                 self._publish(load)
         return load.n_rows
@@ -106,18 +121,28 @@ class KeyedTable:
         newest = storage.newest_edition(self.spark, self.path)
         return newest or storage.next_numbered(self.spark, self.path, "edition")
 
-    def _log(self, months: Sequence[str] | None = None) -> DataFrame:
-        """Read the rows of all loads. With `months`, the other months are not even listed."""
-        schema = struct(self.schema, load_no=INT, batch_id=TEXT, month=TEXT)
+    def _manifest(self, edition: str | None = None) -> Manifest:
+        edition = edition or self._edition()
+        if not (last := last_load(self.spark, edition)):
+            return {}
+        path = f"{edition}/{load_folder(last)}/{_MANIFEST}"
+        return json.loads(storage.read_text(self.spark, path))
+
+    def _files(self, *folders: str) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*folders)
+
+    def _log(self, weeks: Iterable[list[str]]) -> DataFrame:
+        """Read the folders of some weeks, with each row's `load_no`."""
         edition = self._edition()
-        if months is None:
-            folders = [edition] if storage.exists(self.spark, edition) else []
-        else:
-            pattern = "load_no=*/batch_id=*/month={" + ",".join(months) + "}"
-            folders = storage.glob(self.spark, edition, pattern)
-        if not folders:
-            return no_rows(self.spark, schema)
-        return self.spark.read.load(folders, "parquet", schema, basePath=edition)
+        if not (folders := [f"{edition}/{folder}" for week in weeks for folder in week]):
+            return no_rows(self.spark, struct(self.schema, load_no=INT))
+        number = "substring_index(substring_index(_metadata.file_path, '/load_no=', -1), '/', 1)"
+        return self._files(*folders).selectExpr("*", f"int({number}) AS load_no")
+
+    def _current(self, log: DataFrame) -> DataFrame:
+        """Choose from rows with their `load_no` those that no later load has replaced."""
+        return log.drop("load_no")
 
     def _day(self) -> Column:
         """A row's UTC day. All rows of a table without a time column share one."""
@@ -126,30 +151,47 @@ class KeyedTable:
         is_date = self.schema[self.time].dataType == DATE
         return F.col(self.time) if is_date else day_of(self.time, UTC)
 
+    def _week(self) -> Column:
+        return F.trunc(self._day(), "week").cast("string")
+
+    def _time_as_number(self) -> tuple[Callable, Callable]:
+        """The functions that turn the time column into a number, and back."""
+        if self.schema[self.time].dataType == DATE:
+            return F.unix_date, F.date_from_unix_date
+        return F.unix_micros, F.timestamp_micros
+
     def _extent(self) -> list[Column]:
         """Aggregates that tell which stored rows a batch can meet."""
-        number = F.unix_date(self._day())
-        months = F.transform(F.collect_set(F.trunc(self._day(), "month")), month_text)
-        return [F.min(number).alias("first"), F.max(number).alias("last"), months.alias("months")]
-
-    def _stored_keys(self, extent: Mapping[str, Any]) -> DataFrame:
-        in_days = F.unix_date(self._day()).between(extent["first"], extent["last"])
-        return self._log(extent["months"]).where(in_days).select(*self.keys)
+        number = self._time_as_number()[0](self.time) if self.time else F.lit(0)
+        weeks = F.collect_set(self._week())
+        return [F.min(number).alias("first"), F.max(number).alias("last"), weeks.alias("weeks")]
+
+    def _stored(self, extent: Mapping[str, Any]) -> DataFrame:
+        """Read the log within an extent. Other weeks are not listed, and the bounds reach scans."""
+        manifest = self._manifest()
+        log = self._log(manifest.get(week, []) for week in extent["weeks"])
+        if not self.time:
+            return log
+        bounds = (self._time_as_number()[1](F.lit(extent[end])) for end in ("first", "last"))
+        return log.where(F.col(self.time).between(*bounds))
 
     def _count_stored(self, load: _StagedLoad) -> int:
         if not load.n_rows or not self.is_loaded():
             return 0
-        return load.keys.join(self._stored_keys(load.extent), list(self.keys), "left_semi").count()
+        return load.keys.join(self._stored(load.extent), list(self.keys), "left_semi").count()
 
     def _require_unique(self, load: _StagedLoad) -> None:
         if n_repeated := broken_keys(load.keys, self.keys).count():
             raise KeyViolationError(f"{n_repeated} keys for {self.path} are repeated")
 
+    def _by_week(self, rows: DataFrame) -> DataFrame:
+        """Order rows by day within their week, so that bounds of time skip whole row groups."""
+        return clustered(rows.withColumn("week", self._week()), ["week"], [self._day(), *self.keys])
+
     @contextmanager
     def _staged(self, rows: DataFrame, batch_id: str) -> Iterator[_StagedLoad]:
-        batch = conform(rows, self.schema).withColumn("month", month_text(self._day()))
         seen = Observation()
-        batch = clustered(batch, ["month"], self.keys).observe(
+        batch = self._by_week(conform(rows, self.schema)).observe(
             seen,
             F.count("*").alias("n_rows"),
             F.count_if(has_null(self.keys)).alias("n_null"),
@@ -157,36 +199,62 @@ class KeyedTable:
         )
         with storage.Staging(self.spark, self.path) as staging:
             folder = f"{staging.folder}/{batch_folder(batch_id)}"
-            batch.write.parquet(folder, partitionBy="month")
+            batch.write.parquet(folder, partitionBy="week")
             figures = seen.get
             if figures["n_null"]:
                 raise KeyViolationError(f"{figures['n_null']} keys for {self.path} are null")
-            keys = self.spark.read.schema(self.schema).parquet(folder).select(*self.keys)
-            yield _StagedLoad(staging, figures["n_rows"], keys, figures)
+            keys = self._files(folder).select(*self.keys)
+            yield _StagedLoad(staging, batch_id, figures["n_rows"], keys, figures)
+
+    def _fold(self, load: _StagedLoad, number: int, before: Manifest) -> Manifest:
+        """Write, into a staged load, one folder for each week that would have several."""
+        own = load.extent["weeks"]
+        weeks = [week for week, folders in before.items() if len(folders) + (week in own) > 1]
+        if weeks:
+            staged = self._files(f"{load.staging.folder}/{batch_folder(load.batch_id)}")
+            staged = staged.where(self._week().isin(weeks)).withColumn("load_no", F.lit(number))
+            rows = self._current(self._log(map(before.get, weeks)).unionByName(staged))
+            folder = f"{load.staging.folder}/{_FOLDED}"
+            self._by_week(rows).write.parquet(folder, partitionBy="week")
+        return {week: [f"{load_folder(number)}/{_FOLDED}/week={week}"] for week in weeks}
 
     def _publish(self, load: _StagedLoad, edition: str | None = None) -> None:
-        if load.n_rows:
-            edition = edition or self._edition()
-            load.staging.publish(storage.next_numbered(self.spark, edition, "load_no"))
+        if not load.n_rows:
+            return
+        edition = edition or self._edition()
+        number, before = last_load(self.spark, edition) + 1, self._manifest(edition)
+        batch = f"{load_folder(number)}/{batch_folder(load.batch_id)}"
+        manifest = before | {
+            week: [*before.get(week, []), f"{batch}/week={week}"] for week in load.extent["weeks"]
+        }
+        if number % LOADS_PER_FOLD == 0:
+            manifest |= self._fold(load, number, before)
+        storage.write_text(self.spark, f"{load.staging.folder}/{_MANIFEST}", json.dumps(manifest))
+        load.staging.publish(f"{edition}/{load_folder(number)}")
 
 
 class RevisableTable(KeyedTable):
     """A keyed table in which a later load replaces a key's row whole.
 
-    Loads are still only appended, and reading picks each key's newest row. Run `compact` now and
-    then to keep that cheap.
+    Loads are still only appended, and reading picks each key's newest row. That takes a shuffle
+    only for the weeks that were loaded again since they were last folded.
     """
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
-        versions = self._log().selectExpr(*self.schema.names, "load_no")
-        return last_per_key(versions, self.keys, "load_no").drop("load_no")
+        weeks = self._manifest().values()
+        settled = self._log(folders for folders in weeks if len(folders) == 1).drop("load_no")
+        revised = [folders for folders in weeks if len(folders) > 1]
+        return settled.unionByName(self._current(self._log(revised))) if revised else settled
+
+    def _current(self, log: DataFrame) -> DataFrame:
+        return last_per_key(log, self.keys, "load_no").drop("load_no")
 
     def upsert(self, rows: DataFrame, batch_id: str, count_only_new: bool = False) -> int:
         """Store `rows`, which have one row per key, and return their number.
 
         Only with `count_only_new`, which leaves out the keys that were known, is anything read.
-        A batch id is stored once, so a replayed batch cannot undo a later one. Its rows are still
+        A batch that was just stored is not stored again when it is replayed. Its rows are still
         computed, because a stateful stream only saves its state while they are.
         """
         with self._staged(rows, batch_id) as load:
@@ -199,3 +267,14 @@ class RevisableTable(KeyedTable):
     def register(self, name: str, comment: str) -> None:
         """Refuse: a catalog table over these files would show the replaced rows as well."""
         raise JobError(f"{self.path} keeps replaced rows; make {name} a view of read() instead")
+
+
+class GroupedTable(RevisableTable):
+    """A revisable table with any number of rows per key, which a later load replaces together."""
+
+    def _current(self, log: DataFrame) -> DataFrame:
+        newest = log.groupBy(*self.keys).agg(F.max("load_no").alias("load_no"))
+        return join_summary(log, newest, newest.columns).select(*self.schema.names)
+
+    def _require_unique(self, load: _StagedLoad) -> None:
+        """Accept repeated keys."""

@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def clustered(rows: DataFrame, unit: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def clustered(rows: DataFrame, unit: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
     """Bring each unit's rows together. Adaptive execution splits a unit that is very large."""
     in_order = map(F.asc_nulls_last, order_by)
     return rows.hint("rebalance", *unit).sortWithinPartitions(*unit, *in_order)

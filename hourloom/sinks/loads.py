@@ -1,5 +1,6 @@
-"""Outputs that grow by one folder `load_no=N/batch_id=B` per load."""
+"""Outputs that grow by one folder `load_no=N/batch_id=B` per load, numbered from 1 without gaps."""
 
+import bisect
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,6 +9,26 @@ from pyspark.sql import SparkSession
 
 from hourloom import storage
 
+# A stream only ever replays its last batch, so a batch id is looked for in the last few loads.
+_REPLAYABLE_LOADS = 4
+
+
+def load_folder(number: int) -> str:
+    """Name the folder of a load."""
+    return storage.numbered("load_no", number)
+
+
+def last_load(spark: SparkSession, path: str) -> int:
+    """Find the newest load's number, or 0, by bisection, so that the loads are never listed."""
+
+    def is_absent(number: int) -> bool:
+        return not storage.exists(spark, f"{path}/{load_folder(number)}")
+
+    absent = 1
+    while not is_absent(absent):
+        absent *= 2
+    return bisect.bisect_left(range(absent), True, absent // 2 + 1, key=is_absent) - 1
+
 
 def batch_folder(batch_id: str) -> str:
     """Name the folder of a batch."""
@@ -17,12 +38,18 @@ def batch_folder(batch_id: str) -> str:
 
 
 def has_batch(spark: SparkSession, path: str, batch_id: str) -> bool:
-    """Tell whether a load has been stored under `batch_id`."""
-    return storage.has_match(spark, path, f"load_no=*/{batch_folder(batch_id)}")
+    """Tell whether one of the last loads has been stored under `batch_id`."""
+    last = last_load(spark, path)
+    return any(
+        storage.exists(spark, f"{path}/{load_folder(number)}/{batch_folder(batch_id)}")
+        for number in range(last, max(0, last - _REPLAYABLE_LOADS), -1)
+    )
 
 
 @contextmanager
 def new_load(spark: SparkSession, path: str, batch_id: str) -> Iterator[str]:
     """Yield a folder to write to, which on success becomes the next load of `path`."""
-    with storage.new_numbered(spark, path, "load_no") as folder:
-        yield f"{folder}/{batch_folder(batch_id)}"
+    target = f"{path}/{load_folder(last_load(spark, path) + 1)}"
+    with storage.Staging(spark, path) as staging:
+        yield f"{staging.folder}/{batch_folder(batch_id)}"
+        staging.publish(target)

@@ -1,5 +1,6 @@
 """Outputs appear wholly or not at all, and loads follow their rule for repeated keys."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -15,10 +16,10 @@ from hourloom.session import materialize, shared_folder
 from hourloom.sinks.csv import write_csv, write_csv_per_unit
 from hourloom.sinks.database import DatabaseTable
 from hourloom.sinks.hourly_csv import HourlyCsvDataset
-from hourloom.sinks.keyed_table import KeyedTable, RevisableTable
+from hourloom.sinks.keyed_table import LOADS_PER_FOLD, KeyedTable, RevisableTable
 from hourloom.sources.csv import KEEP_EMPTY_TEXT, read_csv
 from tests.awkward import TEXTS
-from tests.support import csv_lines, files_in, frame, hour, tuples, write_text
+from tests.support import csv_lines, files_in, frame, hour, plan_of, tuples, write_text
 
 SCHEMA = struct(location_id=BIGINT, datetime=TIME, rain=DOUBLE)
 TASK_FAILURE = (PySparkException, Py4JJavaError)
@@ -136,12 +137,34 @@ class TestKeyedTable:
         table.replace(rain((2, 0, 2.0)), "new")
         assert tuples(table.read()) == [(2, hour(0), 2.0)]
 
-    def test_a_load_does_not_open_the_files_of_other_months(self, table, rain):
-        (old_file,) = Path(table.path).rglob("month=2024-11/*.parquet")
+    def test_a_load_does_not_open_the_files_of_other_weeks(self, table, rain):
+        (old_file,) = Path(table.path).rglob("week=2024-11-18/*.parquet")
         # Made-up damage: reading this file would fail the load.
         old_file.write_bytes(b"not parquet")
         assert table.insert_absent(rain((1, 0, 5.0), (1, 1, 5.0)), "run", "rain") == 1
 
+    def test_the_bounds_of_a_batch_reach_the_scan_of_stored_keys(self, table, rain, configure):
+        configure("spark.sql.maxMetadataStringLength", "1000")
+        pushed = r"PushedFilters: .*GreaterThanOrEqual\(datetime.*LessThanOrEqual\(datetime"
+        assert re.search(pushed, plan_of(table.read_around(rain((1, 0, 5.0), (1, 1, 5.0)))))
+
+    def test_the_folders_that_a_load_reads_do_not_grow_over_fifty_loads(
+        self, spark, tmp_path, rain
+    ):
+        table, n_files = RevisableTable(spark, str(tmp_path), SCHEMA, HOUR_KEY, "datetime"), []
+        for number in range(50):
+            batch = rain((1, number, float(number)), (1, number + 1, float(number)))
+            table.upsert(batch, f"batch-{number}")
+            n_files.append(len(table.read_around(batch).inputFiles()))
+        assert max(n_files) == LOADS_PER_FOLD
+        assert tuples(table.read(), "rain") == [(value,) for value in (*range(50), 49)]
+
+    def test_folding_doubles_no_row_for_a_plain_reader(self, spark, table, rain, monkeypatch):
+        monkeypatch.setattr("hourloom.sinks.keyed_table.LOADS_PER_FOLD", 2)
+        table.insert_absent(rain((1, 1, 2.0), (1, 500, 3.0)), "run", "rain")
+        assert len(table.read().inputFiles()) == 3 and table.read().count() == 4
+        assert tuples(spark.read.parquet(table.path), *SCHEMA.names) == tuples(table.read())
+
     def test_the_catalog_entry_is_typed_commented_and_follows_a_replacement(
         self, spark, table, rain
     ):
@@ -173,23 +196,47 @@ class TestKeyedTable:
         assert tuples(table.read()) == expected
         assert table.compact() == 3
         assert tuples(table.read()) == expected
-        assert len(table.read().inputFiles()) == 1
+        assert len(table.read().inputFiles()) == 1 and "Exchange" not in plan_of(table.read())
 
 
 class TestHourlyCsvDataset:
-    def test_the_newest_row_wins_whole_and_untouched_months_are_not_rewritten(
+    def test_the_newest_row_wins_whole_and_unchanged_units_are_not_rewritten(
         self, spark, tmp_path, rain
     ):
         dataset = HourlyCsvDataset(spark, str(tmp_path / "absent"))
-        assert dataset.load(rain((2, -100, 1.0), (2, 0, 1.0))) == 2
-        december = dataset.month_folders()["2024-12"]
-        assert dataset.load(rain((2, 0, None), (1, 0, 0.12345678))) == 1
-        assert dataset.month_folders()["2024-12"] == december
-        assert csv_lines(tmp_path / "absent" / "load_no=00000002")[1:] == [
+        assert dataset.load(rain((2, -100, 1.0), (10, 0, 1.0))) == 2
+        untouched = files_in(tmp_path)
+        assert dataset.load(rain((2, 0, 1.0))) == 1
+        assert dataset.load(rain((2, 0, None), (1, 0, 0.12345678), (10, 0, 1.0))) == 1
+        assert untouched.items() <= files_in(tmp_path).items()
+        assert csv_lines(tmp_path)[1:] == [
             "1,2025-01-01 07:00:00+07:00,,,,0.123457" + "," * 12,
+            "2,2024-12-28 03:00:00+07:00,,,,1.000000" + "," * 12,
             "2,2025-01-01 07:00:00+07:00" + "," * 16,
+            "10,2025-01-01 07:00:00+07:00,,,,1.000000" + "," * 12,
         ]
-        assert tuples(dataset.read(), "rain") == [(None,), (0.123457,), (1.0,)]
+        assert tuples(dataset.read(), "rain") == [(None,), (0.123457,), (1.0,), (1.0,)]
+
+    def test_files_in_path_order_are_sorted_by_station_and_time(self, spark, tmp_path, rain):
+        ids = [-(2**63), -10, -2, 0, 2, 10, 2**63 - 1]
+        dataset = HourlyCsvDataset(spark, str(tmp_path))
+        for number in (0, -100):
+            dataset.load(rain(*[(location_id, number, None) for location_id in ids]))
+        days = [line.partition(" ")[0] for line in csv_lines(tmp_path)[1:]]
+        assert days == [f"{n},{day}" for n in ids for day in ("2024-12-28", "2025-01-01")]
+
+    def test_a_load_that_stops_among_its_units_is_whole_and_is_finished_later(
+        self, spark, tmp_path, rain, monkeypatch
+    ):
+        dataset = HourlyCsvDataset(spark, str(tmp_path))
+        dataset.load(rain((1, 0, 1.0), (1, 1, 1.0), (2, 0, 1.0)))
+        with monkeypatch.context() as patch, pytest.raises(TASK_FAILURE):
+            patch.setattr("hourloom.sinks.hourly_csv.spelled", lambda rows, *_: failing(rows))
+            dataset.load(rain((1, 0, 13.0)))
+        assert tuples(dataset.read(), "rain") == [(1.0,), (1.0,), (13.0,)]
+        assert dataset.load(rain((1, 1, 2.0))) == 0
+        assert tuples(dataset.read(), "rain") == [(1.0,), (2.0,), (13.0,)]
+        assert len(csv_lines(tmp_path)) == 4
 
     def test_an_empty_repeated_or_failed_load_changes_nothing(self, spark, tmp_path, rain):
         dataset = HourlyCsvDataset(spark, str(tmp_path))
