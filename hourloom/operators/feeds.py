@@ -100,14 +100,21 @@ def _split_off_crowded(
 
 
 def align_evenly(
-    air: DataFrame, weather: DataFrame, mode: str = "outer", max_rows: int = MAX_ROWS_PER_KEY
+    air: DataFrame,
+    weather: DataFrame,
+    mode: str = "outer",
+    max_rows: int = MAX_ROWS_PER_KEY,
+    largest_key: int | None = None,
 ) -> DataFrame:
     """Give the rows of `align` for batch feeds, without leaving a much-repeated key to one task.
 
     Spark cannot split a skewed outer join, so such keys are taken out of it. Their rows without a
     partner need no join at all. For their pairs, both feeds are dealt into shares, and each share
-    of one feed meets each share of the other separately.
+    of one feed meets each share of the other separately. A caller that has counted the keys already
+    can pass the outer rows of the `largest_key`, which usually saves counting them again.
     """
+    if largest_key is not None and largest_key <= max_rows:
+        return align(air, weather, mode)
     crowded = key_census(air, weather).where(merged_row_count("outer") > max_rows)
     if not crowded.count():
         return align(air, weather, mode)

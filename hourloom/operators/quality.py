@@ -36,7 +36,8 @@ def station_quality(air: DataFrame, weather: DataFrame, mode: str = "outer") ->
     """Describe both feeds and their merge, with one row per `dataset` and station.
 
     The feeds carry instants, null where a time was unreadable; such rows are left out of the
-    merge. `n_filled` maps each column to the number of its values.
+    merge. `n_filled` maps each column to the number of its values. `largest_key` is the most rows
+    that one of the station's instants gives in an outer merge.
     """
     measures = {
         "air": [name for name in AIR.measures if name in air.columns],
@@ -65,8 +66,10 @@ def station_quality(air: DataFrame, weather: DataFrame, mode: str = "outer") ->
         """
 
     summaries = F.expr(f"array({', '.join(map(summary, _DATASETS))}) AS summaries")
-    by_station = census.groupBy("location_id").agg(summaries)
-    return by_station.selectExpr("location_id", "inline(summaries)").where("n_rows > 0")
+    largest = F.max(F.when(~has_null(HOUR_KEY), merged_row_count("outer"))).alias("largest_key")
+    by_station = census.groupBy("location_id").agg(summaries, largest)
+    by_dataset = by_station.selectExpr("location_id", "inline(summaries)", "largest_key")
+    return by_dataset.where("n_rows > 0")
 
 
 def with_coordinate_counts(quality: DataFrame, stations: DataFrame) -> DataFrame:

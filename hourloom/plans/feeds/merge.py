@@ -45,11 +45,15 @@ MERGED_SCHEMA = struct(
 
 
 def merged_hours(
-    air: DataFrame, weather: DataFrame, stations: DataFrame, mode: str = "outer"
+    air: DataFrame,
+    weather: DataFrame,
+    stations: DataFrame,
+    mode: str = "outer",
+    largest_key: int | None = None,
 ) -> DataFrame:
     """Align two feeds that carry instants, add coordinates, and put the columns in order."""
-    located = attach_coordinates(align_evenly(air, weather, mode), stations)
-    return select_available(located, MERGED_SCHEMA.names)
+    aligned = align_evenly(air, weather, mode, largest_key=largest_key)
+    return select_available(attach_coordinates(aligned, stations), MERGED_SCHEMA.names)
 
 
 def read_hourly_csv(
@@ -65,8 +69,7 @@ def read_hourly_csv(
     return parsed.withColumn("time_text", F.when(has_null(HOUR_KEY), parsed.time_text))
 
 
-def _report_quality(report: JobReport, by_station: DataFrame) -> None:
-    stored = report.attach("quality_by_station", by_station)
+def _report_quality(report: JobReport, stored: DataFrame) -> None:
     report.note(
         datasets=[row.asDict() for row in quality.dataset_sizes(stored).collect()],
         null_shares=[row.asDict() for row in quality.null_shares(stored).collect()],
@@ -100,16 +103,21 @@ def merge_feeds(
 
     feeds = side_by_side(spark, lambda: parse_once(air, AIR), lambda: parse_once(weather, WEATHER))
     keyless = stack({"air": feeds[0], "weather": feeds[1]}, "feed").where(has_null(HOUR_KEY))
-    if report.flag("unreadable_rows", keyless) and strict:
-        raise JobError(f"rows lack a station or a readable time: {report.paths['unreadable_rows']}")
-
     by_station = quality.with_coordinate_counts(quality.station_quality(*feeds, mode), listed)
-    keyed = [rows.where(~has_null(HOUR_KEY)) for rows in feeds]
-    n_rows, _ = side_by_side(
+    n_keyless, by_station = side_by_side(
         spark,
-        lambda: write_csv(merged_hours(*keyed, listed, mode), output, HOUR_KEY, LOCAL),
-        lambda: _report_quality(report, by_station),
+        partial(report.flag, "unreadable_rows", keyless),
+        partial(report.attach, "quality_by_station", by_station),
     )
+    if n_keyless and strict:
+        raise JobError(f"rows lack a station or a readable time: {report.paths['unreadable_rows']}")
+
+    def write() -> int:
+        keyed = [rows.where(~has_null(HOUR_KEY)) for rows in feeds]
+        largest_key = by_station.agg(F.max("largest_key")).first()[0]
+        return write_csv(merged_hours(*keyed, listed, mode, largest_key), output, HOUR_KEY, LOCAL)
+
+    n_rows, _ = side_by_side(spark, write, partial(_report_quality, report, by_station))
     report.note(rows_written=n_rows)
     return report
 
