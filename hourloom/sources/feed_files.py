@@ -10,6 +10,7 @@ rare file that is too large for that is read by many tasks and cut into pieces w
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -24,11 +25,14 @@ from hourloom.functions.values import parse_number
 from hourloom.operators.columns import ALIASES
 from hourloom.operators.keys import first_per_key
 from hourloom.operators.lookup import join_lookup
-from hourloom.schemas import BINARY_FILES, FEEDS, Feed
-from hourloom.session import materialize
+from hourloom.schemas import BINARY_FILES, BOOLEAN, FEEDS, TEXT, Feed, struct
+from hourloom.session import materialize, scratch_folder
 
 MAX_WHOLE_FILE_BYTES = 32 * 1024**2
 LINES_PER_PIECE = 10_000
+LARGE_FILES_PER_SCAN = 10_000
+ENTRIES_PER_PAGE = 50_000
+_ENTRIES = struct(file_path=TEXT, is_folder=BOOLEAN)
 _LANDED_PART = r"location_id=(-?\d+)/part-[^/]*\.csv"
 
 
@@ -58,19 +62,19 @@ def in_pieces(files: DataFrame) -> DataFrame:
 
     Each piece is the file's first line followed by a bounded number of its other lines.
     """
-    small = files.where("NOT is_large").select("file_path", "content")
+    spark, small = files.sparkSession, files.where("NOT is_large").select("file_path", "content")
     large = files.where("is_large").select("path", "file_path")
-    paths = [storage.literal(row.path) for row in large.collect()]
-    if not paths:
+    if not large.count():
         return small
-    lines = materialize(
-        files.sparkSession.read.text(paths, lineSep="\n").selectExpr(
+    folder = scratch_folder(spark, "lines")
+    for number, part in enumerate(batched(large.toLocalIterator(), LARGE_FILES_PER_SCAN)):
+        spark.read.text([storage.literal(row.path) for row in part], lineSep="\n").selectExpr(
             "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS number",
             "value",
-        )
-    )
+        ).write.parquet(f"{folder}/scan={number}")
+    lines = spark.read.parquet(folder).drop("scan")
     first_lines = first_per_key(lines.where("block = 0"), ["path"], "number")
     headers = first_lines.selectExpr("path", "number AS header_number", "value AS header")
     piece = F.expr(f"number div {LINES_PER_PIECE}")
@@ -84,19 +88,37 @@ def in_pieces(files: DataFrame) -> DataFrame:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """List as `file_path` the files of both feeds, including the empty ones that scans skip."""
+    """List as `file_path` the files of both feeds, including the empty ones that scans skip.
+
+    One folder can only be listed from one place, so a feed's own entries are stored page by page as
+    they arrive. The stations' folders among them are then listed by many tasks.
+    """
     file_system, base = storage.for_tasks(spark, root)
-    folders = [f"{base}/{feed.name}" for feed in FEEDS]
+    entries = (
+        {"file_path": f"{feed.name}/{name}", "is_folder": is_folder}
+        for feed in FEEDS
+        for name, is_folder in storage.entries(spark, f"{root}/{feed.name}")
+    )
+    pages = scratch_folder(spark, "listing")
+    for page in batched(entries, ENTRIES_PER_PAGE):
+        spark.createDataFrame(pa.Table.from_pylist(page), _ENTRIES).write.parquet(pages, "append")
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            selector = fs.FileSelector(folders[number], allow_not_found=True, recursive=True)
-            found = (item.path for item in file_system.get_file_info(selector) if item.is_file)
-            for paths in batched(found, 10_000):
-                yield pa.record_batch({"file_path": [path[len(base) + 1 :] for path in paths]})
-
-    one_task_each = spark.range(len(folders), numPartitions=len(folders))
-    files = one_task_each.mapInArrow(list_folders, "file_path STRING")
+        below = partial(fs.FileSelector, allow_not_found=True, recursive=True)
+        found = (
+            item.path[len(base) + 1 :]
+            for batch in batches
+            for folder in batch["file_path"].to_pylist()
+            for item in file_system.get_file_info(below(f"{base}/{folder}"))
+            if item.is_file
+        )
+        for paths in batched(found, ENTRIES_PER_PAGE):
+            yield pa.record_batch({"file_path": paths})
+
+    listed = spark.read.schema(_ENTRIES).parquet(pages)
+    folders = listed.where("is_folder").repartition(spark.sparkContext.defaultParallelism)
+    files = listed.where("NOT is_folder").select("file_path")
+    files = files.union(folders.mapInArrow(list_folders, "file_path STRING"))
     return files.where(~F.col("file_path").rlike(r"/[._]"))
 
 
