@@ -5,7 +5,9 @@ Rows are laid out unchanged: none is made, altered or left out.
 
 import posixpath
 import re
+import time
 from collections.abc import Iterator
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from hourloom import storage
 from hourloom.functions.times import LOCAL
 from hourloom.schemas import FEEDS, READINGS
+from hourloom.session import shared_folder
 from hourloom.sinks.csv import WRITE_OPTIONS, spelled
 from hourloom.sinks.layout import clustered
 from hourloom.sources.archive import FOLDERS, as_archive
@@ -56,16 +59,19 @@ def restore_station_folders(measurements: DataFrame, path: str) -> None:
     _write_readings(as_archive(measurements), path, ["locationid"])
 
 
-def deliveries(rows: DataFrame, order: str, count: int = 3) -> Iterator[DataFrame]:
-    """Cut `rows` into up to `count` parts of similar size that follow each other in `order`.
+def deliveries(rows: DataFrame, order: str, inbox: str, count: int = 3) -> Iterator[None]:
+    """Deliver `rows` to `inbox` as Parquet files in `count` parts, and pause after each.
 
-    Rows that are equal in `order`, a number or instant that is never null, stay together.
+    The files' times follow `order`, so a stream may take any number of them into a batch. Rows that
+    are equal in `order` and station share a file.
     """
-    position = F.col(order).cast("double")
-    shares = [part / count for part in range(count)]
-    cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
-    not_delivered = F.lit(True)
-    for cut in sorted(set(cuts[1:])):
-        yield rows.where(not_delivered & (position <= cut))
-        not_delivered = position > cut
-    yield rows.where(not_delivered)
+    spark = rows.sparkSession
+    n_files = count * -(-rows.rdd.getNumPartitions() // count) or count
+    with storage.Staging(spark, shared_folder(spark)) as staging:
+        rows.repartitionByRange(n_files, order, "location_id").write.parquet(staging.folder)
+        names = map(posixpath.basename, storage.glob(spark, staging.folder, "part-*"))
+        timed = enumerate(names, start=time.time_ns() // 1_000_000)
+        for part in batched(timed, n_files // count):
+            for written_ms, name in part:
+                staging.publish_file(name, inbox, written_ms)
+            yield

@@ -1,8 +1,8 @@
 """Aligning the air and weather streams by station and hour as they arrive.
 
-A stream-stream outer join logs each pair at once, but a row without a partner only after the
-horizon has passed. So that readers need not wait a week for such hours, the rows that are still
-waiting are published beside the log.
+Each batch is aligned together with the stored rows of the hours that it touches, and replaces them.
+Unlike a stream-stream join, that needs no state, which would grow while one feed is silent. A row
+without a partner can be read at once, and the pairs of a much-repeated hour spread over tasks.
 """
 
 from itertools import zip_longest
@@ -10,16 +10,17 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourloom import storage
-from hourloom.operators.columns import conform
-from hourloom.operators.feeds import align, with_instants
+from hourloom.functions.times import HOUR
+from hourloom.operators.columns import stack
+from hourloom.operators.feeds import align_evenly, with_instants
+from hourloom.operators.lookup import join_summary
 from hourloom.report import JobReport
-from hourloom.schemas import AIR, BIGINT, DOUBLE, HOUR_KEY, TIME, WEATHER, Feed, struct
+from hourloom.schemas import AIR, BIGINT, DOUBLE, FEEDS, HOUR_KEY, TIME, WEATHER, Feed, struct
 from hourloom.session import cached, scratch_folder
-from hourloom.sinks.layout import counted
+from hourloom.sinks.keyed_table import GroupedTable
 from hourloom.sources.replay import deliveries
 from hourloom.sources.tables import load
-from hourloom.streaming.runner import arriving, checkpoint_folder, on_time, run, to_log
+from hourloom.streaming.runner import arriving, is_on_time, run, to_table
 
 SCHEMA = struct(
     location_id=BIGINT,
@@ -28,73 +29,72 @@ SCHEMA = struct(
     weather_row_id=BIGINT,
     **dict.fromkeys(AIR.measures + WEATHER.measures, DOUBLE),
 )
-_ROW_IDS = ("air_row_id", "weather_row_id")
+SILENT_AFTER_HOURS = 24
 
 
-def _feed_stream(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
-    rows = on_time(with_instants(arriving(spark, inbox, f"{feed.name}_hourly")))
-    return rows.drop("landed_at").withColumnRenamed("row_id", f"{feed.name}_row_id")
-
-
-def _log(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(SCHEMA).parquet(f"{output}/log")
+def aligned_table(spark: SparkSession, path: str) -> GroupedTable:
+    """The table that `align_streams` maintains."""
+    return GroupedTable(spark, path, SCHEMA, HOUR_KEY, "datetime")
 
 
-def _not_logged(singles: DataFrame, logged: DataFrame) -> DataFrame:
-    oldest = singles.selectExpr("unix_micros(min(datetime))").first()[0]
-    recent = logged.where(logged.datetime >= F.timestamp_micros(F.lit(oldest)))
-    for row_id in _ROW_IDS:
-        # With the key in the join, the rows whose id is null on this side spread over all tasks.
-        singles = singles.join(recent, [*HOUR_KEY, row_id], "left_anti")
-    return singles.select(*SCHEMA.names)
-
+def _feed_stream(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
+    rows = with_instants(arriving(spark, inbox, f"{feed.name}_hourly")).where(is_on_time())
+    return rows.withColumnRenamed("row_id", f"{feed.name}_row_id")
 
-def publish_waiting(spark: SparkSession, output: str) -> JobReport:
-    """Store the rows that `align_streams` still holds without a partner.
 
-    That job does so itself whenever it stops. Beside one that keeps running, schedule this.
-    """
-    report, checkpoint = JobReport("publish-waiting", output), checkpoint_folder(f"{output}/log")
-    if storage.has_match(spark, checkpoint, "commits/[0-9]*"):
-        air, weather = (
-            conform(
-                spark.read.load(checkpoint, "statestore", joinSide=side).select("value.*"), SCHEMA
-            )
-            for side in ("left", "right")
-        )
-        with cached(air.union(weather)) as held:
-            waiting, n_rows = counted(_not_logged(held, _log(spark, output)))
-            with storage.new_edition(spark, f"{output}/waiting") as folder:
-                waiting.write.parquet(folder)
-        report.note(rows_waiting=n_rows())
-    return report
+def _rows_of(feed: Feed, aligned: DataFrame) -> DataFrame:
+    """Take one feed's rows back out of aligned ones, once each."""
+    row_id = f"{feed.name}_row_id"
+    return aligned.dropna(subset=row_id).select(*HOUR_KEY, row_id, *feed.measures).distinct()
 
 
-def read_aligned(spark: SparkSession, output: str) -> DataFrame:
-    """Read all aligned rows. A row that has found its partner since it was published shows once."""
-    logged = _log(spark, output)
-    if edition := storage.newest_edition(spark, f"{output}/waiting"):
-        return logged.union(_not_logged(spark.read.schema(SCHEMA).parquet(edition), logged))
-    return logged
+def _warn_of_silence(batch: DataFrame, last_heard: dict[str, int], report: JobReport) -> None:
+    """Note in `last_heard` when each feed's newest row landed, and warn if one lags far behind."""
+    landed = F.unix_seconds("landed_at")
+    arrivals = batch.groupBy("feed").agg(F.min(landed), F.max(landed)).collect()
+    if arrivals and not last_heard:
+        start = min(first for _, first, _ in arrivals)
+        last_heard.update({feed.name: start for feed in FEEDS})
+    last_heard.update({name: last for name, _, last in arrivals})
+    for name, heard in last_heard.items():
+        if (hours := (max(last_heard.values()) - heard) / HOUR) > SILENT_AFTER_HOURS:
+            report.warn(silent_feed=name, silent_hours=hours)
 
 
 def align_streams(
-    spark: SparkSession, air_inbox: str, weather_inbox: str, output: str, every: str | None = None
+    spark: SparkSession, air_inbox: str, weather_inbox: str, table: str, every: str | None = None
 ) -> JobReport:
-    """Align arriving air and weather rows by station and hour, keeping hours of only one feed."""
-    feeds = _feed_stream(spark, air_inbox, AIR), _feed_stream(spark, weather_inbox, WEATHER)
-    run(spark, to_log(align(*feeds).select(*SCHEMA.names), f"{output}/log"), every=every)
-    return JobReport("align-streams", output, publish_waiting(spark, output).figures)
+    """Align arriving air and weather rows by station and hour, keeping hours of only one feed.
+
+    It warns if, within a run, one feed sends nothing while a day of the other arrives.
+    """
+    report, target, last_heard = JobReport("align-streams", table), aligned_table(spark, table), {}
+
+    def store(batch: DataFrame, batch_id: str) -> int:
+        with cached(batch):
+            _warn_of_silence(batch, last_heard, report)
+            touched = batch.select(*HOUR_KEY).distinct()
+            stored = join_summary(target.read_around(batch), touched, HOUR_KEY, "left_semi")
+            with cached(batch.select(*SCHEMA.names).unionByName(stored)) as both:
+                aligned = align_evenly(_rows_of(AIR, both), _rows_of(WEATHER, both))
+                return target.upsert(aligned, batch_id)
+
+    feeds = {
+        feed.name: _feed_stream(spark, inbox, feed)
+        for feed, inbox in zip(FEEDS, (air_inbox, weather_inbox))
+    }
+    run(spark, to_table(stack(feeds, "feed"), store, report, "rows_stored"), every=every)
+    return report
 
 
 def stream_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The on-time air and weather rows side by side, once both feeds have arrived as streams."""
-    output = scratch_folder(spark, "stream")
-    inboxes = {name: scratch_folder(spark, "inbox") for name in ("air_hourly", "weather_hourly")}
-    parts = [deliveries(load(spark, data_dir, name), "landed_at") for name in inboxes]
-    for both in zip_longest(*parts):
-        for delivery, inbox in zip(both, inboxes.values()):
-            if delivery is not None:
-                delivery.write.mode("append").parquet(inbox)
-        align_streams(spark, *inboxes.values(), output)
-    return read_aligned(spark, output)
+    table = scratch_folder(spark, "stream")
+    inboxes = {f"{feed.name}_hourly": scratch_folder(spark, "inbox") for feed in FEEDS}
+    feeds = [
+        deliveries(load(spark, data_dir, name), "landed_at", inbox)
+        for name, inbox in inboxes.items()
+    ]
+    for _ in zip_longest(*feeds):
+        align_streams(spark, *inboxes.values(), table)
+    return aligned_table(spark, table).read()

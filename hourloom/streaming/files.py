@@ -16,7 +16,7 @@ from hourloom.sinks.loads import has_batch, new_load
 from hourloom.sources.feed_files import feed_of_csv, in_pieces, landed_files
 from hourloom.sources.replay import restore_feed_files
 from hourloom.sources.tables import load
-from hourloom.streaming.runner import run, to_table
+from hourloom.streaming.runner import file_source, run, to_table
 
 LINE_LOG = struct(file_path=TEXT, feed=TEXT, line=TEXT)
 RESTART = datetime(2024, 12, 16, tzinfo=UTC)
@@ -44,9 +44,7 @@ def ingest_files(
             lines.write.parquet(folder)
         return n_lines()
 
-    # By default Spark would ignore a file that arrives with a modification time over a week old.
-    source = spark.readStream.option("maxFileAge", "36500d")
-    arriving = landed_files(spark, source, landing).where(feed_of_csv().isNotNull())
+    arriving = landed_files(spark, file_source(spark), landing).where(feed_of_csv().isNotNull())
     run(spark, to_table(arriving, append, report, "lines_appended"), every=every)
     return report
 

@@ -11,14 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourloom import storage
 from hourloom.functions.times import HOUR, MICROS, hours_between, slot_number
 from hourloom.operators.columns import no_rows
 from hourloom.report import JobReport
 from hourloom.schemas import BIGINT, BOOLEAN, TIME, struct
 from hourloom.session import cached
 from hourloom.sinks.layout import counted
-from hourloom.sinks.loads import has_batch, new_load
+from hourloom.sinks.loads import has_batch, last_load, load_folder, new_load
 from hourloom.streaming.runner import HORIZON_S, arriving, is_on_time, replay, run, to_table
 
 MAX_SILENT_HOURS = 3
@@ -33,8 +32,9 @@ _SPAN = ["location_id", "first_seen", "last_seen"]
 
 
 def _open_spells(spark: SparkSession, output: str) -> DataFrame:
-    newest = storage.newest_numbered(spark, output, "load_no")
-    spells = spark.read.schema(_SPELLS).parquet(newest) if newest else no_rows(spark, _SPELLS)
+    if not (last := last_load(spark, output)):
+        return no_rows(spark, _SPELLS)
+    spells = spark.read.schema(_SPELLS).parquet(f"{output}/{load_folder(last)}")
     return spells.where("NOT is_settled").select(*_SPELLS.names)
 
 

@@ -14,7 +14,18 @@ from hourloom.operators.readings import pollutant_means
 from hourloom.report import JobReport
 from hourloom.schemas import BIGINT, DATE, DOUBLE, POLLUTANTS, TEXT, TIME, struct
 from hourloom.sinks.keyed_table import RevisableTable
-from hourloom.streaming.runner import arriving, is_on_time, on_time, replay, run, to_log, to_table
+from hourloom.sinks.layout import counted
+from hourloom.sinks.loads import has_batch, new_load
+from hourloom.streaming.runner import (
+    arriving,
+    is_on_time,
+    on_time,
+    replay,
+    run,
+    to_log,
+    to_table,
+    window_start,
+)
 
 READING_LOG = struct(
     location_id=BIGINT, sensors_id=BIGINT, datetime=TIME, value=DOUBLE, landed_at=TIME
@@ -48,35 +59,50 @@ def deduplicate_readings(
     """Append each on-time reading of a sensor to a log once, however often it is sent."""
     key = ["location_id", "sensors_id", "datetime"]
     readings = arriving(spark, inbox, "measurements").select(*READING_LOG.names)
-    counted = readings.where(is_on_time() & F.isnotnull("sensors_id"))
-    once = on_time(thin_copies(counted, key)).dropDuplicates(key)
-    run(spark, to_log(once, output), every=every)
+    identified = readings.where(is_on_time() & F.isnotnull("sensors_id"))
+    once = on_time(thin_copies(identified, key)).dropDuplicates([*key[:2], "event_time"])
+    run(spark, to_log(once.drop("event_time"), output), every=every)
     return JobReport("deduplicate-readings", output)
 
 
 def count_daily(spark: SparkSession, inbox: str, table: str, every: str | None = None) -> JobReport:
-    """Count the on-time readings per station and local day, and report how many were ignored."""
+    """Count the on-time readings per station and local day, and report how many were ignored.
+
+    The ignored rows are stored, and their number logged, batch by batch.
+    """
     report = JobReport("count-daily", table)
+    report.paths["ignored_rows"] = ignored_rows = f"{table}/_quarantine/ignored_rows"
+
+    def store_ignored(batch: DataFrame, batch_id: str) -> int:
+        if has_batch(spark, ignored_rows, batch_id):
+            return 0
+        rows, n_rows = counted(batch)
+        with new_load(spark, ignored_rows, batch_id) as folder:
+            rows.write.parquet(folder)
+        return n_rows()
+
     readings = arriving(spark, inbox, "measurements").select(
         "location_id", "datetime", "value", "landed_at"
     )
-    readings = readings.observe("arrivals", F.count_if(~is_on_time()).alias("ignored"))
     local_midnight = f"{-offset_seconds(LOCAL) % DAY} seconds"
     counts = (
         on_time(readings)
-        .groupBy("location_id", F.window("datetime", "1 day", startTime=local_midnight))
+        .groupBy("location_id", F.window("event_time", "1 day", startTime=local_midnight))
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(is_valid()).alias("n_valid"),
             F.count_if(F.col("value") < 0).alias("n_negative"),
         )
-        .withColumn("local_day", day_of("window.start", LOCAL))
+        .withColumn("local_day", day_of(window_start(), LOCAL))
         .drop("window")
     )
-    upsert = daily_count_table(spark, table).upsert
-    (stream,) = run(spark, to_table(counts, upsert, report, "days_stored"), every=every)
-    observed = [batch.observedMetrics.get("arrivals") for batch in stream.recentProgress]
-    report.note(rows_ignored=sum(arrivals.ignored for arrivals in observed if arrivals))
+    run(
+        spark,
+        to_table(counts, daily_count_table(spark, table).upsert, report, "days_stored"),
+        to_table(readings.where(~is_on_time()), store_ignored, report, "rows_ignored", "ignored"),
+        every=every,
+    )
+    report.note(rows_ignored=sum(report.figures["rows_ignored"].values()))
     return report
 
 
@@ -86,9 +112,9 @@ def widen_hours(spark: SparkSession, inbox: str, table: str, every: str | None =
     readings = arriving(spark, inbox, "measurements")
     hours = (
         on_time(readings.where(is_valid() & readings.parameter.isin(*POLLUTANTS)))
-        .groupBy("location_id", F.window("datetime", "1 hour"))
+        .groupBy("location_id", F.window("event_time", "1 hour"))
         .agg(*pollutant_means(), F.count("*").alias("n_readings"))
-        .withColumn("hour_start", F.col("window.start"))
+        .withColumn("hour_start", window_start())
         .drop("window")
     )
     run(

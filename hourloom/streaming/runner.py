@@ -1,31 +1,48 @@
 """What all streaming jobs share: the file source, the sinks, the lateness rule and running them."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from hourloom import defaults, storage
 from hourloom.functions.times import DAY, add_seconds
 from hourloom.operators.columns import without_nan
 from hourloom.report import JobReport, log
 from hourloom.schemas import TABLES
-from hourloom.session import is_single_machine, scratch_folder
+from hourloom.session import configured, is_single_machine, scratch_folder
 from hourloom.sources.replay import deliveries
 from hourloom.sources.tables import load
 
 HORIZON_S = defaults.HORIZON_DAYS * DAY
 # Spark drops a row that is exactly on the watermark, whereas the horizon includes its end.
 WATERMARK_DELAY = f"{HORIZON_S + 1} seconds"
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# Spark's watermark starts in 1970 and drops what is older. Moved by this, no instant is.
+_EVENT_SHIFT_S = 1_000_000 * DAY
+
+BYTES_PER_BATCH = "spark.hourloom.stream.bytesPerBatch"
+_DEFAULT_BYTES_PER_CORE = 256 * 1024**2
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def file_source(spark: SparkSession) -> DataStreamReader:
+    """Read files oldest first, in batches of bounded size, so that state expires in a backlog."""
+    default = _DEFAULT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = spark.conf.get(BYTES_PER_BATCH, str(default))
+    # By default Spark would ignore a file that is over a week older than the newest.
+    return spark.readStream.options(maxBytesPerTrigger=limit, maxFileAge="36500d")
 
 
 def arriving(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """Stream the Parquet files that arrive in `inbox`, with the schema of the input `table`."""
     storage.require_inputs(spark, inbox=inbox)
-    return without_nan(spark.readStream.schema(TABLES[table]).parquet(inbox))
+    return without_nan(file_source(spark).schema(TABLES[table]).parquet(inbox))
 
 
 def is_on_time() -> Column:
@@ -39,8 +56,14 @@ def is_on_time() -> Column:
 
 
 def on_time(rows: DataFrame) -> DataFrame:
-    """Keep the rows that are on time, and let Spark drop state that is beyond the horizon."""
-    return rows.where(is_on_time()).withWatermark("datetime", WATERMARK_DELAY)
+    """Keep the rows that are on time, with an `event_time` by which Spark drops old state."""
+    timed = rows.withColumn("event_time", add_seconds("datetime", _EVENT_SHIFT_S))
+    return timed.where(is_on_time()).withWatermark("event_time", WATERMARK_DELAY)
+
+
+def window_start() -> Column:
+    """The instant at which a `window` over `event_time` starts."""
+    return add_seconds("window.start", -_EVENT_SHIFT_S)
 
 
 def checkpoint_folder(output: str, name: str = "rows") -> str:
@@ -65,7 +88,11 @@ def to_quarantine(rows: DataFrame, report: JobReport, name: str) -> DataStreamWr
 
 
 def to_table(
-    rows: DataFrame, store: Callable[[DataFrame, str], int], report: JobReport, figure: str
+    rows: DataFrame,
+    store: Callable[[DataFrame, str], int],
+    report: JobReport,
+    figure: str,
+    name: str = "rows",
 ) -> DataStreamWriter:
     """Hand each batch's new or changed rows to `store`, and report its answers as `figure`.
 
@@ -79,23 +106,19 @@ def to_table(
         log.info("%s: batch %d: %s %d", report.job, number, figure, answers[number])
 
     writer = rows.writeStream.outputMode("update").foreachBatch(handle)
-    return writer.option("checkpointLocation", checkpoint_folder(report.output))
+    return writer.option("checkpointLocation", checkpoint_folder(report.output, name))
 
 
-@contextmanager
-def _fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """On a single machine, give new streams one state partition per core, unless told otherwise.
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Choose how new streams keep their state, as far as the session has not.
 
-    Spark's default of 200 is meant for clusters, and adaptive execution cannot merge state.
+    State goes to RocksDB instead of the heap. A single machine gets one state partition per core,
+    as Spark's default of 200 is meant for clusters and adaptive execution cannot merge state.
     """
-    if spark.conf.get(_PARTITIONS, None) or not is_single_machine(spark.sparkContext.master):
-        yield
-        return
-    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_PARTITIONS)
+    settings, context = dict(_STATE_ON_DISK), spark.sparkContext
+    if is_single_machine(context.master):
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    return {key: value for key, value in settings.items() if not spark.conf.get(key, None)}
 
 
 def run(
@@ -108,7 +131,7 @@ def run(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     streams = []
     try:
-        with _fitting_state_partitions(spark):
+        with configured(spark, _state_settings(spark)):
             for writer in writers:
                 streams.append(writer.trigger(**trigger).start())
         while not all([stream.awaitTermination(1) for stream in streams]):
@@ -128,7 +151,6 @@ def replay(
 ) -> str:
     """Deliver an input table to `job` in parts, restarting it for each, and return its output."""
     inbox, output = scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
-    for delivery in deliveries(load(spark, data_dir, table), order):
-        delivery.write.mode("append").parquet(inbox)
+    for _ in deliveries(load(spark, data_dir, table), order, inbox):
         job(spark, inbox, output)
     return output

@@ -7,26 +7,29 @@ from pyspark.sql import SparkSession
 from hourloom import storage
 from hourloom.plans.hourly.table import hourly_table
 from hourloom.report import JobReport
+from hourloom.streaming.feed_merge import aligned_table
 from hourloom.streaming.feed_tables import first_air_table, last_weather_table
 from hourloom.streaming.readings import condition_table, daily_count_table, wide_hour_table
 
 _TABLES = {
     "hourly": hourly_table,
+    "aligned": aligned_table,
     "first-air": first_air_table,
     "last-weather": last_weather_table,
     "daily-counts": daily_count_table,
     "wide-hours": wide_hour_table,
     "conditions": condition_table,
 }
-Kind = Literal["hourly", "first-air", "last-weather", "daily-counts", "wide-hours", "conditions"]
+Kind = Literal[*_TABLES]
 
 
 def compact_table(
     spark: SparkSession, kind: Kind, table: str, name: str | None = None
 ) -> JobReport:
-    """Fold a table's many small loads into one. Run it while the table's own job is stopped.
+    """Rewrite a table as a new edition without replaced rows, so that the old one can expire.
 
-    If the table is in Spark's catalog, give its `name`, so that the entry follows.
+    Loads keep a table fast by themselves; this only saves space. Run it while the table's own job
+    is stopped. If the table is in Spark's catalog, give its `name`, so that the entry follows.
     """
     storage.require_inputs(spark, table=table)
     report, target = JobReport("compact-table", table), _TABLES[kind](spark, table)

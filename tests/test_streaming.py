@@ -2,6 +2,8 @@
 
 import os
 from datetime import date
+from functools import partial
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -136,18 +138,59 @@ def test_a_waiting_row_is_shown_alone_only_until_its_partner_arrives(spark, tmp_
     air, weather = Inbox(tmp_path, "air_hourly"), Inbox(tmp_path, "weather_hourly")
 
     def aligned():
-        report = feed_merge.align_streams(spark, air.path, weather.path, output)
-        pairs = tuples(feed_merge.read_aligned(spark, output), "air_row_id", "weather_row_id")
-        return pairs, report.figures["rows_waiting"]
+        feed_merge.align_streams(spark, air.path, weather.path, output)
+        table = feed_merge.aligned_table(spark, output)
+        return tuples(table.read(), "air_row_id", "weather_row_id")
 
     air.deliver(feed_row(1, "2024-12-31 00:00:00"), feed_row(2, "2025-01-01 00:00:00"))
     air.deliver(feed_row(3, "2025-01-08 00:00:00", WEEK))
     weather.deliver(feed_row(3, "2025-01-08 00:00:00", WEEK))
-    assert aligned() == ([(1, None), (2, None), (3, 3)], 1)
+    assert aligned() == [(1, None), (2, None), (3, 3)]
+    forget_last_batch(output)
+    air.deliver(feed_row(4, "2025-01-08 00:00:00", WEEK))
     weather.deliver(
         feed_row(2, "2025-01-01 00:00:00", WEEK), feed_row(1, "2024-12-31 00:00:00", WEEK)
     )
-    assert aligned() == ([(1, None), (2, 2), (3, 3)], 0)
+    assert aligned() == [(1, None), (2, 2), (3, 3), (4, 3)]
+
+
+def test_a_silent_feed_is_reported_and_leaves_no_state(spark, tmp_path, output):
+    air, weather = Inbox(tmp_path, "air_hourly"), Inbox(tmp_path, "weather_hourly")
+    air.deliver(feed_row(1, "2025-01-01 00:00:00", 0), feed_row(2, "2025-03-01 00:00:00", 1440))
+    report = feed_merge.align_streams(spark, air.path, weather.path, output)
+    assert report.figures == {"rows_stored": {0: 2}, "silent_feed": "weather", "silent_hours": 1440}
+    assert not list(Path(output).glob("_checkpoints/*/state/*"))
+
+
+def test_a_much_repeated_hour_is_paired_in_shares(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(feed_merge, "align_evenly", partial(feed_merge.align_evenly, max_rows=50))
+    air, weather = Inbox(tmp_path, "air_hourly"), Inbox(tmp_path, "weather_hourly")
+    copies = [feed_row(row_id, "2025-01-01 00:00:00") for row_id in range(30)]
+    feed_merge.align_streams(spark, air.deliver(*copies), weather.deliver(*copies), output)
+    pairs = tuples(feed_merge.aligned_table(spark, output).read(), "air_row_id", "weather_row_id")
+    assert pairs == list(product(range(30), repeat=2))
+
+
+def test_a_backlog_runs_in_batches_that_each_hold_state_for_the_horizon_only(
+    spark, inbox, output, configure
+):
+    configure(runner.BYTES_PER_BATCH, "1")
+    for week in range(8):
+        days = [reading(24 * day, 24 * day) for day in range(7 * week, 7 * week + 7)]
+        inbox.deliver(*days, *days)
+        os.utime(inbox.folder / f"{week}.parquet", (hour(week * WEEK).timestamp(),) * 2)
+    readings.deduplicate_readings(spark, inbox.path, output)
+    assert tuples(spark.read.parquet(output), "datetime") == [(hour(24 * n),) for n in range(56)]
+    state = partial(spark.read.load, runner.checkpoint_folder(output), "statestore")
+    assert [state(batchId=batch).count() for batch in range(8)] == [7, 14, *[15] * 6]
+
+
+def test_readings_from_before_1970_count_and_ignored_rows_are_stored(spark, inbox, output):
+    inbox.deliver(reading(-490_000, -490_000), reading(9, -490_000))
+    report = readings.count_daily(spark, inbox.path, output)
+    days = tuples(readings.daily_count_table(spark, output).read())
+    assert days == [(1, date(1969, 2, 7), 1, 1, 0)]
+    assert tuples(spark.read.parquet(report.paths["ignored_rows"]), "datetime") == [(hour(9),)]
 
 
 def test_daily_counts_take_late_rows_and_forget_days_beyond_the_horizon(spark, inbox, output):
