@@ -1,45 +1,60 @@
-"""Flagging the periods in which a PM2.5 sensor drifts or fails."""
+"""Flagging the periods in which a sensor of any pollutant drifts or fails."""
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourloom.analytics.sensors import MAX_STEP_HOURS, SENSOR
+from hourloom.analytics.sensors import MAX_STEP_HOURS
 from hourloom.functions.times import DAY, HOUR, LOCAL, add_seconds, slot_start
 from hourloom.functions.values import is_valid
-from hourloom.models.expectation import expected_pm25
-from hourloom.operators.keys import top_per_key
+from hourloom.models.expectation import MAX_LOG_ERROR, SERIES_HOUR, expected_levels
+from hourloom.models.linear import finite, fit_per_group
 from hourloom.operators.lookup import join_lookup
+from hourloom.operators.readings import in_mass_units
 from hourloom.operators.series import find_runs
-from hourloom.schemas import HOUR_KEY
 from hourloom.session import materialize
 from hourloom.sources.tables import load
 
+SENSOR = ["location_id", "sensors_id", "parameter", "units"]
+# The weather to which each sensor may react in its own way.
+SENSED_WEATHER = ("relative_humidity_2m", "temperature_2m")
 # A sensor has failed once its values are invalid, or do not move, for this many hours.
 MIN_FAILED_HOURS = 6
 # A day is judged for drift only if this many of its hours can be compared.
 MIN_COMPARED_HOURS = 8
-# A sensor's usual relation is learnt from its first days, of which it needs at least a few.
-LEARNING_DAYS = 7
-MIN_LEARNING_DAYS = 3
+# A sensor needs this many such days to have a usual level, and hours to have weather terms.
+MIN_LEARNING_DAYS = 5
+MIN_WEATHER_HOURS = 96
 # A day drifts if it is off by this factor, and by this many of the sensor's own daily spreads.
 MIN_DRIFT_FACTOR = 1.3
 DRIFT_SPREADS = 4
 # One odd day may be the air itself, so drift has to last.
 MIN_DRIFT_DAYS = 2
 
-_QUARTILE_RANGE_IN_SIGMAS = 1.349
+# The median distance between two draws from a normal distribution.
+_MEDIAN_STEP_IN_SIGMAS = 0.954
 _NO_VALID_VALUE = -1
 
 
 def _sensor_hours(readings: DataFrame) -> DataFrame:
-    valid = F.when(is_valid(), F.col("value"))
-    return (
-        readings.where("parameter = 'pm25' AND sensors_id IS NOT NULL AND datetime IS NOT NULL")
+    """Give each sensor's hourly mean `value`, in µg/m³ if `is_mass`, and its `low` and `high`."""
+    valid = F.when(is_valid(), finite("value"))
+    hours = (
+        readings.where("sensors_id IS NOT NULL AND datetime IS NOT NULL")
+        .withColumn("parameter", F.lower("parameter"))
+        .fillna("unknown", ["parameter", "units"])
         .groupBy(*SENSOR, slot_start("datetime", HOUR).alias("datetime"))
         .agg(F.avg(valid).alias("value"), F.min(valid).alias("low"), F.max(valid).alias("high"))
     )
+    converted = in_mass_units(hours.selectExpr("*", "struct(units, value) AS given"))
+    return converted.withColumns(
+        {
+            "units": F.col("given.units"),
+            "value": F.coalesce("value", "given.value"),
+            "is_mass": F.isnotnull("value"),
+        }
+    ).drop("given")
 
 
 def _failures(sensor_hours: DataFrame) -> DataFrame:
@@ -55,39 +70,72 @@ def _failures(sensor_hours: DataFrame) -> DataFrame:
     )
 
 
-def _daily_shifts(sensor_hours: DataFrame, expected: DataFrame) -> DataFrame:
-    """Give the median log ratio to what was expected, `shift`, of each day a sensor worked."""
+def _compared_hours(sensor_hours: DataFrame, expected: DataFrame) -> DataFrame:
+    """Give the hours of the days on which a sensor worked, each as a departure from its day.
+
+    `shift` is the log ratio to what was expected. The columns `day_<name>` hold the day's median
+    shift and mean weather.
+    """
+    in_day = Window.partitionBy(*SENSOR, "day")
+    levels = {"shift": F.median("shift")} | {name: F.avg(name) for name in SENSED_WEATHER}
+    enough = F.count("*").over(in_day) >= MIN_COMPARED_HOURS
+    moves = F.size(F.collect_set("value").over(in_day)) > F.count("*").over(in_day) / 4
     return (
-        sensor_hours.join(expected.select(*HOUR_KEY, "expected"), HOUR_KEY)
-        .dropna(subset=["value", "expected"])
-        .groupBy(*SENSOR, slot_start("datetime", DAY, LOCAL).alias("datetime"))
-        .agg(
-            F.expr("median(log1p(value) - log1p(expected)) AS shift"),
-            F.expr(f"count(*) >= {MIN_COMPARED_HOURS} AND min(low) < max(high) AS worked"),
+        sensor_hours.join(expected, SERIES_HOUR)
+        .withColumn("shift", finite(F.expr("ln(value) - ln(expected)")))
+        .where("shift IS NOT NULL")
+        .withColumn("day", slot_start("datetime", DAY, LOCAL))
+        .select(
+            *SENSOR,
+            "day",
+            (enough & moves).alias("worked"),
+            *(level.over(in_day).alias(f"day_{name}") for name, level in levels.items()),
+            *((F.col(name) - level.over(in_day)).alias(name) for name, level in levels.items()),
         )
         .where("worked")
     )
 
 
-def _usual_relations(days: DataFrame) -> DataFrame:
-    """Give each sensor's `usual` shift and the `tolerance` around it, from its first days."""
-    spread = F.expr("percentile(shift, 0.75) - percentile(shift, 0.25)") / _QUARTILE_RANGE_IN_SIGMAS
-    tolerance = F.greatest(DRIFT_SPREADS * spread, F.lit(math.log(MIN_DRIFT_FACTOR)))
-    return (
-        top_per_key(days, SENSOR, ["datetime"], LEARNING_DAYS)
-        .groupBy(*SENSOR)
-        .agg(
-            F.count("*").alias("n_learnt"),
-            F.median("shift").alias("usual"),
-            tolerance.alias("tolerance"),
-        )
-        .where(F.col("n_learnt") >= MIN_LEARNING_DAYS)
+def _daily_shifts(compared: DataFrame) -> DataFrame:
+    """Give each day's `shift` without the sensor's own reaction to that day's weather.
+
+    The reaction is learnt from the changes within days, in which slow drift has no part.
+    """
+    ordinary = compared.fillna(0, SENSED_WEATHER).where(F.abs("shift") <= MAX_LOG_ERROR)
+    fits = fit_per_group(ordinary, SENSOR, SENSED_WEATHER, F.col("shift"))
+    slopes = fits.where(fits.n >= MIN_WEATHER_HOURS).select(
+        *SENSOR, *(f"{name}_slope" for name in SENSED_WEATHER)
+    )
+    days = compared.drop("shift", *SENSED_WEATHER).distinct()
+    history = Window.partitionBy(*SENSOR)
+    reactions = (
+        F.col(f"{name}_slope") * (F.col(f"day_{name}") - F.avg(f"day_{name}").over(history))
+        for name in SENSED_WEATHER
+    )
+    return join_lookup(days, materialize(slopes), "left", SENSOR, ["day"]).select(
+        *SENSOR,
+        F.col("day").alias("datetime"),
+        (F.col("day_shift") - sum(map(F.zeroifnull, reactions))).alias("shift"),
     )
 
 
 def _drifts(days: DataFrame) -> DataFrame:
-    points = join_lookup(days, materialize(_usual_relations(days)), keys=SENSOR)
-    points = points.withColumn("value", F.expr("shift - usual"))
+    """Find the runs of days that lie far from the median of a sensor's whole history.
+
+    The spread is taken from the steps between days, which drift hardly widens. A sensor's days grow
+    only with the calendar, so one task can hold them.
+    """
+    history = Window.partitionBy(*SENSOR)
+    step = F.abs(F.col("shift") - F.lag("shift").over(history.orderBy("datetime")))
+    spread = F.median("step").over(history) / _MEDIAN_STEP_IN_SIGMAS
+    points = days.withColumn("step", step).withColumns(
+        {
+            "value": F.col("shift") - F.median("shift").over(history),
+            "tolerance": F.greatest(DRIFT_SPREADS * spread, F.lit(math.log(MIN_DRIFT_FACTOR))),
+            "n_days": F.count("*").over(history),
+        }
+    )
+    points = materialize(points.where(F.col("n_days") >= MIN_LEARNING_DAYS))
     side = F.expr("IF(abs(value) > tolerance, IF(value > 0, 'reads_high', 'reads_low'), NULL)")
     return find_runs(points, SENSOR, side, 24, F.col("n_points") >= MIN_DRIFT_DAYS).select(
         *SENSOR,
@@ -104,14 +152,23 @@ def faulty_periods(readings: DataFrame, stations: DataFrame, hours: DataFrame) -
     A sensor fails as 'invalid' while it sends no valid value, and as 'stuck' while its value does
     not move. It drifts, 'reads_high' or 'reads_low', on the local days on which its ratio to what
     neighbours, model and weather lead one to expect has left its own usual range. `drift_factor`
-    is that ratio over the usual one.
+    is that ratio over the usual one. Usual is what the sensor does on most days of its history.
     """
     sensor_hours = materialize(_sensor_hours(readings))
-    days = materialize(_daily_shifts(sensor_hours, expected_pm25(readings, stations, hours)))
-    return _drifts(days).unionByName(_failures(sensor_hours), allowMissingColumns=True)
+    comparable = sensor_hours.where("is_mass")
+    series = comparable.groupBy(*SERIES_HOUR).agg(F.avg("value").alias("observed"))
+    compared = materialize(_compared_hours(sensor_hours, expected_levels(series, stations, hours)))
+    drifts = _drifts(_daily_shifts(compared))
+    return drifts.unionByName(_failures(sensor_hours), allowMissingColumns=True)
 
 
 def sensor_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a PM2.5 sensor reads high or low, is stuck or sends invalid values."""
+    """The periods in which a sensor reads high or low, is stuck or sends invalid values."""
     names = "measurements", "stations", "station_hours"
     return faulty_periods(*[load(spark, data_dir, name) for name in names])
+
+
+def lowcost_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which one of the cheap extra sensors drifts, is stuck or sends no value."""
+    names = "lowcost_readings", "stations", "station_hours"
+    return faulty_periods(*[load(spark, data_dir, name) for name in names])

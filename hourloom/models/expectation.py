@@ -2,35 +2,39 @@
 
 Sensors and sites differ by factors rather than by amounts, so all of this works on logarithms. Two
 witnesses are each shifted by their typical distance from the station: the air model, and the median
-of the nearest measuring stations. One regression over the whole network then learns how to weigh
-them, and what the weather adds.
+of the nearest stations that measure the same pollutant. One regression over the whole network then
+learns how to weigh them, and what the weather adds.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourloom import defaults
-from hourloom.analytics.validation import measuring_neighbours
+from hourloom.analytics.validation import MODELLED_AS, measuring_neighbours
 from hourloom.models.linear import finite, fit_least_squares
 from hourloom.operators.columns import stack
+from hourloom.operators.keys import top_per_key
 from hourloom.operators.lookup import join_lookup
-from hourloom.operators.readings import hourly_pm25
 from hourloom.operators.spatial import nearest
-from hourloom.schemas import HOUR_KEY
 from hourloom.session import materialize, side_by_side
 
-_NEIGHBOURS = 4
+SERIES = ["location_id", "parameter"]
+SERIES_HOUR = [*SERIES, "datetime"]
+# A series has at most four witnesses, the nearest among this many measuring stations.
+_NEIGHBOURS, _STATIONS_ASKED = 4, 12
 # A witness's distance from a station is only trusted if it rests on this many shared hours.
 _MIN_SHARED_HOURS = 12
-# Hours that are off by more than this, a factor of 2.7, are spikes and teach the model nothing.
-_MAX_LOG_ERROR = 1.0
+# Hours that are off by more than this, a factor of 2.7, are spikes and teach a model nothing.
+MAX_LOG_ERROR = 1.0
 # Ordinary weather, from which the features measure their departure.
-_ORDINARY_WEATHER = {
+ORDINARY_WEATHER = {
     "relative_humidity_2m": 70,
     "temperature_2m": 20,
     "wind_speed_10m": 10,
     "precipitation": 0,
 }
+# PM1 is not modelled, but rises and falls with PM2.5.
+_MODEL_COLUMNS = MODELLED_AS | {"pm1": MODELLED_AS["pm25"]}
 
 
 def _typical_shifts(shared: DataFrame, keys: list[str]) -> DataFrame:
@@ -42,78 +46,86 @@ def _typical_shifts(shared: DataFrame, keys: list[str]) -> DataFrame:
     return materialize(shifts.where(F.col("n_shared") >= _MIN_SHARED_HOURS).drop("n_shared"))
 
 
-def _with_borrowed_hours(modelled: DataFrame, series: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add, for measuring stations that are not modelled, the hours of the nearest one that is."""
-    with_model = modelled.where("level IS NOT NULL").select("location_id").distinct()
-    measuring = stations.join(series.select("location_id").distinct(), "location_id", "left_semi")
+def _model_sources(measured: DataFrame, stations: DataFrame, hours: DataFrame) -> DataFrame:
+    """Give each series, its `borrower`, the nearest modelled station: its own if that is one."""
+    with_values = hours.dropna("all", subset=list(MODELLED_AS.values()))
+    with_model = materialize(with_values.select("location_id").distinct())
+    measuring = stations.join(measured, "location_id", "left_semi")
     borrowers, lenders = (
         listed.join(with_model, "location_id", how).selectExpr("location_id AS id", "lat", "lon")
         for listed, how in ((measuring, "left_anti"), (stations, "left_semi"))
     )
     loans = nearest(borrowers, materialize(lenders), defaults.NEARBY_KM)
-    loans = materialize(loans.selectExpr("neighbour AS location_id", "id AS borrower"))
-    borrowed = join_lookup(modelled, loans).withColumn("location_id", F.col("borrower"))
-    own = join_lookup(modelled, loans.selectExpr("borrower AS location_id"), "left_anti")
-    return own.unionByName(borrowed.drop("borrower"))
+    sources = measured.withColumnRenamed("location_id", "id").join(loans, "id", "left")
+    return materialize(
+        sources.selectExpr("coalesce(neighbour, id) AS location_id", "id AS borrower", "parameter")
+    )
 
 
-def _by_model(series: DataFrame, stations: DataFrame, hours: DataFrame) -> DataFrame:
-    level = finite(F.log1p("pm2_5_cams")).alias("level")
-    modelled = _with_borrowed_hours(
-        hours.select(*HOUR_KEY, *_ORDINARY_WEATHER, level), series, stations
+def _by_model(
+    series: DataFrame, measured: DataFrame, stations: DataFrame, hours: DataFrame
+) -> DataFrame:
+    cases = " ".join(f"WHEN '{name}' THEN {column}" for name, column in _MODEL_COLUMNS.items())
+    modelled = join_lookup(hours, _model_sources(measured, stations, hours)).select(
+        F.col("borrower").alias("location_id"),
+        "parameter",
+        "datetime",
+        *(finite(name).alias(name) for name in ORDINARY_WEATHER),
+        finite(F.expr(f"log1p(CASE parameter {cases} END)")).alias("level"),
     )
-    shared = modelled.where("level IS NOT NULL").join(series, HOUR_KEY)
-    shifted = join_lookup(modelled, _typical_shifts(shared, ["location_id"]), "left")
+    shared = modelled.where("level IS NOT NULL").join(series, SERIES_HOUR)
+    shifted = join_lookup(modelled, _typical_shifts(shared, SERIES), "left", SERIES)
     return shifted.selectExpr(
-        *HOUR_KEY, *_ORDINARY_WEATHER, "level + coalesce(shift, 0) AS by_model"
+        *SERIES_HOUR, *ORDINARY_WEATHER, "level + coalesce(shift, 0) AS by_model"
     )
 
 
-def _by_neighbours(series: DataFrame, stations: DataFrame) -> DataFrame:
-    pair = ["location_id", "neighbour_id"]
-    neighbours = measuring_neighbours(series, stations, _NEIGHBOURS).select(*pair)
+def _by_neighbours(series: DataFrame, measured: DataFrame, stations: DataFrame) -> DataFrame:
+    pair, their_series = [*SERIES, "neighbour_id"], ["neighbour_id", "parameter"]
+    asked = measuring_neighbours(measured, stations, _STATIONS_ASKED)
+    alike = asked.join(measured, "location_id").join(measured.toDF(*their_series), their_series)
+    neighbours = materialize(top_per_key(alike, SERIES, ["neighbour_rank"], _NEIGHBOURS)[pair])
     theirs = series.selectExpr(
-        "location_id AS neighbour_id", "datetime", "log1p(observed) AS level"
+        "location_id AS neighbour_id", "parameter", "datetime", "log1p(observed) AS level"
     )
-    shared = join_lookup(series, neighbours).join(theirs, ["neighbour_id", "datetime"])
+    shared = join_lookup(series, neighbours, keys=SERIES).join(theirs, [*their_series, "datetime"])
     # For up to four values this is the median, without the cost of collecting them.
     without_extremes = "(sum(guess) - min(guess) - max(guess)) / (count(*) - 2)"
     return (
-        join_lookup(theirs, _typical_shifts(shared, pair), keys=["neighbour_id"])
+        join_lookup(theirs, _typical_shifts(shared, pair), keys=their_series)
         .withColumn("guess", F.expr("level + shift"))
-        .groupBy(*HOUR_KEY)
+        .groupBy(*SERIES_HOUR)
         .agg(F.expr(f"IF(count(*) > 2, {without_extremes}, avg(guess)) AS by_neighbours"))
     )
 
 
-def expected_pm25(readings: DataFrame, stations: DataFrame, hours: DataFrame) -> DataFrame:
-    """Give `observed` and `expected` PM2.5 for every station and hour that has either.
+def expected_levels(series: DataFrame, stations: DataFrame, hours: DataFrame) -> DataFrame:
+    """Add `expected` to the hourly `observed` of each station and parameter, also for absent hours.
 
-    `basis` tells what the expectation rests on: 'model', 'neighbours' or 'model+neighbours'.
+    `basis` tells what the expectation rests on: 'model', 'neighbours' or 'model+neighbours'. The
+    result also has the log levels `by_model` and `by_neighbours`, and the hour's weather.
     """
-    series = materialize(hourly_pm25(readings).where(finite("observed").isNotNull()))
+    series = materialize(series.where(finite("observed").isNotNull()))
+    measured = materialize(series.select(*SERIES).distinct())
     by_model, by_neighbours = side_by_side(
         series.sparkSession,
-        lambda: _by_model(series, stations, hours),
-        lambda: _by_neighbours(series, stations),
+        lambda: _by_model(series, measured, stations, hours),
+        lambda: _by_neighbours(series, measured, stations),
     )
     evidence = stack({"own": series, "model": by_model, "neighbours": by_neighbours}, "witness")
     # Each witness has one row per hour at most, so this is their outer join in a single shuffle.
-    columns = [F.max(name).alias(name) for name in evidence.drop("witness", *HOUR_KEY).columns]
-    evidence = materialize(evidence.groupBy(*HOUR_KEY).agg(*columns))
+    columns = [F.max(name).alias(name) for name in evidence.drop("witness", *SERIES_HOUR).columns]
+    evidence = materialize(evidence.groupBy(*SERIES_HOUR).agg(*columns))
 
     first_guess = F.coalesce("by_model", "by_neighbours")
     error = F.log1p("observed") - first_guess
     features = [
         F.expr("by_neighbours - by_model"),
-        *[F.col(name) - ordinary for name, ordinary in _ORDINARY_WEATHER.items()],
+        *[F.col(name) - ordinary for name, ordinary in ORDINARY_WEATHER.items()],
     ]
-    correction = fit_least_squares(evidence.where(F.abs(error) <= _MAX_LOG_ERROR), features, error)
+    correction = fit_least_squares(evidence.where(F.abs(error) <= MAX_LOG_ERROR), features, error)
     named = [F.when(F.isnotnull(f"by_{name}"), name) for name in ("model", "neighbours")]
     level = F.expm1(first_guess + correction)
-    return evidence.select(
-        *HOUR_KEY,
-        "observed",
-        F.when(level < 0, 0.0).otherwise(level).alias("expected"),
-        F.concat_ws("+", *named).alias("basis"),
+    return evidence.withColumns(
+        {"expected": F.when(level < 0, 0.0).otherwise(level), "basis": F.concat_ws("+", *named)}
     )

@@ -3,37 +3,60 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourloom.models.expectation import expected_pm25
+from hourloom.functions.times import HOUR, add_seconds, hours_between
+from hourloom.models.expectation import expected_levels
 from hourloom.operators.lookup import within_lifetime
+from hourloom.operators.readings import hourly_pm25
+from hourloom.operators.series import consecutive_pairs
 from hourloom.schemas import HOUR_KEY
+from hourloom.session import materialize
 from hourloom.sources.tables import load
 
 
+def _unfilled_stretches(completed: DataFrame) -> DataFrame:
+    n_hours = hours_between("before.datetime", "after.datetime").cast("long") - 1
+    return (
+        consecutive_pairs(completed, ["location_id"])
+        .where(n_hours > 0)
+        .select(
+            "location_id",
+            add_seconds("before.datetime", HOUR).alias("datetime"),
+            F.lit(False).alias("is_imputed"),
+            F.lit("unfilled").alias("source"),
+            n_hours.alias("n_hours"),
+        )
+    )
+
+
 def completed_pm25(readings: DataFrame, stations: DataFrame, hours: DataFrame) -> DataFrame:
-    """Give each station's measured hours, plus an estimate for the hours missing between them.
+    """Account for every hour from a station's first PM2.5 to its last: measured, estimated or open.
 
-    `source` is 'measured', or names what the estimate rests on. An hour for which neither the model
-    nor a neighbour has a value stays missing rather than being guessed.
+    `source` is 'measured', or names what the estimate rests on. Hours for which neither the model
+    nor a neighbour has a value are not guessed. Each stretch of them is one row without a value,
+    with the source 'unfilled', its first hour and its length `n_hours`, which is otherwise 1.
     """
-    expected = expected_pm25(readings, stations, hours)
+    series = hourly_pm25(readings).withColumn("parameter", F.lit("pm25"))
+    expected = expected_levels(series, stations, hours)
     measured_spans = (
         expected.where("observed IS NOT NULL")
         .groupBy("location_id")
         .agg(F.min("datetime").alias("start_date"), F.max("datetime").alias("end_date"))
     )
-    return (
-        within_lifetime(expected, measured_spans)
+    completed = (
+        within_lifetime(expected, materialize(measured_spans))
         .selectExpr(
             *HOUR_KEY,
             "coalesce(observed, expected) AS pm2_5",
             "observed IS NULL AS is_imputed",
             "IF(observed IS NULL, basis, 'measured') AS source",
+            "1L AS n_hours",
         )
         .where("pm2_5 IS NOT NULL")
     )
+    return completed.unionByName(_unfilled_stretches(completed), allowMissingColumns=True)
 
 
 def sensor_gap_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's measured PM2.5, with gaps of any length filled where evidence exists."""
+    """Each station's PM2.5 with gaps filled where evidence exists, and the stretches left open."""
     names = "measurements", "stations", "station_hours"
     return completed_pm25(*[load(spark, data_dir, name) for name in names])

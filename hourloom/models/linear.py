@@ -1,7 +1,10 @@
-"""Fitting linear models with MLlib, and applying them as plain column expressions."""
+"""Fitting linear models, for a whole table with MLlib or per group from its moments."""
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -12,6 +15,8 @@ from hourloom.session import cached
 
 # A light ridge penalty keeps a fit defined when features are constant or copies of each other.
 _RIDGE = 1e-3
+# A direction with less than this share of the features' variance is rounding, not information.
+_DEPENDENT_BELOW = 1e-12
 
 
 def finite(value: Column | str) -> Column:
@@ -51,6 +56,47 @@ def fit_least_squares(rows: DataFrame, features: Sequence[Column], label: Column
     return _weighted_sum(model, features)
 
 
+def _solve(moments: np.ndarray, n_features: int) -> np.ndarray:
+    """Turn rows of covariances, of the features and then the label, into slopes and R squared."""
+    matrices = np.zeros((len(moments), n_features + 1, n_features + 1))
+    rows, columns = np.triu_indices(n_features + 1)
+    matrices[:, rows, columns] = matrices[:, columns, rows] = moments
+    spreads = np.sqrt(matrices.diagonal(axis1=1, axis2=2))
+    scales = np.where(spreads > 0, spreads, np.inf)
+    correlations = matrices / scales[:, :, None] / scales[:, None, :]
+    with_label = correlations[:, :-1, -1]
+    inverses = np.linalg.pinv(correlations[:, :-1, :-1], _DEPENDENT_BELOW, hermitian=True)
+    weights = np.einsum("gij,gj->gi", inverses, with_label)
+    explained = np.where(spreads[:, -1] > 0, (weights * with_label).sum(axis=1).clip(0, 1), np.nan)
+    return np.column_stack([weights * spreads[:, -1:] / scales[:, :-1], explained])
+
+
+def fit_per_group(
+    rows: DataFrame, group: Sequence[str], features: Sequence[str], label: Column
+) -> DataFrame:
+    """Fit `label` to `features`, all finite, by least squares with an intercept, in each group.
+
+    The result has `n`, `r_squared` (null if the label is constant), and each feature's `_mean` and
+    `_slope`. Constant and dependent features are no error. Only covariances leave the tasks, so a
+    group may be of any size.
+    """
+    outputs = [*(f"{name}_slope" for name in features), "r_squared"]
+
+    @F.arrow_udf(f"struct<{', '.join(f'{name}: double' for name in outputs)}>")
+    def solve(moments: pa.Array) -> pa.Array:
+        solved = _solve(moments.flatten().to_numpy().reshape(len(moments), -1), len(features))
+        columns = [pa.array(column, from_pandas=True) for column in solved.T]
+        return pa.StructArray.from_arrays(columns, outputs)
+
+    pairs = combinations_with_replacement([*map(F.col, features), label], 2)
+    summary = rows.groupBy(*group).agg(
+        F.count("*").alias("n"),
+        *(F.avg(name).alias(f"{name}_mean") for name in features),
+        F.array(*(F.covar_pop(*pair) for pair in pairs)).alias("moments"),
+    )
+    return summary.withColumn("fit", solve("moments")).select("*", "fit.*").drop("moments", "fit")
+
+
 def fit_probability(rows: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
     """Fit the probability of a boolean `outcome` by logistic regression, as an expression.
 

@@ -104,6 +104,14 @@ TABLES = {
     "location_pages": struct(page_id=BIGINT, fetched_at=TIME, body=TEXT),
     "stations": STATIONS,
     "measurements": struct(READINGS, file_day=DATE, landed_at=TIME),
+    "lowcost_readings": struct(
+        location_id=BIGINT,
+        sensors_id=BIGINT,
+        datetime=TIME,
+        parameter=TEXT,
+        units=TEXT,
+        value=DOUBLE,
+    ),
     "measurement_pages": struct(
         page_id=BIGINT,
         location_id=BIGINT,

@@ -13,6 +13,7 @@ from hourloom.analytics import network, sensors
 from hourloom.analytics.daily import station_days
 from hourloom.models import clusters, drift, forecast, imputation
 from hourloom.models.bias import correction_lines
+from hourloom.schemas import MASS_UNITS
 from hourloom.sources.tables import load, table_path
 from hourloom.statements import statement_of
 from tests.awkward import write_awkward_tables
@@ -24,7 +25,7 @@ DAYS = 16
 
 def pm25(location_id: int, number: float, value: float | None, sensors_id: int = 11) -> dict:
     names = {"location_id": location_id, "sensors_id": sensors_id, "parameter": "pm25"}
-    return {**names, "datetime": hour(LOCAL_MIDNIGHT + number), "value": value}
+    return {**names, "datetime": hour(LOCAL_MIDNIGHT + number), "units": MASS_UNITS, "value": value}
 
 
 def modelled(location_id: int, number: float, value: float | None) -> dict:
@@ -90,7 +91,7 @@ def test_held_out_hours_are_imputed_closely_from_whatever_evidence_exists(town):
     completed = imputation.completed_pm25(*town.inputs(kept | {(2, 120): 9000.0, (0, 130): -999.0}))
     assert completed.where("NOT is_imputed").count() == len(kept)
     errors = defaultdict(list)
-    for site, time, value, _, source in tuples(completed.where("is_imputed")):
+    for site, time, value, _, source, _ in tuples(completed.where("is_imputed")):
         number = (time - hour(LOCAL_MIDNIGHT)).total_seconds() // 3600
         errors[site, source].append(abs(value / town.truth[site, number] - 1))
     both = "model+neighbours"
@@ -99,6 +100,56 @@ def test_held_out_hours_are_imputed_closely_from_whatever_evidence_exists(town):
         assert len(found) == 72 and statistics.mean(found) < 0.05 and max(found) < 0.2
 
 
+def test_hours_without_any_evidence_are_listed_as_one_unfilled_stretch(town):
+    village = {key: value for key, value in town.truth.items() if key[0] > 5}
+    silent = {key: value for key, value in village.items() if key[1] not in range(100, 160)}
+    completed = imputation.completed_pm25(*town.inputs(silent))
+    assert tuples(completed.where("source <> 'measured'")) == [
+        (site, hour(LOCAL_MIDNIGHT + 100), None, False, "unfilled", 60) for site in range(6, 10)
+    ]
+
+
+def test_sensors_of_every_pollutant_are_judged_by_their_whole_history_and_own_weather(town):
+    humidity = [
+        60 + 10 * math.sin(number / 3) + 30 * (number // 24 in (3, 4, 5))
+        for number in range(DAYS * 24)
+    ]
+    hours = [
+        modelled(site, number, None) | {"relative_humidity_2m": value, "ozone_cams": 1.0}
+        for site in range(5)
+        for number, value in enumerate(humidity)
+    ]
+    sensors = {21: ("pm10", MASS_UNITS, 2), 22: ("no2", "ppm", 0.001), 23: ("so2", MASS_UNITS, 1)}
+    faults = {
+        (0, 21): lambda number, value: value * (2 if number < 7 * 24 else 1),
+        (1, 21): lambda number, value: value * math.exp(0.02 * humidity[number]),
+        (2, 22): lambda number, value: value * (0.5 if number >= 12 * 24 else 1),
+        (3, 22): lambda number, value: 0.04 if 30 <= number < 40 else value,
+        (4, 23): lambda number, value: -999.0 if 60 <= number < 70 else value,
+    }
+    readings = []
+    for sensor, (parameter, units, scale) in sensors.items():
+        for (site, number), value in town.truth.items():
+            value = faults.get((site, sensor), lambda _, value: value)(number, scale * value)
+            kind = {"parameter": parameter, "units": units}
+            readings.append(pm25(site, number, value, sensor) | kind)
+    found = drift.faulty_periods(
+        frame(town.spark, "measurements", readings),
+        town.stations,
+        frame(town.spark, "station_hours", hours),
+    )
+    periods = [
+        (0, "pm10", "reads_high", 0, 168),
+        (2, "no2", "reads_low", 288, 384),
+        (3, "no2", "stuck", 30, 40),
+        (4, "so2", "invalid", 60, 70),
+    ]
+    assert tuples(found, "location_id", "parameter", "finding", "period_start", "period_end") == [
+        (*names, hour(LOCAL_MIDNIGHT + start), hour(LOCAL_MIDNIGHT + end))
+        for *names, start, end in periods
+    ]
+
+
 def test_drift_and_failures_are_found_and_healthy_sensors_are_left_alone(town):
     values = dict(town.truth)
     values |= {(0, number): 1.8 * values[0, number] for number in range(10 * 24, DAYS * 24)}
@@ -130,6 +181,7 @@ def test_drift_and_failures_are_found_and_healthy_sensors_are_left_alone(town):
     "query",
     [
         clusters.station_profile_clusters,
+        drift.lowcost_sensor_drift,
         drift.sensor_drift_detection,
         forecast.pm25_day_ahead_forecast,
         forecast.pm25_exceedance_warning,
