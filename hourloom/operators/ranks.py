@@ -42,20 +42,28 @@ def rank_descending(rows: DataFrame, group: Sequence[str], value: str, rank_as:
 
 
 def mean_and_median(
-    rows: DataFrame, group: Sequence[str], value: str, max_rows_in_task: int = MAX_ROWS_IN_TASK
+    rows: DataFrame,
+    group: Sequence[str],
+    value: str,
+    max_rows_in_task: int = MAX_ROWS_IN_TASK,
+    lower: bool = False,
 ) -> DataFrame:
-    """Give the number `n`, the `mean` and the exact `median` of each group's non-null values."""
+    """Give the number `n`, the `mean` and the exact `median` of each group's non-null values.
+
+    Of two middle values the median is the mean, or with `lower` the smaller.
+    """
     rows = rows.select(*group, F.col(value).cast("double")).dropna(subset=value)
     totals = F.count("*").alias("n"), F.avg(value).alias("mean")
     sizes = rows.groupBy(*group).agg(*totals)
     if sizes.where(F.col("n") > max_rows_in_task).isEmpty():
-        return rows.groupBy(*group).agg(*totals, F.median(value).alias("median"))
+        middle = f"percentile_{'disc' if lower else 'cont'}(0.5) WITHIN GROUP (ORDER BY {value})"
+        return rows.groupBy(*group).agg(*totals, F.expr(middle).alias("median"))
     return (
         _value_positions(rows, group, value)
         .join(sizes.drop("mean"), list(group))
         .where("2 * above <= n AND 2 * (above + count) >= n")
         .groupBy(*group)
-        .agg(F.avg(value).alias("median"))
+        .agg((F.min if lower else F.avg)(value).alias("median"))
         .join(sizes, list(group))
         .select(*sizes.columns, "median")
     )

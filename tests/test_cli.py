@@ -28,6 +28,13 @@ def test_options_take_their_types_from_the_job():
     )
 
 
+def test_a_box_and_a_list_of_ids_are_options_too():
+    paths = "--pages p --readings r --catalogue c --observations o --output x"
+    command = f"build-city-dataset {paths} --box=-1,2,3,4 --approved 007 A1"
+    options = cli.build_parser(catalogue.jobs()).parse_args(command.split())
+    assert (options.box, options.approved, options.as_of) == ((-1, 2, 3, 4), ["007", "A1"], None)
+
+
 def test_an_unknown_choice_is_refused():
     with pytest.raises(SystemExit):
         cli.build_parser(catalogue.jobs()).parse_args(
