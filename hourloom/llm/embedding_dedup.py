@@ -175,7 +175,7 @@ def cosine_components(
             lambda tile: findings_of(tile, _links(tile, space)),
             FINDINGS,
         )
-        classes = materialize(classes_of(rows, nodes, findings, store))
+        classes = materialize(classes_of(rows, nodes, store(findings), store))
     return classes.select(
         F.col("key").alias(id_column),
         "n_links",

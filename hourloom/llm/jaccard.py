@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.llm.links import FINDINGS, classes_of, distinct_nodes, findings_of
-from hourloom.llm.texts import document_key, text_function, text_or_empty
+from hourloom.llm.texts import document_key, shuffling_only, text_function, text_or_empty
 from hourloom.llm.tiles import Tile, compare_in_tiles, matrix_of
 from hourloom.operators.lookup import join_summary
 from hourloom.session import materialize, workspace
@@ -141,9 +141,7 @@ def _verify(tile: Tile, threshold: float) -> pa.Table:
 def _classes(
     docs: DataFrame, similarity: Similarity, id_column: str, text_column: str
 ) -> DataFrame:
-    texts = docs.select(
-        document_key(id_column, text_column).alias("key"), F.col(text_column).alias("text")
-    )
+    texts = docs.select(document_key(docs, id_column, text_column), text_column).toDF("key", "text")
     sketch = text_function(
         _Sketcher(similarity), "struct<digest: binary, n_shingles: int, bands: array<long>>"
     )
@@ -153,17 +151,19 @@ def _classes(
         sketched = texts.select("key", sketch(text_or_empty("text")).alias("sketch"))
         rows = store(sketched.select("key", "sketch.*"))
         nodes = store(distinct_nodes(rows, "n_shingles", "bands"))
-        candidates = store(_candidates(nodes, similarity.banding()[0]))
+        candidates = store(_candidates(nodes, similarity.banding()[0])).where("n_shingles > 0")
         members = candidates.selectExpr(
-            "explode(meets_under) AS leader", "node", "false AS guest", f"{load} AS load"
+            "explode(meets_under) AS leader", "node", "key", "false AS guest", f"{load} AS load"
         )
         contents = (
             texts.join(candidates, "key")
-            .dropDuplicates(["node"])
-            .select("node", "copies", "leaders", shingles(text_or_empty("text")).alias("shingles"))
+            .dropDuplicates(["key"])
+            .select("key", "copies", "leaders", shingles(text_or_empty("text")).alias("shingles"))
         )
         verify = partial(_verify, threshold=similarity.threshold)
         findings = compare_in_tiles(members, ["leader"], contents, verify, FINDINGS)
+        with shuffling_only(candidates):
+            findings = store(findings)
         return materialize(classes_of(rows, nodes, findings, store))
 
 
@@ -203,7 +203,7 @@ def drop_near_duplicates(
     """
     classes = _classes(docs, similarity, id_column, text_column)
     return (
-        docs.select(document_key(id_column, text_column).alias("key"), F.struct("*").alias("doc"))
+        docs.select(document_key(docs, id_column, text_column), F.struct("*").alias("doc"))
         .dropDuplicates(["key"])
         .join(classes.where("key <> class_key"), "key", "left_anti")
         .select("doc.*")

@@ -58,8 +58,10 @@ def findings_of(tile: Tile, links: Iterable[tuple[np.ndarray, np.ndarray]]) -> p
 
 
 def classes_of(rows: DataFrame, nodes: DataFrame, findings: DataFrame, store: Store) -> DataFrame:
-    """Give each row's `key`, `n_links` and `class_key`, the least key that its links lead to."""
-    findings = store(findings)
+    """Give each row's `key`, `n_links` and `class_key`, the least key that its links lead to.
+
+    `nodes` and `findings` must be stored tables.
+    """
     totals = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = (
         nodes.join(totals, "node", "left")

@@ -181,7 +181,7 @@ def _spans(texts: DataFrame, parsing: Parsing) -> DataFrame:
 
 def _with_spans(docs: DataFrame, min_bytes: int, id_column: str, text_column: str) -> DataFrame:
     """Give each row as the struct `doc`, beside its `spans`."""
-    key = document_key(id_column, text_column).alias("key")
+    key = document_key(docs, id_column, text_column)
     long_enough = docs.where(F.octet_length(text_column) >= min_bytes)
     texts = long_enough.select(key, bytes_of(text_column).alias("bytes"))
     return (

@@ -1,6 +1,7 @@
 """Columns and samples of texts, and running a Python function of one text over Arrow batches."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
@@ -11,7 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from hourloom.session import configured
+
 _SLICE_BYTES = 4 << 20
+# A Bloom filter takes a byte per key, and so at most 64 MB.
+_MAX_FILTERED_KEYS = 64 << 20
 
 
 def text_or_empty(text: Column | str) -> Column:
@@ -19,13 +24,30 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def document_key(id_column: str, text_column: str) -> Column:
-    """Identify a document even if its id is null or shared. Keys sort by id, with nulls last."""
-    return F.struct(
-        F.isnull(id_column).alias("no_id"),
-        F.col(id_column).alias("id"),
-        F.xxhash64(text_column).alias("text_hash"),
-    )
+def document_key(docs: DataFrame, id_column: str, text_column: str) -> Column:
+    """Identify a document as `key` even if its id is null or shared. Keys sort by id, nulls last."""
+    key = F.struct(F.isnull(id_column), id_column, F.xxhash64(text_column))
+    # With the very type that a stored key has, a join needs no cast and keeps its partitioning.
+    id_type = docs.select(id_column).dtypes[0][1]
+    return key.cast(f"struct<no_id: boolean, id: {id_type}, text_hash: long>").alias("key")
+
+
+def shuffling_only(wanted: DataFrame) -> AbstractContextManager[None]:
+    """Have joins with the stored table `wanted` leave most other texts out of their shuffle.
+
+    Spark's runtime Bloom filter does that, if `wanted` has a condition. Beyond a bounded number of
+    keys there is no filter and all texts are shuffled, with the same result.
+    """
+    n_keys = max(1, wanted.count())
+    settings = {
+        "enabled": n_keys <= _MAX_FILTERED_KEYS,
+        "applicationSideScanSizeThreshold": 0,
+        "creationSideThreshold": "1t",
+        **dict.fromkeys(["expectedNumItems", "maxNumItems"], n_keys),
+        **dict.fromkeys(["numBits", "maxNumBits"], 8 * n_keys),
+    }
+    prefix = "spark.sql.optimizer.runtime.bloomFilter"
+    return configured(wanted.sparkSession, {f"{prefix}.{k}": str(v) for k, v in settings.items()})
 
 
 def draw_of(*columns: Column | str) -> Column:

@@ -55,8 +55,7 @@ def _seats(members: DataFrame, by: Sequence[str], among_residents: bool) -> Data
         .withColumn("share", F.expr(share))
         .withColumn("other", F.expr(f"explode(array_remove({others}, share))"))
         .selectExpr(
-            *by,
-            "node",
+            *members.drop("guest", "load").columns,
             "least(share, other) AS low",
             "greatest(share, other) AS high",
             "share > other AS is_high",
@@ -76,8 +75,9 @@ def compare_in_tiles(
     """Call `compare` on every tile of every group, and return the rows that it gives.
 
     `members` has the columns `by`, `node`, `guest` and `load`, the part of a share that the member
-    fills. `contents` has one row per `node`; it is attached last, so that it travels only once to
-    each of its tiles. Without `among_residents`, residents are not compared with each other.
+    fills. `contents` has one row per node, and is joined on the columns that it shares with
+    `members`. It is attached last, so that it travels only once to each of its tiles. Without
+    `among_residents`, residents are not compared with each other.
     """
 
     def compare_rows(rows: pa.Table) -> pa.Table:
@@ -88,5 +88,6 @@ def compare_in_tiles(
 
     # Decimal sums do not depend on their order, so a repeated task deals the same shares.
     members = members.withColumn("load", F.col("load").cast("decimal(8, 7)"))
-    seated = _seats(members, by, among_residents).join(contents, "node")
+    shared = [name for name in members.columns if name in contents.columns]
+    seated = _seats(members, by, among_residents).join(contents, shared)
     return seated.groupBy(*by, "low", "high").applyInArrow(compare_rows, schema)
