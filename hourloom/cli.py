@@ -10,7 +10,7 @@ from typing import Any, Literal, get_args, get_origin
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hourloom import catalogue, storage
 from hourloom.defaults import Box
@@ -21,15 +21,30 @@ from hourloom.session import build_session
 from hourloom.sinks.layout import counted
 
 
+def _write_result(name: str, rows: DataFrame, output: str) -> JobReport:
+    """Publish the result of a query as the newest edition of the Parquet dataset `output`."""
+    rows, n_rows = counted(rows)
+    with storage.new_edition(rows.sparkSession, output) as folder:
+        rows.write.parquet(folder)
+    return JobReport(name, output, {"rows_written": n_rows()})
+
+
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str) -> JobReport:
     """Run one of the queries on a folder of input tables, and write its result as Parquet."""
     known = catalogue.queries()
     if name not in known:
         raise JobError(f"there is no query {name!r}; choose from {', '.join(sorted(known))}")
-    rows, n_rows = counted(known[name](spark, data_dir))
-    with storage.new_edition(spark, output) as folder:
-        rows.write.parquet(folder)
-    return JobReport(name, output, {"rows_written": n_rows()})
+    return _write_result(name, known[name](spark, data_dir), output)
+
+
+def as_command(query: Callable[[SparkSession, str], DataFrame]) -> Callable[..., JobReport]:
+    """Make a job that runs `query` on a folder of input tables and writes its result."""
+
+    def command(spark: SparkSession, data_dir: str, output: str) -> JobReport:
+        return _write_result(query.__name__, query(spark, data_dir), output)
+
+    command.__doc__ = query.__doc__
+    return command
 
 
 def instant(text: str) -> datetime:
@@ -78,11 +93,13 @@ def build_parser(commands: dict[str, Callable[..., JobReport]]) -> argparse.Argu
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None, commands: dict[str, Callable[..., JobReport]] | None = None
+) -> int:
     """Run a command and print its report as one line of JSON. Returns 1 if the job failed."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    commands = catalogue.jobs() | {"run-query": run_query}
+    commands = commands or catalogue.jobs() | {"run-query": run_query}
     options = vars(build_parser(commands).parse_args(argv))
     command = options.pop("command")
     settings = dict(setting.partition("=")[::2] for setting in options.pop("conf"))
