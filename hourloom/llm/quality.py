@@ -10,7 +10,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import batched, pairwise
 from operator import add, and_, eq
 from typing import NamedTuple
 
@@ -33,6 +33,8 @@ _CLASSES = np.array(
     ],
     np.float64,
 )
+# Distinct words and pairs are counted stretch by stretch, or any long text would look repetitive.
+_WORDS_PER_STRETCH = 128
 
 
 class Statistics(NamedTuple):
@@ -60,7 +62,7 @@ def measure(text: str) -> Statistics:
     if not words:
         return Statistics(*[0.0] * len(Statistics._fields))
     lines = [line for line in map(str.strip, text.split("\n")) if line]
-    counts = Counter(words)
+    stretches = list(batched(words, _WORDS_PER_STRETCH))
     byte_counts = np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=256)
     return Statistics(
         len(words),
@@ -68,9 +70,9 @@ def measure(text: str) -> Statistics:
         len(words) / len(lines),
         *(_CLASSES @ byte_counts / len(text)).tolist(),
         sum(map(str.isalpha, words)) / len(words),
-        max(counts.values()) / len(words),
-        len(counts) / len(words),
-        (len(set(pairwise(words))) + 1) / len(words),
+        max(Counter(words).values()) / len(words),
+        sum(len(set(stretch)) for stretch in stretches) / len(words),
+        sum(len(set(pairwise(stretch))) + 1 for stretch in stretches) / len(words),
         sum(map(eq, words, words[1:])) / len(words),
         len(set(lines)) / len(lines),
         sum(line.endswith(_SENTENCE_ENDS) for line in lines) / len(lines),
