@@ -7,6 +7,7 @@ is counted only under the leader of the first band in which it agrees.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from hourloom.llm.links import FINDINGS, classes_of, distinct_nodes, findings_of
 from hourloom.llm.texts import document_key, shuffling_only, text_function, text_or_empty
 from hourloom.llm.tiles import Tile, compare_in_tiles, matrix_of
+from hourloom.operators.components import with_components
 from hourloom.operators.lookup import join_summary
 from hourloom.session import materialize, workspace
 
@@ -26,6 +28,9 @@ DOCUMENTS_PER_SHARE = 200
 SHINGLES_PER_SHARE = 1_000_000
 _COLUMNS_AT_ONCE = 4096
 
+# Compares the members under each leader, and gives the stored findings.
+_Verifier = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -138,14 +143,37 @@ def _verify(tile: Tile, threshold: float) -> pa.Table:
     return findings_of(tile, [(tile.left[a], tile.right[b])])
 
 
+def _every_link(members: DataFrame, verified: _Verifier) -> DataFrame:
+    return verified(members.withColumn("guest", F.lit(False)))
+
+
+def _enough_links(members: DataFrame, verified: _Verifier) -> DataFrame:
+    """Find links that give the same classes as all do, but not their true number.
+
+    Everyone meets the leader first. Those that this connects need not meet each other, so a large
+    group of near copies costs its size and not the square of it.
+    """
+    with_leaders = verified(members.withColumn("guest", F.expr("node <> leader")))
+    edges = with_leaders.selectExpr("node AS a", "root AS b")
+    known = materialize(with_components(members.select("node").distinct(), edges))
+    placed = members.join(known, "node").join(known.toDF("leader", "led"), "leader")
+    others = placed.select(*members.columns, F.expr("component = led AS guest"))
+    return with_leaders.union(verified(others))
+
+
 def _classes(
-    docs: DataFrame, similarity: Similarity, id_column: str, text_column: str
+    docs: DataFrame,
+    similarity: Similarity,
+    id_column: str,
+    text_column: str,
+    find_links: Callable[[DataFrame, _Verifier], DataFrame],
 ) -> DataFrame:
     texts = docs.select(document_key(docs, id_column, text_column), text_column).toDF("key", "text")
     sketch = text_function(
         _Sketcher(similarity), "struct<digest: binary, n_shingles: int, bands: array<long>>"
     )
     shingles = text_function(partial(shingle_set, words=similarity.words), "array<long>")
+    verify = partial(_verify, threshold=similarity.threshold)
     load = f"least(1, greatest(1 / {DOCUMENTS_PER_SHARE}, n_shingles / {SHINGLES_PER_SHARE}))"
     with workspace(docs.sparkSession) as store:
         sketched = texts.select("key", sketch(text_or_empty("text")).alias("sketch"))
@@ -153,18 +181,19 @@ def _classes(
         nodes = store(distinct_nodes(rows, "n_shingles", "bands"))
         candidates = store(_candidates(nodes, similarity.banding()[0])).where("n_shingles > 0")
         members = candidates.selectExpr(
-            "explode(meets_under) AS leader", "node", "key", "false AS guest", f"{load} AS load"
+            "explode(meets_under) AS leader", "node", "key", f"{load} AS load"
         )
         contents = (
             texts.join(candidates, "key")
             .dropDuplicates(["key"])
             .select("key", "copies", "leaders", shingles(text_or_empty("text")).alias("shingles"))
         )
-        verify = partial(_verify, threshold=similarity.threshold)
-        findings = compare_in_tiles(members, ["leader"], contents, verify, FINDINGS)
-        with shuffling_only(candidates):
-            findings = store(findings)
-        return materialize(classes_of(rows, nodes, findings, store))
+
+        def verified(members: DataFrame) -> DataFrame:
+            with shuffling_only(candidates):
+                return store(compare_in_tiles(members, ["leader"], contents, verify, FINDINGS))
+
+        return materialize(classes_of(rows, nodes, find_links(members, verified), store))
 
 
 def similarity_classes(
@@ -183,7 +212,7 @@ def similarity_classes(
     same result. A null id sorts last, and ties between equal ids are broken by a hash of the text.
     Other columns are ignored, and an empty table gives no rows.
     """
-    return _classes(docs, similarity, id_column, text_column).select(
+    return _classes(docs, similarity, id_column, text_column, _every_link).select(
         F.col("key.id").alias(id_column),
         F.col("class_key.id").alias("class_id"),
         "n_links",
@@ -201,7 +230,7 @@ def drop_near_duplicates(
 
     Rows that are equal in id and text stay once.
     """
-    classes = _classes(docs, similarity, id_column, text_column)
+    classes = _classes(docs, similarity, id_column, text_column, _enough_links)
     return (
         docs.select(document_key(docs, id_column, text_column), F.struct("*").alias("doc"))
         .dropDuplicates(["key"])

@@ -46,7 +46,10 @@ def test_a_group_spread_over_many_tiles_has_each_link_counted_once(spark, monkey
         chain.append(edited(chain[-1], 2, step))
     variants = [edited(prose(150, 2), 1 + seed % 4, seed) for seed in range(60)]
     texts = chain[::-1] + variants + variants[:5] * 3 + [prose(80, seed) for seed in range(3, 30)]
-    assert found(spark, texts) == brute_force(texts)
+    expected = brute_force(texts)
+    assert found(spark, texts) == expected
+    kept = drop_near_duplicates(documents(spark, enumerate(texts)))
+    assert tuples(kept, "doc_id") == sorted({(least,) for _, _, least in expected})
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_below_is_not(spark):
