@@ -5,9 +5,12 @@ tables. All but the last return documents with the columns that they were given.
 stage returns none.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourloom.cli import as_command, main
 from hourloom.llm.jaccard import drop_near_duplicates
 from hourloom.llm.language import fit_languages
 from hourloom.llm.queries import packing_plan, quality_model, read_corpus_table
@@ -81,3 +84,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    sys.exit(main(commands={"run": as_command(run)}))
