@@ -46,8 +46,8 @@ class Extractor:
 
     forest: Forest
 
-    def _extract(self, pages: list[str]) -> list[str]:
-        nodes, lines = parse(pages), []
+    def _extract(self, pages: pa.Array) -> list[str]:
+        nodes, lines = parse(pages.to_pylist()), []
         log_odds = self.forest.log_odds(describe(nodes, Trees(nodes)))
         for node, is_kept in zip(nodes, decode(nodes, log_odds)):
             if node.parent < 0:

@@ -80,9 +80,9 @@ class LanguageModel:
         """Score a TF-IDF vector for each language, before calibration."""
         return (values @ self.weights.take(self.slots.take(features), axis=0)).astype(float)
 
-    def _identify(self, texts: list[str]) -> list[tuple[str, float]]:
+    def _identify(self, texts: pa.Array) -> list[tuple[str, float]]:
         found = []
-        for features, counts in map(count_grams, texts):
+        for features, counts in map(count_grams, texts.to_pylist()):
             if len(features) and self.languages:
                 logits = self.logits(*_tf_idf(features, counts, self.idf))
                 chances = _softmax(logits / self.temperature)

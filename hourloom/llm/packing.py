@@ -7,47 +7,25 @@ find one that they fill exactly. Only lengths take part; tokens are not shuffled
 """
 
 import math
-import os
 import struct
 from collections import defaultdict
-from collections.abc import Callable, Iterator
-from itertools import batched
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from hourloom.llm.texts import batch_function, text_or_empty
-from hourloom.llm.vocabularies import TOKEN, WordCache
+from hourloom.llm.tokens import Encoder
+from hourloom.llm.vocabularies import TOKEN
 from hourloom.session import materialize
 
 # How many placements a shard may spend on packing bins again.
 _REPACKING_EFFORT = 30_000
 
 
-def _encoder(definition: str) -> Callable[[list[bytes]], list[bytes]]:
-    """Load a tokenizer. If it ignores white space, each distinct word is encoded only once."""
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_whole(texts: list[bytes]) -> Iterator[bytes]:
-        for part in batched(map(bytes.decode, texts), 256):
-            for encoding in tokenizer.encode_batch_fast(part, add_special_tokens=False):
-                yield struct.pack(f"<{len(encoding)}I", *encoding.ids)
-
-    probe = b" One two,  3\t.\nfour\r\n'five\x0bsix\x0c! "
-    if b"".join(encode_whole([probe])) != b"".join(encode_whole(probe.split())):
-        return lambda texts: list(encode_whole(texts))
-    cache = WordCache(encode_whole)
-    return lambda texts: cache.encode([text.split() for text in texts])
-
-
 def token_pieces(
     docs: DataFrame,
     tokenizer_file: str,
@@ -68,11 +46,11 @@ def token_pieces(
     def cut(ids: bytes) -> list[bytes]:
         return [ids[start : start + size] for start in range(0, len(ids), size)]
 
-    def prepare() -> Callable[[list[bytes]], list[list[bytes]]]:
-        encode = _encoder(definition)
-        return lambda texts: [cut(ids + end) for ids in encode(texts)]
+    def prepare() -> Callable[[pa.Array], list[list[bytes]]]:
+        encode = Encoder(definition)
+        return lambda texts: [cut(ids + end) for ids in encode(texts).to_pylist()]
 
-    pieces = batch_function(prepare, "array<binary>")(text_or_empty(text_column).cast("binary"))
+    pieces = batch_function(prepare, "array<binary>")(text_or_empty(text_column))
     # No array is empty. The outer form keeps Spark from encoding twice to check for that.
     return docs.select(id_column, F.posexplode_outer(pieces).alias("piece", "ids")).select(
         id_column,

@@ -69,9 +69,9 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
 
 
 def batch_function(
-    prepare: Callable[[], Callable[[list], Sequence]], result: str
+    prepare: Callable[[], Callable[[pa.Array], Sequence]], result: str
 ) -> Callable[[Column], Column]:
-    """Make a column function. Each task calls `prepare` once, and its result on lists of texts."""
+    """Make a column function. Each task calls `prepare` once, and its result on runs of texts."""
     kind = to_arrow_type(DataType.fromDDL(result))
 
     @F.arrow_udf(result)
@@ -79,11 +79,11 @@ def batch_function(
         compute = prepare()
         for batch in batches:
             for texts in slices(batch):
-                yield pa.array(compute(texts.to_pylist()), kind)
+                yield pa.array(compute(texts), kind)
 
     return over_texts
 
 
 def text_function(compute: Callable, result: str) -> Callable[[Column], Column]:
     """Make a column function of type `result` from a function of one text or byte string."""
-    return batch_function(lambda: lambda texts: [compute(text) for text in texts], result)
+    return batch_function(lambda: lambda texts: list(map(compute, texts.to_pylist())), result)

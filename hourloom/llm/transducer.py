@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from hourloom.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
 from hourloom.llm.texts import batch_function, text_or_empty
-from hourloom.llm.vocabularies import TOKEN, WordCache
+from hourloom.llm.vocabularies import TOKEN, WordCache, word_by_word
 
 _MAX_KNOWN_ARCS = 500_000
 _MAX_SHARED_PREFIX = 32
@@ -74,8 +74,7 @@ class Transducer:
                 state[_OUTPUT], scores[piece] = (piece, output), model.scores[number]
         self._weights = _ArcWeights(scores, model.is_bpe)
         # If no piece goes on past the end of a word, all paths meet there, and words stand alone.
-        spans_words = any(" " in piece.lstrip(" ") for piece in scores)
-        self._word = re.compile("(?s).+" if spans_words else " *+[^ ]+| +")
+        self._words_stand_alone = not any(" " in piece.lstrip(" ") for piece in scores)
         self._cache = WordCache(self._shortest_paths)
 
     def _normalise(self, text: str) -> str:
@@ -121,10 +120,21 @@ class Transducer:
                 outputs.append(output)
             yield b"".join(reversed(outputs))
 
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+    def _words(self, texts: list[bytes]) -> pa.ListArray:
+        """Cut normalised texts before each run of spaces."""
+        whole, bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        is_space = np.frombuffer(whole, np.uint8) == ord(" ")
+        is_start = np.zeros(len(whole) + 1, bool)
+        is_start[1:-1] = is_space[1:] & ~is_space[:-1] & self._words_stand_alone
+        is_start[bounds] = True
+        starts = np.flatnonzero(is_start).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (starts, whole)))
+        return pa.ListArray.from_arrays(np.searchsorted(starts, bounds), words)
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """Encode texts as arrays of ids."""
-        words = [self._word.findall(self._normalise(text)) for text in texts]
-        return [np.frombuffer(ids, "<i4") for ids in self._cache.encode(words)]
+        words = self._words([self._normalise(text).encode() for text in texts.to_pylist()])
+        return [np.frombuffer(ids, "<i4") for ids in word_by_word(words, self._cache).to_pylist()]
 
 
 def encode(text: Column | str, model: PieceModel) -> Column:

@@ -1,17 +1,18 @@
 """What both tokenizers share: finding their files, and encoding each distinct word only once."""
 
 import os
-from collections.abc import Callable, Iterable, Sequence
-from itertools import chain
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from hourloom.errors import MissingInputError
 
 # Sequences of token ids travel as bytes in this format.
 TOKEN = np.dtype("<u4")
-MAX_CACHED_WORDS = 600_000
+MAX_CACHED_CHARACTERS = 5_000_000
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -22,20 +23,28 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder, name))
 
 
+def word_by_word(texts: pa.ListArray, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Give the ids of texts that are cut into words, passing each distinct word to `encode`."""
+    words = texts.values.dictionary_encode()
+    ids = encode(words.dictionary).take(words.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(texts.offsets, ids), b"")
+
+
 class WordCache:
     """Remembers the ids of words. New words reach `encode_words` together and in sorted order."""
 
-    def __init__(self, encode_words: Callable[[list], Iterable[bytes]]):
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]]):
         self._encode_words = encode_words
-        self._ids = {}
-
-    def encode(self, texts: Sequence[Sequence]) -> list[bytes]:
-        """Give the ids of texts that are already cut into words."""
-        if len(self._ids) > MAX_CACHED_WORDS:
-            self._ids.clear()
-        new = sorted(set(chain.from_iterable(texts)).difference(self._ids))
-        self._ids.update(zip(new, self._encode_words(new), strict=True))
-        encoded = [b"".join(map(self._ids.__getitem__, words)) for words in texts]
-        for long_word in [word for word in new if len(word) > 64]:
-            del self._ids[long_word]
-        return encoded
+        self._ids, self._n_characters = {}, 0
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """Give the ids of each word."""
+        if self._n_characters > MAX_CACHED_CHARACTERS:
+            self._ids, self._n_characters = {}, 0
+        ids = pa.array(map(self._ids.get, words.to_numpy(zero_copy_only=False)), pa.binary())
+        new = words.filter(ids.is_null()).unique().sort()
+        spelt = new.to_numpy(zero_copy_only=False).tolist()
+        new_ids = list(self._encode_words(spelt))
+        self._ids.update(zip(spelt, new_ids, strict=True))
+        self._n_characters += sum(map(len, spelt))
+        return pc.coalesce(ids, pa.array(new_ids, pa.binary()).take(pc.index_in(words, new)))

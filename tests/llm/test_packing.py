@@ -3,13 +3,16 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from hourloom.llm.packing import pack, sequences, sum_of_squares, token_pieces
 from hourloom.llm.queries import packed_documents, read_corpus_table
+from hourloom.llm.tokens import Encoder
 from hourloom.llm.vocabularies import TOKEN, vocabulary_file
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import frame, plan_of, tuples
@@ -58,6 +61,15 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     assert tuples(pieces) == expected_pieces(rows, name, 64)
 
 
+def test_encoding_word_by_word_equals_encoding_whole_for_any_characters():
+    tokenizer, random = Tokenizer.from_file(vocabulary_file(WORDS)), Random(0)
+    alphabet = [*map(chr, range(256)), *"     ''ssaeİΣ\u0301\u030c\u2003", "<|endoftext|>"]
+    texts = ["".join(random.choices(alphabet, k=random.randint(0, 6))) for _ in range(30_000)]
+    encoded = Encoder(tokenizer.to_str())(pa.array(texts)).to_pylist()
+    expected = [whole.ids for whole in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, TOKEN).tolist() for ids in encoded] == expected
+
+
 def test_texts_are_encoded_once(spark):
     pieces = token_pieces(documents(spark, [(1, "a")]), vocabulary_file(WORDS), end_id=1)
     assert plan_of(pieces).count(") ArrowEvalPython") == 1

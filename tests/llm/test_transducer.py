@@ -3,6 +3,7 @@
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
 from sentencepiece import SentencePieceProcessor
@@ -39,12 +40,12 @@ def test_shortest_paths_are_the_merges_of_the_library(path, tmp_path, change):
     model, library = read_piece_model(path), SentencePieceProcessor(model_file=path)
     machine, random = Transducer(model), Random(0)
     texts = ODD + ["".join(random.choices(model.pieces, k=6)) for _ in range(3000)]
-    assert [ids.tolist() for ids in machine(texts)] == library.encode(texts)
+    assert [ids.tolist() for ids in machine(pa.array(texts))] == library.encode(texts)
 
     @settings(max_examples=200, deadline=None, database=None, derandomize=True)
     @given(strategies.text() | strategies.text(" ▁aeinrst.\n"))
     def agrees(text):
-        assert machine([text])[0].tolist() == library.encode(text)
+        assert machine(pa.array([text]))[0].tolist() == library.encode(text)
 
     agrees()
 
@@ -52,7 +53,7 @@ def test_shortest_paths_are_the_merges_of_the_library(path, tmp_path, change):
 def test_a_unigram_model_takes_the_path_of_highest_score(path, tmp_path):
     path = variant(path, tmp_path, AS_UNIGRAM + WITHOUT_PREFIX)
     words = prose(2000, 1, "bb").split() + ["a𓀀b"]
-    found = [ids.tolist() for ids in Transducer(read_piece_model(path))(words)]
+    found = [ids.tolist() for ids in Transducer(read_piece_model(path))(pa.array(words))]
     assert found == SentencePieceProcessor(model_file=path).encode(words)
 
 
