@@ -20,6 +20,8 @@ from hourloom.llm.texts import batch_function, draw_of, lowest_draws, text_or_em
 from hourloom.llm.tiles import matrix_of
 from hourloom.session import workspace
 
+_EXAMPLES = "page long, node long, features array<float>, label boolean"
+
 
 def decode(nodes: list[Node], log_odds: np.ndarray) -> list[bool]:
     """Tell which nodes are in the consistent choice with the greatest sum of log-odds."""
@@ -101,11 +103,9 @@ def fit_extractor(
     )
     pages = pages.distinct().selectExpr("*", "xxhash64(html, text) AS page")
     with workspace(labelled.sparkSession) as store:
-        nodes = store(
-            pages.mapInArrow(_examples, "page long, node long, features array<float>, label boolean")
-        )
+        nodes = store(pages.mapInArrow(_examples, _EXAMPLES))
         sample = lowest_draws(nodes, draw_of("page", "node"), nodes.count(), max_nodes).toArrow()
     if not len(sample):
         return Extractor(Forest(0.0, []))
     rows, labels = matrix_of(sample["features"], np.float32), sample["label"].to_numpy()
-    return Extractor(fit_forest(rows, labels, n_trees=80, depth=6, rate=0.25))
+    return Extractor(fit_forest(rows, labels, n_trees=120, depth=6, rate=0.25))

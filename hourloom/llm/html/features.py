@@ -113,5 +113,7 @@ def describe(nodes: list[Node], trees: Trees) -> np.ndarray:
     words += [trees.above(is_clutter & (trees.below(is_content) + n_titles == 0))]
     words += [trees.above(is_article), trees.above(is_content), trees.below(is_article)[root]]
     words += [depth[content] - depth[clutter], page_share[clutter], page_share[content]]
+    words += [trees.above(cues & 1), trees.below(cues & 1)[root] - trees.above(cues & 1)]
+    words += [n_runs[clutter], _ratio(trees.below(prose * is_run * (content != root)), prose)[root]]
     words += [n_titles[clutter], n_titles[content], depth[block] - depth[content]]
     return np.array(subtree + position + siblings + words, np.float32).T

@@ -52,12 +52,12 @@ class _Page(Random):
         text = letter * max(1, round(length * self.lognormvariate(0, spread)))
         return text + "." * (self.random() < finished)
 
-    def _box(self, cue: str, inner: str, is_marked: bool = False) -> str:
+    def _box(self, cue: str, inner: str, is_marked: bool = False, also: str = "") -> str:
         if not is_marked and self.random() >= self._telling:
             return _tag("div", inner)
         if cue in _TAGS and self.random() < self._semantic:
-            return _tag(self.choice(_TAGS[cue]), inner)
-        also = self.choice(["post", "content", "main", *[""] * 15])
+            return _tag(f'{self.choice(_TAGS[cue])} class="{also}"', inner)
+        also = also or self.choice(["post", "content", "main", *[""] * 15])
         return _tag(f'div class="{also} {self.choice(CUES[cue].split())}"', inner)
 
     def _link(self, length: int = 7) -> str:
@@ -121,7 +121,7 @@ class _Page(Random):
         holder = self.choice(["div", "div", "li", "article" if self._semantic else "div"])
         holder += ' class="comment"' * (self.random() < 0.7 * self._telling)
         body = self.choice(["p", "p", "div", 'div class="text"' if self._telling else "p"])
-        author = self.choice(["<div>{}</div>", "<div><a>{}</a></div>", "<b>{}</b>", "<h4>{}</h4>", ""])
+        author = self.choice(["<div>{}</div>", "<p><a>{}</a></p>", "<b>{}</b>", "<h4>{}</h4>", ""])
         length, reply = self.choice([50, 150, 400]), self._maybe(0.4, self._link)
 
         def comment() -> str:
@@ -179,36 +179,51 @@ class _Page(Random):
         )()
         after = self._maybe(0.1, self._share, self._related, lambda: self._comments(is_marked=True))
         after += self._maybe(0.1, lambda: self._box("footer", self._blurb(), is_marked=True))
+        # The class of an article often names its topics, which may sound like any part of a page.
+        topic = self._maybe(0.1, lambda: self.choice(list(CUES)))
+        is_marked = self.random() < 0.3
         if self.random() < 0.1:
-            return _tag("div", title + self._box("article", body + after))
-        return self._box("article", title + body + after)
+            return _tag("div", title + self._box("article", body + after, is_marked))
+        return self._box("article", title + body + after, is_marked, topic if title else "")
+
+    def _arranged(self, top: str, columns: list[str], bottom: str) -> str:
+        layout = self.choice(["flat"] * 3 + ["columns"] * 4 + ["table", "rows"])
+        cells = _tag("tr", "".join(_tag("td", cell) for cell in columns if cell))
+        if layout == "rows":
+            above, below = (
+                _tag("tr", _tag("td", self.choice([part, self._words(length, 0.5)])))
+                for part, length in ((top, 20), (bottom, 70))
+            )
+            return _tag("table", above + cells + below)
+        if layout == "table":
+            return top + _tag("table", cells) + bottom
+        if layout == "columns":
+            columns[1] = self._box(self.choice(["article", "content"]), columns[1])
+            return top + self.choice(["{}", "<div>{}</div>"]).format("".join(columns)) + bottom
+        return top + "".join(columns) + bottom
 
     def html(self) -> str:
-        """Lay out an article, or rarely none, among the other parts of a page."""
-        busy = self.choice([0, 0.3, 0.5, 0.5, 0.8, 0.8])
+        """Lay out an article, or now and then none, among the other parts of a page."""
+        busy = self.choice([0, 0.15, 0.3, 0.5, 0.5, 0.5, 0.8, 0.8])
+        if self.random() < 0.03:
+            cue = self.choice(["advert", "notice", "footer", "comments", "menu", "header"])
+            return self._box(cue, self._blurb(self.choice([10, 70])), is_marked=True)
+        if not busy:
+            return self.choice([self._article, self._passage])()
         middle = self._maybe(busy / 2, self._menu, self._advert)
-        if busy:
-            middle += self._maybe(0.95, self._article)
-        else:
-            middle += self.choice([self._article, self._passage])()
+        middle += self._maybe(0.9, self._article) or self._box("article", "")
         middle += self._maybe(busy * 0.7, self._comments, self._related, self._advert)
-        columns = [self._maybe(busy / 2, self._sidebar), middle, self._maybe(busy, self._sidebar)]
-        layout = self.choice(["flat", "flat", "columns", "columns", "columns", "table"])
-        if layout == "table":
-            middle = _tag("table", _tag("tr", "".join(_tag("td", cell) for cell in columns)))
-        elif layout == "columns":
-            columns[1] = self._box(self.choice(["article", "content"]), middle)
-            middle = self.choice(["{}", "<div>{}</div>"]).format("".join(columns))
-        else:
-            middle = "".join(columns)
-        page = self._maybe(busy, self._masthead, self._menu, self._advert, self._notice) + middle
-        page += self._maybe(busy / 3, self._form, self._notice) + self._maybe(busy * 2, self._footer)
+        left = self._maybe(busy / 3, self._sidebar, self._menu)
+        top = self._maybe(busy, self._masthead, self._menu, self._advert, self._notice)
+        bottom = self._maybe(busy / 3, self._form, self._notice)
+        bottom += self._maybe(busy * 2, self._footer)
+        page = self._arranged(top, [left, middle, self._maybe(busy, self._sidebar)], bottom)
         # Some sites wrap a whole page in a form, or name its wrapper after the sidebar in it.
         wrapper = self.choice([""] * 12 + ["div"] * 6 + ["form", 'div class="has-sidebar"'])
-        return _tag(wrapper, page) if wrapper and busy else page
+        return _tag(wrapper, page) if wrapper else page
 
 
-def practice_pages(spark: SparkSession, n_pages: int = 1500) -> DataFrame:
+def practice_pages(spark: SparkSession, n_pages: int = 2200) -> DataFrame:
     """Compose pages as `html` with their main `text`. The same number gives the same pages."""
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
