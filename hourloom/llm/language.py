@@ -114,9 +114,9 @@ class Ftrl:
     def _weights(self, z: np.ndarray, root_n: np.ndarray) -> np.ndarray:
         return (np.clip(z, -self.l1, self.l1) - z) / ((self.beta + root_n) / self.alpha + self.l2)
 
-    def fit(self, examples: list[tuple[int, Vector]], n_features: int, n_classes: int) -> np.ndarray:
+    def fit(self, examples: list[tuple[int, Vector]], n_classes: int) -> np.ndarray:
         """Learn a weight per feature and class from examples of a class and a sparse vector."""
-        z, n = np.zeros((2, n_features, n_classes), np.float32)
+        z, n = np.zeros((2, _FEATURES, n_classes), np.float32)
         random = np.random.default_rng(0)
         for _ in range(self.epochs):
             for index in random.permutation(len(examples)):
@@ -212,7 +212,7 @@ def fit_languages(
                 counted = (view[name].values.to_numpy() for name in ("features", "counts"))
                 example = languages.index(language), _tf_idf(*counted, idf)
                 (training if seen[language] % 5 else calibration).append(example)
-    weights = ftrl.fit(training, _FEATURES, len(languages))
+    weights = ftrl.fit(training, len(languages))
     is_used = weights.any(axis=1)
     slots = (np.cumsum(is_used) * is_used).astype(np.int32)
     model = LanguageModel(languages, idf, slots, np.pad(weights[is_used], ((1, 0), (0, 0))))

@@ -38,7 +38,8 @@ class Template:
         def extend(so_far: Column, turn: Column) -> Column:
             start = so_far["length"] + F.length(self._header(turn))
             end = so_far["length"] + F.length(self._written(turn))
-            longer = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
+            span = F.struct(start.alias("start"), end.alias("end"))
+            longer = F.array_append(so_far["spans"], span)
             spans = F.when(turn["role"] == self.learnt_role, longer).otherwise(so_far["spans"])
             return F.struct(end.alias("length"), spans.alias("spans"))
 
@@ -61,8 +62,8 @@ def _side_by_side(
         )
 
     def gathered(side: str) -> Column:
-        said = f"collect_set(struct(turn, struct(role, text) AS said)) FILTER (WHERE side = '{side}')"
-        return F.expr(f"sort_array({said}).said AS {side}")
+        said = "collect_set(struct(turn, struct(role, text) AS said))"
+        return F.expr(f"sort_array({said} FILTER (WHERE side = '{side}')).said AS {side}")
 
     return (
         turns(chosen, "chosen")

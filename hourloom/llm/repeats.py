@@ -49,7 +49,7 @@ def _lone(items: DataFrame, *fingerprint: str) -> DataFrame:
 
 
 def _between(texts: DataFrame, lone: DataFrame, starts: str, ends: str) -> DataFrame:
-    """Cut the lone offsets out of each text's disjoint ranges; give a row per range that is left."""
+    """Cut the lone offsets out of each text's disjoint ranges; give a row per range left."""
     offsets = "coalesce(lone, array())"
     starts = f"sort_array(concat({starts}, transform({offsets}, at -> at + 1)))"
     ends = f"sort_array(concat({ends}, {offsets}))"

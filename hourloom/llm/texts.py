@@ -25,7 +25,7 @@ def text_or_empty(text: Column | str) -> Column:
 
 
 def document_key(docs: DataFrame, id_column: str, text_column: str) -> Column:
-    """Identify a document as `key` even if its id is null or shared. Keys sort by id, nulls last."""
+    """Give a document a `key`, even if its id is null or shared. Keys sort by id, nulls last."""
     key = F.struct(F.isnull(id_column), id_column, F.xxhash64(text_column))
     # With the very type that a stored key has, a join needs no cast and keeps its partitioning.
     id_type = docs.select(id_column).dtypes[0][1]

@@ -55,7 +55,9 @@ def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def classes_by_brute_force(is_linked: list[list[bool]]) -> list[tuple[int, int, int]]:
     """Give each item's number, its count of links, and the least item that links lead to."""
-    neighbours = [[b for b, on in enumerate(row) if on and a != b] for a, row in enumerate(is_linked)]
+    neighbours = [
+        [b for b, linked in enumerate(row) if linked and a != b] for a, row in enumerate(is_linked)
+    ]
     least = {}
     for first in range(len(neighbours)):
         waiting = [first]

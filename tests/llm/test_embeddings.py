@@ -97,7 +97,8 @@ def test_few_candidates_are_all_returned_and_ties_go_to_the_smaller_id(spark):
     rows = [(100, [1, 1]), (100, [1, 1]), (13, [1, 2]), (12, [2, 1]), (12, [9, 9]), (11, [-2, -3])]
     rows += [(None, [1, 1]), (200, [1, 1, 1]), (14, [1, 1, 3]), *enumerate(UNUSABLE)]
     search = nearest_neighbours(embeddings(spark, rows), F.col("vec_id") % 100 == 0, recall=0.1)
-    assert tuples(search.rows) == [(100, 1, 12, 1), (100, 2, 13, 1), (100, 3, 11, 5), (200, 1, 14, 2)]
+    expected = [(100, 1, 12, 1), (100, 2, 13, 1), (100, 3, 11, 5), (200, 1, 14, 2)]
+    assert tuples(search.rows) == expected
 
 
 def test_among_many_copies_the_smallest_ids_are_nearest(spark, monkeypatch):

@@ -23,13 +23,13 @@ LAYOUTS = {
     "<header><h1>{t}</h1></header><p>{a}<aside>{x}</aside><p>{b}<p>{c}</article>"
     '<section id="comments"><h2>Comments</h2><article><p>{y}</article></section></main>'
     "<footer><p>{z}</footer>",
-    "named": f'<div id="cookieNotice">{{x}}<button>OK</button></div><ul class="top-menu">{MENU}</ul>'
-    '<div class="wrap"><div class="entry-content"><h1>{t}</h1><p>{a}</p>'
-    '<div class="ad-slot">{z}</div><p>{b}</p><p>{c}</p></div><div class="sidebar"><p>{y}</div></div>'
-    "<form><label>Mail</label><input><p>{z}</form>",
-    "anonymous": f'<div class="k1"><ul>{MENU}</ul></div><div class="k2"><div class="k3"><h1>{{t}}</h1>'
-    '<p>{a}</p><p>{b}</p><p>{c}</p></div><div class="k4"><h3>More</h3><a href="/">{z}</a></div>'
-    '</div><div class="k5">&copy; Site</div>',
+    "named": '<div id="cookieNotice">{x}<button>OK</button></div>'
+    f'<ul class="top-menu">{MENU}</ul><div class="wrap"><div class="entry-content">'
+    '<h1>{t}</h1><p>{a}</p><div class="ad-slot">{z}</div><p>{b}</p><p>{c}</p></div>'
+    '<div class="sidebar"><p>{y}</div></div><form><label>Mail</label><input><p>{z}</form>',
+    "anonymous": f'<div class="k1"><ul>{MENU}</ul></div><div class="k2"><div class="k3">'
+    '<h1>{t}</h1><p>{a}</p><p>{b}</p><p>{c}</p></div><div class="k4"><h3>More</h3>'
+    '<a href="/">{z}</a></div></div><div class="k5">&copy; Site</div>',
     "table": f"<table><tr><td><ul>{MENU}</ul><td><h1>{{t}}</h1>{{a}}<br><br>{{b}}<br>{{c}}"
     '<tr><td colspan="2" class="footer">{z}</table>',
     "lists": f"<nav>{MENU}</nav><article><h1>{{t}}</h1><ul><li>{{a}}<li>{{b}}</ul>"
@@ -57,7 +57,7 @@ def extracted(spark, extractor, pages: list) -> list[str]:
         ('<a title="x > y">1 < 2</a><![if x]><?php ?>', ["1 < 2"]),
         ('<div hidden><p>a</div><p style="display: none">b<p>c<svg/>d<svg>e</svg>', ["cd"]),
         ("<select><option>a<option>b</select>c<p>d<script>never closed", ["c", "d"]),
-        (f"</div></p>a&#{'9' * 5000};<p", ["a�"]),
+        (f"</div></p>a&#{'9' * 5000};<p", ["a\ufffd"]),
     ],
 )
 def test_runs_of_text(page, runs):

@@ -54,7 +54,7 @@ def test_each_item_goes_where_the_sum_of_squares_becomes_least():
 
 @pytest.mark.parametrize("name", [WORDS, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
-    odd = "It's  ΟΔΟΣ İx ́é a\x1cb c <|endoftext|>42 !'s\r\n🙂"
+    odd = "It's  ΟΔΟΣ İx \u0301e\u0301 a\x1cb\xa0c <|endoftext|>42 !'s\r\n🙂"
     rows = [(None, odd), (1, None), (2, ""), (3, " "), (4, "a " * 63), (5, "a " * 64)]
     rows += [(6, "twice"), (6, "twice"), (7, prose(50_000, 1, "cc"))]
     pieces = token_pieces(documents(spark, rows), vocabulary_file(name), end_id=1, capacity=64)

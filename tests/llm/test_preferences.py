@@ -64,7 +64,8 @@ def test_nulls_ties_and_repeated_rows(spark):
 
 def test_very_long_texts_are_compared_whole(spark):
     long = "w" * 2_000_000
-    ((prompt, _, _, *masks),) = formatted(spark, talk(1, long, long + "a"), talk(1, long, long + "b"))
+    chosen, rejected = talk(1, long, f"{long}a"), talk(1, long, f"{long}b")
+    ((prompt, _, _, *masks),) = formatted(spark, chosen, rejected)
     assert prompt == f"<u>{long};" and masks == [[f"{long}a;"], [f"{long}b;"]]
 
 

@@ -30,9 +30,10 @@ def scores(spark, model, texts) -> list[float]:
 
 
 def test_statistics_of_a_small_text():
-    assert measure("Go go go!\n\n#1 go go.\nGo go go!") == pytest.approx(
-        Statistics(9, 21 / 9, 3, 2 / 30, 1 / 30, 1 / 30, 3 / 30, 5 / 9, 3 / 9, 5 / 9, 7 / 9, 0, 2 / 3, 1)
-    )
+    of_characters = [count / 30 for count in (2, 1, 1, 3)]
+    of_words = [count / 9 for count in (5, 3, 5, 7, 0)]
+    expected = Statistics(9, 21 / 9, 3, *of_characters, *of_words, 2 / 3, 1)
+    assert measure("Go go go!\n\n#1 go go.\nGo go go!") == pytest.approx(expected)
 
 
 def test_a_forest_learns_an_interaction():

@@ -21,7 +21,7 @@ AS_UNIGRAM = b"\x12\x02\x18\x01"
 SQUEEZING = b"\x1a\x02\x20\x01"
 WITHOUT_PREFIX = b"\x1a\x02\x18\x00"
 WITH_CHARACTER_MAP = b"\x1a\x03\x12\x01\x00"
-ODD = ["", " ", "  a  b ", " " * 77 + "x", "\t\r\n\x00", "<s> <0x41>", "𓀀é漢🙂", "-" * 333, "é"]
+ODD = ["", " ", "  a  b ", " " * 77 + "x", "\t\r\n\x00", "<s> <0x41>", "𓀀é漢🙂", "-" * 333, "e\u0301"]
 
 
 @pytest.fixture(scope="module")
