@@ -58,18 +58,13 @@ def document_pieces(
 ) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     model = read_piece_model(vocabulary_file("piece_bpe_32k.model", tokenizer_dir))
-    encoded = read_corpus_table(spark, data_dir, "documents").select(
+    trip = transducer.round_trip("text", model)
+    return read_corpus_table(spark, data_dir, "documents").select(
         "doc_id",
-        F.sha2(text_or_empty("text"), 256).alias("text_sha256"),
-        transducer.encode("text", model).alias("ids"),
-    )
-    decoded = encoded.withColumn("decoded_sha256", F.sha2(transducer.decode("ids", model), 256))
-    return decoded.selectExpr(
-        "doc_id",
-        "bigint(size(ids)) AS n_tokens",
-        "ids",
-        "decoded_sha256",
-        "decoded_sha256 = text_sha256 AS round_trip",
+        F.size(trip["ids"]).cast("long").alias("n_tokens"),
+        trip["ids"].alias("ids"),
+        F.sha2(trip["decoded"], 256).alias("decoded_sha256"),
+        (trip["decoded"] == text_or_empty("text")).alias("round_trip"),
     )
 
 
@@ -102,7 +97,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every document loses with the repeated strings of 400 bytes, and a digest of the rest."""
+    """What each document loses with its repeated 400-byte strings, and a digest of the rest."""
     marked = with_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
     n_removed = F.expr("aggregate(repeats, 0L, (n, span) -> n + span.end - span.start)")
     return marked.select(

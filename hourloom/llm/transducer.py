@@ -6,15 +6,16 @@ and writes the ids of its bytes. A text is composed with them on the fly, and it
 shortest path in the tropical semiring, where weights add along a path and the least sum wins.
 
 In a unigram model a piece weighs its negated score. BPE scores are merge ranks, whose sum means
-nothing. But a sequence of pieces is the BPE encoding exactly if each two neighbours are the encoding
-of their own text (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). There the state
-remembers the last piece, and an arc weighs 1 if the two can be neighbours, else infinity.
+nothing. But a sequence of pieces is the BPE encoding exactly if each two neighbours are the
+encoding of their own text (see Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023).
+There the state remembers the last piece, and an arc weighs 1 if the two can be neighbours, else
+infinity.
 """
 
 import codecs
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -31,6 +32,7 @@ _MAX_KNOWN_ARCS = 500_000
 _MAX_SHARED_PREFIX = 32
 # A state of the trie maps characters to states. This key, which is no character, gives its output.
 _OUTPUT = ""
+_EACH_BYTE = "hourloom.replace_each_byte"
 
 
 class _ArcWeights(dict):
@@ -91,33 +93,34 @@ class Transducer:
     def _shortest_paths(self, words: list[str]) -> Iterator[bytes]:
         """Encode sorted words, each going on from the states of its prefix in the word before.
 
-        A path is (weight, last piece, its output, the path before). A frontier lists the states
-        that the input so far reaches, each with the best path to it. The root comes last.
+        A frontier lists the states that the input so far reaches, each with the weight and the last
+        piece of the best path to it. `chosen` has the last arc of the best path to each position.
         """
         self._add_fallbacks(set("".join(words)))
         root, weights = self._root, self._weights
-        frontiers, prefix = [[(root, (0.0, "", b"", None))]], ""
+        frontiers, chosen, prefix = [[(root, 0.0, "")]], [], ""
         for word in words:
             while not word.startswith(prefix):
                 prefix = prefix[:-1]
-            del frontiers[len(prefix) + 1 :]
+            del frontiers[len(prefix) + 1 :], chosen[len(prefix) :]
             frontier = frontiers[-1]
             for character in word[len(prefix) :]:
-                reached, best = [], (math.inf, "", b"", None)
-                for state, path in frontier:
+                reached, least, best = [], math.inf, None
+                for state, weight, before in frontier:
                     if state := state.get(character):
-                        reached.append((state, path))
-                        if arc := state.get(_OUTPUT):
-                            weight = path[0] + weights[path[1], arc[0]]
-                            if weight < best[0]:
-                                best = (weight, *arc, path)
-                frontier = [*reached, (root, best)]
+                        reached.append((state, weight, before))
+                        arc = state.get(_OUTPUT)
+                        if arc and (total := weight + weights[before, arc[0]]) < least:
+                            least, best = total, arc
+                frontier = [*reached, (root, least, best[0])]
+                chosen.append(best)
                 if len(frontiers) <= _MAX_SHARED_PREFIX:
                     frontiers.append(frontier)
-            prefix, path, outputs = word[:_MAX_SHARED_PREFIX], frontier[-1][1], []
-            while path:
-                _, _, output, path = path
+            prefix, end, outputs = word[:_MAX_SHARED_PREFIX], len(word), []
+            while end:
+                piece, output = chosen[end - 1]
                 outputs.append(output)
+                end -= len(piece)
             yield b"".join(reversed(outputs))
 
     def _words(self, texts: list[bytes]) -> pa.ListArray:
@@ -137,25 +140,40 @@ class Transducer:
         return [np.frombuffer(ids, "<i4") for ids in word_by_word(words, self._cache).to_pylist()]
 
 
+class Inverse:
+    """The transducer of a model run backwards, from ids to text."""
+
+    def __init__(self, model: PieceModel):
+        codecs.register_error(_EACH_BYTE, lambda error: ("\ufffd", error.start + 1))
+        self._model, self._unknown = model, model.kinds.index(UNKNOWN)
+        self._surfaces = pa.array(map(self._surface, model.pieces, model.kinds), pa.binary())
+
+    def _surface(self, piece: str, kind: int) -> bytes:
+        if kind == BYTE:
+            return bytes([int(piece[1:-1], 16)])
+        return {NORMAL: piece, UNKNOWN: self._model.unknown_text, CONTROL: ""}[kind].encode()
+
+    def __call__(self, ids: np.ndarray) -> str:
+        """Spell an array of ids."""
+        kinds = self._model.kinds
+        ids = np.where((ids >= 0) & (ids < len(kinds)), ids, self._unknown)
+        spelt = pa.ListArray.from_arrays([0, len(ids)], self._surfaces.take(ids))
+        text = pc.binary_join(spelt, b"")[0].as_py().decode(errors=_EACH_BYTE)
+        first = next((kinds[number] for number in ids if kinds[number] != CONTROL), None)
+        return text.removeprefix(" ") if self._model.adds_space and first == NORMAL else text
+
+
 def encode(text: Column | str, model: PieceModel) -> Column:
     """Give the ids of a whole text, without control ids. Null and empty texts have none.
 
     Between merges of equal rank the leftmost goes first; between paths of equal weight, the one
-    with the longer last piece wins.
+    with the longer last piece wins. No other row or column has any effect.
     """
     return batch_function(lambda: Transducer(model), "array<int>")(text_or_empty(text))
 
 
-def _surfaces(model: PieceModel) -> Iterator[bytes]:
-    for piece, kind in zip(model.pieces, model.kinds):
-        if kind == BYTE:
-            yield bytes([int(piece[1:-1], 16)])
-        else:
-            yield {NORMAL: piece, UNKNOWN: model.unknown_text, CONTROL: ""}[kind].encode()
-
-
 def decode(ids: Column | str, model: PieceModel) -> Column:
-    """Run the transducer backwards, from an array of ids to text.
+    """Turn an array of ids into text.
 
     This undoes `encode`, but for U+2581, which returns as a space, and for spaces that the model
     squeezes. A null array and control ids give no text. An id that is null or out of range counts
@@ -164,21 +182,19 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codecs.register_error("each_byte", lambda error: ("�", error.start + 1))
-        surfaces, kinds = pa.array(_surfaces(model), pa.binary()), np.array(model.kinds)
-        unknown = model.kinds.index(UNKNOWN)
-
-        def text_of(row: pa.ListScalar) -> str:
-            if not row.is_valid:
-                return ""
-            numbers = row.values.fill_null(unknown).to_numpy()
-            numbers = np.where((numbers >= 0) & (numbers < len(kinds)), numbers, unknown)
-            spelt = pa.ListArray.from_arrays([0, len(numbers)], surfaces.take(numbers))
-            text = pc.binary_join(spelt, b"")[0].as_py().decode(errors="each_byte")
-            first = next((kinds[number] for number in numbers if kinds[number] != CONTROL), None)
-            return text.removeprefix(" ") if model.adds_space and first == NORMAL else text
-
+        inverse = Inverse(model)
         for batch in batches:
-            yield pa.array(map(text_of, batch), pa.string(), size=len(batch))
+            rows = (row.values.fill_null(-1).to_numpy() for row in batch)
+            yield pa.array(map(inverse, rows), pa.string())
+
+    return spell(F.coalesce(ids, F.array()))
+
+
+def round_trip(text: Column | str, model: PieceModel) -> Column:
+    """Give a struct of a text's `ids` and what they decode to, `decoded`, in a single pass."""
+
+    def prepare() -> Callable[[pa.Array], list[tuple]]:
+        forward, inverse = Transducer(model), Inverse(model)
+        return lambda texts: [(ids, inverse(ids)) for ids in forward(texts)]
 
-    return spell(ids)
+    return batch_function(prepare, "struct<ids: array<int>, decoded: string>")(text_or_empty(text))
