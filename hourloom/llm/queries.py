@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from hourloom.llm import transducer
 from hourloom.llm.embedding_dedup import cosine_components
-from hourloom.llm.html.extraction import fit_extractor
-from hourloom.llm.html.layouts import practice_pages
 from hourloom.llm.jaccard import similarity_classes
 from hourloom.llm.language import fit_languages
 from hourloom.llm.neighbours import nearest_neighbours
@@ -20,6 +18,8 @@ from hourloom.llm.quality import RuleEnsemble, fit_quality
 from hourloom.llm.repeats import bytes_of, outside, with_repeats
 from hourloom.llm.texts import text_or_empty
 from hourloom.llm.vocabularies import vocabulary_file
+from hourloom.llm.web.extraction import fit_extractor
+from hourloom.llm.web.layouts import practice_pages
 from hourloom.sources.tables import table_path
 
 SEQUENCE_TOKENS = 4096

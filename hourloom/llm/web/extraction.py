@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from hourloom.llm.boosting import Forest, fit_forest
-from hourloom.llm.html.dom import Node, parse
-from hourloom.llm.html.features import Trees, describe
 from hourloom.llm.texts import batch_function, draw_of, lowest_draws, text_or_empty
 from hourloom.llm.tiles import matrix_of
+from hourloom.llm.web.dom import Node, parse
+from hourloom.llm.web.features import Trees, describe
 from hourloom.session import workspace
 
 _EXAMPLES = "page long, node long, features array<float>, label boolean"

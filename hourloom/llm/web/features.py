@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from hourloom.llm.html.dom import CONTENT_CUES, CUES, Node
+from hourloom.llm.web.dom import CONTENT_CUES, CUES, Node
 
 # Tags that play the same part. Runs of text are kind 1, and other containers kind 0.
 _KINDS = ("", "p", "h1", "h2 h3 h4 h5 h6", "li dt dd", "ul ol dl", "td th", "pre blockquote figure")

@@ -11,7 +11,7 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from hourloom.llm.html.dom import CUES
+from hourloom.llm.web.dom import CUES
 
 # The semantic elements for each part of a page, and the letters of main and of other text.
 _TAGS = {

@@ -8,11 +8,11 @@ from random import Random
 import numpy as np
 import pytest
 
-from hourloom.llm.html.dom import Node, parse
-from hourloom.llm.html.extraction import decode, fit_extractor
-from hourloom.llm.html.features import Trees, describe
-from hourloom.llm.html.layouts import practice_pages
 from hourloom.llm.queries import read_corpus_table
+from hourloom.llm.web.dom import Node, parse
+from hourloom.llm.web.extraction import decode, fit_extractor
+from hourloom.llm.web.features import Trees, describe
+from hourloom.llm.web.layouts import practice_pages
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import frame, tuples
 
