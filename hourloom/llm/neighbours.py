@@ -14,12 +14,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.llm.texts import draw_of, lowest_draws
 from hourloom.llm.tiles import Tile, compare_in_tiles, matrix_of
 from hourloom.llm.vectors import by_length, is_usable, sample_vectors
+from hourloom.operators.keys import top_per_key
 from hourloom.session import Store, materialize, workspace
 
 ROWS_PER_SHARE = 2048
@@ -136,8 +137,7 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     once = found.groupBy("query_id", "key").agg(
         F.min("score").alias("score"), F.min_by("node", "score").alias("node")
     )
-    nearest_first = Window.partitionBy("query_id").orderBy("score", "key")
-    return once.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
+    return top_per_key(once, ["query_id"], ["score", "key"], k, "rank")
 
 
 def _tuned(
@@ -181,7 +181,9 @@ def _search(
     def rerank(tile: Tile) -> pa.Table:
         return _nearest(tile.rows[len(tile.left) :], tile.rows[: len(tile.left)], k)
 
-    index = store(_hashed(nodes, tables, 1)).withColumn("guest", F.lit(False))
+    # Equal vectors tie for every query, so their k + 1 least ids stand for all of them exactly.
+    entries = top_per_key(nodes, ["vector"], ["key"], k + 1)
+    index = store(_hashed(entries, tables, 1)).withColumn("guest", F.lit(False))
     queries = nodes.where("is_query")
     while True:
         probes = store(_hashed(queries, tables, n_probes)).withColumn("guest", F.lit(True))
@@ -237,7 +239,8 @@ def nearest_neighbours(
         is_query.alias("is_query"),
     )
     with workspace(vectors.sparkSession) as store:
-        nodes = store(usable.distinct().withColumn("node", F.monotonically_increasing_id()))
+        distinct = usable.groupBy("key", "vector").agg(F.max("is_query").alias("is_query"))
+        nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
         sample, n_rows = sample_vectors(nodes, sample_rows)
         tables = CrossPolytopes(sample, max(_MIN_BUCKETS, n_rows // bucket_rows), n_tables)
         n_probes, pilot_recall = _tuned(nodes, tables, k, recall, pilot_queries)
