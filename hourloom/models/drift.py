@@ -90,7 +90,7 @@ def _compared_hours(sensor_hours: DataFrame, expected: DataFrame) -> DataFrame:
             "day",
             (enough & moves).alias("worked"),
             *(level.over(in_day).alias(f"day_{name}") for name, level in levels.items()),
-            *((F.col(name) - level.over(in_day)).alias(name) for name, level in levels.items()),
+            *(F.round(F.col(n) - level.over(in_day), 9).alias(n) for n, level in levels.items()),
         )
         .where("worked")
     )

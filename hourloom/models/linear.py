@@ -88,11 +88,16 @@ def fit_per_group(
         columns = [pa.array(column, from_pandas=True) for column in solved.T]
         return pa.StructArray.from_arrays(columns, outputs)
 
+    def covariance(a: Column, b: Column) -> Column:
+        # Merging partial results can leave a constant a trace of variance, which must not count.
+        both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+        return F.when(both_vary, F.covar_pop(a, b)).otherwise(0.0)
+
     pairs = combinations_with_replacement([*map(F.col, features), label], 2)
     summary = rows.groupBy(*group).agg(
         F.count("*").alias("n"),
         *(F.avg(name).alias(f"{name}_mean") for name in features),
-        F.array(*(F.covar_pop(*pair) for pair in pairs)).alias("moments"),
+        F.array(*(covariance(*pair) for pair in pairs)).alias("moments"),
     )
     return summary.withColumn("fit", solve("moments")).select("*", "fit.*").drop("moments", "fit")
 

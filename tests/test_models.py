@@ -13,6 +13,7 @@ from hourloom.analytics import network, sensors
 from hourloom.analytics.daily import station_days
 from hourloom.models import clusters, drift, forecast, imputation
 from hourloom.models.bias import correction_lines
+from hourloom.models.linear import fit_per_group
 from hourloom.schemas import MASS_UNITS
 from hourloom.sources.tables import load, table_path
 from hourloom.statements import statement_of
@@ -288,6 +289,12 @@ def test_an_exact_line_is_recovered_and_a_constant_model_gets_none(spark):
     ]
 
 
+def test_a_constant_feature_gets_no_slope_however_its_rows_are_partitioned(spark):
+    rows = spark.range(0, 5000, 1, 7).selectExpr("id % 97 AS g", "0.3D + id % 97 AS c", "id AS x")
+    fits = fit_per_group(rows, ["g"], ["c", "x"], F.expr("sqrt(x)"))
+    assert set(tuples(fits, "c_slope")) == {(0,)}
+
+
 def test_clipping_across_tasks_equals_clipping_inside_one(spark):
     rng = random.Random(9)
     values = {
