@@ -23,7 +23,7 @@ from hourloom.schemas import (
     Feed,
     struct,
 )
-from hourloom.session import scratch_folder
+from hourloom.session import materialize, scratch_folder
 from hourloom.sinks.csv import write_csv_per_unit
 from hourloom.sources.csv import read_csv, written_units
 from hourloom.sources.stations import LIFETIME, read_stations
@@ -67,7 +67,7 @@ def land_history(
     chosen = first_per_key(_usable_payloads(spark, payloads, source, report), _UNIT, "payload_id")
     pending = chosen.join(listed, _UNIT, "left_semi").join(landed, _UNIT, "left_anti")
     in_range = day_of("datetime", LOCAL).between(first_day, last_day)
-    hours = expand(pending, source, _UNIT).where(in_range)
+    hours = expand(materialize(pending), source, _UNIT).where(in_range)
     report.note(hours_written=write_csv_per_unit(hours, output, _UNIT, "datetime", LOCAL))
     report.attach("stations_written", hours.groupBy(*_UNIT).agg(F.count("*").alias("n_hours")))
     return report

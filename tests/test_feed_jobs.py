@@ -135,6 +135,7 @@ class TestCombining:
     ):
         monkeypatch.setattr(feed_files, "MAX_WHOLE_FILE_BYTES", 10)
         monkeypatch.setattr(feed_files, "LINES_PER_PIECE", 2)
+        monkeypatch.setattr(feed_files, "LARGE_FILES_PER_SCAN", 3)
         configure("spark.sql.files.maxPartitionBytes", "300")
         tables = write_awkward_tables(tmp_path)
         assert_same_rows(query(spark, tables).toArrow(), run_sql(tables, statement_of(query)))
@@ -144,7 +145,10 @@ class TestCombining:
             files.combine_feed(spark, "weather", folder, str(tmp_path / "out"), strict=True)
         assert not list((tmp_path / "out").rglob("*.csv"))
 
-    def test_a_missing_folder_is_reported_and_an_empty_file_counts(self, spark, folder, stations):
+    def test_a_missing_folder_is_reported_and_an_empty_file_counts(
+        self, spark, folder, stations, monkeypatch
+    ):
+        monkeypatch.setattr(feed_files, "ENTRIES_PER_PAGE", 3)
         figures = files.check_landing(spark, folder, stations).figures
         assert figures["missing_folders"] == ["air"]
         assert figures["air"] == dict(n_files=0, n_stations=3, n_landed=0, n_missing=3, n_stray=0)
@@ -252,6 +256,11 @@ class TestFetching:
         assert [service.fetch(url) for _ in range(3)] == [("{}", None, 1)] * 3
         assert time.monotonic() - started >= 0.3
 
+    def test_a_run_without_a_clock_takes_and_reports_the_current_time(self, spark, tmp_path):
+        listed = write_table(tmp_path / "stations.parquet", "stations", [])
+        report = fetch.fetch_payloads(spark, listed, str(tmp_path / "out"), "air", "weather")
+        assert 0 <= time.time() - report.figures["run_at"].timestamp() < 300
+
     def test_a_service_that_cannot_be_reached_leaves_its_errors(self, spark, tmp_path):
         listed = write_table(tmp_path / "stations.parquet", "stations", [station(1)])
         url, output = f"file://{tmp_path}/absent", str(tmp_path / "out")
