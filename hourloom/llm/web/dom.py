@@ -156,6 +156,9 @@ class _Builder:
 
     def end(self, tag: str) -> None:
         if not self._places[tag]:
+            # Browsers read these two stray end tags as empty elements.
+            if tag in ("p", "br"):
+                self.end_run()
             return
         place = self._places[tag][-1]
         if self._stack[place - 1].block != self._stack[-1].block:

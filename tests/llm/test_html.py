@@ -54,6 +54,7 @@ def extracted(spark, extractor, pages: list) -> list[str]:
         ("<p> a \n b&nbsp;&amp;&#x41;&eacute;<b>c</b> <i>d</i>", ["a b &Aéc d"]),
         ('<script>s="</p>"</script><STYLE>p{}</STYLE><title>t</title><!-- <p>c -->a', ["a"]),
         ("<p><b>a<br><p>b</b>c</p>d<div>e</div>f", ["a", "bc", "d", "e", "f"]),
+        ("<p>a<div>b</div>c</p>d</span>e", ["a", "b", "c", "de"]),
         ('<a title="x > y">1 < 2</a><![if x]><?php ?>', ["1 < 2"]),
         ('<div hidden><p>a</div><p style="display: none">b<p>c<svg/>d<svg>e</svg>', ["cd"]),
         ("<select><option>a<option>b</select>c<p>d<script>never closed", ["c", "d"]),
@@ -64,6 +65,19 @@ def test_runs_of_text(page, runs):
     assert [node.text for node in parse([page]) if node.text] == runs
 
 
+def test_any_soup_of_tags_gives_a_tree_in_document_order():
+    random, names = Random(0), "p a b li td tr div br svg button select script h1".split()
+    forms = ["<{}>", "</{}>", "<{}/>", "<{} hidden>", '<{} class="ad', "{}", "<!--", "-->", "&#"]
+    pages = [
+        "".join(random.choice(forms).format(random.choice(names)) for _ in range(30))
+        for _ in range(3000)
+    ]
+    trees = Trees(nodes := parse(pages))
+    assert np.isfinite(describe(nodes, trees)).all()
+    sizes = trees.ends - trees.own
+    assert (sizes == trees.children(sizes) + 1).all()
+
+
 def test_features_do_not_depend_on_the_other_pages_of_a_batch():
     pages = [*LAYOUTS.values(), ""]
     alone = [describe(nodes := parse([page]), Trees(nodes)) for page in pages]
