@@ -3,7 +3,7 @@
 Packing follows Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing" (2006). Let N(g) be
 the number of open sequences with room for g more tokens. Each piece goes where the sum of the
 squares of all N(g) becomes least. That keeps many different gaps on offer, so that later pieces
-find one that they fill exactly. Only lengths take part; tokens are not shuffled for it.
+find one that they fill exactly. Only the lengths of the pieces reach the packing tasks.
 """
 
 import math

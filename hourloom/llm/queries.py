@@ -88,7 +88,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's probability of being of good quality, and the verdict at one half."""
+    """Every document's probability of being of good quality, and its label at one half."""
     score = quality_model(spark, data_dir).score("text")
     scored = read_corpus_table(spark, data_dir, "documents").select(
         "doc_id", _in_fold(1, 3).alias("held_out"), score.alias("score")
@@ -114,15 +114,16 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(read_corpus_table(spark, data_dir, "documents"))
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Place the pieces of documents in sequences, with a checksum in place of each piece's ids."""
+def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Cut documents into pieces that fit a sequence, each with `ids` and their checksum."""
     tokenizer = vocabulary_file("word_bpe_49k.json", tokenizer_dir)
     pieces = token_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The place of every piece of every document in sequences of at most 4096 tokens."""
-    return packing_plan(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    pieces = checked_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pack(pieces.drop("ids"), SEQUENCE_TOKENS)
