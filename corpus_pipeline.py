@@ -1,4 +1,4 @@
-"""From raw documents to a plan of training sequences: filter, deduplicate and pack.
+"""From raw documents to training sequences: filter, deduplicate and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return documents with the columns that they were given. Given no rows, a
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from hourloom.cli import as_command, main
 from hourloom.llm.jaccard import drop_near_duplicates
 from hourloom.llm.language import fit_languages
-from hourloom.llm.queries import packing_plan, quality_model, read_corpus_table
+from hourloom.llm.packing import pack
+from hourloom.llm.queries import SEQUENCE_TOKENS, checked_pieces, quality_model, read_corpus_table
 from hourloom.llm.repeats import remove_repeats
 from hourloom.session import materialize, workspace
 
@@ -63,8 +64,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, a null text as an empty one, and give each piece its place."""
-    return packing_plan(docs)
+    """Tokenize every row, a null text as an empty one, and give each piece its ids and its place.
+
+    `hourloom.llm.packing.sequences` joins the result into one row per sequence.
+    """
+    return pack(checked_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
