@@ -2,6 +2,7 @@
 
 import json
 import time
+from unittest.mock import Mock
 from urllib.error import HTTPError, URLError
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.errors import PySparkException
 
 from hourloom.cli import instant
 from hourloom.errors import ColumnError, JobError, MissingInputError
+from hourloom.operators.feeds import key_census
 from hourloom.plans.feeds import fetch, files, landing
 from hourloom.plans.feeds.audits import quarantine_payloads
 from hourloom.plans.feeds.merge import merge_feeds
@@ -178,6 +180,13 @@ class TestMerging:
             for name, lines in texts.items()
         }
 
+    def test_the_keys_are_counted_only_once(self, spark, tmp_path, inputs, monkeypatch):
+        census = Mock(wraps=key_census)
+        for module in ("feeds", "quality"):
+            monkeypatch.setattr(f"hourloom.operators.{module}.key_census", census)
+        merge_feeds(spark, **inputs, output=str(tmp_path / "out"))
+        census.assert_called_once()
+
     def test_aliases_are_resolved_and_the_result_is_sorted_in_local_time(
         self, spark, tmp_path, inputs
     ):

@@ -219,6 +219,13 @@ def test_pm1_above_pm10_is_a_conflict_also_without_pm25(result):
     assert found == [("pm1", "pm10", 2, 1)]
 
 
+def test_a_gas_in_ppm_is_converted_before_it_is_averaged_and_other_units_are_left_out(result):
+    readings = [reading(0, 0.02445, "o3", units="ppm"), reading(0.5, 52.0, "o3")]
+    readings += [reading(0, 7.0, "o3", units="ppb"), reading(0, 7.0, units="ppm")]
+    found = result("hourly_mass_concentrations", "o3 pm25", measurements=readings)
+    assert found == [(approx((48 + 52) / 2), None)]
+
+
 def test_a_trend_needs_ten_days_and_is_not_swayed_by_spikes(result):
     readings = [reading(24 * n, value) for n in range(10) for value in (2.0 * n, 900.0, math.inf)]
     readings += [reading(24 * n, 1.0, "o3") for n in range(9)] + [reading(0, 800.0)]
