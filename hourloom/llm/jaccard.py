@@ -179,6 +179,7 @@ def _classes(
         sketched = texts.select("key", sketch(text_or_empty("text")).alias("sketch"))
         rows = store(sketched.select("key", "sketch.*"))
         nodes = store(distinct_nodes(rows, "n_shingles", "bands"))
+        # The condition always holds. Without one, Spark would build no filter for `shuffling_only`.
         candidates = store(_candidates(nodes, similarity.banding()[0])).where("n_shingles > 0")
         members = candidates.selectExpr(
             "explode(meets_under) AS leader", "node", "key", f"{load} AS load"

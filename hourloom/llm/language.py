@@ -8,7 +8,8 @@ have not seen, turns its scores into calibrated probabilities.
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -16,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourloom.llm.texts import batch_function, draw_of, slices, text_function, text_or_empty
+from hourloom.llm.samples import draw_of, fit_in_task
+from hourloom.llm.texts import batch_function, text_function, text_or_empty, use_small_batches
 
 UNDETERMINED = "und"
 _LONGEST_GRAM = 4
@@ -74,17 +76,16 @@ class LanguageModel:
     idf: np.ndarray
     slots: np.ndarray
     weights: np.ndarray
-    temperature: float = 1.0
+    temperature: float
 
-    def logits(self, features: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """Score a TF-IDF vector for each language, before calibration."""
+    def _logits(self, features: np.ndarray, values: np.ndarray) -> np.ndarray:
         return (values @ self.weights.take(self.slots.take(features), axis=0)).astype(float)
 
     def _identify(self, texts: pa.Array) -> list[tuple[str, float]]:
         found = []
         for features, counts in map(count_grams, texts.to_pylist()):
             if len(features) and self.languages:
-                logits = self.logits(*_tf_idf(features, counts, self.idf))
+                logits = self._logits(*_tf_idf(features, counts, self.idf))
                 chances = _softmax(logits / self.temperature)
                 found.append((self.languages[chances.argmax()], chances.max()))
             else:
@@ -135,11 +136,12 @@ class Ftrl:
 def _inverse_frequencies(labelled: DataFrame, n_docs: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(_FEATURES, np.int64)
-        for texts in chain.from_iterable(slices(batch["text"]) for batch in batches):
-            for features, _ in map(count_grams, texts.to_pylist()):
+        for batch in batches:
+            for features, _ in map(count_grams, batch["text"].to_pylist()):
                 holders[features] += 1
         yield pa.record_batch({"feature": np.flatnonzero(holders), "n": holders[holders > 0]})
 
+    use_small_batches(labelled.sparkSession)
     counted = labelled.select("text").mapInArrow(count, "feature long, n long")
     totals = counted.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     holders = np.bincount(totals["feature"].to_numpy(), totals["n"].to_numpy(), _FEATURES)
@@ -152,7 +154,7 @@ def _views(text: str) -> list[Vector]:
     return [view for view in map(count_grams, [text, *excerpts]) if len(view[0])]
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> pa.Table:
+def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
     """Draw about equally many distinct texts of each language, and count their n-grams."""
     size = F.create_map(*map(F.lit, chain.from_iterable(sizes.items())))[F.col("lang")]
     views = text_function(_views, "array<struct<features: array<int>, counts: array<int>>>")
@@ -163,7 +165,6 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> pa.Table:
         .select("turn", "lang", views("text").alias("views"))
         .orderBy("turn", "lang")
         .limit(limit)
-        .toArrow()
     )
 
 
@@ -182,6 +183,24 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(min(np.geomspace(0.02, 50, 160), key=cross_entropy))
 
 
+def _fit(sample: pa.Table, languages: list[str], idf: np.ndarray, ftrl: Ftrl) -> tuple:
+    """Give the slots, weights and temperature of a `LanguageModel`."""
+    training, calibration, seen = [], [], Counter()
+    for language, views in zip(sample["lang"].to_pylist(), sample["views"]):
+        seen[language] += bool(len(views))
+        for view in views:
+            counted = (view[name].values.to_numpy() for name in ("features", "counts"))
+            example = languages.index(language), _tf_idf(*counted, idf)
+            (training if seen[language] % 5 else calibration).append(example)
+    weights = ftrl.fit(training, len(languages))
+    logits = np.array([values @ weights[features] for _, (features, values) in calibration], float)
+    labels = np.array([label for label, _ in calibration])
+    temperature = fit_temperature(logits, labels) if calibration else 1.0
+    is_used = weights.any(axis=1)
+    slots = (np.cumsum(is_used) * is_used).astype(np.int32)
+    return slots, np.pad(weights[is_used], ((1, 0), (0, 0))), temperature
+
+
 def fit_languages(
     docs: DataFrame,
     text_column: str = "text",
@@ -203,21 +222,7 @@ def fit_languages(
     if len(sizes) > max_examples:
         raise ValueError(f"{label_column} has more values than max_examples allows examples")
     languages, idf = sorted(sizes), _inverse_frequencies(labelled, sum(sizes.values()))
-    training, calibration, seen = [], [], Counter()
-    if languages:
-        sample = _sample(labelled, sizes, max_examples)
-        for language, views in zip(sample["lang"].to_pylist(), sample["views"]):
-            seen[language] += bool(len(views))
-            for view in views:
-                counted = (view[name].values.to_numpy() for name in ("features", "counts"))
-                example = languages.index(language), _tf_idf(*counted, idf)
-                (training if seen[language] % 5 else calibration).append(example)
-    weights = ftrl.fit(training, len(languages))
-    is_used = weights.any(axis=1)
-    slots = (np.cumsum(is_used) * is_used).astype(np.int32)
-    model = LanguageModel(languages, idf, slots, np.pad(weights[is_used], ((1, 0), (0, 0))))
-    if not calibration:
-        return model
-    labels, vectors = zip(*calibration)
-    logits = np.array([model.logits(*vector) for vector in vectors])
-    return replace(model, temperature=fit_temperature(logits, np.array(labels)))
+    if not languages:
+        return LanguageModel([], idf, np.zeros(_FEATURES, np.int32), np.zeros((1, 0)), 1.0)
+    fit = partial(_fit, languages=languages, idf=idf, ftrl=ftrl)
+    return LanguageModel(languages, idf, *fit_in_task(_sample(labelled, sizes, max_examples), fit))

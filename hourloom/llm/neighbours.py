@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourloom.llm.texts import draw_of, lowest_draws
+from hourloom.llm.samples import draw_of, lowest_draws
 from hourloom.llm.tiles import Tile, compare_in_tiles, matrix_of
 from hourloom.llm.vectors import by_length, is_usable, sample_vectors
 from hourloom.operators.keys import top_per_key

@@ -9,17 +9,19 @@ import string
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched, pairwise
 from operator import add, and_, eq
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom.llm.boosting import Condition, fit_forest, prior_log_odds, sigmoid
-from hourloom.llm.texts import draw_of, lowest_draws, text_function, text_or_empty
+from hourloom.llm.samples import draw_of, fit_in_task, lowest_draws
+from hourloom.llm.texts import text_function, text_or_empty
 from hourloom.session import workspace
 
 # The punctuation of ordinary prose, the other ASCII signs, and what ends a sentence.
@@ -190,6 +192,17 @@ def lasso_logistic(terms: np.ndarray, labels: np.ndarray, penalty: float) -> np.
     return weights
 
 
+def _fit(examples: pa.Table, penalty: float) -> tuple[float, dict]:
+    """Give the intercept and the weights of a `RuleEnsemble`."""
+    is_good = examples["label"].to_numpy() == 1
+    rows = np.column_stack([examples[name].to_numpy() for name in Statistics._fields])
+    if not (rules := _candidate_rules(rows, is_good)):
+        return prior_log_odds(is_good), {}
+    terms = np.column_stack([np.ones(len(rows), bool), *rules.values()]).astype(np.float32)
+    intercept, *weights = lasso_logistic(terms, is_good, penalty).tolist()
+    return intercept, {rule: weight for rule, weight in zip(rules, weights) if weight}
+
+
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -223,13 +236,5 @@ def fit_quality(
             .orderBy(draw_of("id"), "statistics")
             .limit(max_examples)
             .select("label", "statistics.*")
-            .toArrow()
         )
-    is_good = examples["label"].to_numpy() == 1
-    rows = np.column_stack([examples[name].to_numpy() for name in Statistics._fields])
-    rules = _candidate_rules(rows, is_good)
-    if not rules:
-        return RuleEnsemble(prior_log_odds(is_good), {})
-    terms = np.column_stack([np.ones(len(rows), bool), *rules.values()]).astype(np.float32)
-    intercept, *weights = lasso_logistic(terms, is_good, penalty).tolist()
-    return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
+        return RuleEnsemble(*fit_in_task(examples, partial(_fit, penalty=penalty)))

@@ -1,22 +1,19 @@
-"""Columns and samples of texts, and running a Python function of one text over Arrow batches."""
+"""Columns of texts, and running a Python function of one text over Arrow batches."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from hourloom.session import configured
 
-_SLICE_BYTES = 4 << 20
-# A Bloom filter takes a byte per key, and so at most 64 MB.
-_MAX_FILTERED_KEYS = 64 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A Bloom filter takes a byte per key, and so at most 16 MB.
+_MAX_FILTERED_KEYS = 16 << 20
 
 
 def text_or_empty(text: Column | str) -> Column:
@@ -50,36 +47,27 @@ def shuffling_only(wanted: DataFrame) -> AbstractContextManager[None]:
     return configured(wanted.sparkSession, {f"{prefix}.{k}": str(v) for k, v in settings.items()})
 
 
-def draw_of(*columns: Column | str) -> Column:
-    """Give each value a number in [0, 1) that looks random and is the same in every run."""
-    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session says otherwise.
 
-
-def lowest_draws(rows: DataFrame, draw: Column, n_rows: int, limit: int) -> DataFrame:
-    """Sample at most `limit` of `n_rows` rows. About twice as many ever leave their tasks."""
-    return rows.where(draw < 2 * limit / max(n_rows, 1)).orderBy(draw).limit(limit)
-
-
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Cut a batch of texts into runs of a few megabytes, so that work on them stays small."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1
-    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
-        yield texts[start:end]
+    Work on texts takes many times their size, so Spark's default is far too much.
+    """
+    if not spark.conf.get(_BATCH_BYTES, None):
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def batch_function(
     prepare: Callable[[], Callable[[pa.Array], Sequence]], result: str
 ) -> Callable[[Column], Column]:
-    """Make a column function. Each task calls `prepare` once, and its result on runs of texts."""
+    """Make a column function. Each task calls `prepare` once, and its result on each batch."""
+    use_small_batches(SparkSession.active())
     kind = to_arrow_type(DataType.fromDDL(result))
 
     @F.arrow_udf(result)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
-        for batch in batches:
-            for texts in slices(batch):
-                yield pa.array(compute(texts), kind)
+        for texts in batches:
+            yield pa.array(compute(texts), kind)
 
     return over_texts
 

@@ -7,14 +7,15 @@ Decoding finds the likeliest choice in which a node is kept exactly if one of it
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from hourloom.llm.boosting import Forest, fit_forest
-from hourloom.llm.texts import batch_function, draw_of, lowest_draws, text_or_empty
+from hourloom.llm.boosting import Forest, Tree, fit_forest
+from hourloom.llm.samples import draw_of, fit_in_task, lowest_draws
+from hourloom.llm.texts import batch_function, text_or_empty, use_small_batches
 from hourloom.llm.tiles import matrix_of
 from hourloom.llm.web.dom import Node, parse
 from hourloom.llm.web.features import Trees, describe
@@ -87,6 +88,15 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _fit(sample: pa.Table) -> tuple[float, list[tuple]]:
+    """Give the base of a `Forest`, and the arrays of its trees."""
+    if not len(sample):
+        return 0.0, []
+    rows, labels = matrix_of(sample["features"], np.float32), sample["label"].to_numpy()
+    forest = fit_forest(rows, labels, n_trees=120, depth=6, rate=0.25)
+    return forest.base, list(map(astuple, forest.trees))
+
+
 def fit_extractor(
     labelled: DataFrame,
     html_column: str = "html",
@@ -102,10 +112,9 @@ def fit_extractor(
         text_or_empty(html_column).alias("html"), text_or_empty(text_column).alias("text")
     )
     pages = pages.distinct().selectExpr("*", "xxhash64(html, text) AS page")
+    use_small_batches(labelled.sparkSession)
     with workspace(labelled.sparkSession) as store:
         nodes = store(pages.mapInArrow(_examples, _EXAMPLES))
-        sample = lowest_draws(nodes, draw_of("page", "node"), nodes.count(), max_nodes).toArrow()
-    if not len(sample):
-        return Extractor(Forest(0.0, []))
-    rows, labels = matrix_of(sample["features"], np.float32), sample["label"].to_numpy()
-    return Extractor(fit_forest(rows, labels, n_trees=120, depth=6, rate=0.25))
+        sample = lowest_draws(nodes, draw_of("page", "node"), nodes.count(), max_nodes)
+        base, trees = fit_in_task(sample, _fit)
+    return Extractor(Forest(base, [Tree(*arrays) for arrays in trees]))
