@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from hourloom.llm.phrases import Parsing
 from hourloom.llm.suffix_array import adjacent_matches
-from hourloom.llm.texts import document_key, text_function
+from hourloom.llm.texts import document_key, shuffling_only, text_function
 from hourloom.session import Store, materialize, workspace
 
 _WINDOWS_AT_ONCE = 1 << 16
@@ -160,8 +160,9 @@ def _spans(texts: DataFrame, parsing: Parsing) -> DataFrame:
         parsed = store(parsed.withColumn("text", F.monotonically_increasing_id()))
         with workspace(spark) as store_briefly:
             windows = store(_windows(parsed, parsing, store_briefly))
+        in_doubt = windows.where("size(doubtful) > 0")
         fingerprints = (
-            texts.join(windows.where("size(doubtful) > 0"), "key")
+            texts.join(in_doubt, "key")
             .select("text", "bytes", "doubtful")
             .mapInArrow(
                 partial(_fingerprints, window=parsing.window),
@@ -176,7 +177,8 @@ def _spans(texts: DataFrame, parsing: Parsing) -> DataFrame:
             .withColumn("end", F.col("end") + parsing.window - 1)
         )
         spans = _united(covered, "key").groupBy("key")
-        return materialize(spans.agg(F.expr("sort_array(collect_list(range)) AS spans")))
+        with shuffling_only(in_doubt):
+            return materialize(spans.agg(F.expr("sort_array(collect_list(range)) AS spans")))
 
 
 def _with_spans(docs: DataFrame, min_bytes: int, id_column: str, text_column: str) -> DataFrame:
