@@ -26,6 +26,8 @@ from hourloom.session import materialize, workspace
 
 DOCUMENTS_PER_SHARE = 200
 SHINGLES_PER_SHARE = 1_000_000
+# From this many shares on, a pass over a group's shingles is cheaper than its tiles.
+CROWDED_SHARES = 8
 _COLUMNS_AT_ONCE = 4096
 
 # Compares the members under each leader, and gives the stored findings.
@@ -143,6 +145,31 @@ def _verify(tile: Tile, threshold: float) -> pa.Table:
     return findings_of(tile, [(tile.left[a], tile.right[b])])
 
 
+def _without_loners(members: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
+    """Take out of very large groups the members that cannot reach `threshold` with anyone there.
+
+    A common passage makes candidates of many documents that differ in all else. Counting the
+    shingles that no other member has proves so without comparing any pair.
+    """
+    loads = members.groupBy("leader").agg(F.sum("load").alias("shares"))
+    crowds = materialize(loads.where(F.col("shares") > CROWDED_SHARES).select("leader"))
+    if crowds.isEmpty():
+        return members
+    in_crowds = members.join(crowds, "leader", "left_semi")
+    loners = (
+        contents.join(in_crowds.select("key", "node").distinct(), "key")
+        .selectExpr("node", "size(shingles) AS size", "explode(shingles) AS shingle")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .where("n = 1")
+        .groupBy("node", "size")
+        .count()
+        .where(F.expr("(size - count) / size") < threshold)
+    )
+    leaving = in_crowds.join(loners, "node", "left_semi")
+    return materialize(members.join(leaving, ["leader", "node"], "left_anti"))
+
+
 def _every_link(members: DataFrame, verified: _Verifier) -> DataFrame:
     return verified(members.withColumn("guest", F.lit(False)))
 
@@ -150,15 +177,17 @@ def _every_link(members: DataFrame, verified: _Verifier) -> DataFrame:
 def _enough_links(members: DataFrame, verified: _Verifier) -> DataFrame:
     """Find links that give the same classes as all do, but not their true number.
 
-    Everyone meets the leader first. Those that this connects need not meet each other, so a large
-    group of near copies costs its size and not the square of it.
+    Everyone meets the group's least member first. Those that this connects need not meet each
+    other, so a large group of near copies costs its size and not the square of it.
     """
-    with_leaders = verified(members.withColumn("guest", F.expr("node <> leader")))
-    edges = with_leaders.selectExpr("node AS a", "root AS b")
+    hosts = members.groupBy("leader").agg(F.min("node").alias("host"))
+    hosted = join_summary(members, hosts, ["leader"])
+    with_hosts = verified(hosted.select(*members.columns, F.expr("node <> host AS guest")))
+    edges = with_hosts.selectExpr("node AS a", "root AS b")
     known = materialize(with_components(members.select("node").distinct(), edges))
-    placed = members.join(known, "node").join(known.toDF("leader", "led"), "leader")
-    others = placed.select(*members.columns, F.expr("component = led AS guest"))
-    return with_leaders.union(verified(others))
+    placed = hosted.join(known, "node").join(known.toDF("host", "hosts_component"), "host")
+    others = placed.select(*members.columns, F.expr("component = hosts_component AS guest"))
+    return with_hosts.union(verified(others))
 
 
 def _classes(
@@ -191,10 +220,12 @@ def _classes(
         )
 
         def verified(members: DataFrame) -> DataFrame:
-            with shuffling_only(candidates):
-                return store(compare_in_tiles(members, ["leader"], contents, verify, FINDINGS))
+            return store(compare_in_tiles(members, ["leader"], contents, verify, FINDINGS))
 
-        return materialize(classes_of(rows, nodes, find_links(members, verified), store))
+        with shuffling_only(candidates):
+            members = _without_loners(members, contents, similarity.threshold)
+            findings = find_links(members, verified)
+        return materialize(classes_of(rows, nodes, findings, store))
 
 
 def similarity_classes(

@@ -52,6 +52,12 @@ def test_a_group_spread_over_many_tiles_has_each_link_counted_once(spark, monkey
     assert tuples(kept, "doc_id") == sorted({(least,) for _, _, least in expected})
 
 
+def test_documents_that_only_share_a_passage_leave_a_crowd_but_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "DOCUMENTS_PER_SHARE", 2)
+    texts = [prose(104, 0), *(f"{prose(104, 0)} {prose(seed % 45, seed)}" for seed in range(1, 90))]
+    assert found(spark, texts) == brute_force(texts)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_below_is_not(spark):
     texts = [" ".join(f"w{n}" for n in range(length)) for length in (104, 84, 67)]
     assert found(spark, texts) == [(0, 1, 0), (1, 1, 0), (2, 0, 2)]
