@@ -60,6 +60,7 @@ def _seats(members: DataFrame, by: Sequence[str], among_residents: bool) -> Data
             "greatest(share, other) AS high",
             "share > other AS is_high",
             f"{among_residents} AND greatest(share, other) = n_home AS low_meets_itself",
+            "n_home",
         )
     )
 
@@ -90,4 +91,9 @@ def compare_in_tiles(
     members = members.withColumn("load", F.col("load").cast("decimal(8, 7)"))
     shared = [name for name in members.columns if name in contents.columns]
     seated = _seats(members, by, among_residents).join(contents, shared)
-    return seated.groupBy(*by, "low", "high").applyInArrow(compare_rows, schema)
+    # Tiles are few and heavy. Those of a group go to consecutive tasks, where a hash would collide.
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    before = "least(high, n_home) * (2 * high - least(high, n_home) - 1) DIV 2"
+    task = F.pmod(F.hash(*by) + F.expr(f"{before} + low"), F.lit(n_tasks)).cast("int")
+    dealt = seated.withColumn("task", task).repartitionById(n_tasks, "task")
+    return dealt.groupBy("task", *by, "low", "high").applyInArrow(compare_rows, schema)
