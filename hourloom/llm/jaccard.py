@@ -181,7 +181,7 @@ def _enough_links(members: DataFrame, verified: _Verifier) -> DataFrame:
     other, so a large group of near copies costs its size and not the square of it.
     """
     hosts = members.groupBy("leader").agg(F.min("node").alias("host"))
-    hosted = join_summary(members, hosts, ["leader"])
+    hosted = materialize(join_summary(members, hosts, ["leader"]))
     with_hosts = verified(hosted.select(*members.columns, F.expr("node <> host AS guest")))
     edges = with_hosts.selectExpr("node AS a", "root AS b")
     known = materialize(with_components(members.select("node").distinct(), edges))
