@@ -10,18 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourloom import defaults
-from hourloom.analytics.validation import MODELLED_AS, measuring_neighbours
+from hourloom.analytics.validation import MODELLED_AS
 from hourloom.models.linear import finite, fit_least_squares
 from hourloom.operators.columns import stack
-from hourloom.operators.keys import top_per_key
 from hourloom.operators.lookup import join_lookup
-from hourloom.operators.spatial import nearest
+from hourloom.operators.spatial import nearest, nearest_others
 from hourloom.session import materialize, side_by_side
 
 SERIES = ["location_id", "parameter"]
 SERIES_HOUR = [*SERIES, "datetime"]
-# A series has at most four witnesses, the nearest among this many measuring stations.
-_NEIGHBOURS, _STATIONS_ASKED = 4, 12
+# A series is compared with this many of the nearest stations that measure its pollutant.
+_NEIGHBOURS = 4
 # A witness's distance from a station is only trusted if it rests on this many shared hours.
 _MIN_SHARED_HOURS = 12
 # Hours that are off by more than this, a factor of 2.7, are spikes and teach a model nothing.
@@ -80,11 +79,20 @@ def _by_model(
     )
 
 
+def _neighbours(measured: DataFrame, stations: DataFrame) -> DataFrame:
+    """Give each series the nearest other stations within 30 km that measure its pollutant."""
+    places = measured.join(stations, "location_id").selectExpr(
+        "location_id AS id", "parameter AS layer", "lat", "lon"
+    )
+    found = nearest_others(materialize(places), defaults.NEARBY_KM, _NEIGHBOURS)
+    return materialize(
+        found.selectExpr("id AS location_id", "layer AS parameter", "neighbour AS neighbour_id")
+    )
+
+
 def _by_neighbours(series: DataFrame, measured: DataFrame, stations: DataFrame) -> DataFrame:
     pair, their_series = [*SERIES, "neighbour_id"], ["neighbour_id", "parameter"]
-    asked = measuring_neighbours(measured, stations, _STATIONS_ASKED)
-    alike = asked.join(measured, "location_id").join(measured.toDF(*their_series), their_series)
-    neighbours = materialize(top_per_key(alike, SERIES, ["neighbour_rank"], _NEIGHBOURS)[pair])
+    neighbours = _neighbours(measured, stations)
     theirs = series.selectExpr(
         "location_id AS neighbour_id", "parameter", "datetime", "log1p(observed) AS level"
     )

@@ -119,24 +119,30 @@ def _search(
     return reduce(DataFrame.union, found).where(F.col("distance_km") <= radius_km)
 
 
+def _place_key(places: DataFrame) -> list[str]:
+    return ["id", "layer"] if "layer" in places.columns else ["id"]
+
+
 def nearest(places: DataFrame, candidates: DataFrame, radius_km: float, k: int = 1) -> DataFrame:
     """Find each place's `k` nearest candidates within `radius_km`; ties go to the least id.
 
     Both inputs have `id`, `lat` and `lon`. The result has `id`, `neighbour`, `distance_km` and
-    `rank`, from 1.
+    `rank`, from 1. If both have a `layer`, a place only meets the candidates of its own layer, an
+    id may be in several layers, and the result has the `layer` too.
     """
-    reach = radius_km + _SLACK_KM
+    reach, key = radius_km + _SLACK_KM, _place_key(places)
     searches = _with_cubes_in_reach(_placed(places), 2 * reach, reach)
-    searches = searches.withColumnRenamed("id", "search")
+    searches = searches.withColumn("search", F.struct(*key) if "layer" in key else F.col("id"))
     found = _search(searches, _placed(candidates), k, radius_km, 2 * reach)
-    pairs = found.selectExpr("search AS id", "id AS neighbour", "distance_km")
-    return top_per_key(pairs, ["id"], ["distance_km", "neighbour"], k, "rank")
+    place = "search.*" if "layer" in key else "search AS id"
+    pairs = found.selectExpr(place, "id AS neighbour", "distance_km")
+    return top_per_key(pairs, key, ["distance_km", "neighbour"], k, "rank")
 
 
 def nearest_others(places: DataFrame, radius_km: float, k: int) -> DataFrame:
     """Like `nearest`, with all other places as the candidates."""
     others = nearest(places, places, radius_km, k + 1).where("id <> neighbour").drop("rank")
-    return top_per_key(others, ["id"], ["distance_km", "neighbour"], k, "rank")
+    return top_per_key(others, _place_key(places), ["distance_km", "neighbour"], k, "rank")
 
 
 def _adjacent_cubes(cubes: DataFrame, size: float, radius_km: float) -> DataFrame:

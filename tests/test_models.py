@@ -13,6 +13,7 @@ from hourloom.analytics import network, sensors
 from hourloom.analytics.daily import station_days
 from hourloom.models import clusters, drift, forecast, imputation
 from hourloom.models.bias import correction_lines
+from hourloom.models.expectation import expected_levels
 from hourloom.models.linear import fit_per_group
 from hourloom.schemas import MASS_UNITS
 from hourloom.sources.tables import load, table_path
@@ -178,6 +179,24 @@ def test_drift_and_failures_are_found_and_healthy_sensors_are_left_alone(town):
     ]
 
 
+def test_a_rare_pollutant_finds_its_neighbour_behind_many_stations_without_it(spark):
+    places = [(site, 21 + site / 1000, 105.8) for site in range(40)] + [(40, 22.0, 105.8)]
+    measured = [(site, "so2" if site in (0, 39, 40) else "pm25") for site, _, _ in places]
+    rows = [(*series, hour(number), 10.0 + number) for series in measured for number in range(24)]
+    columns = "location_id long, parameter string, datetime timestamp, observed double"
+    expected = expected_levels(
+        frame(spark, columns, rows),
+        frame(spark, "location_id long, lat double, lon double", places),
+        frame(spark, "station_hours", []),
+    )
+    judged = expected.where("parameter = 'so2' AND expected IS NOT NULL")
+    assert tuples(judged, "location_id", "datetime", "basis", "expected") == [
+        (site, hour(number), "neighbours", pytest.approx(10 + number))
+        for site in (0, 39)
+        for number in range(24)
+    ]
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -84,6 +84,18 @@ def test_nearest_others_skips_the_place_itself_but_not_its_copies(spark):
     )
 
 
+def test_a_place_in_several_layers_has_its_own_neighbours_in_each(spark):
+    places = scatter(random.Random(8), *WORLD)
+    layers = {"common": places, "rare": places[::9]}
+    rows = [(*place, layer) for layer, members in layers.items() for place in members]
+    found = spatial.nearest_others(frame(spark, f"{PLACES}, layer string", rows), 30, 4)
+    assert tuples(found, "layer", "id", "rank", "neighbour") == [
+        (layer, *row)
+        for layer, members in layers.items()
+        for row in nearest_by_trying_all(members, members, 30, 4, True)
+    ]
+
+
 @pytest.mark.parametrize("radius_km", [0.03, 12])
 def test_proximity_edges_are_few_but_connect_what_all_links_connect(spark, radius_km):
     places = scatter(random.Random(6), *WORLD, (21.0, 105.6815, 0.002, 2 * spatial.CROWDED))
