@@ -20,8 +20,9 @@ from hourloom.session import materialize, workspace
 
 MIN_QUALITY = 0.5
 MIN_LANGUAGE_SCORE = 0.5
-# About fifty short words.
+# A passage is long if it has this many bytes, or this many words however short they are.
 MIN_REPEAT_BYTES = 250
+MIN_REPEAT_WORDS = 51
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents whose text is then null or blank go, as do long rows that are still repeated.
     """
-    shortened = remove_repeats(docs, MIN_REPEAT_BYTES)
+    shortened = remove_repeats(docs, MIN_REPEAT_BYTES, min_words=MIN_REPEAT_WORDS)
     return shortened.where(F.col("text").rlike(r"\S")).withColumn(
         "n_chars", F.length("text").cast("long")
     )

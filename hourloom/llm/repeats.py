@@ -12,6 +12,9 @@ phrases instead of bytes, which makes it `min_bytes` / 5 times smaller and loses
    are compared with each other, which places the ends of each repeat to the byte.
 
 Phrases are compared by 64-bit hashes, doubtful windows by 128-bit hashes.
+
+A passage may also count as long by its number of words. Those that have enough words but do not
+fill a window are compared with each other directly, by 128-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -31,6 +34,7 @@ from hourloom.session import Store, materialize, workspace
 
 _WINDOWS_AT_ONCE = 1 << 16
 _NO_SPANS = "CAST(array() AS array<struct<start: int, end: int>>)"
+_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 
 def bytes_of(text: Column | str) -> Column:
@@ -151,8 +155,38 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         )
 
 
-def _spans(texts: DataFrame, parsing: Parsing) -> DataFrame:
-    """Find the `spans` of repeated bytes for each `key` that has any."""
+def _short_passages(text: bytes, n_words: int, window: int) -> list[tuple[int, int, bytes]]:
+    """Give the start, end and hash of every `n_words` words in a row that do not fill a window."""
+    is_space = _IS_SPACE.take(np.frombuffer(b" " + text + b" ", np.uint8))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    ends = edges[2 * n_words - 1 :: 2]
+    starts = edges[::2][: len(ends)]
+    short = ends - starts < window
+    return [
+        (start, end, xxhash.xxh3_128_digest(text[start:end]))
+        for start, end in zip(starts[short].tolist(), ends[short].tolist())
+    ]
+
+
+def _short_repeats(texts: DataFrame, n_words: int, window: int) -> DataFrame:
+    """Give the `key`, `start` and `end` of each short passage that occurs more than once."""
+    find = text_function(
+        partial(_short_passages, n_words=n_words, window=window),
+        "array<struct<start: int, end: int, digest: binary>>",
+    )
+    with workspace(texts.sparkSession) as store:
+        passages = texts.select("key", F.inline(find("bytes")))
+        passages = store(passages.withColumn("passage", F.monotonically_increasing_id()))
+        counts = passages.groupBy("digest").agg(
+            F.count("*").alias("n"), F.min("passage").alias("passage")
+        )
+        # Joined by number and not by digest, a very common passage stays spread over the tasks.
+        repeated = passages.join(counts.where("n = 1"), "passage", "left_anti")
+        return materialize(repeated.select("key", "start", "end"))
+
+
+def _spans(texts: DataFrame, parsing: Parsing, short: DataFrame | None) -> DataFrame:
+    """Find the `spans` of repeated bytes, `short` repeats included, for each `key` that has any."""
     spark = texts.sparkSession
     parse = text_function(parsing, "struct<cuts: array<int>, symbols: array<long>>")
     with workspace(spark) as store:
@@ -176,19 +210,25 @@ def _spans(texts: DataFrame, parsing: Parsing) -> DataFrame:
             .unionByName(confirmed.select("key", "start", "end"))
             .withColumn("end", F.col("end") + parsing.window - 1)
         )
+        if short is not None:
+            covered = covered.unionByName(short)
         spans = _united(covered, "key").groupBy("key")
         with shuffling_only(in_doubt):
             return materialize(spans.agg(F.expr("sort_array(collect_list(range)) AS spans")))
 
 
-def _with_spans(docs: DataFrame, min_bytes: int, id_column: str, text_column: str) -> DataFrame:
+def _with_spans(
+    docs: DataFrame, min_bytes: int, id_column: str, text_column: str, min_words: int | None = None
+) -> DataFrame:
     """Give each row as the struct `doc`, beside its `spans`."""
     key = document_key(docs, id_column, text_column)
     long_enough = docs.where(F.octet_length(text_column) >= min_bytes)
-    texts = long_enough.select(key, bytes_of(text_column).alias("bytes"))
+    data = bytes_of(text_column).alias("bytes")
+    texts, parsing = long_enough.select(key, data), Parsing(min_bytes)
+    short = _short_repeats(docs.select(key, data), min_words, min_bytes) if min_words else None
     return (
         docs.select(key, F.struct("*").alias("doc"))
-        .join(_spans(texts, Parsing(min_bytes)), "key", "left")
+        .join(_spans(texts, parsing, short), "key", "left")
         .selectExpr("doc", f"coalesce(spans, {_NO_SPANS}) AS spans")
     )
 
@@ -247,14 +287,21 @@ def _whole_characters(data: Column, spans: Column) -> Column:
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    min_bytes: int = 400,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    min_words: int | None = None,
 ) -> DataFrame:
     """Cut the ranges of `with_repeats` out of the texts, and keep all rows and other columns.
 
     A character that a range covers in part goes whole. A null text stays null.
+
+    With `min_words`, every repeated passage of that many whole words goes too, however few bytes it
+    has. Words are parted by ASCII white space, and passages must be equal to the byte.
     """
     data = F.col("doc")[text_column].cast("binary")
     text = outside(data, _whole_characters(data, F.col("spans"))).cast("string")
     doc = F.when(F.size("spans") > 0, F.col("doc").withField(text_column, text))
-    marked = _with_spans(docs, min_bytes, id_column, text_column)
+    marked = _with_spans(docs, min_bytes, id_column, text_column, min_words)
     return marked.select(doc.otherwise(F.col("doc")).alias("doc")).select("doc.*")

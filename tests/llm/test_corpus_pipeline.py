@@ -1,5 +1,7 @@
 """The corpus pipeline, stage by stage, on a made-up corpus with planted junk and copies."""
 
+from string import ascii_letters
+
 import pytest
 
 import corpus_pipeline
@@ -46,6 +48,22 @@ def test_each_stage_acts_on_what_was_planted_and_leaves_clean_documents_alone(sp
     assert tuples(results[4], "doc_id", "text", "n_chars") == [(*row, len(row[1])) for row in texts]
 
 
+def test_a_repeat_of_over_fifty_words_is_cut_however_short_its_words_are(spark):
+    # The passages are made up for the test, from single letters and from numbers.
+    shortest, fifty = " ".join(ascii_letters[:51]), " ".join(map(str, range(50)))
+    sixty, once = "\n".join(map(str, range(100, 160))), " ".join(map(str, range(200, 260)))
+    cases = [
+        (f"é {shortest} one", "é  one"),
+        (f"{shortest} two <{PASSAGE}", " two <"),
+        (f"{PASSAGE}> three", "> three"),
+        (f"{sixty} four {sixty}", " four "),
+        *((text, text) for text in (f"five {fifty} six", f"seven {fifty} eight", once)),
+    ]
+    docs = documents(spark, enumerate([*(text for text, _ in cases), shortest, None, ""]))
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert tuples(cut, "doc_id", "text") == list(enumerate(kept for _, kept in cases))
+
+
 def test_without_language_labels_all_texts_with_a_letter_stay(spark):
     docs = documents(spark, [(1, "word"), (2, "123"), (3, None)])
     assert tuples(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id") == [(1,)]
