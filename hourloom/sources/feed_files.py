@@ -8,10 +8,10 @@ A file is read as one value, so that its own header can be applied to its lines
 rare file that is too large for that is read by many tasks and cut into pieces with the same header.
 """
 
+import os
 import re
 from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -87,39 +87,51 @@ def in_pieces(files: DataFrame) -> DataFrame:
     )
 
 
+def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    """Yield each name in `folder`, if that exists, and whether it is a folder.
+
+    A mounted folder is read as the names arrive. Other stores give a folder's names all at once.
+    """
+    if not isinstance(file_system, fs.LocalFileSystem):
+        for item in file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            yield item.base_name, item.type == fs.FileType.Directory
+    elif file_system.get_file_info(folder).type == fs.FileType.Directory:
+        with os.scandir(folder) as listing:
+            for item in listing:
+                if item.is_dir() or item.is_file():
+                    yield os.fsencode(item.name).decode(errors="replace"), item.is_dir()
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """List as `file_path` the files of both feeds, including the empty ones that scans skip.
 
-    One folder can only be listed from one place, so a feed's own entries are stored page by page as
-    they arrive. The stations' folders among them are then listed by many tasks.
+    One folder can only be listed from one place, so a task per feed passes on its entries page by
+    page. The stations' folders among them are then listed by many tasks.
     """
     file_system, base = storage.for_tasks(spark, root)
-    entries = (
-        {"file_path": f"{feed.name}/{name}", "is_folder": is_folder}
-        for feed in FEEDS
-        for name, is_folder in storage.entries(spark, f"{root}/{feed.name}")
-    )
-    pages = scratch_folder(spark, "listing")
-    for page in batched(entries, ENTRIES_PER_PAGE):
-        spark.createDataFrame(pa.Table.from_pylist(page), _ENTRIES).write.parquet(pages, "append")
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        below = partial(fs.FileSelector, allow_not_found=True, recursive=True)
-        found = (
-            item.path[len(base) + 1 :]
-            for batch in batches
-            for folder in batch["file_path"].to_pylist()
-            for item in file_system.get_file_info(below(f"{base}/{folder}"))
-            if item.is_file
-        )
-        for paths in batched(found, ENTRIES_PER_PAGE):
-            yield pa.record_batch({"file_path": paths})
-
-    listed = spark.read.schema(_ENTRIES).parquet(pages)
+    page_size = ENTRIES_PER_PAGE
+
+    def below(folders: DataFrame, recursive: bool) -> DataFrame:
+        def walk(folder: str) -> Iterator[dict]:
+            for name, is_folder in _entries(file_system, f"{base}/{folder}"):
+                if is_folder and recursive:
+                    yield from walk(f"{folder}/{name}")
+                else:
+                    yield {"file_path": f"{folder}/{name}", "is_folder": is_folder}
+
+        def in_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            paths = (path for batch in batches for path in batch["file_path"].to_pylist())
+            for page in batched(chain.from_iterable(map(walk, paths)), page_size):
+                yield pa.RecordBatch.from_pylist(page)
+
+        return folders.mapInArrow(in_pages, _ENTRIES)
+
+    names = F.lit([feed.name for feed in FEEDS])
+    feeds = spark.range(0, len(FEEDS), 1, len(FEEDS)).select(names[F.col("id")].alias("file_path"))
+    listed = materialize(below(feeds, recursive=False))
     folders = listed.where("is_folder").repartition(spark.sparkContext.defaultParallelism)
-    files = listed.where("NOT is_folder").select("file_path")
-    files = files.union(folders.mapInArrow(list_folders, "file_path STRING"))
-    return files.where(~F.col("file_path").rlike(r"/[._]"))
+    files = listed.where("NOT is_folder").union(below(folders, recursive=True))
+    return files.select("file_path").where(~F.col("file_path").rlike(r"/[._]"))
 
 
 def feed_of_csv() -> Column:

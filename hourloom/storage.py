@@ -69,16 +69,6 @@ def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_matches(spark, folder, pattern)) > 0
 
 
-def entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, bool]]:
-    """Yield each name in `folder`, and whether it is a folder, as the listing arrives."""
-    file_system, located = _locate(spark, folder)
-    if file_system.exists(located):
-        listing = file_system.listStatusIterator(located)
-        while listing.hasNext():
-            status = listing.next()
-            yield status.getPath().getName(), status.isDirectory()
-
-
 def count_files(rows: DataFrame) -> int:
     """Count the files that `rows` is read from, without fetching their names."""
     return len(rows._jdf.inputFiles())

@@ -158,6 +158,17 @@ class TestCombining:
             n_files=4, n_stations=3, n_landed=2, n_missing=1, n_stray=2
         )
 
+    def test_the_names_of_landed_files_are_found_by_tasks(self, spark, tmp_path, monkeypatch):
+        shown = [f"air/air_quality_cams_{number}.csv" for number in range(7)]
+        shown += ["weather/trạm 100%.csv", "weather/location_id=1/deeper/part-0.csv"]
+        for name in [*shown, "air/_SUCCESS", "weather/.hidden/part-0.csv", "other/weather_1.csv"]:
+            (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / name).touch()
+        monkeypatch.setattr(feed_files, "ENTRIES_PER_PAGE", 3)
+        monkeypatch.setattr(spark, "createDataFrame", upload := Mock(wraps=spark.createDataFrame))
+        assert tuples(feed_files.list_files(spark, str(tmp_path))) == sorted(zip(shown))
+        upload.assert_not_called()
+
 
 class TestMerging:
     @pytest.fixture
