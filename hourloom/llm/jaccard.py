@@ -22,7 +22,7 @@ from hourloom.llm.texts import document_key, shuffling_only, text_function, text
 from hourloom.llm.tiles import Tile, compare_in_tiles, matrix_of
 from hourloom.operators.components import with_components
 from hourloom.operators.lookup import join_summary
-from hourloom.session import materialize, workspace
+from hourloom.session import materialize, measured_broadcasts, workspace
 
 DOCUMENTS_PER_SHARE = 200
 SHINGLES_PER_SHARE = 1_000_000
@@ -204,7 +204,7 @@ def _classes(
     shingles = text_function(partial(shingle_set, words=similarity.words), "array<long>")
     verify = partial(_verify, threshold=similarity.threshold)
     load = f"least(1, greatest(1 / {DOCUMENTS_PER_SHARE}, n_shingles / {SHINGLES_PER_SHARE}))"
-    with workspace(docs.sparkSession) as store:
+    with measured_broadcasts(docs.sparkSession), workspace(docs.sparkSession) as store:
         sketched = texts.select("key", sketch(text_or_empty("text")).alias("sketch"))
         rows = store(sketched.select("key", "sketch.*"))
         nodes = store(distinct_nodes(rows, "n_shingles", "bands"))
