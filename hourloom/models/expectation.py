@@ -4,8 +4,13 @@ Sensors and sites differ by factors rather than by amounts, so all of this works
 witnesses are each shifted by their typical distance from the station: the air model, and the median
 of the nearest stations that measure the same pollutant. One regression over the whole network then
 learns how to weigh them, and what the weather adds.
+
+A series has one value per hour and grows only with the calendar. It therefore travels as one row of
+arrays, once to each series that it is a witness for, and hours are lined up without a join.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +18,9 @@ from hourloom import defaults
 from hourloom.analytics.validation import MODELLED_AS
 from hourloom.models.linear import finite, fit_least_squares
 from hourloom.operators.columns import stack
-from hourloom.operators.lookup import join_lookup
 from hourloom.operators.spatial import nearest, nearest_others
-from hourloom.session import materialize, side_by_side
+from hourloom.schemas import BIGINT, DOUBLE, struct
+from hourloom.session import configured, materialize, side_by_side
 
 SERIES = ["location_id", "parameter"]
 SERIES_HOUR = [*SERIES, "datetime"]
@@ -34,15 +39,24 @@ ORDINARY_WEATHER = {
 }
 # PM1 is not modelled, but rises and falls with PM2.5.
 _MODEL_COLUMNS = MODELLED_AS | {"pm1": MODELLED_AS["pm25"]}
+_EVIDENCE = ["observed", *ORDINARY_WEATHER, "by_model", "by_neighbours"]
+# Ten years of a series take over a megabyte, and Spark would read thousands of rows in one batch.
+_FEW_HISTORIES_AT_ONCE = {"spark.sql.parquet.enableNestedColumnVectorizedReader": "false"}
+
 
+def _histories(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Give one row per key, with each of `values` as an array in the order of time.
 
-def _typical_shifts(shared: DataFrame, keys: list[str]) -> DataFrame:
-    """Give per key the mean `shift` that turns a witness's log `level` into the station's."""
-    shifts = shared.groupBy(*keys).agg(
-        F.expr("avg(log1p(observed) - level) AS shift"),
-        F.count("*").alias("n_shared"),
+    `steps` are the microseconds since the time before, or since 1970; unlike times, they repeat.
+    """
+    hour = F.struct(F.unix_micros("datetime").alias("micros"), *values)
+    steps = "transform(hours, (hour, i) -> hour.micros - coalesce(get(hours, i - 1).micros, 0))"
+    return (
+        rows.where("datetime IS NOT NULL")
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(hour)).alias("hours"))
+        .selectExpr(*keys, f"{steps} AS steps", *(f"hours.{name} AS {name}" for name in values))
     )
-    return materialize(shifts.where(F.col("n_shared") >= _MIN_SHARED_HOURS).drop("n_shared"))
 
 
 def _model_sources(measured: DataFrame, stations: DataFrame, hours: DataFrame) -> DataFrame:
@@ -61,21 +75,17 @@ def _model_sources(measured: DataFrame, stations: DataFrame, hours: DataFrame) -
     )
 
 
-def _by_model(
-    series: DataFrame, measured: DataFrame, stations: DataFrame, hours: DataFrame
-) -> DataFrame:
+def _model_histories(measured: DataFrame, stations: DataFrame, hours: DataFrame) -> DataFrame:
+    """Give each series the modelled `amounts` of its pollutant, if any, and the weather."""
     cases = " ".join(f"WHEN '{name}' THEN {column}" for name, column in _MODEL_COLUMNS.items())
-    modelled = join_lookup(hours, _model_sources(measured, stations, hours)).select(
-        F.col("borrower").alias("location_id"),
+    modelled = _histories(hours, ["location_id"], [*MODELLED_AS.values(), *ORDINARY_WEATHER])
+    lent = modelled.hint("merge").join(_model_sources(measured, stations, hours), "location_id")
+    return lent.selectExpr(
+        "borrower AS location_id",
         "parameter",
-        "datetime",
-        *(finite(name).alias(name) for name in ORDINARY_WEATHER),
-        finite(F.expr(f"log1p(CASE parameter {cases} END)")).alias("level"),
-    )
-    shared = modelled.where("level IS NOT NULL").join(series, SERIES_HOUR)
-    shifted = join_lookup(modelled, _typical_shifts(shared, SERIES), "left", SERIES)
-    return shifted.selectExpr(
-        *SERIES_HOUR, *ORDINARY_WEATHER, "level + coalesce(shift, 0) AS by_model"
+        "steps",
+        f"CASE parameter {cases} END AS amounts",
+        *ORDINARY_WEATHER,
     )
 
 
@@ -90,41 +100,107 @@ def _neighbours(measured: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _by_neighbours(series: DataFrame, measured: DataFrame, stations: DataFrame) -> DataFrame:
-    pair, their_series = [*SERIES, "neighbour_id"], ["neighbour_id", "parameter"]
-    neighbours = _neighbours(measured, stations)
-    theirs = series.selectExpr(
-        "location_id AS neighbour_id", "parameter", "datetime", "log1p(observed) AS level"
+def _neighbour_histories(own: DataFrame, measured: DataFrame, stations: DataFrame) -> DataFrame:
+    # Arrays are many times larger in memory than on disk, so Spark must not choose a broadcast.
+    theirs = own.withColumnRenamed("location_id", "neighbour_id").hint("merge")
+    lent = theirs.join(_neighbours(measured, stations), ["neighbour_id", "parameter"])
+    return lent.select(*own.columns)
+
+
+def _finite(values: np.ndarray) -> np.ndarray:
+    return np.where(np.isfinite(values), values, np.nan)
+
+
+def _log_level(amounts: np.ndarray) -> np.ndarray:
+    return np.log1p(np.where(amounts > -1, amounts, np.nan))
+
+
+def _typical_shift(distances: np.ndarray) -> float:
+    """Give the mean distance of a witness's log level from the station's; NaN if not trusted."""
+    shared = distances[~np.isnan(distances)]
+    return shared.mean() if len(shared) >= _MIN_SHARED_HOURS else np.nan
+
+
+def _median(guesses: list[np.ndarray]) -> np.ndarray:
+    """Give each hour's median of the guesses that it has."""
+    ordered = np.sort(guesses, axis=0)
+    n, hours = np.count_nonzero(~np.isnan(ordered), axis=0), np.arange(ordered.shape[1])
+    return (ordered[(n - 1) // 2, hours] + ordered[n // 2, hours]) / 2
+
+
+def _line_up(histories: pa.Table, absent_hours: bool) -> pa.Table:
+    """Turn the histories of one series and its witnesses into a row of evidence per hour."""
+    witnesses = histories["witness"].to_pylist()
+    times = [history.values.to_numpy().cumsum() for history in histories["steps"]]
+    hours = np.unique(np.concatenate(times))
+    places = [np.searchsorted(hours, instants) for instants in times]
+
+    def values(row: int, name: str = "amounts") -> np.ndarray:
+        if (found := histories[name][row].values) is None:
+            return np.full(len(times[row]), np.nan)
+        return _finite(found.to_numpy(zero_copy_only=False).astype(np.float64))
+
+    def by_hour(row: int, numbers: np.ndarray) -> np.ndarray:
+        greatest = np.full(len(hours), np.nan)
+        np.fmax.at(greatest, places[row], numbers)
+        return greatest
+
+    own, unknown = witnesses.index("own"), np.full(len(hours), np.nan)
+    evidence = dict.fromkeys(_EVIDENCE, unknown) | {"observed": by_hour(own, values(own))}
+    own_level, guesses = _log_level(evidence["observed"]), [unknown]
+    for row, witness in enumerate(witnesses):
+        level = _log_level(values(row))
+        shift = _typical_shift(own_level[places[row]] - level)
+        if witness == "neighbour":
+            guesses.append(by_hour(row, level + shift))
+        elif witness == "model":
+            evidence |= {name: by_hour(row, values(row, name)) for name in ORDINARY_WEATHER}
+            evidence["by_model"] = by_hour(row, level + np.nan_to_num(shift))
+    evidence["by_neighbours"] = _median(guesses)
+
+    wanted = np.arange(len(hours)) if absent_hours else places[own]
+    return pa.table(
+        {name: pa.repeat(histories[name][own], len(wanted)) for name in SERIES}
+        | {"micros": hours[wanted]}
+        | {name: pa.array(column[wanted], from_pandas=True) for name, column in evidence.items()}
     )
-    shared = join_lookup(series, neighbours, keys=SERIES).join(theirs, [*their_series, "datetime"])
-    # For up to four values this is the median, without the cost of collecting them.
-    without_extremes = "(sum(guess) - min(guess) - max(guess)) / (count(*) - 2)"
-    return (
-        join_lookup(theirs, _typical_shifts(shared, pair), keys=their_series)
-        .withColumn("guess", F.expr("level + shift"))
-        .groupBy(*SERIES_HOUR)
-        .agg(F.expr(f"IF(count(*) > 2, {without_extremes}, avg(guess)) AS by_neighbours"))
+
+
+def _evidence(
+    series: DataFrame, stations: DataFrame, hours: DataFrame, absent_hours: bool
+) -> DataFrame:
+    def line_up(histories: pa.Table) -> pa.Table:
+        return _line_up(histories, absent_hours)
+
+    series = series.withColumn("amounts", finite("observed"))
+    asked = series.where("amounts IS NOT NULL") if absent_hours else series
+    own = materialize(_histories(asked, SERIES, ["amounts"]).where("isnotnull(array_max(amounts))"))
+    measured = materialize(own.select(*SERIES))
+    model, neighbours = side_by_side(
+        series.sparkSession,
+        lambda: _model_histories(measured, stations, hours),
+        lambda: _neighbour_histories(own, measured, stations),
+    )
+    histories = stack({"own": own, "model": model, "neighbour": neighbours}, "witness")
+    schema = struct(measured.schema, micros=BIGINT, **dict.fromkeys(_EVIDENCE, DOUBLE))
+    # A station's series have the same weather, which compresses well if they travel together.
+    lined_up = histories.repartition("location_id").groupBy(*SERIES).applyInArrow(line_up, schema)
+    return materialize(
+        lined_up.selectExpr(*SERIES, "timestamp_micros(micros) AS datetime", *_EVIDENCE)
     )
 
 
-def expected_levels(series: DataFrame, stations: DataFrame, hours: DataFrame) -> DataFrame:
+def expected_levels(
+    series: DataFrame, stations: DataFrame, hours: DataFrame, absent_hours: bool = True
+) -> DataFrame:
     """Add `expected` to the hourly `observed` of each station and parameter, also for absent hours.
 
     `basis` tells what the expectation rests on: 'model', 'neighbours' or 'model+neighbours'. The
-    result also has the log levels `by_model` and `by_neighbours`, and the hour's weather.
+    result also has the log levels `by_model` and `by_neighbours`, and the hour's weather. Without
+    `absent_hours` it has only the hours that `series` lists, with or without a value.
     """
-    series = materialize(series.where(finite("observed").isNotNull()))
-    measured = materialize(series.select(*SERIES).distinct())
-    by_model, by_neighbours = side_by_side(
-        series.sparkSession,
-        lambda: _by_model(series, measured, stations, hours),
-        lambda: _by_neighbours(series, measured, stations),
-    )
-    evidence = stack({"own": series, "model": by_model, "neighbours": by_neighbours}, "witness")
-    # Each witness has one row per hour at most, so this is their outer join in a single shuffle.
-    columns = [F.max(name).alias(name) for name in evidence.drop("witness", *SERIES_HOUR).columns]
-    evidence = materialize(evidence.groupBy(*SERIES_HOUR).agg(*columns))
-
+    with configured(series.sparkSession, _FEW_HISTORIES_AT_ONCE):
+        evidence = _evidence(series, stations, hours, absent_hours)
     first_guess = F.coalesce("by_model", "by_neighbours")
     error = F.log1p("observed") - first_guess
     features = [
