@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from hourloom.analytics.sensors import MAX_STEP_HOURS
 from hourloom.functions.times import DAY, HOUR, LOCAL, add_seconds, slot_start
 from hourloom.functions.values import is_valid
-from hourloom.models.expectation import MAX_LOG_ERROR, SERIES_HOUR, expected_levels
+from hourloom.models.expectation import MAX_LOG_ERROR, SERIES, SERIES_HOUR, expected_levels
 from hourloom.models.linear import finite, fit_per_group
 from hourloom.operators.lookup import join_lookup
 from hourloom.operators.readings import in_mass_units
 from hourloom.operators.series import find_runs
 from hourloom.session import materialize
+from hourloom.sizing import sized_for
 from hourloom.sources.tables import load
 
 SENSOR = ["location_id", "sensors_id", "parameter", "units"]
@@ -35,6 +36,8 @@ MIN_DRIFT_DAYS = 2
 # The median distance between two draws from a normal distribution.
 _MEDIAN_STEP_IN_SIGMAS = 0.954
 _NO_VALID_VALUE = -1
+# So many days of a sensor stay together and in order, which lets every later step compress them.
+_DAYS_TOGETHER = 32
 
 
 def _sensor_hours(readings: DataFrame) -> DataFrame:
@@ -44,8 +47,12 @@ def _sensor_hours(readings: DataFrame) -> DataFrame:
         readings.where("sensors_id IS NOT NULL AND datetime IS NOT NULL")
         .withColumn("parameter", F.lower("parameter"))
         .fillna("unknown", ["parameter", "units"])
-        .groupBy(*SENSOR, slot_start("datetime", HOUR).alias("datetime"))
+        .withColumn("stretch", slot_start("datetime", _DAYS_TOGETHER * DAY, LOCAL))
+        .repartition(*SENSOR, "stretch")
+        .groupBy(*SENSOR, "stretch", slot_start("datetime", HOUR).alias("datetime"))
         .agg(F.avg(valid).alias("value"), F.min(valid).alias("low"), F.max(valid).alias("high"))
+        .drop("stretch")
+        .sortWithinPartitions(*SENSOR, "datetime")
     )
     converted = in_mass_units(hours.selectExpr("*", "struct(units, value) AS given"))
     return converted.withColumns(
@@ -80,11 +87,21 @@ def _compared_hours(sensor_hours: DataFrame, expected: DataFrame) -> DataFrame:
     levels = {"shift": F.median("shift")} | {name: F.avg(name) for name in SENSED_WEATHER}
     enough = F.count("*").over(in_day) >= MIN_COMPARED_HOURS
     moves = F.size(F.collect_set("value").over(in_day)) > F.count("*").over(in_day) / 4
+    # Joined by the day, a sensor's hours are already together for the windows over their day.
+    day = slot_start("datetime", DAY, LOCAL)
+    entry = F.struct("datetime", F.struct("expected", *SENSED_WEATHER))
+    expected_days = (
+        expected.where("expected > 0")
+        .groupBy(*SERIES, day.alias("day"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_hour"))
+    )
     return (
-        sensor_hours.join(expected, SERIES_HOUR)
+        sensor_hours.withColumn("day", day)
+        .join(expected_days.hint("merge"), [*SERIES, "day"])
+        .withColumn("hour", F.expr("try_element_at(by_hour, datetime)"))
+        .select(*SENSOR, "day", "value", "hour.*")
         .withColumn("shift", finite(F.expr("ln(value) - ln(expected)")))
         .where("shift IS NOT NULL")
-        .withColumn("day", slot_start("datetime", DAY, LOCAL))
         .select(
             *SENSOR,
             "day",
@@ -154,12 +171,14 @@ def faulty_periods(readings: DataFrame, stations: DataFrame, hours: DataFrame) -
     neighbours, model and weather lead one to expect has left its own usual range. `drift_factor`
     is that ratio over the usual one. Usual is what the sensor does on most days of its history.
     """
-    sensor_hours = materialize(_sensor_hours(readings))
-    comparable = sensor_hours.where("is_mass")
-    series = comparable.groupBy(*SERIES_HOUR).agg(F.avg("value").alias("observed"))
-    compared = materialize(_compared_hours(sensor_hours, expected_levels(series, stations, hours)))
-    drifts = _drifts(_daily_shifts(compared))
-    return drifts.unionByName(_failures(sensor_hours), allowMissingColumns=True)
+    with sized_for(readings):
+        sensor_hours = materialize(_sensor_hours(readings))
+        valid = sensor_hours.where("value IS NOT NULL")
+        observed = F.expr("avg(value) FILTER (WHERE is_mass) AS observed")
+        series = valid.groupBy(*SERIES_HOUR).agg(observed)
+        expected = expected_levels(series, stations, hours, absent_hours=False)
+        drifts = _drifts(_daily_shifts(materialize(_compared_hours(valid, expected))))
+        return materialize(drifts.unionByName(_failures(sensor_hours), allowMissingColumns=True))
 
 
 def sensor_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
