@@ -13,7 +13,7 @@ from hourloom.operators.lookup import join_lookup
 from hourloom.plans.weather.stations import Approved, read_catalogue
 from hourloom.report import JobReport
 from hourloom.schemas import DOUBLE, TEXT, TIME, struct
-from hourloom.session import scratch_folder
+from hourloom.session import many_small_files, materialize, scratch_folder
 from hourloom.sinks.csv import write_csv_per_unit
 from hourloom.sources.csv import KEEP_EMPTY_TEXT, read_csv, written_units
 from hourloom.sources.tables import read_table, table_path
@@ -85,4 +85,5 @@ def reference_weather_export(
     """The hourly reference weather since 2022, as read back from the per-station outputs."""
     inputs = table_path(data_dir, "weather_observations"), table_path(data_dir, "weather_stations")
     report = export_weather(spark, *inputs, scratch_folder(spark, "weather"), end=as_of)
-    return read_csv(spark, report.output, SCHEMA, **KEEP_EMPTY_TEXT)
+    with many_small_files(spark):
+        return materialize(read_csv(spark, report.output, SCHEMA, **KEEP_EMPTY_TEXT))

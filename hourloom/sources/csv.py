@@ -13,6 +13,7 @@ from hourloom.functions.times import UTC, offset_text
 from hourloom.functions.values import parse_id
 from hourloom.operators.columns import no_rows, standard_names, without_nan
 from hourloom.schemas import BINARY_FILES, DOUBLE, TEXT, struct
+from hourloom.session import many_small_files
 
 # Spark reads a quoted empty field as null, unless null is said to be spelled some other way: here
 # as a code point that is no character. An unquoted empty field is null either way.
@@ -86,4 +87,5 @@ def written_units(
     if not storage.has_match(spark, path, f"{unit[0]}=*"):
         return no_rows(spark, schema).select(*unit)
     columns = struct(BINARY_FILES, **{name: schema[name].dataType for name in unit})
-    return spark.read.load(path, "binaryFile", columns).select(*unit).distinct()
+    with many_small_files(spark):
+        return spark.read.load(path, "binaryFile", columns).select(*unit).distinct()
