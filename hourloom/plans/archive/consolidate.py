@@ -9,6 +9,7 @@ from hourloom.operators.columns import stack
 from hourloom.plans.archive.pages import page_failure
 from hourloom.report import JobReport
 from hourloom.session import materialize, scratch_folder, side_by_side
+from hourloom.sizing import sized_for
 from hourloom.sources.pages import reading_entries
 from hourloom.sources.tables import read_table, table_path
 
@@ -61,7 +62,7 @@ def consolidate_readings(spark: SparkSession, readings: str, pages: str, output:
     deliveries = stack({"archive": archived, "service": served}, "source")
     failed = fetched.withColumn("reason", page_failure()).drop("body").dropna(subset="reason")
     defects = deliveries.select("source", _defect().alias("reason")).dropna()
-    with storage.new_edition(spark, output) as folder:
+    with sized_for(deliveries), storage.new_edition(spark, output) as folder:
         _, _, set_aside = side_by_side(
             spark,
             lambda: consolidated(deliveries).write.parquet(folder),
