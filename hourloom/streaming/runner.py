@@ -1,5 +1,6 @@
 """What all streaming jobs share: the file source, the sinks, the lateness rule and running them."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A stream copies the session's settings as it starts, and must not see them half changed.
+_STARTING = threading.Lock()
 
 
 def file_source(spark: SparkSession) -> DataStreamReader:
@@ -131,7 +134,7 @@ def run(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     streams = []
     try:
-        with configured(spark, _state_settings(spark)):
+        with _STARTING, configured(spark, _state_settings(spark)):
             for writer in writers:
                 streams.append(writer.trigger(**trigger).start())
         while not all([stream.awaitTermination(1) for stream in streams]):
