@@ -2,13 +2,13 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourloom.analytics.sensors import MAX_STEP_HOURS
-from hourloom.functions.times import DAY, HOUR, LOCAL, add_seconds, slot_start
+from hourloom.functions.times import DAY, HOUR, LOCAL, add_seconds, hour_of_day, slot_start
 from hourloom.functions.values import is_valid
-from hourloom.models.expectation import MAX_LOG_ERROR, SERIES, SERIES_HOUR, expected_levels
+from hourloom.models.expectation import MAX_LOG_ERROR, SERIES, as_arrays, expected_levels
 from hourloom.models.linear import finite, fit_per_group
 from hourloom.operators.lookup import join_lookup
 from hourloom.operators.readings import in_mass_units
@@ -51,25 +51,69 @@ def _sensor_hours(readings: DataFrame) -> DataFrame:
         .repartition(*SENSOR, "stretch")
         .groupBy(*SENSOR, "stretch", slot_start("datetime", HOUR).alias("datetime"))
         .agg(F.avg(valid).alias("value"), F.min(valid).alias("low"), F.max(valid).alias("high"))
-        .drop("stretch")
-        .sortWithinPartitions(*SENSOR, "datetime")
     )
-    converted = in_mass_units(hours.selectExpr("*", "struct(units, value) AS given"))
+    converted = in_mass_units(hours.selectExpr("*", "units AS given_units", "value AS given_value"))
     return converted.withColumns(
         {
-            "units": F.col("given.units"),
-            "value": F.coalesce("value", "given.value"),
+            "units": F.col("given_units"),
+            "value": F.coalesce("value", "given_value"),
             "is_mass": F.isnotnull("value"),
         }
-    ).drop("given")
+    ).drop("given_units", "given_value")
+
 
+def _sensor_days(sensor_hours: DataFrame) -> DataFrame:
+    """Pack each sensor's local day into one row, which takes a fraction of the room of its hours.
 
-def _failures(sensor_hours: DataFrame) -> DataFrame:
-    held_value = F.expr(
-        f"CASE WHEN value IS NULL THEN {_NO_VALID_VALUE} WHEN low = high THEN low END"
+    `hours` are the hours of the day that have valid `values`. `steady` lists the hours that may be
+    part of a failure, with the `value` that they hold, and the hour after them without one.
+    """
+    in_order = Window.partitionBy(*SENSOR, "stretch").orderBy("datetime")
+    held = F.expr(f"CASE WHEN value IS NULL THEN {_NO_VALID_VALUE} WHEN low = high THEN low END")
+    before, after = (
+        F.isnull(beside("datetime").over(in_order)) | (beside(held).over(in_order) == held)
+        for beside in (F.lag, F.lead)
     )
+    is_steady = F.col("is_steady")
+    point = F.struct("datetime", F.when(is_steady, held).alias("value"))
+    return (
+        sensor_hours.withColumn("is_steady", before | after)
+        .withColumn("point", F.when(is_steady | F.lag(is_steady).over(in_order), point))
+        .groupBy(*SENSOR, "stretch", slot_start("datetime", DAY, LOCAL).alias("day"))
+        .agg(
+            F.collect_list(F.when(F.isnotnull("value"), _local_hour())).alias("hours"),
+            F.collect_list("value").alias("values"),
+            F.max("is_mass").alias("is_mass"),
+            F.collect_list("point").alias("steady"),
+        )
+        .drop("stretch")
+    )
+
+
+def _local_hour() -> Column:
+    return hour_of_day("datetime", LOCAL).cast("tinyint")
+
+
+def _valid_hours(sensor_days: DataFrame) -> DataFrame:
+    """Repeat each day for every `hour` in which it has a valid `value`."""
+    return sensor_days.select("*", F.inline(F.arrays_zip("hours", "values")).alias("hour", "value"))
+
+
+def _series_hours(sensor_days: DataFrame) -> DataFrame:
+    """Give each series' hourly mean over its sensors in µg/m³, as `observed`."""
+    instant = F.timestamp_seconds(F.unix_seconds("day") + F.col("hour") * HOUR)
+    return (
+        _valid_hours(sensor_days.repartition(*SERIES, "day"))
+        .groupBy(*SERIES, "day", "hour")
+        .agg(F.expr("avg(value) FILTER (WHERE is_mass) AS observed"))
+        .select(*SERIES, instant.alias("datetime"), "observed")
+    )
+
+
+def _failures(sensor_days: DataFrame) -> DataFrame:
+    steady = sensor_days.select(*SENSOR, F.inline("steady"))
     lasts = F.col("n_points") >= MIN_FAILED_HOURS
-    return find_runs(sensor_hours, SENSOR, held_value, MAX_STEP_HOURS, lasts).select(
+    return find_runs(steady, SENSOR, F.col("value"), MAX_STEP_HOURS, lasts).select(
         *SENSOR,
         F.expr(f"IF(label = {_NO_VALID_VALUE}, 'invalid', 'stuck') AS finding"),
         F.col("run_start").alias("period_start"),
@@ -77,7 +121,7 @@ def _failures(sensor_hours: DataFrame) -> DataFrame:
     )
 
 
-def _compared_hours(sensor_hours: DataFrame, expected: DataFrame) -> DataFrame:
+def _compared_hours(sensor_days: DataFrame, expected: DataFrame) -> DataFrame:
     """Give the hours of the days on which a sensor worked, each as a departure from its day.
 
     `shift` is the log ratio to what was expected. The columns `day_<name>` hold the day's median
@@ -88,18 +132,17 @@ def _compared_hours(sensor_hours: DataFrame, expected: DataFrame) -> DataFrame:
     enough = F.count("*").over(in_day) >= MIN_COMPARED_HOURS
     moves = F.size(F.collect_set("value").over(in_day)) > F.count("*").over(in_day) / 4
     # Joined by the day, a sensor's hours are already together for the windows over their day.
-    day = slot_start("datetime", DAY, LOCAL)
-    entry = F.struct("datetime", F.struct("expected", *SENSED_WEATHER))
+    names = "expected", *SENSED_WEATHER
     expected_days = (
         expected.where("expected > 0")
-        .groupBy(*SERIES, day.alias("day"))
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_hour"))
+        .groupBy(*SERIES, slot_start("datetime", DAY, LOCAL).alias("day"))
+        .agg(F.collect_list(_local_hour()).alias("expected_hours"), *as_arrays(*names))
     )
+    in_hour = (f"nanvl(get({name}, place), NULL) AS {name}" for name in names)
     return (
-        sensor_hours.withColumn("day", day)
-        .join(expected_days.hint("merge"), [*SERIES, "day"])
-        .withColumn("hour", F.expr("try_element_at(by_hour, datetime)"))
-        .select(*SENSOR, "day", "value", "hour.*")
+        _valid_hours(sensor_days.join(expected_days.hint("merge"), [*SERIES, "day"]))
+        .withColumn("place", F.expr("int(array_position(expected_hours, hour)) - 1"))
+        .selectExpr(*SENSOR, "day", "value", *in_hour)
         .withColumn("shift", finite(F.expr("ln(value) - ln(expected)")))
         .where("shift IS NOT NULL")
         .select(
@@ -172,13 +215,10 @@ def faulty_periods(readings: DataFrame, stations: DataFrame, hours: DataFrame) -
     is that ratio over the usual one. Usual is what the sensor does on most days of its history.
     """
     with sized_for(readings):
-        sensor_hours = materialize(_sensor_hours(readings))
-        valid = sensor_hours.where("value IS NOT NULL")
-        observed = F.expr("avg(value) FILTER (WHERE is_mass) AS observed")
-        series = valid.groupBy(*SERIES_HOUR).agg(observed)
-        expected = expected_levels(series, stations, hours, absent_hours=False)
-        drifts = _drifts(_daily_shifts(materialize(_compared_hours(valid, expected))))
-        return materialize(drifts.unionByName(_failures(sensor_hours), allowMissingColumns=True))
+        days = materialize(_sensor_days(_sensor_hours(readings)))
+        expected = expected_levels(_series_hours(days), stations, hours, absent_hours=False)
+        drifts = _drifts(_daily_shifts(materialize(_compared_hours(days, expected))))
+        return materialize(drifts.unionByName(_failures(days), allowMissingColumns=True))
 
 
 def sensor_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:

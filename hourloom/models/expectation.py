@@ -11,7 +11,7 @@ arrays, once to each series that it is a witness for, and hours are lined up wit
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourloom import defaults
@@ -23,7 +23,6 @@ from hourloom.schemas import BIGINT, DOUBLE, struct
 from hourloom.session import configured, materialize, side_by_side
 
 SERIES = ["location_id", "parameter"]
-SERIES_HOUR = [*SERIES, "datetime"]
 # A series is compared with this many of the nearest stations that measure its pollutant.
 _NEIGHBOURS = 4
 # A witness's distance from a station is only trusted if it rests on this many shared hours.
@@ -44,17 +43,25 @@ _EVIDENCE = ["observed", *ORDINARY_WEATHER, "by_model", "by_neighbours"]
 _FEW_HISTORIES_AT_ONCE = {"spark.sql.parquet.enableNestedColumnVectorizedReader": "false"}
 
 
+def as_arrays(*names: str) -> list[Column]:
+    """Aggregates that give a group's numbers as one array per column, all in the same order.
+
+    A missing number keeps its place as NaN. Such arrays take far less room than rows or structs.
+    """
+    return [F.expr(f"collect_list(coalesce({name}, float('NaN'))) AS {name}") for name in names]
+
+
 def _histories(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Give one row per key, with each of `values` as an array in the order of time.
 
     `steps` are the microseconds since the time before, or since 1970; unlike times, they repeat.
     """
-    hour = F.struct(F.unix_micros("datetime").alias("micros"), *values)
     steps = "transform(hours, (hour, i) -> hour.micros - coalesce(get(hours, i - 1).micros, 0))"
     return (
         rows.where("datetime IS NOT NULL")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(hour)).alias("hours"))
+        .agg(F.collect_list(F.unix_micros("datetime")).alias("micros"), *as_arrays(*values))
+        .select(*keys, F.sort_array(F.arrays_zip("micros", *values)).alias("hours"))
         .selectExpr(*keys, f"{steps} AS steps", *(f"hours.{name} AS {name}" for name in values))
     )
 
@@ -174,7 +181,7 @@ def _evidence(
 
     series = series.withColumn("amounts", finite("observed"))
     asked = series.where("amounts IS NOT NULL") if absent_hours else series
-    own = materialize(_histories(asked, SERIES, ["amounts"]).where("isnotnull(array_max(amounts))"))
+    own = materialize(_histories(asked, SERIES, ["amounts"]).where("NOT isnan(array_min(amounts))"))
     measured = materialize(own.select(*SERIES))
     model, neighbours = side_by_side(
         series.sparkSession,
