@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from hourloom import storage
 from hourloom.errors import JobError
 
+# Spark's default, INT96, is slower to write and to read.
+PLAIN_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # Results depend on none of these settings; they only make the jobs faster.
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **PLAIN_TIMES,
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.ui.explainMode": "simple",

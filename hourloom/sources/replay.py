@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hourloom import storage
 from hourloom.functions.times import LOCAL
 from hourloom.schemas import FEEDS, READINGS
-from hourloom.session import shared_folder
+from hourloom.session import PLAIN_TIMES, configured, shared_folder
 from hourloom.sinks.csv import replace_units, spelled
 from hourloom.sinks.layout import clustered
 from hourloom.sources.archive import FOLDERS, as_archive
@@ -67,12 +67,14 @@ def deliveries(rows: DataFrame, order: str, inbox: str, count: int = 3) -> Itera
     """Deliver `rows` to `inbox` as Parquet files in `count` parts, and pause after each.
 
     The files' times follow `order`, so a stream may take any number of them into a batch. Rows that
-    are equal in `order` and station share a file.
+    are equal in `order` and station share a file. Each part has as many files as `rows` has
+    partitions, so that reading it keeps as many tasks busy.
     """
     spark = rows.sparkSession
-    n_files = count * -(-rows.rdd.getNumPartitions() // count) or count
+    n_files = count * rows.rdd.getNumPartitions() or count
     with storage.Staging(spark, shared_folder(spark)) as staging:
-        rows.repartitionByRange(n_files, order, "location_id").write.parquet(staging.folder)
+        with configured(spark, PLAIN_TIMES):
+            rows.repartitionByRange(n_files, order, "location_id").write.parquet(staging.folder)
         names = map(posixpath.basename, storage.glob(spark, staging.folder, "part-*"))
         timed = enumerate(names, start=time.time_ns() // 1_000_000)
         for part in batched(timed, n_files // count):

@@ -12,7 +12,7 @@ from hourloom.functions.times import DAY, add_seconds
 from hourloom.operators.columns import without_nan
 from hourloom.report import JobReport, log
 from hourloom.schemas import TABLES
-from hourloom.session import configured, is_single_machine, scratch_folder
+from hourloom.session import PLAIN_TIMES, configured, is_single_machine, scratch_folder
 from hourloom.sources.replay import deliveries
 from hourloom.sources.tables import load
 
@@ -28,8 +28,10 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a lookup for every key that is stored or dropped.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_LOG_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 # A stream copies the session's settings as it starts, and must not see them half changed.
 _STARTING = threading.Lock()
 
@@ -112,13 +114,19 @@ def to_table(
     return writer.option("checkpointLocation", checkpoint_folder(report.output, name))
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Choose how new streams keep their state, as far as the session has not.
+def _state_settings(spark: SparkSession, keeps_running: bool) -> dict[str, str]:
+    """Choose how new streams keep their state and store times, as far as the session has not.
 
     State goes to RocksDB instead of the heap. A single machine gets one state partition per core,
     as Spark's default of 200 is meant for clusters and adaptive execution cannot merge state.
+
+    Only a stream that keeps running saves its state as a log of changes. A short run ends before
+    Spark takes a snapshot, so the next would have to store and drop all earlier keys once more.
+    Sessions on Hadoop's raw local file system keep the log, as Spark cannot copy snapshots there.
     """
-    settings, context = dict(_STATE_ON_DISK), spark.sparkContext
+    is_raw = spark.conf.get("spark.hadoop.fs.file.impl", "").endswith(".RawLocalFileSystem")
+    settings = _STATE_ON_DISK | PLAIN_TIMES | {_LOG_CHANGES: str(keeps_running or is_raw).lower()}
+    context = spark.sparkContext
     if is_single_machine(context.master):
         settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     return {key: value for key, value in settings.items() if not spark.conf.get(key, None)}
@@ -134,7 +142,7 @@ def run(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     streams = []
     try:
-        with _STARTING, configured(spark, _state_settings(spark)):
+        with _STARTING, configured(spark, _state_settings(spark, bool(every))):
             for writer in writers:
                 streams.append(writer.trigger(**trigger).start())
         while not all([stream.awaitTermination(1) for stream in streams]):
