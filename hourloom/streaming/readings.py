@@ -7,10 +7,9 @@ the newest, still open hours and days.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourloom.functions.times import DAY, LOCAL, day_of, offset_seconds
+from hourloom.functions.times import DAY, HOUR, LOCAL, day_of, offset_seconds, slot_start
 from hourloom.functions.values import is_valid
 from hourloom.operators.keys import thin_copies
-from hourloom.operators.readings import pollutant_means
 from hourloom.report import JobReport
 from hourloom.schemas import BIGINT, DATE, DOUBLE, POLLUTANTS, TEXT, TIME, struct
 from hourloom.sinks.keyed_table import RevisableTable
@@ -30,6 +29,10 @@ from hourloom.streaming.runner import (
 READING_LOG = struct(
     location_id=BIGINT, sensors_id=BIGINT, datetime=TIME, value=DOUBLE, landed_at=TIME
 )
+WIDE_HOURS = struct(
+    location_id=BIGINT, hour_start=TIME, **dict.fromkeys(POLLUTANTS, DOUBLE), n_readings=BIGINT
+)
+_WIDE_KEY = ["location_id", "hour_start"]
 
 
 def daily_count_table(spark: SparkSession, path: str) -> RevisableTable:
@@ -41,10 +44,9 @@ def daily_count_table(spark: SparkSession, path: str) -> RevisableTable:
 
 
 def wide_hour_table(spark: SparkSession, path: str) -> RevisableTable:
-    """The table that `widen_hours` maintains."""
-    means = dict.fromkeys(POLLUTANTS, DOUBLE)
-    schema = struct(location_id=BIGINT, hour_start=TIME, **means, n_readings=BIGINT)
-    return RevisableTable(spark, path, schema, ["location_id", "hour_start"], "hour_start")
+    """The table that `widen_hours` maintains. `n_<pollutant>` counts the readings in a mean."""
+    schema = struct(WIDE_HOURS, **{f"n_{name}": BIGINT for name in POLLUTANTS})
+    return RevisableTable(spark, path, schema, _WIDE_KEY, "hour_start")
 
 
 def condition_table(spark: SparkSession, path: str) -> RevisableTable:
@@ -106,22 +108,48 @@ def count_daily(spark: SparkSession, inbox: str, table: str, every: str | None =
     return report
 
 
+def _hour_totals(readings: DataFrame) -> DataFrame:
+    """Give each station and UTC hour the sum and the number of each pollutant's readings."""
+    totals = [
+        F.expr(f"{total}(IF(parameter = '{name}', value, NULL)) AS {prefix}{name}")
+        for total, prefix in (("sum", "sum_"), ("count", "added_"))
+        for name in POLLUTANTS
+    ]
+    hour_start = slot_start("datetime", HOUR).alias("hour_start")
+    return readings.groupBy("location_id", hour_start).agg(*totals)
+
+
+def _added_to(stored: DataFrame, totals: DataFrame) -> DataFrame:
+    """Give the hours of `totals` as wide rows that include the readings of their `stored` rows."""
+    counts = {f"n_{name}": F.expr(f"zeroifnull(n_{name}) + added_{name}") for name in POLLUTANTS}
+    means = {
+        name: F.coalesce(
+            F.try_divide(F.expr(f"zeroifnull({name} * n_{name}) + sum_{name}"), count), name
+        )
+        for name, count in zip(POLLUTANTS, counts.values())
+    }
+    hours = totals.join(stored.hint("merge"), _WIDE_KEY, "left")
+    columns = means | counts | {"n_readings": sum(counts.values())}
+    return hours.select(*_WIDE_KEY, *(column.alias(name) for name, column in columns.items()))
+
+
 def widen_hours(spark: SparkSession, inbox: str, table: str, every: str | None = None) -> JobReport:
-    """Maintain one row per station and UTC hour with each pollutant's mean valid reading."""
-    report = JobReport("widen-hours", table)
-    readings = arriving(spark, inbox, "measurements")
-    hours = (
-        on_time(readings.where(is_valid() & readings.parameter.isin(*POLLUTANTS)))
-        .groupBy("location_id", F.window("event_time", "1 hour"))
-        .agg(*pollutant_means(), F.count("*").alias("n_readings"))
-        .withColumn("hour_start", window_start())
-        .drop("window")
-    )
-    run(
-        spark,
-        to_table(hours, wide_hour_table(spark, table).upsert, report, "hours_stored"),
-        every=every,
+    """Maintain one row per station and UTC hour with each pollutant's mean valid reading.
+
+    A batch is added to the stored rows of its hours, so the stream keeps no state of its own.
+    """
+    report, target = JobReport("widen-hours", table), wide_hour_table(spark, table)
+
+    def store(batch: DataFrame, batch_id: str) -> int:
+        hours = batch.select(slot_start("datetime", HOUR).alias("hour_start")).distinct()
+        return target.upsert(_added_to(target.read_around(hours), _hour_totals(batch)), batch_id)
+
+    kept = (
+        arriving(spark, inbox, "measurements")
+        .where(is_on_time() & is_valid() & F.col("parameter").isin(*POLLUTANTS))
+        .select("location_id", "datetime", "parameter", "value")
     )
+    run(spark, to_table(kept, store, report, "hours_stored"), every=every)
     return report
 
 
@@ -162,7 +190,7 @@ def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_wide_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per station and hour, after the archive has arrived as a stream."""
     table = replay(spark, data_dir, "measurements", "landed_at", widen_hours)
-    return wide_hour_table(spark, table).read()
+    return wide_hour_table(spark, table).read().select(*WIDE_HOURS.names)
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
