@@ -24,6 +24,7 @@ from hourloom.sources.tables import table_path
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
+PASSAGE_WORDS = 51
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,16 +97,24 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def _bytes_in(spans: str) -> Column:
+    return F.expr(f"aggregate({spans}, 0L, (n, span) -> n + span.end - span.start)")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses with its repeated 400-byte strings, and a digest of the rest."""
-    marked = with_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
-    n_removed = F.expr("aggregate(repeats, 0L, (n, span) -> n + span.end - span.start)")
-    return marked.select(
+    """What each document loses with its repeated 400-byte strings, and a digest of the rest.
+
+    A repeated passage of over 50 words stays if it has fewer bytes. `n_repeated` counts the bytes
+    of those passages together with the removed ones.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_repeats(docs, min_words=PASSAGE_WORDS).select(
         "doc_id",
         F.length(bytes_of("text")).cast("long").alias("n_bytes"),
-        n_removed.alias("n_removed"),
+        _bytes_in("repeats").alias("n_removed"),
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2(outside(bytes_of("text"), F.col("repeats")), 256).alias("kept_sha256"),
+        _bytes_in("passages").alias("n_repeated"),
     )
 
 

@@ -14,7 +14,7 @@ phrases instead of bytes, which makes it `min_bytes` / 5 times smaller and loses
 Phrases are compared by 64-bit hashes, doubtful windows by 128-bit hashes.
 
 A passage may also count as long by its number of words. Those that have enough words but do not
-fill a window are compared with each other directly, by 128-bit hashes.
+fill a window are added afterwards, by `short_repeats`.
 """
 
 from collections.abc import Iterator
@@ -28,13 +28,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourloom.llm.phrases import Parsing
+from hourloom.llm.short_repeats import short_repeats
 from hourloom.llm.suffix_array import adjacent_matches
 from hourloom.llm.texts import document_key, shuffling_only, text_function
 from hourloom.session import Store, materialize, workspace
 
 _WINDOWS_AT_ONCE = 1 << 16
 _NO_SPANS = "CAST(array() AS array<struct<start: int, end: int>>)"
-_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 
 def bytes_of(text: Column | str) -> Column:
@@ -134,16 +134,25 @@ def _windows(parsed: DataFrame, parsing: Parsing, store: Store) -> DataFrame:
     )
 
 
+def _hashed_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[list, ...]]:
+    """Give the hashes, texts and offsets of the doubtful windows, in parts of bounded size."""
+    digest, digests, texts, offsets = xxhash.xxh3_128_digest, [], [], []
+    for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+        data, ranges = row["bytes"], (range(span["start"], span["end"]) for span in row["doubtful"])
+        for part in batched(chain.from_iterable(ranges), _WINDOWS_AT_ONCE):
+            digests += [digest(data[at : at + window]) for at in part]
+            texts += [row["text"]] * len(part)
+            offsets += part
+            if len(offsets) >= _WINDOWS_AT_ONCE:
+                yield digests, texts, offsets
+                digests, texts, offsets = [], [], []
+    if offsets:
+        yield digests, texts, offsets
+
+
 def _fingerprints(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Hash the doubtful windows. Those that repeat close by leave the task once, without offset."""
-    hashed = (
-        (xxhash.xxh3_128_digest(row["bytes"][at : at + window]), row["text"], at)
-        for row in chain.from_iterable(batch.to_pylist() for batch in batches)
-        for doubtful in row["doubtful"]
-        for at in range(doubtful["start"], doubtful["end"])
-    )
-    for part in batched(hashed, _WINDOWS_AT_ONCE):
-        digests, texts, offsets = zip(*part)
+    for digests, texts, offsets in _hashed_windows(batches, window):
         high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
         order = np.argsort(high)
         again = (np.diff(high[order]) == 0) & (np.diff(low[order]) == 0)
@@ -155,38 +164,14 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         )
 
 
-def _short_passages(text: bytes, n_words: int, window: int) -> list[tuple[int, int, bytes]]:
-    """Give the start, end and hash of every `n_words` words in a row that do not fill a window."""
-    is_space = _IS_SPACE.take(np.frombuffer(b" " + text + b" ", np.uint8))
-    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
-    ends = edges[2 * n_words - 1 :: 2]
-    starts = edges[::2][: len(ends)]
-    short = ends - starts < window
-    return [
-        (start, end, xxhash.xxh3_128_digest(text[start:end]))
-        for start, end in zip(starts[short].tolist(), ends[short].tolist())
-    ]
-
-
-def _short_repeats(texts: DataFrame, n_words: int, window: int) -> DataFrame:
-    """Give the `key`, `start` and `end` of each short passage that occurs more than once."""
-    find = text_function(
-        partial(_short_passages, n_words=n_words, window=window),
-        "array<struct<start: int, end: int, digest: binary>>",
-    )
-    with workspace(texts.sparkSession) as store:
-        passages = texts.select("key", F.inline(find("bytes")))
-        passages = store(passages.withColumn("passage", F.monotonically_increasing_id()))
-        counts = passages.groupBy("digest").agg(
-            F.count("*").alias("n"), F.min("passage").alias("passage")
-        )
-        # Joined by number and not by digest, a very common passage stays spread over the tasks.
-        repeated = passages.join(counts.where("n = 1"), "passage", "left_anti")
-        return materialize(repeated.select("key", "start", "end"))
+def _listed(ranges: DataFrame, name: str) -> DataFrame:
+    """Give each `key` the ordered list `name` of its merged ranges."""
+    in_order = F.sort_array(F.collect_list("range"))
+    return _united(ranges, "key").groupBy("key").agg(in_order.alias(name))
 
 
-def _spans(texts: DataFrame, parsing: Parsing, short: DataFrame | None) -> DataFrame:
-    """Find the `spans` of repeated bytes, `short` repeats included, for each `key` that has any."""
+def _spans(texts: DataFrame, parsing: Parsing) -> DataFrame:
+    """Find the `spans` of repeated bytes for each `key` that has any."""
     spark = texts.sparkSession
     parse = text_function(parsing, "struct<cuts: array<int>, symbols: array<long>>")
     with workspace(spark) as store:
@@ -210,31 +195,36 @@ def _spans(texts: DataFrame, parsing: Parsing, short: DataFrame | None) -> DataF
             .unionByName(confirmed.select("key", "start", "end"))
             .withColumn("end", F.col("end") + parsing.window - 1)
         )
-        if short is not None:
-            covered = covered.unionByName(short)
-        spans = _united(covered, "key").groupBy("key")
         with shuffling_only(in_doubt):
-            return materialize(spans.agg(F.expr("sort_array(collect_list(range)) AS spans")))
+            return materialize(_listed(covered, "spans"))
 
 
 def _with_spans(
     docs: DataFrame, min_bytes: int, id_column: str, text_column: str, min_words: int | None = None
 ) -> DataFrame:
-    """Give each row as the struct `doc`, beside its `spans`."""
+    """Give each row as the struct `doc`, beside its `spans` and, with `min_words`, `passages`."""
     key = document_key(docs, id_column, text_column)
     long_enough = docs.where(F.octet_length(text_column) >= min_bytes)
     data = bytes_of(text_column).alias("bytes")
-    texts, parsing = long_enough.select(key, data), Parsing(min_bytes)
-    short = _short_repeats(docs.select(key, data), min_words, min_bytes) if min_words else None
+    found = _spans(long_enough.select(key, data), Parsing(min_bytes))
+    if min_words:
+        short = short_repeats(docs.select(key, data), found, min_words, min_bytes)
+        passages = _listed(found.selectExpr("key", "inline(spans)").unionByName(short), "passages")
+        found = materialize(passages.join(found, "key", "left"))
+    lists = (f"coalesce({name}, {_NO_SPANS}) AS {name}" for name in found.drop("key").columns)
     return (
         docs.select(key, F.struct("*").alias("doc"))
-        .join(_spans(texts, parsing, short), "key", "left")
-        .selectExpr("doc", f"coalesce(spans, {_NO_SPANS}) AS spans")
+        .join(found, "key", "left")
+        .selectExpr("doc", *lists)
     )
 
 
 def with_repeats(
-    docs: DataFrame, min_bytes: int = 400, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    min_bytes: int = 400,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add `repeats`: the byte ranges covered by a string of `min_bytes` that starts elsewhere too.
 
@@ -245,11 +235,15 @@ def with_repeats(
     Null and short texts have no ranges, and long ones are searched whole. A repeated row repeats
     its text; ids may be null or shared. A column `repeats` is replaced and all others are kept. An
     empty table gives no rows.
+
+    With `min_words`, `passages` is added or replaced too: the same ranges, united with every
+    repeated passage of that many whole words, however few bytes it has.
     """
-    marked = _with_spans(docs, min_bytes, id_column, text_column)
-    return marked.select(F.col("doc").withField("repeats", F.col("spans")).alias("doc")).select(
-        "doc.*"
-    )
+    doc = F.col("doc").withField("repeats", F.col("spans"))
+    if min_words:
+        doc = doc.withField("passages", F.col("passages"))
+    marked = _with_spans(docs, min_bytes, id_column, text_column, min_words)
+    return marked.select(doc.alias("doc")).select("doc.*")
 
 
 def outside(data: Column, spans: Column) -> Column:
@@ -301,7 +295,8 @@ def remove_repeats(
     has. Words are parted by ASCII white space, and passages must be equal to the byte.
     """
     data = F.col("doc")[text_column].cast("binary")
-    text = outside(data, _whole_characters(data, F.col("spans"))).cast("string")
-    doc = F.when(F.size("spans") > 0, F.col("doc").withField(text_column, text))
+    spans = F.col("passages" if min_words else "spans")
+    text = outside(data, _whole_characters(data, spans)).cast("string")
+    doc = F.when(F.size(spans) > 0, F.col("doc").withField(text_column, text))
     marked = _with_spans(docs, min_bytes, id_column, text_column, min_words)
     return marked.select(doc.otherwise(F.col("doc")).alias("doc")).select("doc.*")

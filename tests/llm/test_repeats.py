@@ -1,5 +1,6 @@
 """The suffix array against a plain sort, and repeated passages against a count of all windows."""
 
+import re
 from collections import Counter
 from hashlib import sha256
 from random import Random
@@ -26,6 +27,23 @@ def brute_force(texts: list[str | None], length: int) -> list[list[tuple[int, in
     return all_spans
 
 
+def brute_force_with_words(
+    texts: list[str | None], length: int, n_words: int
+) -> list[list[tuple[int, int]]]:
+    passages = []
+    for text in ((text or "").encode() for text in texts):
+        words = list(re.finditer(rb"\S+", text))
+        bounds = [(first.start(), last.end()) for first, last in zip(words, words[n_words - 1 :])]
+        passages.append({(start, end): hash(text[start:end]) for start, end in bounds})
+    counts, all_spans = Counter(passage for text in passages for passage in text.values()), []
+    for text, long in zip(passages, brute_force(texts, length)):
+        all_spans.append(spans := [])
+        for start, end in sorted(long + [span for span in text if counts[text[span]] > 1]):
+            start, reached = spans.pop() if spans and spans[-1][1] >= start else (start, end)
+            spans.append((start, max(reached, end)))
+    return all_spans
+
+
 def found(spark, texts: list[str | None], length: int) -> list[list[tuple[int, int]]]:
     rows = with_repeats(documents(spark, enumerate(texts)), length).select("doc_id", "repeats")
     return [list(map(tuple, row.repeats)) for row in sorted(rows.collect())]
@@ -90,13 +108,44 @@ def test_an_empty_table(spark):
     assert found(spark, [], 400) == []
 
 
+@pytest.mark.parametrize("length, n_words", [(400, 51), (57, 9)])
+def test_passages_of_enough_words_are_marked_beside_the_repeats(spark, length, n_words):
+    random, source = Random(length), prose(120 * n_words, 0).split()
+
+    def excerpt() -> str:
+        start = random.randrange(len(source))
+        return " ".join(source[start : start + random.randint(n_words - 2, 2 * n_words)])
+
+    texts = ["\n".join(excerpt() for _ in range(random.randint(0, 3))) for _ in range(100)]
+    texts += [edited(prose(5 * n_words, 1, "cc"), 3, seed) for seed in range(10)]
+    texts += ["a " * n_words, "b " * (n_words + 1), "x y\tz " * n_words, None, *texts[:5]]
+    texts += [" ".join(random.choices("01", [n_words, 3], k=4 * n_words)) for _ in range(5)]
+    expected = list(zip(brute_force(texts, length), brute_force_with_words(texts, length, n_words)))
+    marked = with_repeats(documents(spark, enumerate(texts)), length, min_words=n_words)
+    rows = sorted(marked.select("doc_id", "repeats", "passages").collect())
+    assert [row[1:] for row in rows] == expected
+    assert sum(repeats != passages for repeats, passages in expected) > 10
+
+
+def test_the_query_counts_a_repeat_of_51_short_words_and_leaves_it_in(spark, tmp_path):
+    enough, few = (" ".join(f"{letter}{i}" for i in range(n)) for letter, n in zip("ab", (51, 50)))
+    texts = [f"one {enough} two", f"three {enough}", f"four {few} five", f"six {few}", None]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    result = repeated_passages(spark, str(tmp_path))
+    assert tuples(result, "doc_id", "n_removed", "n_repeated") == [
+        (doc_id, 0, len(enough) if doc_id < 2 else 0) for doc_id in range(5)
+    ]
+
+
 def test_the_query_matches_brute_force(spark, sample_dir):
     docs = tuples(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
-    expected = []
-    for (doc_id, text), spans in zip(docs, brute_force([text for _, text in docs], 400)):
+    texts, expected = [text for _, text in docs], []
+    with_words = brute_force_with_words(texts, 400, 51)
+    for (doc_id, text), spans, passages in zip(docs, brute_force(texts, 400), with_words):
         kept = bytearray(whole := text.encode())
         for start, end in reversed(spans):
             del kept[start:end]
         sizes = len(whole), len(whole) - len(kept), len(spans)
-        expected.append((doc_id, *sizes, sha256(kept).hexdigest()))
+        n_repeated = sum(end - start for start, end in passages)
+        expected.append((doc_id, *sizes, sha256(kept).hexdigest(), n_repeated))
     assert tuples(repeated_passages(spark, sample_dir)) == expected
