stream_daily_counts: write each week's counts together

Symptom: Counting 10 million readings took 1,551 CPU seconds a GB, about half of it to store and read back 178,000 daily rows.
Evidence: Spark turns adaptive execution off in a stream with state and ignores the table's rebalance, so every state partition wrote a file into every week; the first load took 43 task seconds and reading the table took 1,080 tasks.
Fix: Store each batch with adaptive execution on, which gathers a small week into one file and still splits a large one, and list the week folders in a few tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2590 -> 1065 s, shuffle 1.69 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.30 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 4854 -> 2959 s, shuffle 10.36 -> 10.57 GB, spill 9.36 -> 9.57 GB, read 7.93 -> 7.60 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 2675 -> 1109 s, shuffle 1.89 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.55 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -12,6 +12,7 @@ from hourloom.functions.values import is_valid
 from hourloom.operators.keys import thin_copies
 from hourloom.report import JobReport
 from hourloom.schemas import BIGINT, DATE, DOUBLE, POLLUTANTS, TEXT, TIME, struct
+from hourloom.session import configured, many_small_files
 from hourloom.sinks.keyed_table import RevisableTable
 from hourloom.sinks.layout import counted
 from hourloom.sinks.loads import has_batch, new_load
@@ -75,6 +76,13 @@ def count_daily(spark: SparkSession, inbox: str, table: str, every: str | None =
     report = JobReport("count-daily", table)
     report.paths["ignored_rows"] = ignored_rows = f"{table}/_quarantine/ignored_rows"
 
+    def store_counts(batch: DataFrame, batch_id: str) -> int:
+        # Spark turns adaptive execution off in a stream with state, and without it every state
+        # partition writes a file into every week. The part with state is planned by now.
+        session = batch.sparkSession
+        with configured(session, {"spark.sql.adaptive.enabled": "true"}), many_small_files(session):
+            return daily_count_table(session, table).upsert(batch, batch_id)
+
     def store_ignored(batch: DataFrame, batch_id: str) -> int:
         if has_batch(spark, ignored_rows, batch_id):
             return 0
@@ -100,7 +108,7 @@ def count_daily(spark: SparkSession, inbox: str, table: str, every: str | None =
     )
     run(
         spark,
-        to_table(counts, daily_count_table(spark, table).upsert, report, "days_stored"),
+        to_table(counts, store_counts, report, "days_stored"),
         to_table(readings.where(~is_on_time()), store_ignored, report, "rows_ignored", "ignored"),
         every=every,
     )
@@ -184,7 +192,8 @@ def stream_dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The on-time readings per station and local day, after the archive has arrived as a stream."""
     table = replay(spark, data_dir, "measurements", "landed_at", count_daily)
-    return daily_count_table(spark, table).read()
+    with many_small_files(spark):
+        return daily_count_table(spark, table).read()
 
 
 def stream_wide_hours(spark: SparkSession, data_dir: str) -> DataFrame:
