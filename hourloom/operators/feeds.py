stream_feed_merge: drop repeated passes over stored and new rows

Symptom: Aligning 1.6 million feed rows read 8.58 million rows and shuffled 488 MB.
Evidence: Every batch scanned the stored rows twice to find their newest load and deduplicated both feeds twice, once only to look for crowded hours; reading the table scanned each revised week twice again.
Fix: A batch scans stored rows once, as replaced loads hold no feed row that the newest lacks, and finds crowded hours from its keys. Reading the table keeps each week's last load out of the join and skips the key scan of its first.
Effect: at 1 GB of input CPU 995 -> 960 s, shuffle 5.14 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 13.51 -> 10.64 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4144 -> 3158 s, shuffle 30.88 -> 23.91 GB, spill 0.00 -> 0.00 GB, read 81.60 -> 64.18 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 436 -> 302 MB; with hot keys, at 1 GB of input CPU 1283 -> 958 s, shuffle 5.78 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 15.24 -> 12.82 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -111,12 +111,12 @@ def align_evenly(
     Spark cannot split a skewed outer join, so such keys are taken out of it. Their rows without a
     partner need no join at all. For their pairs, both feeds are dealt into shares, and each share
     of one feed meets each share of the other separately. A caller that has counted the keys already
-    can pass the outer rows of the `largest_key`, which usually saves counting them again.
+    can pass the outer rows of the `largest_key`, or an upper bound, which saves a count.
     """
     if largest_key is not None and largest_key <= max_rows:
         return align(air, weather, mode)
     crowded = key_census(air, weather).where(merged_row_count("outer") > max_rows)
-    if not crowded.count():
+    if largest_key is None and not crowded.count():
         return align(air, weather, mode)
     crowded, weather = materialize(crowded), _without_colliding(weather, air)
     ordinary, dealt, alone = zip(

@@ -58,9 +58,13 @@ class KeyedTable:
         """The table's rows."""
         return self._log(self._manifest().values()).drop("load_no")
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """Read at least the stored rows whose time is that of one of `rows`."""
-        return self._current(self._stored(rows.agg(*self._extent()).first().asDict()))
+    def read_around(self, rows: DataFrame, keep_replaced: bool = False) -> DataFrame:
+        """Read at least the stored rows whose time is that of one of `rows`.
+
+        `keep_replaced` saves the work of leaving out the rows that a later load has replaced.
+        """
+        log = self._stored(rows.agg(*self._extent()).first().asDict())
+        return log.drop("load_no") if keep_replaced else self._current(log)
 
     def is_loaded(self) -> bool:
         """Tell whether any load has been stored."""
@@ -272,9 +276,24 @@ class RevisableTable(KeyedTable):
 class GroupedTable(RevisableTable):
     """A revisable table with any number of rows per key, which a later load replaces together."""
 
-    def _current(self, log: DataFrame) -> DataFrame:
-        newest = log.groupBy(*self.keys).agg(F.max("load_no").alias("load_no"))
-        return join_summary(log, newest, newest.columns).select(*self.schema.names)
+    def read(self) -> DataFrame:
+        """The rows of every key's newest load.
+
+        A week's last folder needs no join, and the keys of its first one can replace nothing.
+        """
+        weeks = self._manifest().values()
+        last = self._log(folders[-1:] for folders in weeks).drop("load_no")
+        replaceable = self._log(folders[:-1] for folders in weeks)
+        revisions = self._log(folders[1:] for folders in weeks)
+        return last.unionByName(self._current(replaceable, revisions))
+
+    def _current(self, log: DataFrame, revisions: DataFrame | None = None) -> DataFrame:
+        """Drop the rows whose key has a later load in `revisions`, by default in `log` itself."""
+        revisions = log if revisions is None else revisions
+        newest = revisions.groupBy(*self.keys).agg(F.max("load_no").alias("_newest"))
+        # Keys take many times their size in Parquet, by which Spark would choose a broadcast.
+        rows = join_summary(log, newest.hint("merge"), self.keys, "left")
+        return rows.where("_newest IS NULL OR _newest <= load_no").select(*self.schema.names)
 
     def _require_unique(self, load: _StagedLoad) -> None:
         """Accept repeated keys."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hourloom.functions.times import HOUR
 from hourloom.operators.columns import stack
-from hourloom.operators.feeds import align_evenly, with_instants
+from hourloom.operators.feeds import align_evenly, key_census, merged_row_count, with_instants
 from hourloom.operators.lookup import join_summary
 from hourloom.report import JobReport
 from hourloom.schemas import AIR, BIGINT, DOUBLE, FEEDS, HOUR_KEY, TIME, WEATHER, Feed, struct
@@ -48,6 +48,17 @@ def _rows_of(feed: Feed, aligned: DataFrame) -> DataFrame:
     return aligned.dropna(subset=row_id).select(*HOUR_KEY, row_id, *feed.measures).distinct()
 
 
+def _largest_hour(batch: DataFrame, stored: DataFrame) -> int:
+    """The most aligned rows that any hour can have, judging the batch by its keys alone."""
+
+    def keys_of(feed: Feed) -> DataFrame:
+        arrived = batch.where(F.col("feed") == feed.name).select(*HOUR_KEY)
+        return arrived.unionByName(_rows_of(feed, stored).select(*HOUR_KEY))
+
+    census = key_census(keys_of(AIR), keys_of(WEATHER))
+    return census.agg(F.max(merged_row_count("outer"))).first()[0] or 0
+
+
 def _warn_of_silence(batch: DataFrame, last_heard: dict[str, int], report: JobReport) -> None:
     """Note in `last_heard` when each feed's newest row landed, and warn if one lags far behind."""
     landed = F.unix_seconds("landed_at")
@@ -74,9 +85,12 @@ def align_streams(
         with cached(batch):
             _warn_of_silence(batch, last_heard, report)
             touched = batch.select(*HOUR_KEY).distinct()
-            stored = join_summary(target.read_around(batch), touched, HOUR_KEY, "left_semi")
-            with cached(batch.select(*SCHEMA.names).unionByName(stored)) as both:
-                aligned = align_evenly(_rows_of(AIR, both), _rows_of(WEATHER, both))
+            # An hour only gains feed rows, so its replaced loads hold none that its newest lacks.
+            around = target.read_around(batch, keep_replaced=True)
+            with cached(join_summary(around, touched, HOUR_KEY, "left_semi")) as stored:
+                both = batch.select(*SCHEMA.names).unionByName(stored)
+                air, weather = _rows_of(AIR, both), _rows_of(WEATHER, both)
+                aligned = align_evenly(air, weather, largest_key=_largest_hour(batch, stored))
                 return target.upsert(aligned, batch_id)
 
     feeds = {
